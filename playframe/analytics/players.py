@@ -13,8 +13,8 @@ from playframe.operators.joins import lookup
 from playframe.operators.windows import BlockWindow, id_block, number_runs
 from playframe.plans.linking import linked_plays, with_raw_columns
 from playframe.plans.matched import dropbacks
-from playframe.plans.personnel import fielded_plays
-from playframe.plans.players import count_slots, team_players, with_players
+from playframe.plans.personnel import IS_ON, fielded_plays
+from playframe.plans.players import count_slots, distinct_ids, slot_arrays, team_players
 from playframe.sources.scratch import materialize
 from playframe.sources.tables import spread
 
@@ -80,7 +80,7 @@ def snap_counts(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
     """Each player's snaps with and without the ball per season and team, and their share of its plays."""
     links = linked_plays(raw, stored, log, ["posteam"]).where("posteam <> ''")
     links = materialize(links, "linked-plays")
-    sides = team_players(with_raw_columns(links, spread(raw)), ["season", "game_key", "posteam"])
+    sides = team_players(with_raw_columns(links, raw), ["season", "game_key", "posteam"])
     games = (
         with_columns(sides, player_id="explode(player_ids)")
         .groupBy(*_TEAM_SEASON, "player_id", "game_key")
@@ -104,10 +104,9 @@ def on_off_splits(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFram
 
     The plays off the field are the team's totals less the player's, so they are never listed.
     """
-    plays = with_players(gain_plays(raw, stored, log), ["season", "possession_team", "yards_gained"], ["team"])
-    on_field = "array_remove(array_distinct(filter(players, player -> player.team = possession_team).player_id), '')"
+    plays = slot_arrays(gain_plays(raw, stored, log), ["season", "possession_team", "yards_gained"], ["team"])
     # The null that is appended to each play's players collects the team's totals.
-    snaps = with_columns(plays, team="possession_team", on_field=on_field).selectExpr(
+    snaps = with_columns(plays, team="possession_team", on_field=distinct_ids(IS_ON["offense"])).selectExpr(
         *_TEAM_SEASON, "yards_gained", "explode(if(size(on_field) > 0, array_append(on_field, NULL), NULL)) AS player_id"
     )
     sums = snaps.groupBy(*_TEAM_SEASON, "player_id").agg(*named(n_on="count(*)", yards="sum(yards_gained)"))
@@ -126,8 +125,8 @@ def on_off_splits(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFram
 def quarterback_report(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Pressure, time to throw, accuracy and risk per season for dropbacks with exactly one quarterback."""
     keep = ["pid", "season", "was_pressure", "time_to_throw"]
-    passers = "filter(players, player -> player.player_position = 'QB' AND player.player_id <> '').player_id"
-    plays = with_columns(with_players(spread(raw), keep, ["player_position"]), passers=f"array_distinct({passers})")
+    plays = slot_arrays(spread(raw), keep, ["player_position"])
+    plays = with_columns(plays, passers=distinct_ids("player_positions[slot] = 'QB'"))
     plays = plays.select(*keep, *named(player_id="if(size(passers) = 1, passers[0], NULL)"))
     return (
         dropbacks(plays, stored, ["is_catchable_ball", "is_interception_worthy", "is_qb_fault_sack"])

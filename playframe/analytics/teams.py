@@ -13,7 +13,7 @@ from playframe.plans.linking import linked_plays, with_raw_columns
 from playframe.plans.matched import LOGGED_PLAY, charted_plays
 from playframe.plans.participation import with_labels
 from playframe.plans.personnel import fielded_plays, with_position_groups
-from playframe.plans.players import with_players
+from playframe.plans.players import slot_arrays
 from playframe.sources.scratch import materialize
 
 # The rates that describe an offense's style, each with the condition that it counts.
@@ -87,7 +87,7 @@ def personnel_matchups(raw: DataFrame, stored: DataFrame, log: DataFrame) -> Dat
     keep = ["season", "possession_team", "play_type", "yards_gained"]
     matchup = ["season", "offense_personnel", "defense_personnel"]
     matchups = (
-        with_position_groups(with_players(plays, keep, ["player_position", "team"]))
+        with_position_groups(slot_arrays(plays, keep, ["player_position", "team"]))
         .groupBy(*matchup)
         .agg(*named(n_plays="count(*)", pass_rate=share_true("play_type = 'pass'"), mean_yards="avg(yards_gained)"))
     )

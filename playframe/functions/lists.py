@@ -1,5 +1,7 @@
 """Arrays rendered as the flat text that published tables carry."""
 
+from playframe.functions.sql import let
+
 LIST_SEPARATOR = ";"
 MISSING_ITEM = "NA"
 
@@ -9,8 +11,7 @@ def join_items(items: str) -> str:
     return f"array_join({items}, '{LIST_SEPARATOR}', '{MISSING_ITEM}')"
 
 
-def histogram_label(sorted_items: str) -> str:
-    """Count the non-null items of a sorted array, as in ``1 QB, 2 WR``; empty without any."""
-    count = f"size({sorted_items}) - size(array_remove({sorted_items}, kind))"
-    kinds = f"array_distinct({sorted_items})"
-    return f"array_join(transform({kinds}, kind -> concat(string({count}), ' ', kind)), ', ')"
+def histogram_label(items: str) -> str:
+    """Count the non-null items of an array in sorted order, as in ``1 QB, 2 WR``; empty without any."""
+    entry = "concat(string(size(items) - size(array_remove(items, kind))), ' ', kind)"
+    return let("items", items, f"array_join(transform(sort_array(array_distinct(items)), kind -> {entry}), ', ')")

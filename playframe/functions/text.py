@@ -1,14 +1,12 @@
-"""Text cleaning.
+"""Text cleaning."""
 
-Nearly all values are clean already, and a regular expression costs many times a substring search. So the
-costly steps stand behind cheap tests that let clean values pass.
-"""
-
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Collection, Iterable, Mapping
 
 from playframe.functions.sql import literal
 
-_ODD_ASCII_SPACING = ("  ", "\t", "\n", "\v", "\f", "\r")
+# A quick class that holds no white space and covers Latin, Greek and Cyrillic text.
+_WORD = r"[!-~¡-ᙿ]++"
 
 
 def blank_to_null(text: str) -> str:
@@ -38,27 +36,24 @@ def contains_any(text: str, fragments: Iterable[str]) -> str:
 
 def replace_in_order(text: str, replacements: Mapping[str, str]) -> str:
     """Replace fragments anywhere in the text; each pair makes one pass over the previous result."""
-    pairs = ", ".join(f"array({literal(old)}, {literal(new)})" for old, new in replacements.items())
-    return f"aggregate(array({pairs}), {text}, (so_far, pair) -> replace(so_far, pair[0], pair[1]))"
+    for old, new in replacements.items():
+        text = f"replace({text}, {literal(old)}, {literal(new)})"
+    return text
 
 
 def tidy(text: str, replacements: Mapping[str, str]) -> str:
-    """``replace_in_order``, then ``squish``."""
-    return f"""CASE
-        WHEN {contains_any(text, replacements)} THEN {squish(replace_in_order(text, replacements))}
-        WHEN {_has_odd_spacing(text)} THEN {squish(text)}
-        ELSE trim({text})
-    END"""
+    """``replace_in_order``, then ``squish``. Most values need neither, and one test lets those pass."""
+    return f"if({_is_tidy(text, replacements)}, {text}, {squish(replace_in_order(text, replacements))})"
 
 
-def tidy_each(texts: str, replacements: Mapping[str, str]) -> str:
-    """``tidy`` for every element of an array. One look at the joined elements clears a clean array."""
-    joined = f"concat(' ', array_join({texts}, ' '), ' ')"
-    untidy = f"{contains_any(joined, replacements)} OR {_has_odd_spacing(joined)}"
-    return f"if({untidy}, transform({texts}, item -> {tidy('item', replacements)}), {texts})"
+def all_tidy(texts: Iterable[str], replacements: Mapping[str, str]) -> str:
+    """One test for many texts, true only if ``tidy`` would change none of them."""
+    return _is_tidy(f"concat_ws(' ', {', '.join(texts)})", replacements)
 
 
-def _has_odd_spacing(text: str) -> str:
-    """Whether the text has any white space other than single plain spaces."""
-    beyond_ascii = rf"length({text}) < octet_length({text}) AND {text} RLIKE r'(?U)[\s&&[^ ]]'"
-    return f"({contains_any(text, _ODD_ASCII_SPACING)} OR ({beyond_ascii}))"
+def _is_tidy(text: str, fragments: Collection[str]) -> str:
+    """Whether the text is ordinary words with single spaces between them, and has none of the fragments."""
+    initials = re.escape("".join(sorted({fragment[0] for fragment in fragments})))
+    no_fragment = f"(?:[^{initials}]++|(?!{'|'.join(map(re.escape, fragments))}).)*+"
+    pattern = rf"^(?={_WORD}(?: {_WORD})*+\z){no_fragment}\z"
+    return f"{text} RLIKE {literal(pattern)}"

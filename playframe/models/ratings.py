@@ -11,7 +11,8 @@ from playframe.operators.columns import named, with_columns
 from playframe.operators.joins import lookup
 from playframe.operators.ridge import fit_effects
 from playframe.plans.linking import linked_plays, with_raw_columns
-from playframe.plans.players import with_players
+from playframe.plans.personnel import IS_ON
+from playframe.plans.players import distinct_ids, slot_arrays
 from playframe.sources.scratch import materialize
 
 
@@ -48,10 +49,9 @@ def pressure_ratings(raw: DataFrame, stored: DataFrame, log: DataFrame, penalty:
 
 def adjusted_plus_minus(raw: DataFrame, stored: DataFrame, log: DataFrame, penalty: float = 1000.0) -> DataFrame:
     """The yards per play to expect with each player among average players; lower is better on defense."""
-    plays = with_players(gain_plays(raw, stored, log), ["possession_team", "yards_gained"], ["team"])
-    identified = "filter(players, player -> player.player_id <> '' AND player.team <> '')"
-    term = "concat(if(player.team = possession_team, 'offense:', 'defense:'), player.player_id)"
-    terms = f"array_distinct(transform({identified}, player -> {term})) AS terms"
+    plays = slot_arrays(gain_plays(raw, stored, log), ["possession_team", "yards_gained"], ["team"])
+    sides = (f"transform({distinct_ids(is_on)}, id -> concat('{side}:', id))" for side, is_on in IS_ON.items())
+    terms = f"concat({', '.join(sides)}) AS terms"
     plays = materialize(plays.selectExpr(terms, "yards_gained"), "participants")
 
     mean = literal(plays.selectExpr("coalesce(avg(yards_gained), 0)").first()[0])

@@ -21,6 +21,9 @@ def lookup(
     """
     if not nulls_match:
         table = table.where(all_present(keys))
+    if how == "inner":
+        # An inner join could broadcast ``rows``, whose compressed size says little about their real one.
+        table = table.hint("merge")
     theirs = {key: f"_their_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

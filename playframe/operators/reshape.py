@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, FractionalType, StringType, StructField, StructType
 
 from playframe.errors import SchemaError
-from playframe.functions.sql import literal, quoted
+from playframe.functions.sql import quoted
+from playframe.operators.columns import named
 
 _ATTRIBUTE_AND_SLOT = re.compile(r"([^_]+)_([0-9]+)")
 
@@ -38,6 +39,8 @@ class SlotLayout:
             if cell in cells:
                 raise SchemaError(f"{cells[cell].name!r} and {field.name!r} name the same slot attribute")
             cells[cell] = field
+        if not cells:
+            raise SchemaError(f"no slot columns: no name starts with {', '.join(prefixes)}")
         return cls(cells)
 
     @property
@@ -61,19 +64,17 @@ class SlotLayout:
             return f"if({column} = {whole}, string({whole}), string({column}))"
         return f"try_cast({column} AS {kind.simpleString()})"
 
-    def array(self, attribute: str, kind: DataType) -> str:
+    def column(self, attribute: str, kind: DataType) -> list[str]:
         """One attribute of all slots, in slot order."""
-        cells = ", ".join(self.cell(attribute, slot, kind) for slot in self.slots)
-        return f"CAST(array({cells}) AS array<{kind.simpleString()}>)"
-
-    def slot_numbers(self) -> str:
-        """The slot numbers, aligned with ``array``."""
-        return f"CAST(array({', '.join(map(str, self.slots))}) AS array<int>)"
+        return [self.cell(attribute, slot, kind) for slot in self.slots]
 
     def to_rows(self, wide: DataFrame, keep: Sequence[str], **columns: tuple[str, DataType]) -> DataFrame:
         """One row per input row and ``slot``, without a shuffle. Each column is ``(attribute, type)``."""
-        arrays = ", ".join([self.slot_numbers(), *(self.array(*source) for source in columns.values())])
-        return wide.selectExpr(*keep, f"inline(arrays_zip({arrays})) AS (slot, {', '.join(columns)})")
+        cells = {
+            str(slot): {"slot": str(slot)} | {name: self.cell(a, slot, kind) for name, (a, kind) in columns.items()}
+            for slot in self.slots
+        }
+        return stack_columns(wide, keep, "_slot_name", cells).drop("_slot_name")
 
 
 def stack_columns(
@@ -81,10 +82,10 @@ def stack_columns(
 ) -> DataFrame:
     """One row per input row and entry of ``cells``, whose key goes to the column ``label``.
 
-    Unlike ``unpivot``, an entry can fill several columns: it maps each to a SQL expression.
+    Each entry fills the same output columns, and maps them to SQL expressions. Nulls are kept.
     """
-    columns = list(next(iter(cells.values())))
-    values = ", ".join(
-        ", ".join([literal(key), *(entry[column] for column in columns)]) for key, entry in cells.items()
-    )
-    return rows.selectExpr(*keep, f"stack({len(cells)}, {values}) AS ({label}, {', '.join(columns)})")
+    structs = {
+        key: f"struct({', '.join(f'{value} AS {name}' for name, value in entry.items())})"
+        for key, entry in cells.items()
+    }
+    return rows.unpivot(list(keep), named(**structs), label, "_cells").select(*keep, label, "_cells.*")

@@ -16,10 +16,16 @@ from playframe.operators.joins import join_one_to_one, lookup, match_keys
 from playframe.sources.scratch import materialize
 
 OFFICIAL_PLAY = ["season", "game_key", "play_id"]
-_RAW_IDS = ["season", "gameid", "pid", "play_id"]
+
+# Join keys, the most selective first, which makes sorting by them several times cheaper.
+_LOG_IDS = ["play_id", "game_key", "season"]
+_RAW_IDS = ["pid", "play_id", "gameid", "season"]
 
 LINK_COLUMNS = [
-    *_RAW_IDS,
+    "season",
+    "gameid",
+    "pid",
+    "play_id",
     "game_key",
     "key_filled",
     "number_of_pass_rushers",
@@ -44,12 +50,12 @@ def folded_links(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame
 
     ``n_link_rows`` and ``n_log_rows`` count each side's rows for the official play.
     """
-    plays = materialize(_with_game_keys(raw, stored), "keyed-plays")
-    claims = repeat_rows(plays.select(*OFFICIAL_PLAY, "n_stored"), "n_stored")
-    matches = match_keys(claims, _log_plays(log, ["old_game_id", "posteam"]), OFFICIAL_PLAY)
+    plays = _with_game_keys(raw, stored)
+    claims = repeat_rows(plays.select(*_LOG_IDS, "n_stored"), "n_stored")
+    matches = match_keys(claims, _log_plays(log, ["old_game_id", "posteam"]), _LOG_IDS)
     linked = "n_left = 1 AND n_right = 1"
     links = with_columns(
-        lookup(plays, matches, OFFICIAL_PLAY),
+        lookup(plays, matches, _LOG_IDS),
         link_state=f"CASE WHEN n_left IS NULL THEN 'unmatched' WHEN {linked} THEN 'linked' ELSE 'ambiguous' END",
         old_game_id=f"if({linked}, old_game_id, NULL)",
         posteam=f"if({linked}, coalesce(posteam, ''), '')",
@@ -62,7 +68,7 @@ def folded_links(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame
 def linked_plays(raw: DataFrame, stored: DataFrame, log: DataFrame, log_columns: Sequence[str]) -> DataFrame:
     """The ids of the rows that ``link_plays`` calls linked, with some columns of their row in the log."""
     plays = _with_game_keys(raw, stored).select(*_RAW_IDS, "game_key", "n_stored")
-    matches = join_one_to_one(plays, _log_plays(log, log_columns), OFFICIAL_PLAY)
+    matches = join_one_to_one(plays, _log_plays(log, log_columns), _LOG_IDS)
     return matches.where("n_stored = 1").drop("n_stored")
 
 
@@ -76,7 +82,7 @@ def _with_game_keys(raw: DataFrame, stored: DataFrame) -> DataFrame:
         *named(pid="source_play_id", game_key="game_key", number_of_pass_rushers="n_pass_rushers")
     ).agg(*named(n_stored="count(*)"))
     plays = lookup(raw.selectExpr("season", "gameid", "pid", "playid AS play_id"), charted, ["pid"])
-    plays = with_columns(plays, n_stored="coalesce(n_stored, 1)")
+    plays = materialize(with_columns(plays, n_stored="coalesce(n_stored, 1)"), "charted-plays")
     return fill_with_group_mode(plays, ["season", "gameid"], "game_key", flag="key_filled", weight="n_stored")
 
 

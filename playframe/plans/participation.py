@@ -16,7 +16,6 @@ from playframe.plans.linking import folded_links, with_raw_columns
 from playframe.plans.personnel import PERSONNEL_COLUMNS, with_personnel
 from playframe.schemas import PARTICIPATION
 from playframe.sources.scratch import materialize
-from playframe.sources.tables import spread
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +88,7 @@ def build_participation(
 
 
 def _participation_rows(raw: DataFrame, links: DataFrame) -> DataFrame:
-    plays = with_raw_columns(links.distinct(), spread(raw))
+    plays = with_raw_columns(links.distinct(), raw)
     # The source does not measure air yards; the column keeps the layout of earlier seasons.
     plays = with_columns(plays, ngs_air_yards="CAST(NULL AS double)")
     keep = [name for name in PARTICIPATION.names if name not in PERSONNEL_COLUMNS]

@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame
 from playframe.functions.lists import histogram_label, join_items
 from playframe.operators.columns import named, with_columns
 from playframe.plans.linking import OFFICIAL_PLAY, linked_plays, with_raw_columns
-from playframe.plans.players import slot_layout, with_players
-from playframe.schemas import TEXT
-from playframe.sources.tables import spread
+from playframe.plans.players import PLAYER_COLUMNS, of_players, slot_arrays, slot_layout
 
 SIDES = ("offense", "defense")
-_IS_ON = {"offense": "player.team = possession_team", "defense": "player.team <> possession_team"}
+IS_ON = {"offense": "teams[slot] = possession_team", "defense": "teams[slot] <> possession_team"}
 
-# The lists published for each side, with the player column that each shows.
+# The lists published for each side, with the slot array that each shows.
 _LISTS = {
-    "players": "player_id",
-    "names": "player_name",
-    "positions": "player_position",
-    "numbers": "uniform_number",
+    "players": "player_ids",
+    "names": "player_names",
+    "positions": "player_positions",
+    "numbers": "uniform_numbers",
 }
 
 PERSONNEL_COLUMNS = [
@@ -38,16 +36,10 @@ PERSONNEL_COLUMNS = [
     "defense_numbers",
 ]
 
-# Structs sort field by field with nulls first, so the leading flag sends unknown positions to the end.
-_IN_POSITION_ORDER = """sort_array(transform(players, player -> struct(
-    player.player_position IS NULL AS unplaced, player.player_position, player.slot,
-    player.player_id, player.player_name, string(player.uniform_number) AS uniform_number, player.team
-)))"""
 
-
-def players_on(side: str) -> str:
-    """Those of ``players`` who play for a side. A player without a team is on neither."""
-    return f"filter(players, player -> {_IS_ON[side]})"
+def head_count(side: str) -> str:
+    """The number of players on a side. A player without a team is on neither."""
+    return f"size({of_players('teams', IS_ON[side])})"
 
 
 def fielded_plays(
@@ -55,13 +47,13 @@ def fielded_plays(
 ) -> DataFrame:
     """The wide rows of the linked plays that have a ``possession_team`` and at least one player."""
     links = linked_plays(raw, stored, log, ["posteam AS possession_team", *log_columns])
-    return with_raw_columns(links.where("possession_team <> ''"), spread(raw.where(_has_player(raw))))
+    return with_raw_columns(links.where("possession_team <> ''"), raw.where(_has_player(raw)))
 
 
 def with_position_groups(plays: DataFrame) -> DataFrame:
-    """Add each side's ``_personnel`` label, such as ``1 QB, 2 WR``, to plays that have ``players``."""
-    positions = {f"{side}_personnel": f"sort_array({players_on(side)}.player_position)" for side in SIDES}
-    return with_columns(with_columns(plays, **positions), **{name: histogram_label(name) for name in positions})
+    """Add each side's ``_personnel`` label, such as ``1 QB, 2 WR``, to plays with slot arrays."""
+    labels = {f"{side}_personnel": histogram_label(of_players("player_positions", IS_ON[side])) for side in SIDES}
+    return with_columns(plays, **labels)
 
 
 def with_personnel(plays: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -70,16 +62,18 @@ def with_personnel(plays: DataFrame, keep: Sequence[str]) -> DataFrame:
     Players are listed by position, then slot. One without a team counts for neither side but holds a place
     in the lists of both. Without a possession team or a player, all personnel columns are null.
     """
-    listed = with_players(plays, list(dict.fromkeys([*keep, "possession_team"])))
-    is_known = "possession_team <> '' AND size(players) > 0"
-    ordered = with_columns(listed, players=f"if({is_known}, {_IN_POSITION_ORDER}, NULL)")
-    sided = with_columns(with_position_groups(ordered), **{side: _listed_for(side) for side in SIDES})
+    arrays = slot_arrays(plays, list(dict.fromkeys([*keep, "possession_team"])))
+    # Only slot indexes are sorted and filtered; each list then picks its values by them.
+    ordered = with_columns(arrays, everyone=_slots_by_position())
+    sided = with_columns(ordered, **{side: _slots_listed_for(side) for side in SIDES})
 
-    measures = {"players_on_play": join_items("players.player_id")}
+    measures = {name: name for name in PERSONNEL_COLUMNS} | {"players_on_play": _listed("player_ids", "everyone")}
     for side in SIDES:
-        measures[f"n_{side}"] = f"array_size({players_on(side)})"
-        measures |= {f"{side}_{name}": join_items(f"{side}.{column}") for name, column in _LISTS.items()}
-    return sided.select(*keep, *named(**{name: measures.get(name, name) for name in PERSONNEL_COLUMNS}))
+        measures[f"n_{side}"] = f"size(array_compact({side}))"
+        measures |= {f"{side}_{name}": _listed(array, side) for name, array in _LISTS.items()}
+    is_known = "possession_team <> '' AND size(everyone) > 0"
+    columns = named(**{name: f"if({is_known}, {measure}, NULL)" for name, measure in measures.items()})
+    return with_position_groups(sided).select(*keep, *columns)
 
 
 def summarize_personnel(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
@@ -87,13 +81,23 @@ def summarize_personnel(raw: DataFrame, stored: DataFrame, log: DataFrame) -> Da
     return with_personnel(fielded_plays(raw, stored, log), OFFICIAL_PLAY)
 
 
-def _listed_for(side: str) -> str:
-    """A side's players, with a null in the place of each player whose team is unknown."""
-    possible = f"filter(players, player -> coalesce({_IS_ON[side]}, true))"
-    return f"transform({possible}, player -> if(player.team IS NULL, NULL, player))"
+def _slots_by_position() -> str:
+    """The indexes of the filled slots by position, those without a position last."""
+    indexes = "sequence(0, size(player_ids) - 1)"
+    ranked = f"sort_array(arrays_zip(player_positions, {indexes}))['1']"
+    placed = f"filter({ranked}, slot -> player_positions[slot] IS NOT NULL AND player_ids[slot] IS NOT NULL)"
+    return f"concat({placed}, {of_players(indexes, 'player_positions[slot] IS NULL')})"
+
+
+def _slots_listed_for(side: str) -> str:
+    """A side's part of ``everyone``, with a null in the place of each player whose team is unknown."""
+    possible = f"filter(everyone, slot -> coalesce({IS_ON[side]}, true))"
+    return f"transform({possible}, slot -> if(teams[slot] IS NULL, NULL, slot))"
+
+
+def _listed(array: str, slots: str) -> str:
+    return join_items(f"transform({slots}, slot -> string({array}[slot]))")
 
 
 def _has_player(raw: DataFrame) -> str:
-    layout = slot_layout(raw)
-    ids = [layout.cell("gsisid", slot, TEXT) for slot in layout.slots]
-    return f"coalesce({', '.join([*ids, 'NULL'])}) IS NOT NULL"
+    return f"coalesce({', '.join(slot_layout(raw).column(*PLAYER_COLUMNS['player_id']))}) IS NOT NULL"

@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType
 
 from playframe.codes import TEAM_CODES
 from playframe.functions.football import clean_text
-from playframe.functions.text import has_content, tidy_each
-from playframe.operators.columns import conform, map_text_columns, named
+from playframe.functions.text import all_tidy, has_content
+from playframe.operators.columns import conform, map_text_columns, named, with_columns
 from playframe.operators.joins import all_present
 from playframe.operators.reshape import SlotLayout
 from playframe.schemas import DELIVERED_PLAYERS, INT, TEXT
@@ -45,7 +45,7 @@ def player_rows(
 ) -> DataFrame:
     """One row per play and filled slot; repeated plays and players listed twice stay."""
     sources = _sources(columns)
-    return _clean(_filled_slots(raw, keep, sources), sources)
+    return _clean(_filled_slots(spread(raw), keep, sources), sources)
 
 
 def delivered_players(deliveries: Iterable[DataFrame]) -> DataFrame:
@@ -71,35 +71,43 @@ def count_slots(
     return _clean(counts.where(" AND ".join(has_content(column) for column in required)), sources)
 
 
-def with_players(plays: DataFrame, keep: Sequence[str], columns: Iterable[str] = PLAYER_COLUMNS) -> DataFrame:
-    """The ``keep`` columns and ``players``, an array with a struct for each filled slot, in slot order.
+def slot_arrays(plays: DataFrame, keep: Sequence[str], columns: Iterable[str] = PLAYER_COLUMNS) -> DataFrame:
+    """The ``keep`` columns and parallel arrays with an element per slot: ``player_ids``, ``teams`` and so on.
 
-    The number of slots bounds the array, so per-play summaries need no shuffle.
+    An empty slot has a null id. The slots bound the arrays, so per-play summaries need no shuffle.
     """
-    layout, sources = slot_layout(plays), _sources(columns)
-    arrays = plays.select(*keep, *named(**{name: layout.array(*source) for name, source in sources.items()}))
-    cleaned = {name: tidy_each(name, TEAM_CODES) if kind == TEXT else name for name, (_, kind) in sources.items()}
-    players = f"filter(arrays_zip(slot, {', '.join(sources)}), player -> player.player_id IS NOT NULL)"
-    return arrays.select(*keep, *named(slot=layout.slot_numbers(), **cleaned)).select(
-        *keep, *named(players=players)
-    )
+    layout, arrays, cleaned = slot_layout(plays), {}, {}
+    for column, (attribute, kind) in _sources(columns).items():
+        name, cells = f"{column}s", layout.column(attribute, kind)
+        arrays[name], cleaned[name] = f"array({', '.join(cells)})", name
+        if kind == TEXT:
+            arrays[f"tidy_{name}"] = all_tidy(cells, TEAM_CODES)
+            cleaned[name] = f"if(tidy_{name}, {name}, transform({name}, cell -> {clean_text('cell')}))"
+    return plays.select(*keep, *named(**arrays)).select(*keep, *named(**cleaned))
+
+
+def of_players(array: str, condition: str) -> str:
+    """The elements of one of the ``slot_arrays`` for the filled slots that meet a condition on ``slot``."""
+    return f"filter({array}, (cell, slot) -> {condition} AND player_ids[slot] IS NOT NULL)"
+
+
+def distinct_ids(condition: str) -> str:
+    """The distinct non-empty ids of the slots that meet a condition on ``slot``."""
+    return f"array_remove(array_distinct({of_players('player_ids', condition)}), '')"
 
 
 def team_players(plays: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per input row and ``team`` in it, with ``player_ids``, the team's sorted distinct ids.
+    """One row per input row and ``team`` in it, with ``player_ids``, the team's distinct ids.
 
     Slots with a null or empty id or team are left out.
     """
-    identified = with_players(plays, keep, ["player_id", "team"]).selectExpr(
-        *keep, "filter(players, player -> player.player_id <> '' AND player.team <> '') AS players"
-    )
-    teams = identified.selectExpr("*", "explode(array_distinct(players.team)) AS team")
-    ids = "sort_array(array_distinct(filter(players, player -> player.team = team).player_id))"
-    return teams.select(*keep, "team", *named(player_ids=ids))
+    teams = "array_remove(array_distinct(filter(teams, (team, slot) -> player_ids[slot] <> '')), '')"
+    sides = with_columns(slot_arrays(plays, keep, ["team"]), team=f"explode({teams})").where("team IS NOT NULL")
+    return sides.select(*keep, "team", *named(player_ids=distinct_ids("teams[slot] = team")))
 
 
 def team_lineups(raw: DataFrame) -> DataFrame:
-    """Each team's lineup in each play, as ``player_ids``. Repeated rows of a play merge."""
+    """Each team's lineup in each play, as sorted ``player_ids``. Repeated rows of a play merge."""
     listed = team_players(spread(raw.where(all_present(DELIVERED_PLAY))), DELIVERED_PLAY)
     merged = "sort_array(array_distinct(flatten(collect_set(player_ids))))"
     return listed.groupBy(*DELIVERED_PLAY, "team").agg(*named(player_ids=merged))
@@ -110,7 +118,7 @@ def _sources(columns: Iterable[str]) -> dict[str, tuple[str, DataType]]:
 
 
 def _filled_slots(raw: DataFrame, keep: Sequence[str], sources: dict[str, tuple[str, DataType]]) -> DataFrame:
-    return slot_layout(raw).to_rows(spread(raw), keep, **sources).where("player_id IS NOT NULL")
+    return slot_layout(raw).to_rows(raw, keep, **sources).where("player_id IS NOT NULL")
 
 
 def _clean(slots: DataFrame, sources: dict[str, tuple[str, DataType]]) -> DataFrame:

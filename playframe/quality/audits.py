@@ -11,8 +11,8 @@ from playframe.operators.flags import count_flags
 from playframe.operators.groups import most_voted, with_group_totals
 from playframe.operators.reshape import stack_columns
 from playframe.plans.linking import OFFICIAL_PLAY
-from playframe.plans.personnel import fielded_plays, players_on
-from playframe.plans.players import SLOT_PREFIXES, with_players
+from playframe.plans.personnel import fielded_plays, head_count
+from playframe.plans.players import SLOT_PREFIXES, of_players, slot_arrays
 from playframe.schemas import CHARTING_FIELDS, FLAG, FLAGS, INT
 from playframe.sources.tables import spread
 
@@ -64,12 +64,12 @@ def game_key_votes(stored: DataFrame) -> DataFrame:
 
 def player_count_anomalies(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
     """Plays with a wrong head count, a player listed twice or one without a team, by their first problem."""
-    plays = with_players(fielded_plays(raw, stored, log), [*OFFICIAL_PLAY, "possession_team"], ["team"])
-    ids = "array_remove(players.player_id, '')"
+    plays = slot_arrays(fielded_plays(raw, stored, log), [*OFFICIAL_PLAY, "possession_team"], ["team"])
+    ids = "filter(player_ids, id -> id <> '')"
     counts = f"""struct(
-        size({players_on("offense")}) AS n_offense,
-        size({players_on("defense")}) AS n_defense,
-        size(filter(players, player -> player.team IS NULL)) AS n_no_team,
+        {head_count("offense")} AS n_offense,
+        {head_count("defense")} AS n_defense,
+        size({of_players("teams", "cell IS NULL")}) AS n_no_team,
         size({ids}) - size(array_distinct({ids})) AS n_repeated)"""
     problem = f"""CASE
         WHEN greatest(n_offense, n_defense) > {PLAYERS_PER_SIDE} THEN 'too_many'

@@ -76,10 +76,10 @@ def count_slot_cells(raw: DataFrame, keep: list[str], attributes: list[str]) ->
     they are taken apart.
     """
     columns = {f"_{attribute}": (attribute, TEXT) for attribute in ["gsisid", *attributes]}
-    slots = slot_layout(raw).to_rows(spread(raw), keep, **columns)
-    counts = slots.groupBy(*keep, "slot", *columns).agg(*named(n_cells="count(*)"))
+    slots = slot_layout(raw).to_rows(raw, keep, **columns)
+    counts = slots.groupBy(*keep, "slot", *columns).agg(*named(n_cells="count(*)", has_id="_gsisid IS NOT NULL"))
     cells = {attribute: {"value": f"_{attribute}"} for attribute in attributes}
-    return stack_columns(counts, [*keep, "slot", "n_cells", "_gsisid IS NOT NULL AS has_id"], "attribute", cells)
+    return stack_columns(counts, [*keep, "slot", "n_cells", "has_id"], "attribute", cells)
 
 
 def profile_slots(raw: DataFrame) -> DataFrame:

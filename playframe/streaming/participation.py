@@ -9,7 +9,7 @@ from playframe.operators.columns import named, with_columns
 from playframe.operators.joins import all_present, drop_matching, keep_matching, replace_groups
 from playframe.operators.windows import id_block
 from playframe.plans.charting import convert_charting
-from playframe.plans.players import DELIVERED_PLAY, with_players
+from playframe.plans.players import DELIVERED_PLAY, slot_arrays
 from playframe.sources.versioned import VersionedTable
 from playframe.streaming.base import StreamJob, for_each_batch, game_part, merge_batch
 
@@ -39,8 +39,8 @@ class SnapTotals(StreamJob):
         return VersionedTable(self.spark, f"{self.folder}/totals", "Snaps per player and season", "season")
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        plays = with_players(raw.where(all_present(DELIVERED_PLAY)), DELIVERED_PLAY, ["player_id"])
-        snaps = plays.selectExpr(*DELIVERED_PLAY, "explode(array_remove(players.player_id, '')) AS player_id")
+        plays = slot_arrays(raw.where(all_present(DELIVERED_PLAY)), DELIVERED_PLAY, ["player_id"])
+        snaps = with_columns(plays, player_id="explode_outer(player_ids)").where("player_id <> ''")
         counts = snaps.groupBy(*_PLAYER_GAME, *named(block=id_block("playid"))).agg(
             *named(n_snaps="size(collect_set(playid))")
         )
