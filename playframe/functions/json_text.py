@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 from playframe.functions.sql import let, literal, quoted
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_MARKER = "playframe_end_of_text"
+
+# The marker parses as an array of records of any type, and no feed would send it.
+_MARKER = "[null,{},null]"
 
 
 def is_well_formed(text: str) -> str:
     """Whether the text is exactly one JSON value; false for null."""
-    values = _parse_before(text, f'"{_MARKER}"', "string")
-    return f"(get({values}, 1) <=> '{_MARKER}')"
+    return f"(slice({_parse_with_marker(text, 'string')}, 2, 2) <=> array('{_MARKER}'))"
 
 
 def typed_records(text: str, schema: StructType) -> str:
@@ -26,7 +27,7 @@ def typed_records(text: str, schema: StructType) -> str:
     takes any JSON value as its text.
     """
     fields = [f"{quoted(field.name)}: {field.dataType.simpleString()}" for field in schema]
-    return _records(text, f"struct<{', '.join([*fields, f'{_MARKER}: string'])}>")
+    return _records(text, f"struct<{', '.join(fields)}>")
 
 
 def untyped_records(text: str) -> str:
@@ -48,12 +49,12 @@ def json_type(variant: str) -> str:
 
 
 def _records(text: str, record_type: str) -> str:
-    arrays = _parse_before(text, f'[{{"{_MARKER}": "end"}}]', f"array<{record_type}>")
-    complete = f"get(get(parsed, 1), 0)['{_MARKER}'] IS NOT NULL"
-    only_objects = "forall(get(parsed, 0), item -> item IS NOT NULL)"
+    arrays = _parse_with_marker(text, f"array<{record_type}>")
+    complete = "size(parsed) = 2 AND transform(parsed[1], item -> item IS NULL) = array(true, false, true)"
+    only_objects = "forall(parsed[0], item -> item IS NOT NULL)"
     return let("parsed", arrays, f"if({complete} AND {only_objects}, parsed[0], NULL)")
 
 
-def _parse_before(text: str, marker: str, value_type: str) -> str:
-    wrapped = f"concat('[', {text}, {literal(f',{marker}]')})"
+def _parse_with_marker(text: str, value_type: str) -> str:
+    wrapped = f"concat('[', {text}, ',{_MARKER}]')"
     return f"from_json({wrapped}, {literal(f'array<{value_type}>')}, {_STRICT})"

@@ -50,7 +50,8 @@ def pressure_ratings(raw: DataFrame, stored: DataFrame, log: DataFrame, penalty:
 def adjusted_plus_minus(raw: DataFrame, stored: DataFrame, log: DataFrame, penalty: float = 1000.0) -> DataFrame:
     """The yards per play to expect with each player among average players; lower is better on defense."""
     plays = slot_arrays(gain_plays(raw, stored, log), ["possession_team", "yards_gained"], ["team"])
-    sides = (f"transform({distinct_ids(is_on)}, id -> concat('{side}:', id))" for side, is_on in IS_ON.items())
+    ids = {side: distinct_ids(f"{is_on} AND teams[slot] <> ''") for side, is_on in IS_ON.items()}
+    sides = (f"transform({players}, id -> concat('{side}:', id))" for side, players in ids.items())
     terms = f"concat({', '.join(sides)}) AS terms"
     plays = materialize(plays.selectExpr(terms, "yards_gained"), "participants")
 

@@ -2,7 +2,7 @@ import pytest
 
 from playframe.session import get_session
 from tests.messy import messy_tables
-from tests.support import write_tables
+from tests.support import data_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +40,12 @@ def messy_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(params=["sample", "messy"])
+def folder(request, messy_dir):
+    """Runs a test on the sample data and on the messy rows."""
+    return data_dir("sf0.01") if request.param == "sample" else messy_dir
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playframe.catalog import sql_files, standalone_sql
 from playframe.schemas import TABLES
@@ -23,6 +24,11 @@ def utc(*fields: int) -> datetime:
     return datetime(*fields, tzinfo=UTC)
 
 
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table; the columns that a row leaves out are null."""
     assert {column for row in rows for column in row} <= set(TABLES[name].names)
@@ -42,6 +48,10 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def files_in(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first and times in UTC."""
     result = result.toArrow() if isinstance(result, DataFrame) else result
@@ -62,6 +72,12 @@ def definition(name: str) -> str:
     return standalone_sql(sql_files()[name])
 
 
+def select(folder: str, sql: str, uses: str = "") -> list[tuple]:
+    """The rows of a DuckDB query over the input tables and the definitions named in ``uses``."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(standalone_sql(f"-- uses: {uses}\n{sql}")).fetchall()
+
+
 def assert_same_rows(connection: duckdb.DuckDBPyConnection, result: pa.Table, sql: str) -> None:
     """The result has the columns, types and rows of the SQL, in any row order."""
     expected = connection.sql(sql).to_arrow_table()

@@ -10,8 +10,10 @@ DEFINED = [name for name in QUERIES if name in sql_files()]
 
 
 def assert_matches_definition(spark, name, folder):
+    result = QUERIES[name](spark, folder).toArrow()
     with duckdb_over(folder) as connection:
-        assert_same_rows(connection, QUERIES[name](spark, folder).toArrow(), definition(name))
+        assert_same_rows(connection, result, definition(name))
+    return result
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -21,7 +23,7 @@ def test_on_sample_data(spark, name):
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_messy_rows(spark, messy_dir, name):
-    assert_matches_definition(spark, name, messy_dir)
+    assert len(assert_matches_definition(spark, name, messy_dir)) > 0
 
 
 @pytest.mark.filterwarnings("ignore::playframe.errors.NoDataWarning")
