@@ -8,7 +8,7 @@ from playframe.functions.stats import share_true
 from playframe.functions.text import blank_to_null
 from playframe.operators.columns import map_text_columns, named, with_columns
 from playframe.operators.components import linked_groups
-from playframe.operators.groups import group_mode, most_voted
+from playframe.operators.groups import group_mode, most_voted, top_per_group
 from playframe.operators.joins import lookup
 from playframe.operators.windows import BlockWindow, id_block, number_runs
 from playframe.plans.linking import linked_plays, with_raw_columns
@@ -42,6 +42,16 @@ def directory(raw: DataFrame) -> DataFrame:
     )
 
 
+def depth_charts(raw: DataFrame, depth: int = 3) -> DataFrame:
+    """The players that each team lists most at each position in a season, with their share of its slots."""
+    unit = [*_TEAM_SEASON, "player_position"]
+    slots = count_slots(raw, ["season"], ["player_id", "player_position", "team"])
+    players = materialize(slots.groupBy(*unit, "player_id").agg(*named(n_slots="sum(n_slots)")), "position-slots")
+    leaders = top_per_group(players, unit, ["n_slots DESC", "player_id"], depth)
+    totals = players.groupBy(*unit).agg(*named(total="sum(n_slots)"))
+    return leaders.join(totals, unit).selectExpr(*unit, "place", "player_id", "n_slots", "n_slots / total AS slot_share")
+
+
 def team_stints(raw: DataFrame) -> DataFrame:
     """Each player's spells with teams. In a game, a player belongs to the team that lists them most."""
     games = group_mode(_game_slots(raw), ["player_id", *_GAME], "team", weight="n_slots")

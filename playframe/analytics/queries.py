@@ -72,6 +72,11 @@ def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.directory(read_table(spark, data_dir, "participation_raw"))
 
 
+def depth_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's three most used players at every position, per season."""
+    return players.depth_charts(read_table(spark, data_dir, "participation_raw"))
+
+
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's spells with teams."""
     return players.team_stints(read_table(spark, data_dir, "participation_raw"))

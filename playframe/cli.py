@@ -108,8 +108,7 @@ def _dictionary(spark: SparkSession, args: Arguments) -> dict:
 
 def _superseded(spark: SparkSession, args: Arguments) -> dict:
     """List the archive's folders that no current table uses."""
-    archive = Archive(spark, args.archive)
-    tables = archive.snapshot, archive.charting, archive.participation
+    tables = Archive(spark, args.archive).tables()
     return {"folders": [folder for table in tables for folder in table.superseded_folders()]}
 
 

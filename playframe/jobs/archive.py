@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from playframe.sources.files import Location
 from playframe.sources.versioned import VersionedTable
 
 CHARTING_DESCRIPTION = "Play charting: formations, motion, pressure and ball placement, one row per play"
@@ -12,8 +13,16 @@ class Archive:
     """The internal charting ``snapshot`` and the published ``charting`` and ``participation`` seasons."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
         self.snapshot = VersionedTable(spark, f"{root}/snapshot", CHARTING_DESCRIPTION, "season")
         self.charting = VersionedTable(spark, f"{root}/charting", CHARTING_DESCRIPTION, "season", with_csv=True)
-        self.participation = VersionedTable(
-            spark, f"{root}/participation", PARTICIPATION_DESCRIPTION, "season", with_csv=True
-        )
+
+    def participation(self, season: int) -> VersionedTable:
+        """One season's participation. Seasons are separate tables, so they can be published at once."""
+        path = f"{self.root}/participation/{season}"
+        return VersionedTable(self.spark, path, PARTICIPATION_DESCRIPTION, str(season), with_csv=True)
+
+    def tables(self) -> list[VersionedTable]:
+        seasons = Location(self.spark, f"{self.root}/participation").names()
+        return [self.snapshot, self.charting, *(self.participation(int(season)) for season in seasons)]

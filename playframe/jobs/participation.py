@@ -10,6 +10,7 @@ from playframe.jobs.charting import refresh_snapshot
 from playframe.operators.columns import named
 from playframe.plans.linking import folded_links
 from playframe.plans.participation import build_participation
+from playframe.session import side_by_side
 
 JOB_TYPE = "participation"
 PUBLISHED = "published"
@@ -33,7 +34,7 @@ def publish_participation(
     rows, refused = build_participation(raw, stored, log, [season], latest_season)
     if refused:
         return refused[season].value
-    archive.participation.replace_part(rows, season)
+    archive.participation(season).replace(rows)
     return PUBLISHED
 
 
@@ -49,12 +50,17 @@ def refresh_and_link(
 
     Nothing is published, so the effect of a pull can be seen before ``publish_charting`` releases it.
     """
-    before = archive.snapshot.read()
-    refresh_snapshot(archive, schedule, charting_raw, pulled_at)
-    after = archive.snapshot.read()
-    return _link_counts(folded_links(participation_raw, before, log), "before").unionByName(
-        _link_counts(folded_links(participation_raw, after, log), "after")
-    )
+    stored = archive.snapshot.read()
+
+    def link_before() -> DataFrame:
+        return _link_counts(folded_links(participation_raw, stored, log), "before")
+
+    def link_after() -> DataFrame:
+        refresh_snapshot(archive, schedule, charting_raw, pulled_at)
+        return _link_counts(folded_links(participation_raw, archive.snapshot.read(), log), "after")
+
+    before, after = side_by_side(link_before, link_after)
+    return before.unionByName(after)
 
 
 def _link_counts(links: DataFrame, stage: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Dry runs of the jobs: each works on a data folder, writes to scratch space and returns its result."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +17,15 @@ from playframe.jobs.charting import (
 from playframe.jobs.crosswalks import export_play_ids, publish_game_ids
 from playframe.jobs.dictionary import publish_dictionary
 from playframe.jobs.ingest import ingest_charting, ingest_schedule, report_rejects
-from playframe.jobs.participation import PUBLISHED, publish_participation, refresh_and_link
+from playframe.jobs.participation import publish_participation, refresh_and_link
 from playframe.operators.columns import literal_table, named, with_columns
 from playframe.plans.queries import LATEST_SEASON, LINK_INPUTS, PULL_TIME, schedule_normalize
 from playframe.schemas import PARTICIPATION_PLAY
+from playframe.session import side_by_side
 from playframe.sources.csv_files import csv_writer, read_csv
 from playframe.sources.scratch import scratch_folder
 from playframe.sources.tables import read_table, read_tables
-from playframe.sources.versioned import VersionedTable, part_name
+from playframe.sources.versioned import VersionedTable
 
 
 def schedule_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +100,13 @@ def participation_publish(
     """The outcome of publishing each season's participation, with row counts read back from its files."""
     archive = Archive(spark, scratch_folder(spark, "archive"))
     inputs = read_tables(spark, data_dir, *LINK_INPUTS)
-    reports = []
-    for season in seasons:
+
+    def publish(season: int) -> DataFrame:
         outcome = publish_participation(archive, *inputs, season, latest_season)
-        counts = _published_counts(archive.participation, season, outcome)
-        reports.append(counts.select(*named(season=literal(season), outcome=literal(outcome)), "*"))
-    return reduce(DataFrame.unionByName, reports)
+        counts = _published_counts(archive.participation(season))
+        return counts.select(*named(season=literal(season), outcome=literal(outcome)), "*")
+
+    return reduce(DataFrame.unionByName, side_by_side(*(partial(publish, season) for season in seasons)))
 
 
 def game_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +152,14 @@ def _imported_archive(spark: SparkSession, data_dir: str) -> Archive:
     return archive
 
 
-def _published_counts(table: VersionedTable, season: int, outcome: str) -> DataFrame:
+def _published_counts(table: VersionedTable) -> DataFrame:
     counts = {
         "parquet_rows": "count_if(NOT is_csv)",
         "csv_rows": "count_if(is_csv)",
         "n_no_possession": "count_if(is_csv AND possession_team = '')",
         "n_no_personnel": "count_if(is_csv AND players_on_play IS NULL)",
     }
-    if outcome != PUBLISHED:
+    if table.current() is None:
         return table.spark.range(1).select(*named(**dict.fromkeys(counts, "0L")))
-    parquet, csv = (table.read([part_name(season)], file_format) for file_format in ("parquet", "csv"))
+    parquet, csv = (table.read(file_format=file_format) for file_format in ("parquet", "csv"))
     return with_columns(parquet, is_csv="false").union(with_columns(csv, is_csv="true")).agg(*named(**counts))

@@ -20,6 +20,9 @@ from playframe.sources.scratch import materialize
 # Up to this many terms, a vector takes at most 8 MB.
 BROADCAST_TERM_LIMIT = 1_000_000
 
+# With more tasks than this, their vectors are summed in a tree on the executors.
+_FLAT_SUM_LIMIT = 32
+
 _TOLERANCE = 1e-9
 _MAX_STEPS = 10_000
 
@@ -83,19 +86,15 @@ def _index_blocks(observations: DataFrame, terms: pa.ChunkedArray) -> RDD:
 
 
 def _normal_product(blocks: RDD, vector: np.ndarray) -> np.ndarray:
-    shared = blocks.context.broadcast(vector)
-
     def multiply(partition):
-        product = np.zeros(len(shared.value))
+        product = np.zeros(len(vector))
         for starts, cells, weights in partition:
-            fitted = weights * np.add.reduceat(shared.value[cells], starts)
+            fitted = weights * np.add.reduceat(vector[cells], starts)
             product += np.bincount(cells, np.repeat(fitted, np.diff(starts, append=len(cells))), len(product))
         yield product
 
-    try:
-        return blocks.mapPartitions(multiply).treeReduce(np.add, depth=1 if blocks.getNumPartitions() <= 32 else 3)
-    finally:
-        shared.destroy()
+    products = blocks.mapPartitions(multiply)
+    return products.treeReduce(np.add, depth=3) if blocks.getNumPartitions() > _FLAT_SUM_LIMIT else products.sum()
 
 
 def _fit_with_joins(observations: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:

@@ -8,11 +8,13 @@ from playframe.functions.sql import literal, quoted
 from playframe.functions.text import contains_any, replace_in_order
 from playframe.operators.columns import named, text_columns, with_columns
 from playframe.operators.flags import count_flags
-from playframe.operators.groups import most_voted, with_group_totals
+from playframe.operators.groups import first_per_group, most_voted, with_group_totals
+from playframe.operators.joins import lookup
 from playframe.operators.reshape import stack_columns
 from playframe.plans.linking import OFFICIAL_PLAY
 from playframe.plans.personnel import fielded_plays, head_count
 from playframe.plans.players import SLOT_PREFIXES, of_players, slot_arrays
+from playframe.plans.schedule import GAME
 from playframe.schemas import CHARTING_FIELDS, FLAG, FLAGS, INT
 from playframe.sources.tables import spread
 
@@ -62,6 +64,25 @@ def game_key_votes(stored: DataFrame) -> DataFrame:
     )
 
 
+def misfiled_games(stored: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Stored plays whose season, week or game key contradicts the game's most recently changed listing.
+
+    Plays are counted by game and stored values, under the first ``problem`` that applies. A null on either
+    side contradicts nothing.
+    """
+    filing = ["season", "week", "game_key"]
+    filed = stored.dropna(subset=GAME).groupBy(*GAME, *filing).agg(*named(n_plays="count(*)"))
+    newest = first_per_group(schedule, GAME, [f"{name} DESC" for name in ("updated", *filing)])
+    listings = newest.selectExpr(*GAME, f"struct({', '.join(filing)}) AS listed")
+    contradictions = " ".join(f"WHEN {name} <> listed.{name} THEN 'wrong_{name}'" for name in filing)
+    judged = with_columns(
+        lookup(filed, listings, GAME),
+        listed_key="listed.game_key",
+        problem=f"CASE WHEN listed IS NULL THEN 'unlisted' {contradictions} END",
+    )
+    return judged.where("problem IS NOT NULL").drop("listed")
+
+
 def player_count_anomalies(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
     """Plays with a wrong head count, a player listed twice or one without a team, by their first problem."""
     plays = slot_arrays(fielded_plays(raw, stored, log), [*OFFICIAL_PLAY, "possession_team"], ["team"])

@@ -69,6 +69,17 @@ def revision_history(responses: DataFrame) -> DataFrame:
     return chained.selectExpr(_PLAY, "version_no", "valid_from", "valid_to", "n_fetches", changed_fields)
 
 
+def withdrawn_plays(responses: DataFrame) -> DataFrame:
+    """The plays that an earlier fetch of a game had and its newest lacks. Replacing the game deletes them."""
+    ids = ["source_game_id", _PLAY]
+    plays = charting_plays(responses, ids).where("source_game_id IS NOT NULL").groupBy(*ids)
+    seen = plays.agg(*named(first_seen="min(date_pulled)", last="max(struct(date_pulled, response_id))"))
+    games = with_group_totals(materialize(seen, "seen-plays"), ["source_game_id"], newest="max(last)")
+    return games.where(f"{_PLAY} IS NOT NULL AND last < newest").selectExpr(
+        *ids, "first_seen", "last.date_pulled AS last_seen", "newest.date_pulled AS game_last_fetched"
+    )
+
+
 def _distinct_by_side(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     both = old.selectExpr(*columns, "true AS is_old").union(new.selectExpr(*columns, "false AS is_old"))
     return both.groupBy(*columns).agg(*named(in_old="any(is_old)", in_new="any(NOT is_old)"))

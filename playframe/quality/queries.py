@@ -87,6 +87,11 @@ def game_key_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.game_key_votes(read_table(spark, data_dir, "charting_store"))
 
 
+def misfiled_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored games that the schedule lacks, or lists under another season, week or key."""
+    return audits.misfiled_games(read_table(spark, data_dir, "charting_store"), schedule_normalize(spark, data_dir))
+
+
 def player_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays with too many or too few players, a player without a team or one listed twice."""
     return audits.player_count_anomalies(*read_tables(spark, data_dir, *LINK_INPUTS))
@@ -113,6 +118,11 @@ def play_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.revision_history(read_table(spark, data_dir, "feed_responses"))
 
 
+def withdrawn_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays that the source once sent and has since dropped from their game."""
+    return changes.withdrawn_plays(read_table(spark, data_dir, "feed_responses"))
+
+
 def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how many scheduled games each source covers."""
     names = "schedule_raw", "charting_raw", "charting_store", "participation_raw"

@@ -26,6 +26,11 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def only(schema: StructType, *prefixes: str) -> StructType:
+    """The fields of a schema whose names start with one of the prefixes."""
+    return StructType([field for field in schema if field.name.startswith(prefixes)])
+
+
 class ChartingField(NamedTuple):
     """A field of the charting feed, with the name and type under which it is stored."""
 

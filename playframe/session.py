@@ -1,5 +1,9 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and a way to run steps side by side in it."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -19,3 +23,13 @@ SETTINGS = {
 def get_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
     return SparkSession.builder.appName("playframe").config(map=SETTINGS | (overrides or {})).getOrCreate()
+
+
+def side_by_side(*steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one fills the cores that another leaves idle.
+
+    Returns their results in order. If a step fails, its error is raised after the others have ended.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(SparkSession.active())(step)) for step in steps]
+    return [future.result() for future in futures]

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +12,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system, self._path = _resolve(spark, path)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -27,19 +27,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def make_folder(self) -> None:
-        self._system.mkdirs(self._path)
-
-    def make_temporary_subfolder(self, prefix: str) -> str:
-        """Create a uniquely named folder in this one, to be removed when the application ends."""
-        folder = Location(self._spark, f"{self._text}/{prefix}-{uuid.uuid4().hex}")
-        folder.make_folder()
-        self._system.deleteOnExit(folder._path)
-        return folder._text
-
     def move_to(self, target: str) -> None:
         """Rename in one step. Raises ``FileExistsError`` instead of replacing anything."""
         destination = Location(self._spark, target)
+        self._system.mkdirs(destination._path.getParent())
         if destination.exists() or not self._system.rename(self._path, destination._path):
             raise FileExistsError(f"cannot move {self._text} to {target}")
 
@@ -59,3 +50,22 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self._text)
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._path = _resolve(spark, self.path)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path

@@ -2,17 +2,19 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playframe.sources.files import Location
+from playframe.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It lasts until the application ends."""
-    return Location(spark, _shared_root(spark)).make_temporary_subfolder(f"playframe-{label}")
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -20,9 +22,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint, Parquet lets later steps prune columns and tells the planner the true size.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written_copy(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for applications that never end: the copy lasts only as long as the block."""
+    folder = _new_folder(rows.sparkSession, label)
+    try:
+        yield _written_copy(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written_copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_root(spark), f"playframe-{label}")
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder each, side by side in a data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playframe.operators.columns import conform
@@ -10,7 +12,7 @@ from playframe.sources.files import Location
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 # Compressed input that is worth a task of its own when rows are costly to process.
-_BYTES_PER_COSTLY_TASK = 128 << 10
+BYTES_PER_COSTLY_TASK = 128 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,11 +37,9 @@ def spread(rows: DataFrame) -> DataFrame:
     These feeds compress so well that one split can hold seconds of work. An input with a split for every
     core is returned as it is, so large tables are never shuffled for this.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if len(files) >= cores:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or len(files := rows.inputFiles()) >= cores:
         return rows
-    size = sum(Location(spark, file).size() for file in files)
-    tasks = min(cores, size // _BYTES_PER_COSTLY_TASK)
+    size = sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
+    tasks = min(cores, size // BYTES_PER_COSTLY_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows

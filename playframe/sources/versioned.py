@@ -10,10 +10,10 @@ write goes to new folders, and a small manifest, created last, names the folders
 Parts that a write does not touch are carried over by name. No file is ever changed or removed.
 """
 
-import dataclasses
 import json
 import uuid
 from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,7 +31,7 @@ def part_name(value: int | None) -> str:
     return NULL_PART if value is None else str(value)
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
 class Version:
     """One committed state of a table. ``parts`` maps each part's name to the write that holds it."""
 
@@ -42,7 +42,7 @@ class Version:
     notes: dict
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
 class VersionedTable:
     """A table at ``path``, cut into parts by the integer SQL expression ``part_by``.
 
@@ -101,15 +101,11 @@ class VersionedTable:
         version = Version(number, self.description, rows.schema.jsonValue(), all_parts, notes or {})
         manifest = Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
         try:
-            manifest.create(json.dumps(dataclasses.asdict(version), indent=1))
+            manifest.create(json.dumps(asdict(version), indent=1))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} already has a version {number}") from error
         return version
 
-    def replace_part(self, rows: DataFrame, value: int) -> Version:
-        """Commit ``rows`` as the part ``value``; they need not have the columns of ``part_by``."""
-        return dataclasses.replace(self, part_by=str(value)).replace(rows, [part_name(value)])
-
     def superseded_folders(self) -> list[str]:
         """Folders outside the newest version, which a retention policy may remove between runs."""
         version = self.current()

@@ -1,12 +1,13 @@
 """What the streaming jobs share: a landing-folder source and exactly-once writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from playframe.schemas import TABLES
+from playframe.sources.scratch import materialized
 from playframe.sources.versioned import VersionedTable
 
 # Neighbouring games share a part, so a batch of recent games rewrites only a few of at most 4,096 parts.
@@ -15,13 +16,13 @@ _GAME_PARTS = 4096
 
 
 class StreamJob(ABC):
-    """A streaming job over the tables named in ``inputs``.
+    """A streaming job over ``inputs``, which maps table names to the columns that the job reads.
 
     It reads Parquet files as they appear anywhere below ``<landing>/<table name>``, and keeps its
     checkpoints and results in ``folder``.
     """
 
-    inputs: tuple[str, ...]
+    inputs: Mapping[str, StructType]
 
     def __init__(self, spark: SparkSession, landing: str, folder: str):
         self.spark = spark
@@ -39,8 +40,8 @@ class StreamJob(ABC):
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> list[StreamingQuery]:
         """Run a batch at an interval such as ``5 minutes``; without one, stop when all files are done."""
         streams = []
-        for name in self.inputs:
-            reader = self.spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+        for name, schema in self.inputs.items():
+            reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
             # By default, a file is skipped if it is a week older than the newest one.
@@ -68,13 +69,12 @@ def game_part(game_id: str) -> str:
 
 
 def for_each_batch(changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands ``apply`` each batch's new or changed rows, cached, and the batch's number."""
+    """A writer that hands ``apply`` each batch's new or changed rows and the batch's number."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        try:
-            apply(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
+        # Reading a batch updates the stream's state, so it is read exactly once, and to its end.
+        with materialized(batch, "batch") as rows:
+            apply(rows, batch_id)
 
     return changes.writeStream.outputMode("update").foreachBatch(run)
 
@@ -86,7 +86,6 @@ def merge_batch(
 
     The batch's number is committed with the rows, so a batch that is repeated after a failure is skipped.
     """
-    # Spark saves a batch's state only if all its rows are read, so this comes before the test for a repeat.
     touched = table.parts_of(changes)
     version = table.current()
     if version and (not touched or version.notes.get("batch_id", -1) >= batch_id):

@@ -7,7 +7,7 @@ from playframe.jobs.archive import CHARTING_DESCRIPTION
 from playframe.operators.columns import conform, named, with_columns
 from playframe.operators.joins import lookup
 from playframe.plans.feed import bad_responses, charting_plays, each_once
-from playframe.schemas import CHARTING, FETCHED_CHARTING
+from playframe.schemas import CHARTING, FEED_RESPONSES, FETCHED_CHARTING
 from playframe.sources.versioned import VersionedTable
 from playframe.streaming.base import StreamJob, game_part, merge_into
 
@@ -15,7 +15,7 @@ from playframe.streaming.base import StreamJob, game_part, merge_into
 class ChartingIngest(StreamJob):
     """Appends each good response's plays to a table kept by season, and quarantines each bad one, once."""
 
-    inputs = ("feed_responses",)
+    inputs = {"feed_responses": FEED_RESPONSES}
 
     def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
         charting = responses.where("endpoint = 'charting'")
@@ -31,7 +31,7 @@ class ChartingIngest(StreamJob):
 class GameUpsert(StreamJob):
     """Keeps the charting snapshot current by replacing whole games. A late, older fetch never wins."""
 
-    inputs = ("feed_responses",)
+    inputs = {"feed_responses": FEED_RESPONSES}
 
     @property
     def table(self) -> VersionedTable:

@@ -10,6 +10,7 @@ from playframe.operators.columns import named, with_columns
 from playframe.operators.joins import replace_groups
 from playframe.plans.feed import IS_ANSWERED, REQUEST, charting_plays, each_once, good_records, schedule_records
 from playframe.plans.schedule import GAME, chartable_games, is_stale, normalize_schedule
+from playframe.schemas import FEED_RESPONSES, only
 from playframe.sources.versioned import VersionedTable
 from playframe.streaming.base import StreamJob, game_part, merge_into
 
@@ -20,7 +21,7 @@ BURST_GAP_SECONDS = 600
 class FeedHealth(StreamJob):
     """Counts responses, failures, empty answers, records and late landings per endpoint and day."""
 
-    inputs = ("feed_responses",)
+    inputs = {"feed_responses": FEED_RESPONSES}
 
     @property
     def table(self) -> VersionedTable:
@@ -56,7 +57,7 @@ class FeedHealth(StreamJob):
 class StaleGames(StreamJob):
     """Tracks each game's latest change and latest pull. Both only ever rise, so order does not matter."""
 
-    inputs = ("feed_responses",)
+    inputs = {"feed_responses": FEED_RESPONSES}
 
     @property
     def table(self) -> VersionedTable:
@@ -77,14 +78,14 @@ class StaleGames(StreamJob):
 class RetryBursts(StreamJob):
     """Groups the attempts at each request into bursts, and tells whether each ended in an answer."""
 
-    inputs = ("feed_responses",)
+    inputs = {"feed_responses": only(FEED_RESPONSES, "response_id", *REQUEST, "fetched_at", "status")}
 
     @property
     def table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/bursts", "Bursts of retries", game_part("req_gid"))
 
     def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
-        attempts = each_once(responses.drop("body")).select(
+        attempts = each_once(responses).select(
             *REQUEST,
             *named(
                 started_at="fetched_at",

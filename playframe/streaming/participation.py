@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from playframe.operators.columns import named, with_columns
-from playframe.operators.joins import all_present, drop_matching, keep_matching, replace_groups
+from playframe.operators.joins import all_present, drop_matching, replace_groups
 from playframe.operators.windows import id_block
 from playframe.plans.charting import convert_charting
 from playframe.plans.players import DELIVERED_PLAY, slot_arrays
+from playframe.schemas import CHARTING_RAW, PARTICIPATION_RAW, only
 from playframe.sources.versioned import VersionedTable
 from playframe.streaming.base import StreamJob, for_each_batch, game_part, merge_batch
 
@@ -28,7 +29,7 @@ class SnapTotals(StreamJob):
     a key for each snap, and no set can outgrow its block.
     """
 
-    inputs = ("participation_raw",)
+    inputs = {"participation_raw": only(PARTICIPATION_RAW, *DELIVERED_PLAY, "gsisid")}
 
     @property
     def games(self) -> VersionedTable:
@@ -54,12 +55,9 @@ class SnapTotals(StreamJob):
 
         Gains are measured against the saved counts, so those must move last for a repeat to be safe.
         """
-        upsert = partial(replace_groups, keys=[*_PLAYER_GAME, "block"])
         saved = self.games.read(self.games.parts_of(counts)) if self.games.current() else counts.limit(0)
-        before = keep_matching(saved, counts, _PLAYER_GAME)
-        gains = _per_game(upsert(before, counts), sign=1).union(_per_game(before, sign=-1))
-        merge_batch(self.totals, gains, batch_id, _add_up)
-        merge_batch(self.games, counts, batch_id, upsert)
+        merge_batch(self.totals, counts, batch_id, partial(_add_gains, saved=saved))
+        merge_batch(self.games, counts, batch_id, partial(replace_groups, keys=[*_PLAYER_GAME, "block"]))
 
 
 class PlayMatch(StreamJob):
@@ -69,10 +67,12 @@ class PlayMatch(StreamJob):
     row when it arrives and each match when it forms, and readers hide the arrivals that have found one.
     """
 
-    inputs = ("participation_raw", "charting_raw")
+    inputs = {
+        "participation_raw": only(PARTICIPATION_RAW, *DELIVERED_PLAY, "pid"),
+        "charting_raw": only(CHARTING_RAW, "game_id", "pid", "pru"),
+    }
 
-    def writers(self, raw: DataFrame, charting_raw: DataFrame) -> dict[str, DataStreamWriter]:
-        plays = raw.select(*DELIVERED_PLAY, "pid")
+    def writers(self, plays: DataFrame, charting_raw: DataFrame) -> dict[str, DataStreamWriter]:
         charted = convert_charting(charting_raw, ["game_key", "source_play_id", "n_pass_rushers"])
         matches = plays.join(charted.withColumnRenamed("source_play_id", "pid"), "pid")
         events = with_columns(matches, has_charting="true").unionByName(
@@ -86,10 +86,12 @@ class PlayMatch(StreamJob):
         return matches.unionByName(drop_matching(events.where("NOT has_charting"), matches, ["pid"]))
 
 
-def _per_game(counts: DataFrame, sign: int) -> DataFrame:
-    games = counts.groupBy(*_PLAYER_GAME).agg(*named(n_snaps=f"{sign} * sum(n_snaps)", n_games=f"{sign}L"))
-    return games.drop("gameid")
-
-
-def _add_up(totals: DataFrame, gains: DataFrame) -> DataFrame:
-    return totals.unionByName(gains).groupBy(*_PLAYER).agg(*named(n_snaps="sum(n_snaps)", n_games="sum(n_games)"))
+def _add_gains(totals: DataFrame, counts: DataFrame, saved: DataFrame) -> DataFrame:
+    """The totals plus what ``counts`` have beyond the ``saved`` ones; a count never falls."""
+    both = with_columns(counts, n_before="0").unionByName(with_columns(saved, n_before="n_snaps"))
+    blocks = both.groupBy(*_PLAYER_GAME, "block").agg(*named(n_snaps="max(n_snaps)", n_before="max(n_before)"))
+    gains = blocks.groupBy(*_PLAYER_GAME).agg(
+        *named(n_snaps="sum(n_snaps - n_before)", n_games="bigint(sum(n_before) = 0)")
+    )
+    rows = gains.unionByName(totals, allowMissingColumns=True)
+    return rows.groupBy(*_PLAYER).agg(*named(n_snaps="sum(n_snaps)", n_games="sum(n_games)"))

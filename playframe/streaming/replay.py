@@ -1,12 +1,18 @@
 """Runs a streaming job over stored tables, to backfill it or to rehearse it before it goes live."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from playframe.operators.columns import with_columns
 from playframe.sources.files import Location
-from playframe.sources.tables import read_table
+from playframe.sources.tables import BYTES_PER_COSTLY_TASK, read_table
 from playframe.streaming.base import StreamJob, await_queries
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_STATE_PARTITION = 16 << 20
+
 
 def replay(job: StreamJob, data_dir: str, n_deliveries: int = 3) -> DataFrame:
     """Land the job's input tables in several deliveries, and return its result.
@@ -15,16 +21,31 @@ def replay(job: StreamJob, data_dir: str, n_deliveries: int = 3) -> DataFrame:
     delivery and is started again from its checkpoint.
     """
     spark, waiting = job.spark, f"{job.landing}/_waiting"
-    for name in job.inputs:
-        rows = with_columns(read_table(spark, data_dir, name), turn=f"monotonically_increasing_id() % {n_deliveries}")
-        rows.write.partitionBy("turn").parquet(f"{waiting}/{name}")
-        # An empty file gives the job a first batch, and so its tables, even when there are no rows.
-        rows.drop("turn").limit(0).write.parquet(f"{job.landing}/{name}/start")
-
-    for turn in range(n_deliveries):
-        for name in job.inputs:
-            delivery = Location(spark, f"{waiting}/{name}/turn={turn}")
-            if delivery.exists():
-                delivery.move_to(f"{job.landing}/{name}/delivery-{turn}")
-        await_queries(job.start())
+    for name, schema in job.inputs.items():
+        rows = read_table(spark, data_dir, name).select(*schema.names)
+        dealt = with_columns(rows, turn=f"monotonically_increasing_id() % {n_deliveries}")
+        dealt.write.partitionBy("turn").parquet(f"{waiting}/{name}")
+        if not Location(spark, f"{waiting}/{name}/turn=0").exists():
+            # An empty delivery still gives the job a first batch, and so its tables.
+            rows.limit(0).write.parquet(f"{waiting}/{name}/turn=0")
+
+    with _state_sized_for(spark, Location(spark, waiting).size()):
+        for turn in range(n_deliveries):
+            for name in job.inputs:
+                delivery = Location(spark, f"{waiting}/{name}/turn={turn}")
+                if delivery.exists():
+                    delivery.move_to(f"{job.landing}/{name}/delivery-{turn}")
+            await_queries(job.start())
     return job.result()
+
+
+@contextmanager
+def _state_sized_for(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Use fewer partitions for a small input: each one writes state files in every batch, even if empty."""
+    configured = spark.conf.get(_PARTITIONS)
+    to_fill_cores = min(n_bytes // BYTES_PER_COSTLY_TASK, spark.sparkContext.defaultParallelism)
+    spark.conf.set(_PARTITIONS, min(int(configured), max(2, to_fill_cores, n_bytes // _BYTES_PER_STATE_PARTITION)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)

@@ -120,15 +120,15 @@ def test_participation_replaces_only_its_season_and_only_if_it_passes(spark, mes
     archive = Archive(spark, str(tmp_path))
     raw, stored, log = read_tables(spark, messy_dir, *LINK_INPUTS)
     assert publish_participation(archive, raw, stored, log.limit(0), 2024, 2026) == "published"
-    other_season = archive.participation.read(["2024"]).inputFiles()
+    other_season = archive.participation(2024).read().inputFiles()
     for _ in range(2):
         assert publish_participation(archive, raw, stored, log, 2023, 2026) == "published"
 
-    assert archive.participation.read(["2024"]).inputFiles() == other_season
-    assert dataset_description(archive.participation.read()) == PARTICIPATION_DESCRIPTION
+    assert archive.participation(2024).read().inputFiles() == other_season
+    assert dataset_description(archive.participation(2023).read()) == PARTICIPATION_DESCRIPTION
     with duckdb_over(messy_dir) as connection:
         expected = f"SELECT * EXCLUDE (season) FROM ({definition('season_participation')}) WHERE season = 2023"
-        assert_same_rows(connection, archive.participation.read(["2023"], "csv").toArrow(), expected)
+        assert_same_rows(connection, archive.participation(2023).read(file_format="csv").toArrow(), expected)
 
     files = files_in(tmp_path)
     assert publish_participation(archive, raw, stored, log.union(log), 2023, 2026) == "not_one_to_one"
