@@ -11,12 +11,11 @@ from playframe.operators.components import linked_groups
 from playframe.operators.groups import group_mode, most_voted, top_per_group
 from playframe.operators.joins import lookup
 from playframe.operators.windows import BlockWindow, id_block, number_runs
-from playframe.plans.linking import linked_plays, with_raw_columns
+from playframe.plans.linking import linked_plays, with_slot_arrays
 from playframe.plans.matched import dropbacks
 from playframe.plans.personnel import IS_ON, fielded_plays
 from playframe.plans.players import count_slots, distinct_ids, slot_arrays, team_players
 from playframe.sources.scratch import materialize
-from playframe.sources.tables import spread
 
 _TEAM_SEASON = ["season", "team"]
 _GAME = ["season", "gameid"]
@@ -49,7 +48,8 @@ def depth_charts(raw: DataFrame, depth: int = 3) -> DataFrame:
     players = materialize(slots.groupBy(*unit, "player_id").agg(*named(n_slots="sum(n_slots)")), "position-slots")
     leaders = top_per_group(players, unit, ["n_slots DESC", "player_id"], depth)
     totals = players.groupBy(*unit).agg(*named(total="sum(n_slots)"))
-    return leaders.join(totals, unit).selectExpr(*unit, "place", "player_id", "n_slots", "n_slots / total AS slot_share")
+    share = "n_slots / total AS slot_share"
+    return leaders.join(totals, unit).selectExpr(*unit, "place", "player_id", "n_slots", share)
 
 
 def team_stints(raw: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def snap_counts(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
     """Each player's snaps with and without the ball per season and team, and their share of its plays."""
     links = linked_plays(raw, stored, log, ["posteam"]).where("posteam <> ''")
     links = materialize(links, "linked-plays")
-    sides = team_players(with_raw_columns(links, raw), ["season", "game_key", "posteam"])
+    sides = team_players(with_slot_arrays(links, raw, ["team"]), ["season", "game_key", "posteam"])
     games = (
         with_columns(sides, player_id="explode(player_ids)")
         .groupBy(*_TEAM_SEASON, "player_id", "game_key")
@@ -104,8 +104,8 @@ def snap_counts(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def gain_plays(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
-    """The wide rows of the linked passes and runs whose gain is known."""
-    plays = fielded_plays(raw, stored, log, ["play_type", "yards_gained"])
+    """The linked passes and runs whose gain is known, with their players' ids and teams."""
+    plays = fielded_plays(raw, stored, log, ["team"])
     return plays.where(f"{IS_SCRIMMAGE} AND yards_gained IS NOT NULL")
 
 
@@ -114,11 +114,9 @@ def on_off_splits(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFram
 
     The plays off the field are the team's totals less the player's, so they are never listed.
     """
-    plays = slot_arrays(gain_plays(raw, stored, log), ["season", "possession_team", "yards_gained"], ["team"])
+    plays = with_columns(gain_plays(raw, stored, log), team="possession_team", on_field=distinct_ids(IS_ON["offense"]))
     # The null that is appended to each play's players collects the team's totals.
-    snaps = with_columns(plays, team="possession_team", on_field=distinct_ids(IS_ON["offense"])).selectExpr(
-        *_TEAM_SEASON, "yards_gained", "explode(if(size(on_field) > 0, array_append(on_field, NULL), NULL)) AS player_id"
-    )
+    snaps = with_columns(plays, player_id="explode(if(size(on_field) > 0, array_append(on_field, NULL), NULL))")
     sums = snaps.groupBy(*_TEAM_SEASON, "player_id").agg(*named(n_on="count(*)", yards="sum(yards_gained)"))
     sums = materialize(sums, "on-field-sums")
     teams = sums.where("player_id IS NULL").selectExpr(*_TEAM_SEASON, "n_on AS n_team", "yards AS team_yards")
@@ -135,7 +133,7 @@ def on_off_splits(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFram
 def quarterback_report(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Pressure, time to throw, accuracy and risk per season for dropbacks with exactly one quarterback."""
     keep = ["pid", "season", "was_pressure", "time_to_throw"]
-    plays = slot_arrays(spread(raw), keep, ["player_position"])
+    plays = slot_arrays(raw, keep, ["player_position"])
     plays = with_columns(plays, passers=distinct_ids("player_positions[slot] = 'QB'"))
     plays = plays.select(*keep, *named(player_id="if(size(passers) = 1, passers[0], NULL)"))
     return (

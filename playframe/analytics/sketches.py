@@ -26,7 +26,7 @@ def distinct_lineups(lineups: DataFrame) -> DataFrame:
 def frequent_lineups(lineups: DataFrame, one_in: int = 2000) -> DataFrame:
     """The lineups that make up about one in ``one_in`` team plays or more, over all teams and seasons.
 
-    Counts are never too low, so no lineup at the threshold is missed as long as ``one_in`` is below 9,000.
+    Counts are never too low, so no lineup at the threshold is missed as long as ``one_in`` is below 4,500.
     """
     item = "to_json(struct(team, player_ids))"
     partial = lineups.groupBy(*named(group=f"spark_partition_id() % {_MERGE_GROUPS}")).agg(

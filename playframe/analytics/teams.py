@@ -8,12 +8,11 @@ from playframe.functions.sql import literal
 from playframe.functions.stats import share_true
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import with_group_totals
-from playframe.operators.windows import BlockWindow, accumulate, id_block, sliding
+from playframe.operators.windows import BlockWindow, accumulate, id_block, moving_means
 from playframe.plans.linking import linked_plays, with_raw_columns
 from playframe.plans.matched import LOGGED_PLAY, charted_plays
 from playframe.plans.participation import with_labels
 from playframe.plans.personnel import fielded_plays, with_position_groups
-from playframe.plans.players import slot_arrays
 from playframe.sources.scratch import materialize
 
 # The rates that describe an offense's style, each with the condition that it counts.
@@ -44,13 +43,8 @@ def rolling_form(stored: DataFrame, log: DataFrame, n_plays: int = 200) -> DataF
     plays = _offense_plays(stored, log).select(*LOGGED_PLAY, "team", "is_motion", "yards_gained")
     in_team_order = BlockWindow(["team"], LOGGED_PLAY, f"struct(game_key, {id_block('play_id')})")
     counted = accumulate(materialize(plays, "offense-plays"), in_team_order, n_earlier=("sum", "1"))
-    form = sliding(
-        with_columns(counted, play_no="n_earlier + 1"),
-        ["team"],
-        "play_no",
-        motion_rate=(share_true("is_motion"), 1 - n_plays, 0),
-        mean_yards=("avg(yards_gained)", 1 - n_plays, 0),
-    )
+    numbered = with_columns(counted, play_no="n_earlier + 1")
+    form = moving_means(numbered, ["team"], "play_no", n_plays, motion_rate="int(is_motion)", mean_yards="yards_gained")
     return form.select(*LOGGED_PLAY, "team", "play_no", "motion_rate", "mean_yards")
 
 
@@ -83,11 +77,10 @@ def coverage_mix(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame
 
 def personnel_matchups(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
     """How defenses answer each offensive personnel group, and how each matchup turns out."""
-    plays = fielded_plays(raw, stored, log, ["play_type", "yards_gained"]).where(IS_SCRIMMAGE)
-    keep = ["season", "possession_team", "play_type", "yards_gained"]
+    plays = fielded_plays(raw, stored, log, ["player_position", "team"]).where(IS_SCRIMMAGE)
     matchup = ["season", "offense_personnel", "defense_personnel"]
     matchups = (
-        with_position_groups(slot_arrays(plays, keep, ["player_position", "team"]))
+        with_position_groups(plays)
         .groupBy(*matchup)
         .agg(*named(n_plays="count(*)", pass_rate=share_true("play_type = 'pass'"), mean_yards="avg(yards_gained)"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from playframe.functions.sql import let, literal, quoted
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_JSON_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', 'OBJECT', 'object')"
 
 # The marker parses as an array of records of any type, and no feed would send it.
 _MARKER = "[null,{},null]"
@@ -37,15 +38,8 @@ def untyped_records(text: str) -> str:
 
 def json_type(variant: str) -> str:
     """The JSON name of a variant's type."""
-    return f"""CASE left(coalesce(to_json({variant}), 'null'), 1)
-        WHEN '"' THEN 'string'
-        WHEN 't' THEN 'boolean'
-        WHEN 'f' THEN 'boolean'
-        WHEN 'n' THEN 'null'
-        WHEN '[' THEN 'array'
-        WHEN '{{' THEN 'object'
-        ELSE 'number'
-    END"""
+    sql_type = f"substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '<', 1)"
+    return f"coalesce(try_element_at({_JSON_TYPES}, {sql_type}), 'number')"
 
 
 def _records(text: str, record_type: str) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterable, Mapping
 from playframe.functions.sql import literal
 
 # A quick class that holds no white space and covers Latin, Greek and Cyrillic text.
-_WORD = r"[!-~¡-ᙿ]++"
+_WORD = r"[!-~\u00a1-\u167f]++"
 
 
 def blank_to_null(text: str) -> str:
@@ -46,9 +46,10 @@ def tidy(text: str, replacements: Mapping[str, str]) -> str:
     return f"if({_is_tidy(text, replacements)}, {text}, {squish(replace_in_order(text, replacements))})"
 
 
-def all_tidy(texts: Iterable[str], replacements: Mapping[str, str]) -> str:
-    """One test for many texts, true only if ``tidy`` would change none of them."""
-    return _is_tidy(f"concat_ws(' ', {', '.join(texts)})", replacements)
+def tidy_each(texts: str, replacements: Mapping[str, str]) -> str:
+    """``tidy`` for every element of an array. One test of the joined elements lets most arrays pass."""
+    all_tidy = _is_tidy(f"concat_ws(' ', {texts})", replacements)
+    return f"if({all_tidy}, {texts}, transform({texts}, item -> {tidy('item', replacements)}))"
 
 
 def _is_tidy(text: str, fragments: Collection[str]) -> str:

@@ -6,7 +6,7 @@ files each season came from, so a run that stops in between is finished by the n
 
 import logging
 from collections.abc import Collection
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -112,7 +112,7 @@ def publish_charting(archive: Archive) -> list[int]:
 
 
 def _pull_note(pulled_at: datetime) -> dict:
-    return {"pulled_at": pulled_at.isoformat()}
+    return {"pulled_at": pulled_at.astimezone(UTC).isoformat()}
 
 
 def _season_changes(stored: DataFrame, replaced: DataFrame) -> dict[int | None, SeasonChange]:

@@ -21,7 +21,8 @@ PRESSURE_FEATURES = [
     *within_range("rint(time_to_throw * 10)", 2, 120),
 ]
 
-_DISTANCE_BAND = "CASE WHEN ydstogo <= 2 THEN 1 WHEN ydstogo <= 5 THEN 2 WHEN ydstogo <= 10 THEN 3 WHEN ydstogo > 10 THEN 4 END"
+# Short, medium, long and very long yardage, numbered from 1.
+_DISTANCE_BAND = "1 + int(ydstogo > 2) + int(ydstogo > 5) + int(ydstogo > 10)"
 
 PASS_FEATURES = [
     *indicators("down", range(1, 5)),

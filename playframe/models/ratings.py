@@ -12,7 +12,7 @@ from playframe.operators.joins import lookup
 from playframe.operators.ridge import fit_effects
 from playframe.plans.linking import linked_plays, with_raw_columns
 from playframe.plans.personnel import IS_ON
-from playframe.plans.players import distinct_ids, slot_arrays
+from playframe.plans.players import distinct_ids
 from playframe.sources.scratch import materialize
 
 
@@ -49,7 +49,7 @@ def pressure_ratings(raw: DataFrame, stored: DataFrame, log: DataFrame, penalty:
 
 def adjusted_plus_minus(raw: DataFrame, stored: DataFrame, log: DataFrame, penalty: float = 1000.0) -> DataFrame:
     """The yards per play to expect with each player among average players; lower is better on defense."""
-    plays = slot_arrays(gain_plays(raw, stored, log), ["possession_team", "yards_gained"], ["team"])
+    plays = gain_plays(raw, stored, log)
     ids = {side: distinct_ids(f"{is_on} AND teams[slot] <> ''") for side, is_on in IS_ON.items()}
     sides = (f"transform({players}, id -> concat('{side}:', id))" for side, players in ids.items())
     terms = f"concat({', '.join(sides)}) AS terms"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from playframe.functions.sql import literal
 from playframe.operators.columns import named, with_columns
 
-# The search ends when no more than this share of the points would change groups.
+# The search ends when a step moves no more than this share of the points.
 _SETTLED_SHARE = 0.001
 
 

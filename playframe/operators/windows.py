@@ -115,24 +115,27 @@ def number_runs(rows: DataFrame, window: BlockWindow, column: str, name: str) ->
     return with_columns(joined, **{name: number}).drop("_block", "_changed", "_carry")
 
 
-def sliding(
-    rows: DataFrame, keys: Sequence[str], position: str, **measures: tuple[str, int, int]
-) -> DataFrame:
-    """Add aggregates over nearby rows, where ``position`` numbers each group's rows without gaps.
+def nearby(rows: DataFrame, keys: Sequence[str], position: str, **values: tuple[str, int]) -> DataFrame:
+    """Add values of nearby rows, where ``position`` numbers each group's rows from 1 without gaps.
 
-    Each measure is ``(aggregate, first offset, last offset)``, such as ``("avg(yards)", -199, 0)``. Rows
-    near a cut are copied into the neighbouring block, so one shuffle is enough.
+    Each is ``(expression, offset)``: -1 is the row before and 1 the row after. Past either end it is null.
     """
-    back = max(0, *(-first for _, first, _ in measures.values()))
-    ahead = max(0, *(last for _, _, last in measures.values()))
-    needed_in = f"sequence({id_block(f'{position} - {ahead}')}, {id_block(f'{position} + {back}')})"
-    over = f"PARTITION BY {', '.join(keys)}, _block ORDER BY {position}"
-    results = {
-        name: f"{aggregate} OVER ({over} ROWS BETWEEN {_offset(first)} AND {_offset(last)})"
-        for name, (aggregate, first, last) in measures.items()
-    }
-    copies = with_columns(rows, _block=f"explode({needed_in})")
-    return with_columns(copies, **results).where(f"_block = {id_block(position)}").drop("_block")
+    over = _by_position(keys, position)
+    results = {name: f"lead({value}, {offset}) {over}" for name, (value, offset) in values.items()}
+    return _with_overlap(rows, position, max(abs(offset) for _, offset in values.values()), results)
+
+
+def moving_means(rows: DataFrame, keys: Sequence[str], position: str, size: int, **integers: str) -> DataFrame:
+    """Add the means of integer expressions over the last ``size`` rows, with ``position`` as in ``nearby``."""
+    now = _by_position(keys, position, _SO_FAR)
+    expired = _by_position(keys, position, f"ROWS BETWEEN UNBOUNDED PRECEDING AND {size} PRECEDING")
+
+    # Spark sums a sliding frame anew for every row, but a growing one only adds the next value.
+    def recent(aggregate: str) -> str:
+        return f"{aggregate} {now} - coalesce({aggregate} {expired}, 0)"
+
+    means = {name: f"try_divide({recent(f'sum({n})')}, {recent(f'count({n})')})" for name, n in integers.items()}
+    return _with_overlap(rows, position, size, means)
 
 
 def exact_median(counts: DataFrame, window: BlockWindow, weight: str, total: str) -> DataFrame:
@@ -146,5 +149,12 @@ def exact_median(counts: DataFrame, window: BlockWindow, weight: str, total: str
     return middle.groupBy(*window.keys).agg(*named(median=f"min({value}) / 2 + max({value}) / 2"))
 
 
-def _offset(rows: int) -> str:
-    return f"{-rows} PRECEDING" if rows < 0 else f"{rows} FOLLOWING"
+def _by_position(keys: Sequence[str], position: str, frame: str = "") -> str:
+    return BlockWindow(keys, [position], id_block(position)).inside(frame)
+
+
+def _with_overlap(rows: DataFrame, position: str, reach: int, results: dict[str, str]) -> DataFrame:
+    """Add window results in one shuffle, copying the rows within ``reach`` of a cut to its other side."""
+    needed_in = f"sequence({id_block(f'{position} - {reach}')}, {id_block(f'{position} + {reach}')})"
+    copies = with_columns(rows, _block=f"explode({needed_in})").where("_block >= 0")
+    return with_columns(copies, **results).where(f"_block = {id_block(position)}").drop("_block")

@@ -6,13 +6,14 @@ plays of its game have. All of this is worked out on the id columns alone, so th
 go through one join only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import fill_with_group_mode, repeat_rows
 from playframe.operators.joins import join_one_to_one, lookup, match_keys
+from playframe.plans.players import DELIVERED_PLAY, PLAYER_COLUMNS, clean_slot_arrays, pack_slots
 from playframe.sources.scratch import materialize
 
 OFFICIAL_PLAY = ["season", "game_key", "play_id"]
@@ -77,6 +78,14 @@ def with_raw_columns(links: DataFrame, raw: DataFrame) -> DataFrame:
     return lookup(raw.withColumnRenamed("playid", "play_id"), links, _RAW_IDS, "inner", nulls_match=True)
 
 
+def with_slot_arrays(
+    links: DataFrame, raw: DataFrame, columns: Iterable[str] = PLAYER_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``with_raw_columns`` for the ``keep`` columns and the slot arrays of some player columns."""
+    packed = pack_slots(raw, [*DELIVERED_PLAY, "pid", *keep], columns)
+    return clean_slot_arrays(with_raw_columns(links, packed))
+
+
 def _with_game_keys(raw: DataFrame, stored: DataFrame) -> DataFrame:
     charted = stored.groupBy(
         *named(pid="source_play_id", game_key="game_key", number_of_pass_rushers="n_pass_rushers")

@@ -12,7 +12,7 @@ from playframe.functions.football import clean_text, coverage_label, formation_l
 from playframe.functions.sql import one_of
 from playframe.operators.columns import empty_table, map_text_columns, named, with_columns
 from playframe.operators.groups import repeat_rows
-from playframe.plans.linking import folded_links, with_raw_columns
+from playframe.plans.linking import folded_links, with_slot_arrays
 from playframe.plans.personnel import PERSONNEL_COLUMNS, with_personnel
 from playframe.schemas import PARTICIPATION
 from playframe.sources.scratch import materialize
@@ -88,7 +88,7 @@ def build_participation(
 
 
 def _participation_rows(raw: DataFrame, links: DataFrame) -> DataFrame:
-    plays = with_raw_columns(links.distinct(), raw)
+    plays = with_slot_arrays(links.distinct(), raw, keep=[*_CODED, *_MEASURED])
     # The source does not measure air yards; the column keeps the layout of earlier seasons.
     plays = with_columns(plays, ngs_air_yards="CAST(NULL AS double)")
     keep = [name for name in PARTICIPATION.names if name not in PERSONNEL_COLUMNS]

@@ -1,13 +1,13 @@
 """Who was on the field in a play: position groups, head counts and aligned player lists for each side."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from playframe.functions.lists import histogram_label, join_items
 from playframe.operators.columns import named, with_columns
-from playframe.plans.linking import OFFICIAL_PLAY, linked_plays, with_raw_columns
-from playframe.plans.players import PLAYER_COLUMNS, of_players, slot_arrays, slot_layout
+from playframe.plans.linking import OFFICIAL_PLAY, linked_plays, with_slot_arrays
+from playframe.plans.players import PLAYER_COLUMNS, of_players, slot_layout
 
 SIDES = ("offense", "defense")
 IS_ON = {"offense": "teams[slot] = possession_team", "defense": "teams[slot] <> possession_team"}
@@ -43,11 +43,11 @@ def head_count(side: str) -> str:
 
 
 def fielded_plays(
-    raw: DataFrame, stored: DataFrame, log: DataFrame, log_columns: Sequence[str] = ()
+    raw: DataFrame, stored: DataFrame, log: DataFrame, columns: Iterable[str] = PLAYER_COLUMNS
 ) -> DataFrame:
-    """The wide rows of the linked plays that have a ``possession_team`` and at least one player."""
-    links = linked_plays(raw, stored, log, ["posteam AS possession_team", *log_columns])
-    return with_raw_columns(links.where("possession_team <> ''"), raw.where(_has_player(raw)))
+    """The linked plays with a ``possession_team`` and a player: their type, gain and some slot arrays."""
+    links = linked_plays(raw, stored, log, ["posteam AS possession_team", "play_type", "yards_gained"])
+    return with_slot_arrays(links.where("possession_team <> ''"), raw.where(_has_player(raw)), columns)
 
 
 def with_position_groups(plays: DataFrame) -> DataFrame:
@@ -57,15 +57,13 @@ def with_position_groups(plays: DataFrame) -> DataFrame:
 
 
 def with_personnel(plays: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and the personnel columns of wide plays that have a ``possession_team``.
+    """The ``keep`` columns and the personnel columns of plays with slot arrays and a ``possession_team``.
 
     Players are listed by position, then slot. One without a team counts for neither side but holds a place
     in the lists of both. Without a possession team or a player, all personnel columns are null.
     """
-    arrays = slot_arrays(plays, list(dict.fromkeys([*keep, "possession_team"])))
     # Only slot indexes are sorted and filtered; each list then picks its values by them.
-    ordered = with_columns(arrays, everyone=_slots_by_position())
-    sided = with_columns(ordered, **{side: _slots_listed_for(side) for side in SIDES})
+    sided = with_columns(_with_everyone(plays), **{side: _slots_listed_for(side) for side in SIDES})
 
     measures = {name: name for name in PERSONNEL_COLUMNS} | {"players_on_play": _listed("player_ids", "everyone")}
     for side in SIDES:
@@ -81,12 +79,14 @@ def summarize_personnel(raw: DataFrame, stored: DataFrame, log: DataFrame) -> Da
     return with_personnel(fielded_plays(raw, stored, log), OFFICIAL_PLAY)
 
 
-def _slots_by_position() -> str:
-    """The indexes of the filled slots by position, those without a position last."""
-    indexes = "sequence(0, size(player_ids) - 1)"
-    ranked = f"sort_array(arrays_zip(player_positions, {indexes}))['1']"
-    placed = f"filter({ranked}, slot -> player_positions[slot] IS NOT NULL AND player_ids[slot] IS NOT NULL)"
-    return f"concat({placed}, {of_players(indexes, 'player_positions[slot] IS NULL')})"
+def _with_everyone(plays: DataFrame) -> DataFrame:
+    """Add ``everyone``: the indexes of the filled slots by position, those without a position last."""
+    ranked = "sort_array(arrays_zip(player_positions, sequence(0, size(player_ids) - 1)))['1']"
+    placed, unplaced = (
+        f"filter(ranked, slot -> player_positions[slot] {test} AND player_ids[slot] IS NOT NULL)"
+        for test in ("IS NOT NULL", "IS NULL")
+    )
+    return with_columns(with_columns(plays, ranked=ranked), everyone=f"concat({placed}, {unplaced})")
 
 
 def _slots_listed_for(side: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from playframe.codes import TEAM_CODES
 from playframe.functions.football import clean_text
-from playframe.functions.text import all_tidy, has_content
+from playframe.functions.text import has_content, tidy_each
 from playframe.operators.columns import conform, map_text_columns, named, with_columns
 from playframe.operators.joins import all_present
 from playframe.operators.reshape import SlotLayout
@@ -71,19 +71,25 @@ def count_slots(
     return _clean(counts.where(" AND ".join(has_content(column) for column in required)), sources)
 
 
-def slot_arrays(plays: DataFrame, keep: Sequence[str], columns: Iterable[str] = PLAYER_COLUMNS) -> DataFrame:
+def slot_arrays(raw: DataFrame, keep: Sequence[str], columns: Iterable[str] = PLAYER_COLUMNS) -> DataFrame:
     """The ``keep`` columns and parallel arrays with an element per slot: ``player_ids``, ``teams`` and so on.
 
     An empty slot has a null id. The slots bound the arrays, so per-play summaries need no shuffle.
     """
-    layout, arrays, cleaned = slot_layout(plays), {}, {}
-    for column, (attribute, kind) in _sources(columns).items():
-        name, cells = f"{column}s", layout.column(attribute, kind)
-        arrays[name], cleaned[name] = f"array({', '.join(cells)})", name
-        if kind == TEXT:
-            arrays[f"tidy_{name}"] = all_tidy(cells, TEAM_CODES)
-            cleaned[name] = f"if(tidy_{name}, {name}, transform({name}, cell -> {clean_text('cell')}))"
-    return plays.select(*keep, *named(**arrays)).select(*keep, *named(**cleaned))
+    return clean_slot_arrays(spread(pack_slots(raw, keep, columns)))
+
+
+def pack_slots(raw: DataFrame, keep: Sequence[str], columns: Iterable[str] = PLAYER_COLUMNS) -> DataFrame:
+    """``slot_arrays`` before cleaning. A few arrays go through a join far faster than a hundred columns."""
+    layout = slot_layout(raw)
+    arrays = {f"{name}s": f"array({', '.join(layout.column(*source))})" for name, source in _sources(columns).items()}
+    return raw.select(*keep, *named(**arrays))
+
+
+def clean_slot_arrays(packed: DataFrame) -> DataFrame:
+    """Clean the text in the arrays that ``pack_slots`` made."""
+    texts = [f"{name}s" for name, (_, kind) in PLAYER_COLUMNS.items() if kind == TEXT]
+    return with_columns(packed, **{name: tidy_each(name, TEAM_CODES) for name in texts if name in packed.columns})
 
 
 def of_players(array: str, condition: str) -> str:
@@ -97,18 +103,19 @@ def distinct_ids(condition: str) -> str:
 
 
 def team_players(plays: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per input row and ``team`` in it, with ``player_ids``, the team's distinct ids.
+    """One row per row of ``slot_arrays`` and ``team`` in it, with ``player_ids``, the team's distinct ids.
 
     Slots with a null or empty id or team are left out.
     """
     teams = "array_remove(array_distinct(filter(teams, (team, slot) -> player_ids[slot] <> '')), '')"
-    sides = with_columns(slot_arrays(plays, keep, ["team"]), team=f"explode({teams})").where("team IS NOT NULL")
+    sides = with_columns(plays, team=f"explode({teams})").where("team IS NOT NULL")
     return sides.select(*keep, "team", *named(player_ids=distinct_ids("teams[slot] = team")))
 
 
 def team_lineups(raw: DataFrame) -> DataFrame:
     """Each team's lineup in each play, as sorted ``player_ids``. Repeated rows of a play merge."""
-    listed = team_players(spread(raw.where(all_present(DELIVERED_PLAY))), DELIVERED_PLAY)
+    plays = slot_arrays(raw.where(all_present(DELIVERED_PLAY)), DELIVERED_PLAY, ["team"])
+    listed = team_players(plays, DELIVERED_PLAY)
     merged = "sort_array(array_distinct(flatten(collect_set(player_ids))))"
     return listed.groupBy(*DELIVERED_PLAY, "team").agg(*named(player_ids=merged))
 

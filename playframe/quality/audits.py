@@ -13,7 +13,7 @@ from playframe.operators.joins import lookup
 from playframe.operators.reshape import stack_columns
 from playframe.plans.linking import OFFICIAL_PLAY
 from playframe.plans.personnel import fielded_plays, head_count
-from playframe.plans.players import SLOT_PREFIXES, of_players, slot_arrays
+from playframe.plans.players import SLOT_PREFIXES, of_players
 from playframe.plans.schedule import GAME
 from playframe.schemas import CHARTING_FIELDS, FLAG, FLAGS, INT
 from playframe.sources.tables import spread
@@ -85,7 +85,7 @@ def misfiled_games(stored: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def player_count_anomalies(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
     """Plays with a wrong head count, a player listed twice or one without a team, by their first problem."""
-    plays = slot_arrays(fielded_plays(raw, stored, log), [*OFFICIAL_PLAY, "possession_team"], ["team"])
+    plays = fielded_plays(raw, stored, log, ["team"])
     ids = "filter(player_ids, id -> id <> '')"
     counts = f"""struct(
         {head_count("offense")} AS n_offense,

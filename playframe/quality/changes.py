@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from playframe.functions.sql import names_where
 from playframe.functions.times import SECONDS_PER_DAY, period_number
-from playframe.operators.columns import named, with_columns
+from playframe.operators.columns import named
 from playframe.operators.groups import first_per_group, with_group_totals
 from playframe.operators.joins import keep_matching
-from playframe.operators.windows import BlockWindow, number_runs, sliding
+from playframe.operators.windows import BlockWindow, nearby, number_runs
 from playframe.plans.feed import charting_plays, each_once
 from playframe.schemas import CHARTED_COLUMNS, GAME_IDS
 from playframe.sources.scratch import materialize
@@ -61,9 +61,7 @@ def revision_history(responses: DataFrame) -> DataFrame:
         .groupBy(_PLAY, "version_no", "charted")
         .agg(*named(valid_from="min(date_pulled)", n_fetches="count(*)"))
     )
-    chained = sliding(
-        versions, [_PLAY], "version_no", earlier=("first(charted)", -1, -1), valid_to=("first(valid_from)", 1, 1)
-    )
+    chained = nearby(versions, [_PLAY], "version_no", earlier=("charted", -1), valid_to=("valid_from", 1))
     fields = names_where({name: f"NOT charted.{name} <=> earlier.{name}" for name in _COMPARED})
     changed_fields = f"if(version_no > 1, {fields}, NULL) AS changed_fields"
     return chained.selectExpr(_PLAY, "version_no", "valid_from", "valid_to", "n_fetches", changed_fields)

@@ -8,7 +8,7 @@ from playframe.functions.football import IS_SCRIMMAGE
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import with_group_totals
 from playframe.operators.joins import lookup
-from playframe.operators.windows import number_runs, sliding
+from playframe.operators.windows import nearby, number_runs
 from playframe.plans.matched import IN_GAME_ORDER, LOGGED_PLAY
 from playframe.sources.scratch import materialize
 
@@ -46,8 +46,9 @@ def uncharted_stretches(log: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("game_key", "run_no", "charted")
         .agg(*named(first_play_id="min(play_id)", last_play_id="max(play_id)", n_plays="count(*)"))
     )
-    gaps = sliding(runs, ["game_key"], "run_no", n_runs_nearby=("count(*)", -1, 1)).where("NOT charted")
-    return gaps.selectExpr("game_key", "first_play_id", "last_play_id", "n_plays", "n_runs_nearby = 1 AS whole_game")
+    gaps = nearby(runs, ["game_key"], "run_no", next_run=("run_no", 1)).where("NOT charted")
+    whole_game = "run_no = 1 AND next_run IS NULL AS whole_game"
+    return gaps.selectExpr("game_key", "first_play_id", "last_play_id", "n_plays", whole_game)
 
 
 def box_count_agreement(raw: DataFrame, stored: DataFrame) -> DataFrame:

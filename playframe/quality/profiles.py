@@ -5,11 +5,11 @@ counts for every column cost one scan.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType, StructField, TimestampType
 
 from playframe.functions.json_text import json_type, untyped_records
 from playframe.functions.sql import one_of, quoted
-from playframe.operators.columns import literal_table, named, with_columns
+from playframe.operators.columns import literal_table, named
 from playframe.operators.reshape import stack_columns
 from playframe.plans.feed import IS_ANSWERED, each_once
 from playframe.plans.players import slot_layout
@@ -34,14 +34,7 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Completeness and distinct values of each column, the range of integers and the rate of flags."""
-    cells = ", ".join(
-        f"struct(bigint({quoted(field.name)}) AS number, string(NULL) AS text)"
-        if isinstance(field.dataType, IntegralType | BooleanType)
-        else f"struct(unix_micros({quoted(field.name)}) AS number, string(NULL) AS text)"
-        if isinstance(field.dataType, TimestampType)
-        else f"struct(bigint(NULL) AS number, string({quoted(field.name)}) AS text)"
-        for field in rows.schema
-    )
+    cells = ", ".join(_as_number_or_text(field) for field in rows.schema)
     values = spread(rows).selectExpr(f"posexplode(array({cells})) AS (place, cell)")
     counts = values.selectExpr("place + 1 AS field_order", "cell.*").groupBy("field_order", "number", "text").count()
     is_null = "number IS NULL AND text IS NULL"
@@ -123,5 +116,17 @@ def profile_payload_fields(responses: DataFrame) -> DataFrame:
     )
 
 
+def _as_number_or_text(field: StructField) -> str:
+    """A cell of any type in one common form; integers are much cheaper to count than their text."""
+    column, number, text = quoted(field.name), "NULL", "NULL"
+    if isinstance(field.dataType, IntegralType | BooleanType):
+        number = column
+    elif isinstance(field.dataType, TimestampType):
+        number = f"unix_micros({column})"
+    else:
+        text = column
+    return f"struct(bigint({number}) AS number, string({text}) AS text)"
+
+
 def _type_class(kind: DataType) -> str:
     return next((label for base, label in _TYPE_CLASSES.items() if isinstance(kind, base)), kind.simpleString())

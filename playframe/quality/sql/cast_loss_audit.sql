@@ -16,7 +16,8 @@ converted AS (
 SELECT *, count(*) AS n_rows
 FROM converted
 WHERE CASE
-    WHEN source_field IN ('year', 'week', 'back', 'box', 'blz', 'pru') THEN raw_value IS DISTINCT FROM as_integer::VARCHAR
+    WHEN source_field IN ('year', 'week', 'back', 'box', 'blz', 'pru')
+        THEN raw_value IS DISTINCT FROM as_integer::VARCHAR
     ELSE raw_value NOT IN ('0', '1')
 END
 GROUP BY ALL

@@ -1,7 +1,9 @@
 -- uses: schedule_normalize
 WITH listings AS (
     FROM schedule_normalize
-    QUALIFY row_number() OVER (PARTITION BY source_game_id ORDER BY updated DESC, season DESC, week DESC, game_key DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY source_game_id ORDER BY updated DESC, season DESC, week DESC, game_key DESC
+    ) = 1
 )
 SELECT s.source_game_id, s.season, s.week, s.game_key, count(*) AS n_plays, l.game_key AS listed_key,
        CASE

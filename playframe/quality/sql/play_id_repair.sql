@@ -12,7 +12,8 @@ bounded AS (
     FROM gaps g JOIN charting_store s USING (game_key)
     GROUP BY ALL
 )
-SELECT b.*, count(DISTINCT l.play_id) AS n_candidates, if(count(DISTINCT l.play_id) = 1, min(l.play_id), NULL) AS play_id
+SELECT b.*, count(DISTINCT l.play_id) AS n_candidates,
+       if(count(DISTINCT l.play_id) = 1, min(l.play_id), NULL) AS play_id
 FROM bounded b
 LEFT JOIN (FROM play_by_play WHERE play_type IS NOT NULL) l
     ON game_id = game_key AND coalesce(l.play_id > lower_play_id, true) AND coalesce(l.play_id < upper_play_id, true)

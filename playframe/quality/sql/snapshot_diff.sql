@@ -18,7 +18,8 @@ changes AS (
     GROUP BY ALL
 ),
 plays AS (
-    SELECT source_play_id, (count(*) FILTER (side = 'old'))::INT AS n_old, (count(*) FILTER (side = 'new'))::INT AS n_new
+    SELECT source_play_id, (count(*) FILTER (side = 'old'))::INT AS n_old,
+           (count(*) FILTER (side = 'new'))::INT AS n_new
     FROM sides
     WHERE source_play_id IN (SELECT source_play_id FROM one_sided_rows)
     GROUP BY ALL

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from playframe.sources.scratch import materialized
 from playframe.sources.versioned import VersionedTable
 
-# Neighbouring games share a part, so a batch of recent games rewrites only a few of at most 4,096 parts.
+# Neighbouring ids share a part, so a batch of recent games rewrites only a few parts of a large table.
+_MAX_PARTS = 4096
 _GAMES_PER_RANGE = 4096
-_GAME_PARTS = 4096
+_PLAYS_PER_RANGE = 128 * _GAMES_PER_RANGE
 
 
 class StreamJob(ABC):
@@ -65,7 +66,12 @@ def await_queries(queries: list[StreamingQuery]) -> None:
 
 def game_part(game_id: str) -> str:
     """The ``part_by`` expression for a table that changes game by game."""
-    return f"pmod({game_id} DIV {_GAMES_PER_RANGE}, {_GAME_PARTS})"
+    return f"pmod({game_id} DIV {_GAMES_PER_RANGE}, {_MAX_PARTS})"
+
+
+def play_part(play_id: str) -> str:
+    """The ``part_by`` expression for a table that changes by the source's play id."""
+    return f"pmod({play_id} DIV {_PLAYS_PER_RANGE}, {_MAX_PARTS})"
 
 
 def for_each_batch(changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -6,21 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from playframe.operators.columns import named, with_columns
-from playframe.operators.joins import all_present, drop_matching, replace_groups
+from playframe.operators.groups import repeat_rows
+from playframe.operators.joins import all_present, lookup, replace_groups
 from playframe.operators.windows import id_block
 from playframe.plans.charting import convert_charting
 from playframe.plans.players import DELIVERED_PLAY, slot_arrays
 from playframe.schemas import CHARTING_RAW, PARTICIPATION_RAW, only
 from playframe.sources.versioned import VersionedTable
-from playframe.streaming.base import StreamJob, for_each_batch, game_part, merge_batch
+from playframe.streaming.base import StreamJob, for_each_batch, game_part, merge_batch, merge_into, play_part
 
 _PLAYER = ["season", "player_id"]
 _PLAYER_GAME = [*_PLAYER, "gameid"]
 
-_MATCHES = (
-    "season int, gameid bigint, playid bigint, pid bigint, game_key string, n_pass_rushers int, has_charting boolean"
-)
-
 
 class SnapTotals(StreamJob):
     """Keeps each player's exact snaps and games per season; a play delivered again counts once.
@@ -63,8 +60,8 @@ class SnapTotals(StreamJob):
 class PlayMatch(StreamJob):
     """Matches participation rows with charting rows by play id, however far apart they arrive.
 
-    An outer stream join needs a watermark to give up on a match. Instead, the sink gets each participation
-    row when it arrives and each match when it forms, and readers hide the arrivals that have found one.
+    An outer stream join needs a watermark, cannot take back an unmatched row and keeps a hot id in one task.
+    So both sides are kept in a table, and each batch matches again the id ranges that it touches.
     """
 
     inputs = {
@@ -72,18 +69,32 @@ class PlayMatch(StreamJob):
         "charting_raw": only(CHARTING_RAW, "game_id", "pid", "pru"),
     }
 
-    def writers(self, plays: DataFrame, charting_raw: DataFrame) -> dict[str, DataStreamWriter]:
-        charted = convert_charting(charting_raw, ["game_key", "source_play_id", "n_pass_rushers"])
-        matches = plays.join(charted.withColumnRenamed("source_play_id", "pid"), "pid")
-        events = with_columns(matches, has_charting="true").unionByName(
-            with_columns(plays, has_charting="false"), allowMissingColumns=True
+    @property
+    def table(self) -> VersionedTable:
+        """Every distinct ``charted`` row, and every distinct ``play`` with its matches; copies are counted."""
+        return VersionedTable(self.spark, f"{self.folder}/matches", "Participation with charting", play_part("pid"))
+
+    def writers(self, raw: DataFrame, charting_raw: DataFrame) -> dict[str, DataStreamWriter]:
+        plays = raw.selectExpr("pid", "struct(season, gameid, playid) AS play", "1L AS n_plays")
+        charted = convert_charting(charting_raw, ["game_key", "source_play_id", "n_pass_rushers"]).selectExpr(
+            "source_play_id AS pid", "struct(game_key, n_pass_rushers) AS charted", "1L AS n_charted"
         )
-        return {"events": events.writeStream.format("parquet").option("path", f"{self.folder}/events")}
+        return {"matches": merge_into(self.table, plays.unionByName(charted, allowMissingColumns=True), _rematch)}
 
     def result(self) -> DataFrame:
-        events = self.spark.read.schema(_MATCHES).parquet(f"{self.folder}/events")
-        matches = events.where("has_charting")
-        return matches.unionByName(drop_matching(events.where("NOT has_charting"), matches, ["pid"]))
+        plays = with_columns(self.table.read().where("n_plays > 0"), n_rows="n_plays * coalesce(n_charted, 1)")
+        return repeat_rows(plays, "n_rows").selectExpr(
+            "play.*", "pid", "charted.*", "charted IS NOT NULL AS has_charting"
+        )
+
+
+def _rematch(old: DataFrame, new: DataFrame) -> DataFrame:
+    known_plays = old.select("pid", "play", "n_plays").distinct()
+    plays = known_plays.union(new.select(*known_plays.columns)).where("n_plays > 0")
+    plays = plays.groupBy("pid", "play").agg(*named(n_plays="sum(n_plays)"))
+    charted = old.unionByName(new).where("n_plays IS NULL")
+    charted = charted.groupBy("pid", "charted").agg(*named(n_charted="sum(n_charted)"))
+    return lookup(plays, charted, ["pid"]).unionByName(charted, allowMissingColumns=True)
 
 
 def _add_gains(totals: DataFrame, counts: DataFrame, saved: DataFrame) -> DataFrame:

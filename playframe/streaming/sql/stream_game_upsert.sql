@@ -7,7 +7,9 @@ WITH winning AS (
 ),
 replacing AS (
     FROM winning w
-    WHERE NOT EXISTS (FROM charting_store s WHERE s.source_game_id = w.source_game_id AND s.date_pulled >= w.date_pulled)
+    WHERE NOT EXISTS (
+        FROM charting_store s WHERE s.source_game_id = w.source_game_id AND s.date_pulled >= w.date_pulled
+    )
 )
 SELECT * FROM replacing
 UNION ALL

@@ -6,6 +6,7 @@ or huge, so that ordered work crosses block boundaries.
 
 import json
 import random
+from collections import defaultdict
 from datetime import timedelta
 
 from playframe.schemas import CHARTING_FIELDS, FLAG, INT
@@ -14,16 +15,22 @@ from tests.support import utc
 TEAMS = {"LA": ["LA", "STL", " LAR"], "JAX": ["JAX", "JAC"], "KC": ["KC"], "Ø": ["Ø"]}
 PLAY_NUMBERS = [-70_000, -3, 0, 7, 8, 65_535, 65_536, 65_540, 200_000, 2**40, 2**62]
 NUMBERS = ["0", "0", "1", "1", "4", "6", "", " ", "x", "3.7", "-0.4", " 4 ", "1e1", "3000000000", "true", "06"]
-UPDATES = ["9/8/2024 13:02:03", "9/8/24 1:02:03 PM", "09-09-2024 0:00:00", "4/1/2026 12:00:00 AM", "2/30/2024 1:02:03", ""]
+UPDATES = [
+    "9/8/2024 13:02:03",
+    "9/8/24 1:02:03 PM",
+    "09-09-2024 0:00:00",
+    "4/1/2026 12:00:00 AM",
+    "2/30/2024 1:02:03",
+    "",
+]
 PULLS = [utc(2024, 9, 1), utc(2024, 9, 8, 13, 2, 3), utc(2024, 9, 9, 0, 10), utc(2025, 1, 1)]
 BROKEN_BODIES = [None, "", " ", "[]", "[null]", '["x"]', "{}", "7", '[{"gid": 1}', '[{"gid": 1}] x', "[{}]"]
-TEXTS = ["", "NA", " a\r\n b ", 'say "hi", \\n', "JACKSON to CLARK", " ", "é😀 SD\t"]
+TEXTS = ["", "NA", " a\r\n b\u00a0", 'say "hi", \\n', "JACKSON to CLARK", "\u2003", "é😀 SD\t"]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
-    tables = {name: [] for name in ("schedule_raw", "charting_raw", "charting_store", "participation_raw", "play_by_play")}
-    published = []
+    tables, published = defaultdict(list), []
     for number, gid in enumerate([-5, 1, 2, 3, 4, 5, 6, 6134, 70_000, 70_001, 2**40, 2**53 + 1]):
         season, week, (away, home) = 2022 + number % 4, 1 + number // 4, rng.sample(sorted(TEAMS), 2)
         game = {"gid": gid, "key": f"{season}_{week:02d}_{away}_{home}", "season": season, "week": week}
@@ -67,6 +74,7 @@ def _stored_play(rng: random.Random, play: dict) -> dict:
     return {
         **counts,
         **flags,
+        "is_trick_play": play["gid"] == 4,
         "source_game_id": play["gid"],
         "game_key": rng.choices([play["key"], play["key"].lower(), None], [8, 1, 2])[0],
         "season": 2026 if play["gid"] == 3 else play["season"],
@@ -95,7 +103,7 @@ def _participation(rng: random.Random, play: dict, *teams: str) -> dict:
     for slot in rng.sample(range(1, 25), rng.choice([0, 3, 6, 6, 22, 24])):
         team = rng.choice(teams)
         row |= {
-            f"gsisid_{slot}": rng.choice([f"{team}-{rng.randint(1, 4)}"] * 8 + ["", " ", "SD 1", "LAC 1", None]),
+            f"gsisid_{slot}": rng.choice([f"{team}-{rng.randint(1, 4)}"] * 8 + ["", " ", "SD 1", "LAC\u00a01", None]),
             f"tmabbr_{slot}": rng.choice(TEAMS[team] * 5 + ["", None]),
             f"items_name_{slot}": rng.choice(["Ann Lee", "Ann  Lee", "OAKES", "Zoë", "", None]),
             f"items_position_{slot}": rng.choice(["QB", "WR", "WR ", "SLB", "", None]),

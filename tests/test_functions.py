@@ -75,13 +75,13 @@ def test_game_keys(spark):
 
 def test_cleaning(spark):
     codes = {"SD": "LAC", "STLR": "LA", "JACKSON": "JAXKSON", "CLARK": "CLAK", "Jackson": "Jackson"}
-    spaces = {" a\r\n  b ": "a b", "a\xa0 b\x85": "a b", " ": "", "": "", None: None, "a​b": "a​b"}
+    spaces = {" a\r\n  b ": "a b", "a\xa0\u2003b\x85": "a b", " ": "", "": "", None: None, "a\u200bb": "a\u200bb"}
     long_texts = {"word " * 50_000 + "SD": "word " * 50_000 + "LAC", "A b " * 50_000 + "c": "A b " * 50_000 + "c"}
     assert_gives(spark, football.clean_text("value"), codes | spaces | long_texts)
 
 
 @few_examples
-@given(st.lists(st.text("STLARJCDé漢 \t\n\x85\xa0 　\x1c", max_size=6), min_size=100))
+@given(st.lists(st.text("STLARJCDé漢 \t\n\x85\xa0\u1680\u3000\x1c", max_size=6), min_size=100))
 def test_cleaning_shortcut_never_changes_the_result(spark, values):
     def clean(value):
         for old, new in TEAM_CODES.items():
@@ -117,7 +117,11 @@ def test_literals_survive_any_text(spark):
 
 
 # The malformed texts below are made up for the tests.
-MALFORMED = [None, "", " ", "[", '[{"a":1}', '[{"a":1}] x', '[{"a":1}]]', "[],[]", '[{"a":1},]', "[{'a':1}]", '[{"a":NaN}]']
+MALFORMED = [
+    *[None, "", " ", "[", '[{"a":1}'],
+    *['[{"a":1}] x', '[{"a":1}]]', "[],[]"],
+    *['[{"a":1},]', "[{'a':1}]", '[{"a":NaN}]'],
+]
 NOT_RECORDS = ["null", "7", '"x"', '{"a":1}', "[null]", '[""]', '["{}"]', '[{"a":1},2]', "[[]]"]
 
 

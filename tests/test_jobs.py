@@ -36,7 +36,8 @@ def source(spark):
 @pytest.fixture
 def archive(spark, tmp_path):
     """Game 6 has left the schedule, and game 7 is filed under the wrong season."""
-    rows = [(2, "b", 2023), (2, "c", 2023), (3, "d", 2023), (4, "f", 2023), (6, "h", 2022), (7, "j", 2026), (8, "k", None)]
+    rows = [(2, "b", 2023), (2, "c", 2023), (3, "d", 2023), (4, "f", 2023)]
+    rows += [(6, "h", 2022), (7, "j", 2026), (8, "k", None)]
     stored = [
         {"source_game_id": game, "read_thrown": play, "season": season, "date_pulled": CHANGED if game == 3 else EARLY}
         for game, play, season in rows
@@ -159,7 +160,8 @@ def test_when_the_game_crosswalk_is_written(spark, tmp_path, old_ids, new_ids, o
 
 
 def test_the_dictionary_is_written_in_field_order(spark, messy_dir, tmp_path):
-    publish_dictionary(*read_tables(spark, messy_dir, "charting_store", "field_docs", "field_patches"), f"{tmp_path}/out")
+    inputs = read_tables(spark, messy_dir, "charting_store", "field_docs", "field_patches")
+    publish_dictionary(*inputs, f"{tmp_path}/out")
     (file,) = tmp_path.glob("out/*.csv")
     assert [row["field_name"] for row in csv.DictReader(file.read_text().splitlines())] == CHARTING.names
 
@@ -167,8 +169,9 @@ def test_the_dictionary_is_written_in_field_order(spark, messy_dir, tmp_path):
 @pytest.mark.parametrize("names", [["unknown"], ["week", "week"]])
 def test_the_dictionary_refuses_bad_patches(spark, tmp_path, names):
     patches = table(spark, "field_patches", [{"field_name": name, "description": "text"} for name in names])
+    charting, sheet = table(spark, "charting_store", []), table(spark, "field_docs", [])
     with pytest.raises(DataQualityError):
-        publish_dictionary(table(spark, "charting_store", []), table(spark, "field_docs", []), patches, f"{tmp_path}/out")
+        publish_dictionary(charting, sheet, patches, f"{tmp_path}/out")
     assert not files_in(tmp_path)
 
 

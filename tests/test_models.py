@@ -62,7 +62,7 @@ def state_values_by_iteration(folder):
     sql = f"SELECT state, list((reward, next_state)) FROM ({DRIVE_STEPS}) GROUP BY state"
     moves, values = dict(select(folder, sql, "sole_log_rows")), {}
     for _ in range(300):
-        values = {state: fmean(reward + values.get(after, 0) for reward, after in steps) for state, steps in moves.items()}
+        values = {state: fmean(reward + values.get(after, 0) for reward, after in moves[state]) for state in moves}
     return values, moves
 
 
@@ -76,7 +76,8 @@ def test_flag_points_added(spark, folder):
     values, added = state_values_by_iteration(folder)[0], defaultdict(list)
     sql = f"""
         SELECT play_type, reward, state, next_state, [{", ".join(FLAGS)}]
-        FROM ({DRIVE_STEPS}) JOIN charted_plays USING (game_key, play_id, play_type) WHERE play_type IN ('pass', 'run')"""
+        FROM ({DRIVE_STEPS}) JOIN charted_plays USING (game_key, play_id, play_type)
+        WHERE play_type IN ('pass', 'run')"""
     for play_type, reward, state, after, flags in select(folder, sql, "charted_plays"):
         for flag, value in zip(FLAGS, flags):
             if value is not None:
@@ -107,7 +108,7 @@ def test_similar_offenses(spark, folder):
     points, result = style_points(folder), rows_of(queries.similar_offenses(spark, folder))
     assert len({(*row[:2], *row[3:5]) for row in result}) == len(result) == 3 * len(points)
     for season, team, place, other_season, other_team, distance in result:
-        distances = {key: np.linalg.norm(point - points[season, team]) for key, point in points.items() if key[1] != team}
+        distances = {key: np.linalg.norm(points[key] - points[season, team]) for key in points if key[1] != team}
         assert distance == pytest.approx(distances[other_season, other_team])
         assert distance == pytest.approx(sorted(distances.values())[place - 1])
 
@@ -157,8 +158,8 @@ def test_pass_expectation_beats_the_share_by_down(spark):
     sql = f"SELECT game_key, play_id, play_type = 'pass', down FROM {plays} AND season = {newest} ORDER BY ALL"
     held_out = select(folder, sql, "charted_plays")
     assert [row[:3] for row in result] == [row[:3] for row in held_out]
-    sql = f"SELECT down, avg((play_type = 'pass')::INT) FROM {plays} AND season < {newest} AND down > 0 GROUP BY ROLLUP (down)"
-    shares = dict(select(folder, sql, "charted_plays"))
+    sql = f"SELECT down, avg((play_type = 'pass')::INT) FROM {plays} AND season < {newest} AND down > 0"
+    shares = dict(select(folder, f"{sql} GROUP BY ROLLUP (down)", "charted_plays"))
     baseline = squared_error((is_pass, shares[down]) for _, _, is_pass, down in held_out)
     assert squared_error(row[2:] for row in result) < 0.95 * baseline
 
@@ -188,4 +189,5 @@ def test_predictions_with_fewer_than_two_labels(spark, messy_dir, tmp_path, labe
     raw, stored = read_tables(spark, messy_dir, "participation_raw", "charting_store")
     raw = with_columns(raw, was_pressure=f"boolean({label})", defense_coverage_type=f"string({label})")
     assert set(rows_of(predictions.predict_pressure(raw, stored, f"{tmp_path}/a"), "probability")) == {(chance,)}
-    assert set(rows_of(predictions.suggest_coverages(raw, stored, f"{tmp_path}/b"), "predicted_coverage")) == {(coverage,)}
+    suggested = predictions.suggest_coverages(raw, stored, f"{tmp_path}/b")
+    assert set(rows_of(suggested, "predicted_coverage")) == {(coverage,)}

@@ -83,9 +83,9 @@ def test_block_windows_equal_plain_windows(sequence, block, descending):
 
     over = f"OVER (PARTITION BY key ORDER BY place {'DESC' if descending else ''}"
     earlier = f"{over} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    plain = [f"coalesce(sum(value) {earlier}, 0)", f"max(value) {earlier}", f"min(value) {earlier}", f"lag(value) {over})"]
+    plain = [f"coalesce(sum(value) {earlier}, 0)", f"max(value) {earlier}", f"min(value) {earlier}"]
     assert rows_of(result.select("key", "place", "total", "top", "low", "before.value")) == rows_of(
-        sequence.selectExpr("key", "place", *plain)
+        sequence.selectExpr("key", "place", *plain, f"lag(value) {over})")
     )
 
 
@@ -101,13 +101,14 @@ def test_runs_continue_across_blocks(sequence, block):
     assert rows_of(numbered, "key", "place", "run") == expected
 
 
-def test_sliding_windows_reach_into_the_next_block(spark):
-    rows = spark.range(65_000, 66_000).selectExpr("0 AS key", "id")
-    result = windows.sliding(rows, ["key"], "id", recent=("sum(id)", -199, 0), following=("first(id)", 1, 1))
+def test_moving_windows_reach_into_the_next_block(spark):
+    rows = windows.moving_means(spark.range(65_000, 66_000).selectExpr("0 AS key", "id"), ["key"], "id", 200, mean="id")
+    rows = windows.nearby(rows, ["key"], "id", earlier=("id", -1), later=("id", 1))
     expected = [
-        (n, sum(range(max(n - 199, 65_000), n + 1)), n + 1 if n < 65_999 else None) for n in range(65_000, 66_000)
+        (n, (max(n - 199, 65_000) + n) / 2, n - 1 if n > 65_000 else None, n + 1 if n < 65_999 else None)
+        for n in range(65_000, 66_000)
     ]
-    assert rows_of(result, "id", "recent", "following") == expected
+    assert rows_of(rows, "id", "mean", "earlier", "later") == expected
 
 
 def test_numbering_splits_equal_rows_over_ranges(spark, settings):
@@ -122,7 +123,8 @@ def test_numbering_splits_equal_rows_over_ranges(spark, settings):
 def test_linked_groups_follow_long_chains(spark):
     chain = [(member, link) for member in range(200) for link in (member, member + 1)]
     star = [(member, -1) for member in range(1000, 1100)]
-    grouped = linked_groups(frame(spark, "member int, link int", [*chain, *star, *star, (5000, -2)]), "member", ["link"])
+    memberships = frame(spark, "member int, link int", [*chain, *star, *star, (5000, -2)])
+    grouped = linked_groups(memberships, "member", ["link"])
     summary = grouped.groupBy("group").agg(F.min("member"), F.max("member")).drop("group")
     assert rows_of(summary) == [(0, 199), (1000, 1099), (5000, 5000)]
 

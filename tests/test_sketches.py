@@ -23,8 +23,8 @@ def assert_frequent_enough(reported, exact):
 
 def test_frequent_lineups(spark, folder):
     exact = select(folder, "SELECT (team, array_to_string(ids, ';')), count(*) FROM lineups GROUP BY ALL", "lineups")
-    reported = {(team, lineup): count for team, lineup, count in rows_of(queries.approx_frequent_lineups(spark, folder))}
-    assert_frequent_enough(reported, dict(exact))
+    reported = rows_of(queries.approx_frequent_lineups(spark, folder))
+    assert_frequent_enough({(team, lineup): count for team, lineup, count in reported}, dict(exact))
 
 
 def test_frequent_lineups_when_the_sketch_overflows(spark):

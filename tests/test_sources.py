@@ -19,8 +19,8 @@ from tests.support import files_in, frame, rows_of, utc
 
 
 def test_csv_loses_nothing(spark, tmp_path):
-    texts = [None, "", "NA", "null", " a ", "\t", "a\r\nb", "\r", "\n", "a,b", '"', '""', '\\"', "\\", "#x", "é😀", "text"]
-    texts += ["﻿x", "a\x00b", "long " * 300_000]
+    texts = [None, "", "NA", "null", " a ", "\t", "a\r\nb", "\r", "\n", "a,b", '"', '""', '\\"', "\\"]
+    texts += ["#x", "é😀", "text", "\ufeffx", "a\x00b", "long " * 300_000]
     numbers = [0.1 + 0.2, 1e-300, float("inf"), -0.0, None]
     rows = [(text, 2**63 - 1 - n, numbers[n % 5], utc(2024, 1, 1, 0, 0, 0, n), text) for n, text in enumerate(texts)]
     written = frame(spark, "text string, id long, number double, time timestamp, last string", rows)
@@ -65,13 +65,15 @@ def test_replacing_parts_keeps_the_others_and_every_old_file(spark, tmp_path, ve
     assert rows_of(versioned.read()) == rows_of(versioned.read(file_format="csv")) == expected
     assert opened_before.count() == 4
     assert files.items() <= files_in(tmp_path).items()
-    assert sorted(folder.rpartition("/")[2] for folder in versioned.superseded_folders()) == 2 * ["part=1"] + 2 * ["part=2"]
+    superseded = [folder.rpartition("/")[2] for folder in versioned.superseded_folders()]
+    assert superseded == ["part=1", "part=2"] * 2
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, versioned):
     before = rows_of(versioned.read())
+    failing = spark.range(9).selectExpr("1 AS season", "if(id < 8, 'x', raise_error('on purpose')) AS value")
     with pytest.raises(Exception, match="on purpose"):
-        versioned.replace(spark.range(9).selectExpr("1 AS season", "if(id < 8, 'x', raise_error('on purpose')) AS value"))
+        versioned.replace(failing)
     with pytest.raises(ValueError, match="not being replaced"):
         versioned.replace(frame(spark, "season int, value string", [(2, "stray")]), ["1"])
     assert rows_of(versioned.read()) == before
@@ -99,12 +101,13 @@ def test_responses_from_a_folder_of_bodies(spark, tmp_path):
     responses = read_response_files(spark, str(tmp_path), "charting", utc(2024, 9, 1))
     plays = rows_of(charting_plays(responses), "source_play_id", "read_thrown", "date_pulled")
     assert plays == [(1, "é", utc(2024, 9, 1)), (2, None, utc(2024, 9, 1))]
-    assert rows_of(bad_responses(responses), "req_gid", "req_year", "req_week", "reason") == [(None, 2024, 3, "not_records")]
+    rejects = rows_of(bad_responses(responses), "req_gid", "req_year", "req_week", "reason")
+    assert rejects == [(None, 2024, 3, "not_records")]
 
 
 def test_responses_from_json_lines(spark, tmp_path):
-    line = {"response_id": 1, "endpoint": "charting", "fetched_at": "2024-09-01T00:00:00Z", "status": 200, "body": "[{}]"}
-    (tmp_path / "log.json").write_text(json.dumps(line))
+    line = {"response_id": 1, "endpoint": "charting", "fetched_at": "2024-09-01T00:00:00Z"}
+    (tmp_path / "log.json").write_text(json.dumps(line | {"status": 200, "body": "[{}]"}))
     plays = charting_plays(read_response_log(spark, str(tmp_path), "json"))
     assert rows_of(plays, "response_id", "record_no", "date_pulled") == [(1, 1, utc(2024, 9, 1))]
 

@@ -50,8 +50,8 @@ def crash_after_next_commit(monkeypatch):
 def response(response_id, second, plays=(), status=200):
     """A made-up charting response with the given (game, play) ids."""
     body = json.dumps([{"gid": gid, "pid": pid, "year": 2024} for gid, pid in plays])
-    fetched_at = START + timedelta(seconds=second)
-    return {"response_id": response_id, "endpoint": "charting", "fetched_at": fetched_at, "status": status, "body": body}
+    request = {"endpoint": "charting", "fetched_at": START + timedelta(seconds=second)}
+    return request | {"response_id": response_id, "status": status, "body": body}
 
 
 def test_redelivered_responses_are_ingested_and_quarantined_once(spark, deliver, tmp_path):
