@@ -90,11 +90,9 @@ def snap_counts(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
     """Each player's snaps with and without the ball per season and team, and their share of its plays."""
     links = linked_plays(raw, stored, log, ["posteam"]).where("posteam <> ''")
     links = materialize(links, "linked-plays")
-    sides = team_players(with_slot_arrays(links, raw, ["team"]), ["season", "game_key", "posteam"])
-    games = (
-        with_columns(sides, player_id="explode(player_ids)")
-        .groupBy(*_TEAM_SEASON, "player_id", "game_key")
-        .agg(*named(offense_snaps="count_if(team = posteam)", defense_snaps="count_if(team <> posteam)"))
+    snaps = team_players(with_slot_arrays(links, raw, ["team"]), ["season", "game_key", "posteam"])
+    games = snaps.groupBy(*_TEAM_SEASON, "player_id", "game_key").agg(
+        *named(offense_snaps="count_if(team = posteam)", defense_snaps="count_if(team <> posteam)")
     )
     players = games.groupBy(*_TEAM_SEASON, "player_id").agg(
         *named(n_games="count(*)", offense_snaps="sum(offense_snaps)", defense_snaps="sum(defense_snaps)")

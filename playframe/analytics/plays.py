@@ -8,7 +8,7 @@ from playframe.functions.numbers import finite
 from playframe.functions.stats import share_true
 from playframe.operators.columns import named, with_columns
 from playframe.operators.flags import count_flags
-from playframe.operators.joins import lookup
+from playframe.operators.joins import lookup, never_broadcast
 from playframe.operators.windows import BlockWindow, exact_median, number_runs
 from playframe.plans.charting import convert_charting
 from playframe.plans.matched import IN_GAME_ORDER, LOGGED_PLAY, possession_plays
@@ -79,9 +79,9 @@ def throw_time_quantiles(raw: DataFrame, percents: Sequence[int] = (10, 25, 50,
 
 def possession_drives(log: DataFrame, stored: DataFrame) -> DataFrame:
     """Each game's runs of plays by one team, with their length, yards, points and no-huddle plays."""
-    hurried = stored.where("is_no_huddle").select(*LOGGED_PLAY).distinct()
+    hurried = stored.where("is_no_huddle").select(*LOGGED_PLAY, "is_no_huddle").distinct()
     plays = possession_plays(log).select(*LOGGED_PLAY, "posteam", "yards_gained", "points")
-    plays = materialize(plays.join(with_columns(hurried, no_huddle="true"), LOGGED_PLAY, "left"), "drive-plays")
+    plays = materialize(plays.join(never_broadcast(hurried), LOGGED_PLAY, "left"), "drive-plays")
     return (
         number_runs(plays, IN_GAME_ORDER, "posteam", "drive_no")
         .groupBy("game_key", "drive_no", *named(team="posteam"))
@@ -92,7 +92,7 @@ def possession_drives(log: DataFrame, stored: DataFrame) -> DataFrame:
                 n_plays="count(*)",
                 yards="sum(coalesce(yards_gained, 0))",
                 points="sum(coalesce(points, 0))",
-                n_no_huddle="count(no_huddle)",
+                n_no_huddle="count(is_no_huddle)",
             )
         )
     )

@@ -1,6 +1,7 @@
 """How each team plays on offense and on defense."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playframe.codes import COVERAGES
 from playframe.functions.football import IS_SCRIMMAGE
@@ -8,7 +9,8 @@ from playframe.functions.sql import literal
 from playframe.functions.stats import share_true
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import with_group_totals
-from playframe.operators.windows import BlockWindow, accumulate, id_block, moving_means
+from playframe.operators.ordering import number_rows
+from playframe.operators.windows import moving_means
 from playframe.plans.linking import linked_plays, with_raw_columns
 from playframe.plans.matched import LOGGED_PLAY, charted_plays
 from playframe.plans.participation import with_labels
@@ -41,9 +43,8 @@ def tendencies(stored: DataFrame, log: DataFrame) -> DataFrame:
 def rolling_form(stored: DataFrame, log: DataFrame, n_plays: int = 200) -> DataFrame:
     """For every play, the offense's motion rate and mean gain over its last ``n_plays``, across seasons."""
     plays = _offense_plays(stored, log).select(*LOGGED_PLAY, "team", "is_motion", "yards_gained")
-    in_team_order = BlockWindow(["team"], LOGGED_PLAY, f"struct(game_key, {id_block('play_id')})")
-    counted = accumulate(materialize(plays, "offense-plays"), in_team_order, n_earlier=("sum", "1"))
-    numbered = with_columns(counted, play_no="n_earlier + 1")
+    ordered = number_rows(plays, [F.col(name) for name in ("team", *LOGGED_PLAY)])
+    numbered = with_columns(with_group_totals(ordered, ["team"], first="min(row_no)"), play_no="row_no - first + 1")
     form = moving_means(numbered, ["team"], "play_no", n_plays, motion_rate="int(is_motion)", mean_yards="yards_gained")
     return form.select(*LOGGED_PLAY, "team", "play_no", "motion_rate", "mean_yards")
 

@@ -122,7 +122,9 @@ def _query(spark: SparkSession, args: Arguments) -> dict:
 def _stream(spark: SparkSession, args: Arguments) -> dict:
     """Run a streaming job, or resume it from its checkpoint."""
     job = STREAMS[args.name](spark, args.landing, args.out)
-    if args.start_from and isinstance(job, GameUpsert):
+    if args.start_from:
+        if not isinstance(job, GameUpsert):
+            raise SystemExit("--start-from is for game-upsert only")
         job.begin_with(Archive(spark, args.start_from).snapshot.read())
     await_queries(job.start(args.every, args.files_per_batch))
     return {"stopped": args.name}

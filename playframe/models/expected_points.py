@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from playframe.functions.football import IS_SCRIMMAGE
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import sole_rows
-from playframe.operators.joins import lookup
+from playframe.operators.joins import lookup, never_broadcast
 from playframe.operators.markov import state_values
 from playframe.operators.windows import previous
 from playframe.plans.matched import IN_GAME_ORDER, LOGGED_PLAY, possession_plays
@@ -28,7 +28,8 @@ def points_added_by_flag(log: DataFrame, stored: DataFrame) -> DataFrame:
     """The mean expected points that passes and runs add with and without each charted flag."""
     steps = materialize(_drive_steps(log), "drive-steps")
     values = state_values(steps)
-    charted = steps.where(IS_SCRIMMAGE).join(sole_rows(stored.select(*LOGGED_PLAY, *FLAGS), LOGGED_PLAY), LOGGED_PLAY)
+    flags = never_broadcast(sole_rows(stored.select(*LOGGED_PLAY, *FLAGS), LOGGED_PLAY))
+    charted = steps.where(IS_SCRIMMAGE).join(flags, LOGGED_PLAY)
     charted = lookup(charted, values.selectExpr("state", "value AS before"), ["state"])
     charted = lookup(charted, values.selectExpr("state AS next_state", "value AS after"), ["next_state"])
 

@@ -1,7 +1,7 @@
 """Connected components by randomised contraction.
 
-In each step every node takes the name of the node with the lowest hash in its neighbourhood, and the edges
-are renamed to match. Fresh hashes shrink any graph, long chains included, by a constant share per step, so
+In each step every node takes the name of the first node of its neighbourhood in some order, and the edges
+are renamed to match. A fresh random order shrinks any graph, long chains included, by a constant share, so
 the number of steps is logarithmic. See Bögeholz, Brand and Todor, "In-database connected component
 analysis" (ICDE 2020). A node with very many edges is only ever aggregated and looked up.
 """
@@ -31,7 +31,7 @@ def _component_names(edges: DataFrame) -> DataFrame:
     names = edges.selectExpr("a AS node", "a AS name").limit(0)
     steps = []
     while not (edges := _simplified(edges)).isEmpty():
-        steps.append(_lowest_neighbours(edges, seed=len(steps)))
+        steps.append(_lowest_neighbours(edges, step=len(steps)))
         edges = _renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1])
     for step in reversed(steps):
         names = _renamed(step, "name", names)
@@ -43,8 +43,11 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(undirected.distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("a", "b"))
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    # The first edges point at low ids, so the ids' own order goes first. An order is kept for two steps,
+    # which is what it takes to collapse a star.
+    seed = step // 2
+    a, b = (f"struct({f'xxhash64({seed}, {end})' if seed else 0} AS rank, {end} AS node)" for end in ("a", "b"))
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
     return offers.groupBy("node").agg(*named(name="min(offer).node"))
 

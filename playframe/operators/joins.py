@@ -12,7 +12,7 @@ from playframe.operators.columns import named, with_columns
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
-    """Add the columns of ``table`` to the ``rows`` with the same keys. ``rows`` may have hot keys.
+    """Add the columns of ``table`` to the ``rows`` with the same keys. ``rows`` may be large and skewed.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. A table that was
     just aggregated by the keys would not: the join would reuse its partitioning and the hot key would stay
@@ -22,13 +22,20 @@ def lookup(
     if not nulls_match:
         table = table.where(all_present(keys))
     if how == "inner":
-        # An inner join could broadcast ``rows``, whose compressed size says little about their real one.
-        table = table.hint("merge")
+        table = never_broadcast(table)
     theirs = {key: f"_their_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` shuffle both of its sides, for tables that grow with the plays.
+
+    The planner would judge them by their compressed size, which can be a hundredth of their size in memory.
+    """
+    return rows.hint("merge")
+
+
 def all_present(columns: Sequence[str]) -> str:
     """The condition that none of the columns is null."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
@@ -55,7 +62,7 @@ def match_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     The other columns of a side are those of its row, and mean something only where its count is 1. Each
     side is reduced first, so repeated keys never multiply.
     """
-    return count_per_key(left, keys, "n_left").join(count_per_key(right, keys, "n_right"), list(keys))
+    return count_per_key(left, keys, "n_left").join(never_broadcast(count_per_key(right, keys, "n_right")), list(keys))
 
 
 def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,4 +105,5 @@ def patch_problems(rows: DataFrame, patches: DataFrame, keys: Sequence[str], col
 
 def _patch_values(patches: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     usable = patches.where(all_present([*keys, column]))
-    return usable.groupBy(*keys).agg(*named(_patch=f"min({column})", _conflict=f"min({column}) < max({column})"))
+    values = named(_patch=f"min({column})", _conflict=f"min({column}) < max({column})")
+    return never_broadcast(usable.groupBy(*keys).agg(*values))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import fill_with_group_mode, repeat_rows
-from playframe.operators.joins import join_one_to_one, lookup, match_keys
+from playframe.operators.joins import join_one_to_one, lookup, match_keys, never_broadcast
 from playframe.plans.players import DELIVERED_PLAY, PLAYER_COLUMNS, clean_slot_arrays, pack_slots
 from playframe.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def folded_links(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame
     matches = match_keys(claims, _log_plays(log, ["old_game_id", "posteam"]), _LOG_IDS)
     linked = "n_left = 1 AND n_right = 1"
     links = with_columns(
-        lookup(plays, matches, _LOG_IDS),
+        lookup(plays, never_broadcast(matches), _LOG_IDS),
         link_state=f"CASE WHEN n_left IS NULL THEN 'unmatched' WHEN {linked} THEN 'linked' ELSE 'ambiguous' END",
         old_game_id=f"if({linked}, old_game_id, NULL)",
         posteam=f"if({linked}, coalesce(posteam, ''), '')",
@@ -90,7 +90,7 @@ def _with_game_keys(raw: DataFrame, stored: DataFrame) -> DataFrame:
     charted = stored.groupBy(
         *named(pid="source_play_id", game_key="game_key", number_of_pass_rushers="n_pass_rushers")
     ).agg(*named(n_stored="count(*)"))
-    plays = lookup(raw.selectExpr("season", "gameid", "pid", "playid AS play_id"), charted, ["pid"])
+    plays = lookup(raw.selectExpr("season", "gameid", "pid", "playid AS play_id"), never_broadcast(charted), ["pid"])
     plays = materialize(with_columns(plays, n_stored="coalesce(n_stored, 1)"), "charted-plays")
     return fill_with_group_mode(plays, ["season", "gameid"], "game_key", flag="key_filled", weight="n_stored")
 

@@ -103,21 +103,19 @@ def distinct_ids(condition: str) -> str:
 
 
 def team_players(plays: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per row of ``slot_arrays`` and ``team`` in it, with ``player_ids``, the team's distinct ids.
-
-    Slots with a null or empty id or team are left out.
-    """
-    teams = "array_remove(array_distinct(filter(teams, (team, slot) -> player_ids[slot] <> '')), '')"
-    sides = with_columns(plays, team=f"explode({teams})").where("team IS NOT NULL")
-    return sides.select(*keep, "team", *named(player_ids=distinct_ids("teams[slot] = team")))
+    """One row per row of ``slot_arrays`` and distinct ``player_id`` and ``team`` in it, neither null nor empty."""
+    players = plays.selectExpr(*keep, "inline(array_distinct(arrays_zip(player_ids, teams))) AS (player_id, team)")
+    return players.where("player_id <> '' AND team <> ''")
 
 
 def team_lineups(raw: DataFrame) -> DataFrame:
-    """Each team's lineup in each play, as sorted ``player_ids``. Repeated rows of a play merge."""
+    """Each team's lineup in each play, as sorted ``player_ids``.
+
+    Repeated rows of a play merge, and however many there are, the team's roster bounds the set.
+    """
     plays = slot_arrays(raw.where(all_present(DELIVERED_PLAY)), DELIVERED_PLAY, ["team"])
-    listed = team_players(plays, DELIVERED_PLAY)
-    merged = "sort_array(array_distinct(flatten(collect_set(player_ids))))"
-    return listed.groupBy(*DELIVERED_PLAY, "team").agg(*named(player_ids=merged))
+    by_lineup = team_players(plays, DELIVERED_PLAY).groupBy("playid", "gameid", "season", "team")
+    return by_lineup.agg(*named(player_ids="sort_array(collect_set(player_id))"))
 
 
 def _sources(columns: Iterable[str]) -> dict[str, tuple[str, DataType]]:

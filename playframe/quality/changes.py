@@ -55,7 +55,7 @@ def revision_history(responses: DataFrame) -> DataFrame:
     charted = f"struct({', '.join(_COMPARED)}) AS charted"
     fetches = materialize(fetches.selectExpr(_PLAY, "date_pulled", "response_id", charted), "fetched-plays")
 
-    by_time = BlockWindow([_PLAY], ["date_pulled", "response_id"], period_number("date_pulled", 30 * SECONDS_PER_DAY))
+    by_time = BlockWindow([_PLAY], ["date_pulled", "response_id"], period_number("date_pulled", SECONDS_PER_DAY))
     versions = (
         number_runs(fetches, by_time, "charted", "version_no")
         .groupBy(_PLAY, "version_no", "charted")

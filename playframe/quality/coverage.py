@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from playframe.functions.football import IS_SCRIMMAGE
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import with_group_totals
-from playframe.operators.joins import lookup
+from playframe.operators.joins import lookup, never_broadcast
 from playframe.operators.windows import nearby, number_runs
 from playframe.plans.matched import IN_GAME_ORDER, LOGGED_PLAY
 from playframe.sources.scratch import materialize
@@ -39,7 +39,7 @@ def uncharted_stretches(log: DataFrame, stored: DataFrame) -> DataFrame:
     """The runs of consecutive official passes and runs that stored charting lacks."""
     official = log.where(IS_SCRIMMAGE).selectExpr("game_id AS game_key", "play_id").dropna().distinct()
     charted = with_columns(stored.select(*LOGGED_PLAY).distinct(), charted="true")
-    plays = materialize(official.join(charted, LOGGED_PLAY, "left").fillna(False), "official-plays")
+    plays = materialize(official.join(never_broadcast(charted), LOGGED_PLAY, "left").fillna(False), "official-plays")
 
     runs = (
         number_runs(plays, IN_GAME_ORDER, "charted", "run_no")

@@ -1,9 +1,10 @@
 """File operations on any storage that Spark can reach, through the session's Hadoop configuration."""
 
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -66,6 +67,11 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._path)
 
 
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """The URIs of the files that a table reads. Unlike ``inputFiles``, it fetches them only when used."""
+    return rows._jdf.inputFiles()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path

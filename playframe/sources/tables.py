@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playframe.operators.columns import conform
 from playframe.schemas import TABLES
-from playframe.sources.files import Location
+from playframe.sources.files import Location, input_files
 
 # Spark does not cut a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -38,7 +38,7 @@ def spread(rows: DataFrame) -> DataFrame:
     core is returned as it is, so large tables are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(files := rows.inputFiles()) >= cores:
+    if rows.isStreaming or len(files := input_files(rows)) >= cores:
         return rows
     size = sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
     tasks = min(cores, size // BYTES_PER_COSTLY_TASK)

@@ -57,11 +57,11 @@ class VersionedTable:
 
     def current(self) -> Version | None:
         """The newest version, or None before the first write."""
-        folder = f"{self.path}/_versions"
-        manifests = [name for name in Location(self.spark, folder).names() if name.endswith(".json")]
-        if not manifests:
-            return None
-        return Version(**json.loads(Location(self.spark, f"{folder}/{manifests[-1]}").read_text()))
+        # Versions are numbered without gaps, so a few probes find the newest among any number of them.
+        number, step = 0, 1
+        while step:
+            number, step = (number + step, step * 2) if self._manifest(number + step).exists() else (number, step // 2)
+        return Version(**json.loads(self._manifest(number).read_text())) if number else None
 
     def read(self, parts: Collection[str] | None = None, file_format: str = "parquet") -> DataFrame:
         """The rows of the newest version, or of some of its parts. Later writes do not affect the result."""
@@ -99,9 +99,8 @@ class VersionedTable:
             kept = {part: earlier for part, earlier in before.parts.items() if part not in parts}
         all_parts = kept | dict.fromkeys(written, write_id)
         version = Version(number, self.description, rows.schema.jsonValue(), all_parts, notes or {})
-        manifest = Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
         try:
-            manifest.create(json.dumps(asdict(version), indent=1))
+            self._manifest(number).create(json.dumps(asdict(version), indent=1))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} already has a version {number}") from error
         return version
@@ -118,6 +117,9 @@ class VersionedTable:
             if name.startswith("part=") and (write_id, name) not in live
         ]
 
+    def _manifest(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
+
     def _write(self, rows: DataFrame, write_id: str) -> list[str]:
         """Write the files of one version and return the names of the parts that got rows."""
         part = f"coalesce(string({self.part_by}), '{NULL_PART}') AS part"
