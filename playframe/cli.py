@@ -14,8 +14,9 @@ from playframe.jobs.archive import Archive
 from playframe.jobs.charting import import_snapshot, publish_charting, rebuild_charting, refresh_charting
 from playframe.jobs.crosswalks import export_play_ids, publish_game_ids, read_game_ids
 from playframe.jobs.dictionary import publish_dictionary
-from playframe.jobs.ingest import ingest_charting, ingest_schedule, quarantine_table
+from playframe.jobs.ingest import ingest_charting, ingest_schedule, quarantine_table, read_pull
 from playframe.jobs.participation import JOB_TYPE, PUBLISHED, publish_participation
+from playframe.plans.charting import latest_plays
 from playframe.plans.queries import schedule_normalize
 from playframe.session import get_session
 from playframe.sources.csv_files import csv_writer
@@ -76,7 +77,7 @@ def _publish(spark: SparkSession, args: Arguments) -> dict:
     """Build one season of participation against the archive's snapshot and publish it."""
     archive = Archive(spark, args.archive)
     raw, log = read_tables(spark, args.data, "participation_raw", "play_by_play")
-    stored = archive.snapshot.read()
+    stored = latest_plays(archive.snapshot.read()) if args.dedupe else archive.snapshot.read()
     outcome = publish_participation(archive, raw, stored, log, args.season, args.latest_season, args.type)
     return {"published": [args.season]} if outcome == PUBLISHED else {"refused": outcome}
 
@@ -131,18 +132,28 @@ def _stream(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _source(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    if args.json:
+        return read_pull(spark, args.data, args.pulled_at)
     return schedule_normalize(spark, args.data), read_table(spark, args.data, "charting_raw")
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    if time.utcoffset() is None:
+        raise argparse.ArgumentTypeError(f"{text} has no time zone")
+    return time
+
+
 _SHARED_OPTIONS = {
     "--data": {"required": True, "help": "folder with the input tables"},
     "--archive": {"required": True, "help": "folder with the snapshot and the published seasons"},
     "--out": {"required": True, "help": "folder to write to"},
     "--pulled-at": {
         "required": True,
-        "type": datetime.fromisoformat,
+        "type": _instant,
         "help": "when the fetch began, with its zone, such as 2026-03-01T00:00Z",
     },
+    "--json": {"action": "store_true", "help": "--data holds a pull as JSON files below schedule/ and charting/"},
     "--single-file": {"action": "store_true", "help": "write one file; for small tables only"},
 }
 
@@ -163,14 +174,15 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--strict", action="store_true", help="fail on any bad response")
 
     command("import", _import, "--data", "--archive")
-    command("rebuild", _rebuild, "--data", "--archive", "--pulled-at")
-    refresh = command("refresh", _refresh, "--data", "--archive", "--pulled-at")
+    command("rebuild", _rebuild, "--data", "--archive", "--pulled-at", "--json")
+    refresh = command("refresh", _refresh, "--data", "--archive", "--pulled-at", "--json")
     refresh.add_argument("--exclude", type=int, nargs="*", default=CANCELLED_GAMES, help="game ids to skip")
 
     publish = command("publish", _publish, "--data", "--archive")
     publish.add_argument("type", choices=[JOB_TYPE])
     publish.add_argument("--season", type=int, required=True)
     publish.add_argument("--latest-season", type=int, required=True, help="the newest season that has begun")
+    publish.add_argument("--dedupe", action="store_true", help="use only the latest stored row of each play")
 
     game_ids = command("game-ids", _game_ids, "--data", "--out", "--single-file")
     game_ids.add_argument("--earlier", help="the last crosswalk as CSV; by default published_game_ids")

@@ -9,8 +9,11 @@ from pyspark.sql.types import StructType
 
 from playframe.functions.sql import let, literal, quoted
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OPTIONS = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_corrupt')"""
 _JSON_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', 'OBJECT', 'object')"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_DECIMAL = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 # The marker parses as an array of records of any type, and no feed would send it.
 _MARKER = "[null,{},null]"
@@ -18,7 +21,17 @@ _MARKER = "[null,{},null]"
 
 def is_well_formed(text: str) -> str:
     """Whether the text is exactly one JSON value; false for null."""
-    return f"(slice({_parse_with_marker(text, 'string')}, 2, 2) <=> array('{_MARKER}'))"
+    return f"(slice({_parse_with_marker(text, 'string')}.pair, 2, 2) <=> array('{_MARKER}'))"
+
+
+def quote_decimals(text: str) -> str:
+    """Put quotes around field values such as ``1.50`` and ``1e2``, so that they keep their exact text.
+
+    Spark would pass them through a double. The costly scan runs only on texts that seem to have one.
+    """
+    up_to_decimal = rf'\G((?:[^":]++|{_STRING}|:(?!\s*{_DECIMAL}))*+:\s*)({_DECIMAL})'
+    replaced = f"""regexp_replace({text}, {literal(up_to_decimal)}, '$1"$2"')"""
+    return rf"if({text} RLIKE r':\s*-?\d+[.eE]', {replaced}, {text})"
 
 
 def typed_records(text: str, schema: StructType) -> str:
@@ -43,12 +56,17 @@ def json_type(variant: str) -> str:
 
 
 def _records(text: str, record_type: str) -> str:
-    arrays = _parse_with_marker(text, f"array<{record_type}>")
-    complete = "size(parsed) = 2 AND transform(parsed[1], item -> item IS NULL) = array(true, false, true)"
-    only_objects = "forall(parsed[0], item -> item IS NOT NULL)"
-    return let("parsed", arrays, f"if({complete} AND {only_objects}, parsed[0], NULL)")
+    checks = [
+        "size(parsed.pair) = 2",
+        "transform(parsed.pair[1], item -> item IS NULL) = array(true, false, true)",
+        "forall(parsed.pair[0], item -> item IS NOT NULL)",
+        # Spark passes over a field that it cannot read, be it of the wrong type or a broken string.
+        f"(parsed._corrupt IS NULL OR {is_well_formed(text)})",
+    ]
+    records = f"if({' AND '.join(checks)}, parsed.pair[0], NULL)"
+    return let("parsed", _parse_with_marker(text, f"array<{record_type}>"), records)
 
 
 def _parse_with_marker(text: str, value_type: str) -> str:
-    wrapped = f"concat('[', {text}, ',{_MARKER}]')"
-    return f"from_json({wrapped}, {literal(f'array<{value_type}>')}, {_STRICT})"
+    wrapped = f"""concat('{{"pair":[', {text}, ',{_MARKER}]}}')"""
+    return f"from_json({wrapped}, {literal(f'pair array<{value_type}>, _corrupt string')}, {_OPTIONS})"

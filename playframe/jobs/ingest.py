@@ -1,15 +1,20 @@
 """Loads landed responses into typed tables and sets the bad ones aside."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playframe.errors import DataQualityError
-from playframe.plans.feed import bad_responses, charting_plays, each_once, latest_schedule, with_recovery
+from playframe.plans import feed
+from playframe.sources.responses import read_response_files
+from playframe.sources.scratch import materialize
 from playframe.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+ENDPOINTS = ("schedule", "charting")
+
 
 def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The table in ``folder`` that holds bad responses whole, each with its ``reason``."""
@@ -19,7 +24,7 @@ def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
 def quarantine_responses(responses: DataFrame, folder: str, strict: bool = False) -> DataFrame:
     """Write the bad responses to the quarantine and return them. In strict mode, any of them is an error."""
     table = quarantine_table(responses.sparkSession, folder)
-    if table.replace(bad_responses(responses)).parts:
+    if table.replace(feed.bad_responses(responses)).parts:
         message = f"some responses cannot be loaded; their status and body are in {table.path}"
         if strict:
             raise DataQualityError(message)
@@ -29,7 +34,7 @@ def quarantine_responses(responses: DataFrame, folder: str, strict: bool = False
 
 def report_rejects(responses: DataFrame, folder: str) -> DataFrame:
     """Quarantine the bad responses, and list each with its cause and whether a later request succeeded."""
-    rejects = with_recovery(quarantine_responses(responses, folder), responses)
+    rejects = feed.with_recovery(quarantine_responses(responses, folder), responses)
     return rejects.selectExpr(
         "response_id", "endpoint", "status", "fetched_at", "reason", "length(body) AS body_chars", "recovered"
     )
@@ -40,7 +45,7 @@ def ingest_charting(responses: DataFrame, folder: str, strict: bool = False) ->
     charting = responses.where("endpoint = 'charting'")
     quarantine_responses(charting, folder, strict)
     plays = VersionedTable(responses.sparkSession, f"{folder}/plays", "Charted plays as fetched", "season")
-    plays.replace(charting_plays(each_once(charting)))
+    plays.replace(feed.charting_plays(feed.each_once(charting)))
     return plays
 
 
@@ -48,5 +53,17 @@ def ingest_schedule(responses: DataFrame, folder: str, strict: bool = False) ->
     """Write each game's newest listing. Strict mode writes none if any schedule response is bad."""
     quarantine_responses(responses.where("endpoint = 'schedule'"), folder, strict)
     schedule = VersionedTable(responses.sparkSession, f"{folder}/schedule", "The newest listing of each game")
-    schedule.replace(latest_schedule(responses))
+    schedule.replace(feed.latest_schedule(responses))
     return schedule
+
+
+def read_pull(spark: SparkSession, folder: str, pulled_at: datetime) -> tuple[DataFrame, DataFrame]:
+    """The typed schedule and raw charting of one pull, for a refresh or a rebuild.
+
+    The pull lies in ``folder`` as JSON files below ``schedule`` and ``charting``, one for each request. A bad
+    file raises ``DataQualityError``, since a rebuild without it would lose its games.
+    """
+    listings, plays = (read_response_files(spark, f"{folder}/{name}", name, pulled_at) for name in ENDPOINTS)
+    if bad := feed.bad_responses(listings.union(plays)).select(*feed.REQUEST, "reason").first():
+        raise DataQualityError(f"the pull in {folder} has a bad response: {bad.asDict()}")
+    return feed.latest_schedule(listings), materialize(feed.charting_records(plays), "pull")

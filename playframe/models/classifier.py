@@ -34,8 +34,9 @@ def train_classifier(rows: DataFrame, features: Sequence[str], label: str, path:
     labels there is nothing to fit, and only the labels are saved.
     """
     vector = f"array({', '.join(features)})"
-    labelled = rows.where(f"{label} IS NOT NULL")
-    examples = materialize(labelled.groupBy(*named(features=vector, name=f"string({label})")).count(), "examples")
+    merged = rows.where(f"{label} IS NOT NULL").groupBy(*named(features=vector, name=f"string({label})")).count()
+    # In a fixed order, the sums of the fit do not depend on how the rows happened to arrive.
+    examples = materialize(merged.sortWithinPartitions("features", "name"), "examples")
     counts = dict(examples.groupBy("name").sum("count").collect())
     labels = sorted(counts)
     if len(labels) > 1:

@@ -56,24 +56,25 @@ def replace_groups(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     return drop_matching(old, new, keys).unionByName(new)
 
 
-def match_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def match_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], left_weight: str = "1") -> DataFrame:
     """One row per key without nulls that both sides have, with its row counts ``n_left`` and ``n_right``.
 
     The other columns of a side are those of its row, and mean something only where its count is 1. Each
-    side is reduced first, so repeated keys never multiply.
+    side is reduced first, so repeated keys never multiply. A left row counts as ``left_weight`` rows.
     """
-    return count_per_key(left, keys, "n_left").join(never_broadcast(count_per_key(right, keys, "n_right")), list(keys))
+    lefts, rights = count_per_key(left, keys, "n_left", left_weight), count_per_key(right, keys, "n_right")
+    return lefts.join(never_broadcast(rights), list(keys))
 
 
-def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], left_weight: str = "1") -> DataFrame:
     """Inner join of the keys that occur exactly once on each side."""
-    return match_keys(left, right, keys).where("n_left = 1 AND n_right = 1").drop("n_left", "n_right")
+    return match_keys(left, right, keys, left_weight).where("n_left = 1 AND n_right = 1").drop("n_left", "n_right")
 
 
-def count_per_key(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """One row for each key without nulls, any of those that have it, and their number as ``count``."""
+def count_per_key(rows: DataFrame, keys: Sequence[str], count: str, weight: str = "1") -> DataFrame:
+    """One row for each key without nulls, any of those that have it, and their total weight as ``count``."""
     others = {name: f"first({name})" for name in rows.columns if name not in keys}
-    return rows.where(all_present(keys)).groupBy(*keys).agg(*named(**others, **{count: "count(*)"}))
+    return rows.where(all_present(keys)).groupBy(*keys).agg(*named(**others, **{count: f"sum({weight})"}))
 
 
 def patch_nulls(

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from playframe.functions.json_text import is_well_formed, typed_records
+from playframe.functions.json_text import is_well_formed, quote_decimals, typed_records
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import first_per_group
 from playframe.operators.joins import lookup
@@ -27,9 +27,9 @@ def each_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def good_records(schema: StructType | None = None) -> str:
+def good_records(schema: StructType | None = None, body: str = "body") -> str:
     """The records of a good response, or null for a bad one. Without a schema no field is decoded."""
-    return f"if({IS_ANSWERED}, {typed_records('body', schema or StructType())}, NULL)"
+    return f"if({IS_ANSWERED}, {typed_records(body, schema or StructType())}, NULL)"
 
 
 def with_reject_reason(responses: DataFrame) -> DataFrame:
@@ -61,10 +61,15 @@ def with_recovery(rejects: DataFrame, responses: DataFrame) -> DataFrame:
     return with_columns(joined, recovered="coalesce(last_good > fetched_at, false)").drop("last_good")
 
 
+def charting_records(responses: DataFrame, columns: Collection[str] = CHARTED_COLUMNS) -> DataFrame:
+    """One row per record of the good charting responses, with the raw fields behind some stored columns as text."""
+    wanted = StructType([CHARTING_RECORD[field.source] for field in CHARTING_FIELDS if field.name in columns])
+    return _records(responses, "charting", good_records(wanted, quote_decimals("body")))
+
+
 def charting_plays(responses: DataFrame, columns: Collection[str] = CHARTED_COLUMNS) -> DataFrame:
     """One typed play per record of the good charting responses, pulled at the response's fetch time."""
-    wanted = StructType([CHARTING_RECORD[field.source] for field in CHARTING_FIELDS if field.name in columns])
-    records = _records(responses, "charting", wanted)
+    records = charting_records(responses, columns)
     return records.select(
         "response_id", "record_no", *converted_columns(records, columns), *named(date_pulled="fetched_at")
     )
@@ -72,7 +77,7 @@ def charting_plays(responses: DataFrame, columns: Collection[str] = CHARTED_COLU
 
 def schedule_records(responses: DataFrame) -> DataFrame:
     """One raw schedule row per record of the good schedule responses."""
-    return _records(responses, "schedule", SCHEDULE_RAW)
+    return _records(responses, "schedule", good_records(SCHEDULE_RAW))
 
 
 def latest_schedule(responses: DataFrame) -> DataFrame:
@@ -82,9 +87,9 @@ def latest_schedule(responses: DataFrame) -> DataFrame:
     return normalize_schedule(newest, keep=["response_id"])
 
 
-def _records(responses: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
+def _records(responses: DataFrame, endpoint: str, records: str) -> DataFrame:
     # The parse sits inside the generator: as a column of its own, inferred filters would repeat it.
     exploded = spread(responses.where(f"endpoint = '{endpoint}'")).selectExpr(
-        "response_id", "fetched_at", f"posexplode({good_records(schema)}) AS (place, record)"
+        "response_id", "fetched_at", f"posexplode({records}) AS (place, record)"
     )
     return exploded.selectExpr("response_id", "fetched_at", "place + 1 AS record_no", "record.*")

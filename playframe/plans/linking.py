@@ -18,7 +18,7 @@ from playframe.sources.scratch import materialize
 
 OFFICIAL_PLAY = ["season", "game_key", "play_id"]
 
-# Join keys, the most selective first, which makes sorting by them several times cheaper.
+# Join keys, the most selective first: Spark sorts by a prefix of the first and only then compares rows.
 _LOG_IDS = ["play_id", "game_key", "season"]
 _RAW_IDS = ["pid", "play_id", "gameid", "season"]
 
@@ -52,8 +52,8 @@ def folded_links(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame
     ``n_link_rows`` and ``n_log_rows`` count each side's rows for the official play.
     """
     plays = _with_game_keys(raw, stored)
-    claims = repeat_rows(plays.select(*_LOG_IDS, "n_stored"), "n_stored")
-    matches = match_keys(claims, _log_plays(log, ["old_game_id", "posteam"]), _LOG_IDS)
+    claims = plays.select(*_LOG_IDS, "n_stored")
+    matches = match_keys(claims, _log_plays(log, ["old_game_id", "posteam"]), _LOG_IDS, "n_stored").drop("n_stored")
     linked = "n_left = 1 AND n_right = 1"
     links = with_columns(
         lookup(plays, never_broadcast(matches), _LOG_IDS),
@@ -61,16 +61,13 @@ def folded_links(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame
         old_game_id=f"if({linked}, old_game_id, NULL)",
         posteam=f"if({linked}, coalesce(posteam, ''), '')",
     )
-    return links.withColumnsRenamed(
-        {"posteam": "possession_team", "n_left": "n_link_rows", "n_right": "n_log_rows"}
-    )
+    return links.withColumnsRenamed({"posteam": "possession_team", "n_left": "n_link_rows", "n_right": "n_log_rows"})
 
 
 def linked_plays(raw: DataFrame, stored: DataFrame, log: DataFrame, log_columns: Sequence[str]) -> DataFrame:
     """The ids of the rows that ``link_plays`` calls linked, with some columns of their row in the log."""
     plays = _with_game_keys(raw, stored).select(*_RAW_IDS, "game_key", "n_stored")
-    matches = join_one_to_one(plays, _log_plays(log, log_columns), _LOG_IDS)
-    return matches.where("n_stored = 1").drop("n_stored")
+    return join_one_to_one(plays, _log_plays(log, log_columns), _LOG_IDS, "n_stored").drop("n_stored")
 
 
 def with_raw_columns(links: DataFrame, raw: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ import json
 import pytest
 
 from playframe.cli import main
+from playframe.errors import DataQualityError
 from playframe.jobs.archive import Archive
-from tests.support import assert_same_rows, definition, duckdb_over
+from tests.support import assert_same_rows, definition, duckdb_over, rows_of
 
 
 @pytest.fixture
@@ -28,10 +29,29 @@ def test_from_import_to_publication(spark, run, messy_dir, tmp_path):
         assert_same_rows(connection, snapshot, definition("charting_refresh"))
 
     assert run(f"publish participation {where} --season 2022 --latest-season 2025") == (1, {"refused": "unsupported"})
+    publish = f"publish participation {where} --season 2023 --latest-season 2025"
+    assert run(f"{publish} --dedupe") == (0, {"published": [2023]})
     assert run(f"play-ids --archive {tmp_path} --out {tmp_path}/ids") == (0, {"rows": len(snapshot)})
     assert run(f"superseded --archive {tmp_path}")[1]["folders"]
 
 
+def test_rebuilding_from_landed_json(spark, run, tmp_path):
+    # The files are made up for the test.
+    listings, week = tmp_path / "schedule", tmp_path / "charting" / "req_year=2024" / "req_week=3"
+    listings.mkdir()
+    week.mkdir(parents=True)
+    (listings / "all.json").write_text('[{"gid": 1, "seas": 2024, "wk": 3, "updated": "9/23/2024 8:00:00"}]')
+    (week / "plays.json").write_text('[{"gid": "1", "pid": 7, "year": 2024, "week": 3, "mot": true}]')
+    command = f"rebuild --json --data {tmp_path} --archive {tmp_path}/archive --pulled-at 2024-09-24T00:00Z"
+    assert run(command) == (0, {"published": [2024]})
+
+    (week / "plays.json").write_text('[{"gid": "1", "pid": 8}, {"gi')
+    with pytest.raises(DataQualityError, match="bad_json"):
+        run(command)
+    published = Archive(spark, f"{tmp_path}/archive").charting.read()
+    assert rows_of(published, "source_game_id", "source_play_id", "is_motion") == [(1, 7, True)]
+
+
 def test_other_commands(spark, run, messy_dir, tmp_path):
     assert run(f"dictionary --data {messy_dir} --out {tmp_path}/a") == (0, {"rows": 29})
     assert run(f"ingest schedule --data {messy_dir} --out {tmp_path}/b")[1]["quarantined"] > 0
@@ -39,6 +59,9 @@ def test_other_commands(spark, run, messy_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/c").count() == 6
 
 
-def test_an_unknown_job_type_is_refused(run):
+@pytest.mark.parametrize(
+    "line", ["publish charting --season 2023 --latest-season 2025", "refresh --pulled-at 2026-03-01T00:00"]
+)
+def test_an_unknown_job_type_or_a_time_without_zone_is_refused(run, line):
     with pytest.raises(SystemExit):
-        run("publish charting --data x --archive y --season 2023 --latest-season 2025")
+        run(f"{line} --data x --archive y")

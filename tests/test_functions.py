@@ -141,6 +141,29 @@ def test_only_arrays_of_objects_are_records(spark):
     assert_gives(spark, records, dict.fromkeys(MALFORMED + NOT_RECORDS) | readable)
 
 
+def test_damaged_json_is_judged_like_the_standard_library_does(spark):
+    # Every way of cutting off, losing or adding one character in a made-up body.
+    body = '[{"a": 1.50, "b":"x\\": 2.5,"},\n{"b":[true],"a":-1e2}, {"a":"\\u00e9"},{"a":9007199254740993.0}]'
+    texts = [body[:n] for n in range(len(body) + 1)] + [body[:n] + body[n + 1 :] for n in range(len(body))]
+    texts += [body[:n] + extra + body[n:] for n in range(len(body) + 1) for extra in '[]{}",:\\0. \n']
+
+    def values(text):
+        try:
+            return [record.get("a") for record in json.loads(text, parse_float=str, parse_int=str)]
+        except json.JSONDecodeError:
+            return None
+
+    expected = {text: values(text) for text in texts}
+    records = json_text.typed_records(json_text.quote_decimals("value"), StructType().add("a", "string"))
+    assert_gives(spark, f"{records}.a", expected)
+    for is_good in (
+        json_text.is_well_formed("value"),
+        f"{json_text.typed_records('value', StructType())} IS NOT NULL",
+        f"{json_text.untyped_records('value')} IS NOT NULL",
+    ):
+        assert_gives(spark, is_good, {text: found is not None for text, found in expected.items()})
+
+
 def test_json_types(spark):
     values = {"string": "5", "number": -1.5, "boolean": False, "null": None, "array": [], "object": {"a": 1}}
     expression = json_text.json_type(f"{json_text.untyped_records('value')}[0]['x']")
