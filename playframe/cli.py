@@ -76,7 +76,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> dict:
 def _publish(spark: SparkSession, args: Arguments) -> dict:
     """Build one season of participation against the archive's snapshot and publish it."""
     archive = Archive(spark, args.archive)
-    raw, log = read_tables(spark, args.data, "participation_raw", "play_by_play")
+    raw = spark.read.parquet(args.delivery) if args.delivery else read_table(spark, args.data, "participation_raw")
+    log = read_table(spark, args.data, "play_by_play")
     stored = latest_plays(archive.snapshot.read()) if args.dedupe else archive.snapshot.read()
     outcome = publish_participation(archive, raw, stored, log, args.season, args.latest_season, args.type)
     return {"published": [args.season]} if outcome == PUBLISHED else {"refused": outcome}
@@ -182,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("type", choices=[JOB_TYPE])
     publish.add_argument("--season", type=int, required=True)
     publish.add_argument("--latest-season", type=int, required=True, help="the newest season that has begun")
+    publish.add_argument("--delivery", help="Parquet in any slot layout, in place of participation_raw")
     publish.add_argument("--dedupe", action="store_true", help="use only the latest stored row of each play")
 
     game_ids = command("game-ids", _game_ids, "--data", "--out", "--single-file")

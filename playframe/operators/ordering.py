@@ -18,7 +18,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "row_no")
     Ranges of the order are sorted in parallel, and only one count per range is collected. The sorted rows
     are written first, so that a retried task cannot move rows between ranges once they are counted.
     """
-    # The salt lets a range end in the middle of many equal rows, and is the same when a task is retried.
+    # The salt keeps equal rows of many partitions from meeting in one range, and survives a task's retry.
     salted = with_columns(rows, _salt="spark_partition_id()")
     ranges = salted.repartitionByRange(*order, "_salt").sortWithinPartitions(*order).drop("_salt")
     placed = materialize(with_columns(ranges, _id="monotonically_increasing_id()"), "sorted")

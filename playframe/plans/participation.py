@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from playframe.codes import FIRST_PARTICIPATION_SEASON
 from playframe.functions.football import clean_text, coverage_label, formation_label, route_label
 from playframe.functions.sql import one_of
-from playframe.operators.columns import empty_table, map_text_columns, named, with_columns
+from playframe.operators.columns import empty_table, map_text_columns, named, require_columns, with_columns
 from playframe.operators.groups import repeat_rows
 from playframe.plans.linking import folded_links, with_slot_arrays
 from playframe.plans.personnel import PERSONNEL_COLUMNS, with_personnel
@@ -65,6 +65,7 @@ def build_participation(
     A season must be supported, have input and match the official log one to one. One that fails is logged
     with its cause and gives no rows, and the others go on.
     """
+    require_columns(raw, [*_IDS, *_CODED, *_MEASURED])
     seasons = set(seasons)
     supported = {season for season in seasons if FIRST_PARTICIPATION_SEASON <= season <= latest_season}
     in_supported = one_of("season", sorted(supported))

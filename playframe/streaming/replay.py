@@ -1,9 +1,9 @@
 """Runs a streaming job over stored tables, to backfill it or to rehearse it before it goes live."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from playframe.operators.columns import with_columns
 from playframe.sources.files import Location
@@ -11,7 +11,8 @@ from playframe.sources.tables import BYTES_PER_COSTLY_TASK, read_table
 from playframe.streaming.base import StreamJob, await_queries
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_STATE_PARTITION = 16 << 20
+_BYTES_PER_PARTITION = 4 << 20
+_SETTING_LOCK = threading.Lock()
 
 
 def replay(job: StreamJob, data_dir: str, n_deliveries: int = 3) -> DataFrame:
@@ -29,23 +30,28 @@ def replay(job: StreamJob, data_dir: str, n_deliveries: int = 3) -> DataFrame:
             # An empty delivery still gives the job a first batch, and so its tables.
             rows.limit(0).write.parquet(f"{waiting}/{name}/turn=0")
 
-    with _state_sized_for(spark, Location(spark, waiting).size()):
-        for turn in range(n_deliveries):
-            for name in job.inputs:
-                delivery = Location(spark, f"{waiting}/{name}/turn={turn}")
-                if delivery.exists():
-                    delivery.move_to(f"{job.landing}/{name}/delivery-{turn}")
-            await_queries(job.start())
+    n_partitions = _partitions_for(spark, Location(spark, waiting).size())
+    for turn in range(n_deliveries):
+        for name in job.inputs:
+            delivery = Location(spark, f"{waiting}/{name}/turn={turn}")
+            if delivery.exists():
+                delivery.move_to(f"{job.landing}/{name}/delivery-{turn}")
+        await_queries(_start(job, n_partitions))
     return job.result()
 
 
-@contextmanager
-def _state_sized_for(spark: SparkSession, n_bytes: int) -> Iterator[None]:
-    """Use fewer partitions for a small input: each one writes state files in every batch, even if empty."""
-    configured = spark.conf.get(_PARTITIONS)
+def _partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """Few partitions for a small input: each one writes state files in every batch, even if it is empty."""
     to_fill_cores = min(n_bytes // BYTES_PER_COSTLY_TASK, spark.sparkContext.defaultParallelism)
-    spark.conf.set(_PARTITIONS, min(int(configured), max(2, to_fill_cores, n_bytes // _BYTES_PER_STATE_PARTITION)))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    return max(2, to_fill_cores, n_bytes // _BYTES_PER_PARTITION)
+
+
+def _start(job: StreamJob, n_partitions: int) -> list[StreamingQuery]:
+    """A query copies the session's settings as it starts, so the session is changed only for that moment."""
+    with _SETTING_LOCK:
+        configured = job.spark.conf.get(_PARTITIONS)
+        job.spark.conf.set(_PARTITIONS, min(int(configured), n_partitions))
+        try:
+            return job.start()
+        finally:
+            job.spark.conf.set(_PARTITIONS, configured)

@@ -10,6 +10,7 @@ def spark():
     session = get_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Most queries run on several data sets, so their generated code is worth keeping.

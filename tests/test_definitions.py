@@ -1,5 +1,7 @@
 """Every query against the plain SQL that defines it, on sample data, on messy rows and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playframe.catalog import all_queries, sql_files
@@ -8,28 +10,37 @@ from tests.support import assert_same_rows, data_dir, definition, duckdb_over
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in sql_files()]
 
+pytestmark = pytest.mark.filterwarnings("ignore::playframe.errors.NoDataWarning")
 
-def assert_matches_definition(spark, name, folder):
-    result = QUERIES[name](spark, folder).toArrow()
-    with duckdb_over(folder) as connection:
-        assert_same_rows(connection, result, definition(name))
-    return result
 
+@pytest.fixture(scope="module")
+def folders(messy_dir, empty_dir):
+    return {"sample": data_dir("sf0.001"), "messy": messy_dir, "empty": empty_dir}
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, name):
-    assert_matches_definition(spark, name, data_dir("sf0.001"))
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of each selected test's query. Tiny jobs mostly wait, so several run at once."""
+
+    def run(name, data):
+        return QUERIES[name](spark, folders[data]).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_rows(spark, messy_dir, name):
-    assert len(assert_matches_definition(spark, name, messy_dir)) > 0
+def test_query_matches_its_definition(results, folders, name, data):
+    result = results[name, data].result()
+    with duckdb_over(folders[data]) as connection:
+        assert_same_rows(connection, result, definition(name))
+    assert len(result) > 0 or data != "messy"
 
 
-@pytest.mark.filterwarnings("ignore::playframe.errors.NoDataWarning")
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in DEFINED:
-        assert_matches_definition(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_other_queries_give_no_rows_for_none(results, name, data):
+    assert len(results[name, data].result()) == 0

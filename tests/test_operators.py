@@ -114,7 +114,8 @@ def test_moving_windows_reach_into_the_next_block(spark):
 def test_numbering_splits_equal_rows_over_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = [5] * 500 + [None] * 50 + list(range(300))
-    numbered = number_rows(frame(spark, "value int", [(value,) for value in values]), [F.desc_nulls_last("value")])
+    partitioned = frame(spark, "value int", [(value,) for value in values]).repartition(8)
+    numbered = number_rows(partitioned, [F.desc_nulls_last("value")])
     in_order = sorted(values, key=lambda value: (value is None, -(value or 0)))
     assert rows_of(numbered) == list(enumerate(in_order, 1))
     assert numbered.where("value = 5").select(F.input_file_name()).distinct().count() > 1

@@ -6,8 +6,9 @@ from playframe.errors import NoDataWarning, SchemaError
 from playframe.plans.charting import latest_plays, load_charting, normalize_charting
 from playframe.plans.participation import Refusal, build_participation
 from playframe.plans.players import delivered_players, player_rows
+from playframe.plans.queries import LINK_INPUTS
 from playframe.schemas import CHARTING
-from playframe.sources.tables import read_table
+from playframe.sources.tables import read_table, read_tables
 from tests.support import frame, rows_of, table, utc
 
 PULLED = utc(2026, 1, 1)
@@ -126,6 +127,16 @@ def test_deliveries_in_different_layouts(spark):
     ]
 
 
+def test_a_season_builds_the_same_from_another_layout(spark, messy_dir):
+    raw, stored, log = read_tables(spark, messy_dir, *LINK_INPUTS)
+    values = [f"double({name})" if "number" in name else name for name in raw.columns]
+    respelled = raw.selectExpr(*values).toDF(*(name.replace("items_", "items.").upper() for name in raw.columns))
+    expected, actual = (build_participation(rows, stored, log, [2023], 2025).rows for rows in (raw, respelled))
+    assert actual.dtypes == expected.dtypes
+    assert actual.count() == expected.count() > 0
+    assert actual.exceptAll(expected).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["items_first_name_1", "gsisid", "tmabbr_x", "items.gsisid_1"])
 def test_a_slot_column_must_name_one_attribute_and_slot(spark, name):
     with pytest.raises(SchemaError):
