@@ -40,17 +40,19 @@ def nearest_neighbours(
     def measure(probes: DataFrame, others: DataFrame) -> DataFrame:
         pairs = lookup(probes, others, ["grid", "cell"], "inner").where(f"point.{owner} <> other.{owner}")
         ends = ([f"{end}.{name}" for name in coordinates] for end in ("point", "other"))
-        return with_columns(pairs, distance=euclidean_distance(*ends))
+        return with_columns(pairs, distance=euclidean_distance(*ends)).drop("grid", "cell")
 
+    # The samples of grid 0 give every point k candidates, or all that it has.
     samples = _enough_for_anyone(candidates, ["grid", "cell"], owner, k)
-    sampled = measure(_in_every_grid(queries, "point", coordinates), samples)
-    per_grid = sampled.groupBy("point", "grid").agg(*named(found="sort_array(collect_list(distance))"))
-    # If even the cell around everything has fewer than k samples, those are all the candidates there are.
-    bound = f"min(coalesce(get(found, {k - 1}), if(grid = 0, array_max(found), NULL))) + {_SLACK}"
-    bounded = per_grid.groupBy("point").agg(*named(bound=bound))
-
-    near = measure(_cells_within_bound(bounded, coordinates), candidates).where("distance <= bound")
-    return top_per_group(near.select("point", "other", "distance"), ["point"], ["distance", "other"], k)
+    sampled = _nearest(measure(_in_every_grid(queries, "point", coordinates), samples).distinct(), k)
+    bounded = sampled.groupBy("point").agg(*named(bound=f"max(distance) + {_SLACK}"))
+
+    within_bound = measure(_cells_within_bound(bounded, coordinates), candidates).where("distance <= bound")
+    return _nearest(within_bound.drop("bound"), k)
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    return top_per_group(pairs, ["point"], ["distance", "other"], k)
 
 
 def _enough_for_anyone(candidates: DataFrame, keys: Sequence[str], owner: str, k: int) -> DataFrame:
