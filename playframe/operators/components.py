@@ -22,11 +22,11 @@ def linked_groups(rows: DataFrame, member: str, links: Sequence[str]) -> DataFra
     A group is named after one of its members, which may not be null. ``rows`` is read several times.
     """
     hubs = with_group_totals(rows.select(member, *links), links, _hub=f"min({member})")
-    names = _component_names(hubs.selectExpr(f"{member} AS a", "_hub AS b"))
+    names = component_names(hubs.selectExpr(f"{member} AS a", "_hub AS b"))
     return _renamed(with_columns(rows, group=member), "group", names)
 
 
-def _component_names(edges: DataFrame) -> DataFrame:
+def component_names(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge from ``a`` to ``b`` ties to another, the ``name`` of its component."""
     names = edges.selectExpr("a AS node", "a AS name").limit(0)
     steps = []

@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs, and a way to run steps side by side in it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,6 +26,22 @@ def get_session(overrides: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("playframe").config(map=SETTINGS | (overrides or {})).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, then put back what the session had."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def side_by_side(*steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one fills the cores that another leaves idle.
 

@@ -3,10 +3,12 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playframe.session import session_settings
 from playframe.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,11 +30,42 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``materialize`` for applications that never end: the copy lasts only as long as the block."""
-    folder = _new_folder(rows.sparkSession, label)
-    try:
-        yield _written_copy(rows, folder.path)
-    finally:
-        folder.remove()
+    with ScratchTables(label) as scratch:
+        yield scratch.keep(rows)
+
+
+class ScratchTables:
+    """The written steps of one computation. Each lasts until it is released or the ``with`` block ends."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``."""
+        folder = _new_folder(rows.sparkSession, self._label)
+        copy = _written_copy(rows, folder.path)
+        self._folders[copy] = folder
+        return copy
+
+    def release(self, *copies: DataFrame) -> None:
+        """Remove copies that ``keep`` made and that no later step reads."""
+        for copy in copies:
+            self._folders.pop(copy).remove()
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which shuffle files go when their query ends, and not at some later garbage collection.
+
+    It suits a chain of written steps, which then needs the disk of its largest step instead of their sum.
+    """
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def _written_copy(rows: DataFrame, folder: str) -> DataFrame:
