@@ -32,9 +32,9 @@ SENTENCES = {
     "gpl": "gnu general public license|gpl",
     "cc_zero": "cc0|creative commons zero",
     "cc_by": "cc by|creative commons attribution",
-    "non_commercial": "(?<=by )nc|(?<=attribution )non ?commercial",
-    "share_alike": "(?<=by |nc )sa|(?<=attribution |commercial )share ?alike",
-    "no_derivatives": "(?<=by |nc )nd|(?<=attribution |commercial )no ?deriv(?:ative)?s",
+    "non_commercial": "(?<=cc by )nc|(?<=attribution )non ?commercial",
+    "share_alike": "(?<=cc by |by nc )sa|(?<=attribution |commercial )share ?alike",
+    "no_derivatives": "(?<=cc by |by nc )nd|(?<=attribution |commercial )no ?deriv(?:ative)?s",
     # Versions.
     "v2_1": "(?<=version |license |pl |v )v?2 1",
     "v2": "(?<=version |license |apache |pl |v )v?2(?! [1-9])",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from playframe.llm import crf
 from playframe.llm.arrays import mix, offsets_of, ranges
 from playframe.llm.corpus import unused_name, valid_text
-from playframe.llm.pii_patterns import BASE_KINDS, base_spans, passes_check
+from playframe.llm.pii_patterns import base_spans, passes_check
 from playframe.llm.spans import redacted
 from playframe.llm.words import Words, map_batches, shape_hashes, split_words, word_hashes
 

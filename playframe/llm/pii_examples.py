@@ -59,11 +59,20 @@ _LABELLED = pa.schema(
 )
 
 
-def example_sentences(spark: SparkSession, size: int = 2400, seed: int = 0) -> DataFrame:
+def example_sentences(spark: SparkSession, size: int = 3000, seed: int = 0) -> DataFrame:
     """``size`` rows of ``text`` with the ``spans`` (``start``, ``end``, ``kind``) of its personal data."""
     rng = random.Random(seed)
-    slots = [*_FORMS, "name", "name", "introduced_name", *["other"] * 7]
-    return spark.createDataFrame(pa.Table.from_pylist([_sentence(rng, rng.choice(slots)) for _ in range(size)], _LABELLED))
+    slots = rng.choices([*_FORMS, "name", "name", "introduced_name", *["other"] * 6, *[None] * 5], k=size)
+    rows = [_sentence(rng, slot) if slot else _plain_sentence(rng) for slot in slots]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _LABELLED))
+
+
+def _plain_sentence(rng: random.Random) -> dict:
+    """Words that also occur in mentions, here harmless: capitalised, ending a sentence or repeated as in spam."""
+    word = rng.choice([rng.choice(_FUNCTION_WORDS), _word(rng), rng.choice(string.ascii_lowercase), "a", "st", "at"])
+    word = rng.choice([word, word.capitalize(), word.capitalize(), word.upper()]) + rng.choice(["", "", ".", ",", "!!"])
+    words = [*_filler(rng), *[word] * rng.choice([1, 1, 2, 8]), _word(rng).capitalize(), *_filler(rng)]
+    return {"text": " ".join(words), "spans": []}
 
 
 def _sentence(rng: random.Random, slot: str) -> dict:

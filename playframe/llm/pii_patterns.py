@@ -13,6 +13,8 @@ _NUMBERS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+_DIGITS = {"phone": (9, 15), "national_id": (9, 9), "iban": (12, 32), "birth_date": (4, 8), "address": (1, 12)}
+_MOST_NAME_WORDS = 6
 _NOT_DIGIT = re.compile("[^0-9]")
 _DOUBLED = str.maketrans("0123456789", "0246813579")
 
@@ -33,7 +35,12 @@ def passes_check(kind: str, value: str) -> bool:
         return len(parts) == 4 and all(len(part) == 3 and part <= "255" for part in parts)
     if kind == "card":
         return 12 <= len(digits) <= 19 and sum(map(int, digits[::-2] + digits[-2::-2].translate(_DOUBLED))) % 10 == 0
-    return kind != "phone" or 9 <= len(digits) <= 15
+    if kind == "name":
+        return len(set(value.split())) == len(value.split()) <= _MOST_NAME_WORDS
+    if kind == "email":
+        return any(sign in value for sign in ("@", "[at]", "(at)"))
+    fewest, most = _DIGITS.get(kind, (0, len(digits)))
+    return fewest <= len(digits) <= most
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
