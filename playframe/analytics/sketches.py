@@ -10,8 +10,10 @@ from playframe.sources.versioned import VersionedTable
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 _REGISTER_BITS = 14
 
-# A frequent-items sketch of this size overcounts by at most 3.5 / 32,768 of all items, about 1 in 9,400.
-_TRACKED_LINEUPS = 24_000
+# A frequent-items sketch overcounts by at most 2.7 / (items tracked) of all items. Tracking this many for each that
+# can reach the threshold keeps that below a quarter of the threshold.
+_TRACKED_PER_FREQUENT = 12
+_MOST_TRACKED = 1_000_000
 
 # Task sketches are merged in this many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 64
@@ -26,16 +28,20 @@ def distinct_lineups(lineups: DataFrame) -> DataFrame:
 def frequent_lineups(lineups: DataFrame, one_in: int = 2000) -> DataFrame:
     """The lineups that make up about one in ``one_in`` team plays or more, over all teams and seasons.
 
-    Counts are never too low, so no lineup at the threshold is missed as long as ``one_in`` is below 4,500.
+    Counts are never too low and the sketch is sized by ``one_in``, so no lineup at the threshold is missed. A value
+    that needs a larger sketch than Spark offers raises ``ValueError``.
     """
+    tracked = _TRACKED_PER_FREQUENT * one_in
+    if not 0 < tracked <= _MOST_TRACKED:
+        raise ValueError(f"one_in must be from 1 to {_MOST_TRACKED // _TRACKED_PER_FREQUENT}, not {one_in}")
     item = "to_json(struct(team, player_ids))"
     partial = lineups.groupBy(*named(group=f"spark_partition_id() % {_MERGE_GROUPS}")).agg(
-        *named(n_plays="count(*)", sketch=f"approx_top_k_accumulate({item}, {_TRACKED_LINEUPS})")
+        *named(n_plays="count(*)", sketch=f"approx_top_k_accumulate({item}, {tracked})")
     )
-    merged = f"approx_top_k_combine(sketch, {_TRACKED_LINEUPS})"
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     # Grouping by a constant gives no row for empty input, where there would be no sketch to read.
     overall = partial.groupBy(*named(everything="'all'")).agg(
-        *named(n_plays="sum(n_plays)", items=f"approx_top_k_estimate({merged}, {_TRACKED_LINEUPS})")
+        *named(n_plays="sum(n_plays)", items=f"approx_top_k_estimate({merged}, {tracked})")
     )
     frequent = overall.selectExpr(f"inline(filter(items, entry -> entry.count * {one_in} >= n_plays))")
     decoded = frequent.selectExpr("from_json(item, 'team string, player_ids array<string>') AS item", "count")

@@ -2,49 +2,30 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from playframe.operators.columns import named
-from playframe.operators.joins import lookup
-from playframe.sources.scratch import materialize
+from playframe.operators.columns import named, with_columns
 
-# Up to this many states, the equations fit a dense matrix of 8 MB.
-DIRECT_SOLVE_LIMIT = 1000
 
-_TOLERANCE = 1e-10
+def state_values(steps: DataFrame) -> DataFrame:
+    """Solve exactly: a state's ``value`` is the mean over its ``n_steps`` of the reward plus the next state's value.
 
-
-def state_values(steps: DataFrame, direct_limit: int = DIRECT_SOLVE_LIMIT) -> DataFrame:
-    """Solve: a state's ``value`` is the mean over its ``n_steps`` of the reward plus the next state's value.
-
-    ``steps`` has ``state``, ``reward`` and ``next_state``, which is null where the chain ends. Steps are
-    reduced to counts per transition. With few states those are solved directly, else by iterating joins.
+    ``steps`` has ``state``, ``reward`` and ``next_state``, which is null where the chain ends. Spark reduces the
+    steps to one row per transition, and those equations are solved as a dense matrix. So the states must be a
+    fixed set of classes, up to a few thousand, that does not grow with the steps.
     """
     moves = steps.groupBy("state", "next_state").agg(*named(n_steps="count(*)", reward="double(sum(reward))"))
-    moves = materialize(moves, "transitions")
-    states = moves.groupBy("state").agg(*named(n_steps="sum(n_steps)")).limit(direct_limit + 1).toArrow()
-    return _solve_directly(moves, states) if len(states) <= direct_limit else _solve_by_iteration(moves)
-
-
-def _solve_directly(moves: DataFrame, states: pa.Table) -> DataFrame:
-    index = {repr(state): place for place, state in enumerate(states["state"].to_pylist())}
-    equations = np.diag(states["n_steps"].to_numpy().astype(float))
-    rewards = np.zeros(len(index))
-    for move in moves.toArrow().to_pylist():
-        row = index[repr(move["state"])]
-        rewards[row] += move["reward"]
-        if move["next_state"] is not None:
-            equations[row, index[repr(move["next_state"])]] -= move["n_steps"]
-    values = pa.array(np.linalg.solve(equations, rewards))
-    return moves.sparkSession.createDataFrame(states.append_column("value", values))
-
-
-def _solve_by_iteration(moves: DataFrame) -> DataFrame:
-    values = moves.selectExpr("state", "0D AS value").limit(0)
-    while True:
-        ahead = lookup(moves, values.selectExpr("state AS next_state", "value"), ["next_state"])
-        value = "sum(reward + n_steps * coalesce(value, 0)) / sum(n_steps)"
-        updated = ahead.groupBy("state").agg(*named(n_steps="sum(n_steps)", value=value))
-        values = materialize(updated.join(values.selectExpr("state", "value AS old"), "state", "left"), "values")
-        if values.where(f"abs(value - coalesce(old, 0)) > {_TOLERANCE} * (1 + abs(value))").isEmpty():
-            return values.drop("old")
+    moves = with_columns(moves, source="to_json(struct(state))", target="to_json(struct(next_state AS state))")
+    moves = moves.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
+
+    names = moves["source"].unique()
+    rows = pc.index_in(moves["source"], names).to_numpy()
+    # The end of the chain is one more column, which is worth nothing and so left out of the equations.
+    columns = pc.index_in(moves["target"], names).fill_null(len(names)).to_numpy()
+    counts = np.zeros((len(names), len(names) + 1), np.int64)
+    np.add.at(counts, (rows, columns), moves["n_steps"].to_numpy())
+    n_steps, rewards = counts.sum(axis=1), np.bincount(rows, moves["reward"].to_numpy(), len(names))
+    values = np.linalg.solve(np.diag(n_steps) - counts[:, :-1], rewards)
+    states = moves["state"].take(pc.index_in(names, moves["source"]))
+    return steps.sparkSession.createDataFrame(pa.table({"state": states, "n_steps": n_steps, "value": values}))

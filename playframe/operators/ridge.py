@@ -1,124 +1,111 @@
 """Ridge regression on indicator terms, by conjugate gradients with a diagonal preconditioner.
 
-Each step needs the product of the normal matrix with a vector. It is computed from the observations, so
-the matrix, which would hold every pair of terms that meet, is never formed. The observations always stay
-distributed. The vectors have one number per term: up to a checked size they are broadcast, and beyond it
-they are tables that are joined.
+Each step needs the product of the normal matrix with a vector. It is computed from the observations, so the
+matrix, which would hold every pair of terms that meet, is never formed. The observations are packed into blocks
+and partitioned once. The vectors are a table with a row per term, and a step moves only each block's own terms
+to it and back. Nothing but a few sums is collected.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Observation
 
 from playframe.functions.sql import literal
 from playframe.operators.columns import named, with_columns
-from playframe.operators.joins import lookup
-from playframe.sources.scratch import materialize
-
-# Up to this many terms, a vector takes at most 8 MB.
-BROADCAST_TERM_LIMIT = 1_000_000
-
-# With more tasks than this, their vectors are summed in a tree on the executors.
-_FLAT_SUM_LIMIT = 32
+from playframe.sources.scratch import ScratchTables, materialize
 
 _TOLERANCE = 1e-9
 _MAX_STEPS = 10_000
 
+# The sums that settle a step's length and the next direction. They are taken while its product is written.
+_SUMS = {
+    "error": "coalesce(sum(residual * residual / diagonal), 0D)",
+    "curvature": "sum(direction * product)",
+    "overlap": "sum(residual * product / diagonal)",
+    "growth": "sum(product * product / diagonal)",
+}
 
-def fit_effects(observations: DataFrame, penalty: float, broadcast_limit: int = BROADCAST_TERM_LIMIT) -> DataFrame:
+
+def fit_effects(observations: DataFrame, penalty: float) -> DataFrame:
     """One ``effect`` per ``term``, with the total ``weight`` of the observations that have the term.
 
     ``observations`` has ``terms``, an array of distinct strings, ``weight`` and ``target``, and is read
-    more than once. The effects minimise the weighted sum of (target - the sum of its terms' effects)
-    squared, plus ``penalty`` times the sum of squared effects.
+    twice. The effects minimise the weighted sum of (target - the sum of its terms' effects) squared, plus
+    ``penalty`` times the sum of squared effects.
     """
-    terms = (
-        with_columns(observations, term="explode(terms)")
-        .groupBy("term")
-        .agg(*named(weight="sum(weight)", moment="sum(double(weight) * target)"))
+    terms = with_columns(observations, term="explode(terms)").groupBy("term")
+    start = terms.agg(*named(weight="sum(weight)", effect="0D", residual="sum(double(weight) * target)"))
+    start = with_columns(with_columns(start, diagonal=f"weight + {literal(penalty)}"), direction="residual / diagonal")
+    packed = observations.where("size(terms) > 0").selectExpr("terms", "double(weight) AS weight").mapInArrow(
+        _pack, "block bigint, terms array<string>, starts array<int>, cells array<int>, weights array<double>"
     )
-    head = terms.limit(broadcast_limit + 1).toArrow()
-    if len(head) <= broadcast_limit:
-        return _fit_with_broadcasts(observations, head.sort_by("term"), penalty)
-    return _fit_with_joins(observations, terms, penalty)
-
-
-def _fit_with_broadcasts(observations: DataFrame, terms: pa.Table, penalty: float) -> DataFrame:
-    diagonal = terms["weight"].to_numpy() + penalty
-    residual = terms["moment"].to_numpy()
-    effects, direction = np.zeros(len(terms)), residual / diagonal
-    error = first_error = residual @ direction
-
-    blocks = _index_blocks(observations, terms["term"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for _ in range(_MAX_STEPS):
-            if error <= _TOLERANCE**2 * first_error:
-                fitted = terms.select(["term", "weight"]).append_column("effect", pa.array(effects))
-                return observations.sparkSession.createDataFrame(fitted)
-            product = _normal_product(blocks, direction) + penalty * direction
-            length = error / (direction @ product)
-            effects, residual = effects + length * direction, residual - length * product
-            error, last_error = residual @ (residual / diagonal), error
-            direction = residual / diagonal + error / last_error * direction
-    finally:
-        blocks.unpersist()
-    raise ArithmeticError(f"the regression did not converge in {_MAX_STEPS} steps")
-
-
-def _index_blocks(observations: DataFrame, terms: pa.ChunkedArray) -> RDD:
-    """The observations as NumPy blocks of (first cell of each row, term number of each cell, row weights)."""
-    known = observations.sparkSession.sparkContext.broadcast(terms.combine_chunks())
-
-    def pack(batches):
-        for batch in batches:
-            sizes = pc.list_value_length(batch["terms"]).to_numpy()
-            cells = pc.index_in(batch["terms"].flatten(), known.value).to_numpy()
-            arrays = (np.cumsum(sizes) - sizes).astype(np.int32), cells, batch["weight"].to_numpy()
-            yield pa.record_batch([[array.tobytes()] for array in arrays], ["starts", "cells", "weights"])
-
-    def unpack(row):
-        return np.frombuffer(row.starts, np.int32), np.frombuffer(row.cells, np.int32), np.frombuffer(row.weights)
-
-    rows = observations.where("size(terms) > 0").selectExpr("terms", "double(weight) AS weight")
-    return rows.mapInArrow(pack, "starts binary, cells binary, weights binary").rdd.map(unpack)
-
-
-def _normal_product(blocks: RDD, vector: np.ndarray) -> np.ndarray:
-    def multiply(partition):
-        product = np.zeros(len(vector))
-        for starts, cells, weights in partition:
-            fitted = weights * np.add.reduceat(vector[cells], starts)
-            product += np.bincount(cells, np.repeat(fitted, np.diff(starts, append=len(cells))), len(product))
-        yield product
-
-    products = blocks.mapPartitions(multiply)
-    return products.treeReduce(np.add, depth=3) if blocks.getNumPartitions() > _FLAT_SUM_LIMIT else products.sum()
-
-
-def _fit_with_joins(observations: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
-    rows = materialize(with_columns(observations, row="monotonically_increasing_id()"), "observations")
-    cells = rows.selectExpr("row", "explode(terms) AS term")
-    scaled = f"residual / (weight + {literal(penalty)})"
-    state = with_columns(terms.selectExpr("term", "weight", "0D AS effect", "moment AS residual"), direction=scaled)
-    state = materialize(state, "effects")
-    error = first_error = _total(state, f"residual * {scaled}")
-
+    with ScratchTables("ridge") as scratch:
+        packed = scratch.keep(packed)
+        blocks = packed.repartition("block").persist()
+        uses = packed.selectExpr("block", "posexplode(terms) AS (place, term)").repartition("term").persist()
+        try:
+            solved = _descend(scratch.keep(start), blocks, uses, penalty, scratch)
+            return materialize(solved.select("term", "weight", "effect"), "effects")
+        finally:
+            blocks.unpersist()
+            uses.unpersist()
+
+
+def _descend(saved: DataFrame, blocks: DataFrame, uses: DataFrame, penalty: float, scratch: ScratchTables) -> DataFrame:
+    state, first_error = saved, None
     for _ in range(_MAX_STEPS):
-        if error <= _TOLERANCE**2 * first_error:
-            return state.select("term", "weight", "effect")
-        fitted = lookup(cells, state, ["term"]).groupBy("row").agg(*named(fitted="sum(direction)"))
-        shares = rows.join(fitted, "row").selectExpr("explode(terms) AS term", "weight * fitted AS share")
-        products = state.join(shares.groupBy("term").agg(*named(product="sum(share)")), "term")
-        state = materialize(with_columns(products, product=f"product + {literal(penalty)} * direction"), "effects")
-
-        length = literal(error / _total(state, "direction * product"))
-        state = with_columns(state, effect=f"effect + {length} * direction", residual=f"residual - {length} * product")
-        error, last_error = _total(state, f"residual * {scaled}"), error
-        state = with_columns(state, direction=f"{scaled} + {literal(error / last_error)} * direction").drop("product")
+        observed, spent = Observation(), saved
+        saved = scratch.keep(_with_product(state, blocks, uses, penalty).observe(observed, *named(**_SUMS)))
+        scratch.release(spent)
+        error, curvature, overlap, growth = (observed.get[name] for name in _SUMS)
+        if not error:
+            return saved
+
+        length, first_error = error / curvature, first_error or error
+        next_error = error - 2 * length * overlap + length**2 * growth
+        state = with_columns(
+            saved, effect=f"effect + {literal(length)} * direction", residual=f"residual - {literal(length)} * product"
+        )
+        if next_error <= _TOLERANCE**2 * first_error:
+            return state
+        turned = f"residual / diagonal + {literal(next_error / error)} * direction"
+        state = with_columns(state, direction=turned).drop("product")
     raise ArithmeticError(f"the regression did not converge in {_MAX_STEPS} steps")
 
 
-def _total(rows: DataFrame, value: str) -> float:
-    return rows.selectExpr(f"sum({value})").first()[0]
+def _with_product(state: DataFrame, blocks: DataFrame, uses: DataFrame, penalty: float) -> DataFrame:
+    """Add the ``product`` of the penalised normal matrix with ``direction``."""
+    vectors = uses.join(state.select("term", "direction"), "term").groupBy("block").agg(
+        *named(vector="sort_array(collect_list(struct(place, direction))).direction")
+    )
+    shares = blocks.join(vectors.hint("shuffle_hash"), "block").mapInArrow(_multiply, "term string, product double")
+    rows = with_columns(state, product=f"{literal(penalty)} * direction").unionByName(shares, allowMissingColumns=True)
+    return rows.groupBy("term").agg(*named(**{name: f"sum({name})" for name in rows.columns if name != "term"}))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one block: its distinct terms, and its rows as a sparse matrix over them."""
+    for number, batch in enumerate(batches):
+        offsets, cells = batch["terms"].offsets.to_numpy(), batch["terms"].flatten().dictionary_encode()
+        arrays = {
+            "terms": cells.dictionary,
+            "starts": pa.array(offsets[:-1] - offsets[0]),
+            "cells": cells.indices,
+            "weights": batch["weight"],
+        }
+        lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+        yield pa.record_batch({"block": [(TaskContext.get().partitionId() << 32) + number], **lists})
+
+
+def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch.to_struct_array():
+            starts, cells, weights, vector = (
+                block[name].values.to_numpy() for name in ("starts", "cells", "weights", "vector")
+            )
+            fitted = weights * np.add.reduceat(vector[cells], starts)
+            product = np.bincount(cells, np.repeat(fitted, np.diff(starts, append=len(cells))))
+            yield pa.record_batch({"term": block["terms"].values, "product": product})

@@ -130,22 +130,20 @@ def test_linked_groups_follow_long_chains(spark):
     assert rows_of(summary) == [(0, 199), (1000, 1099), (5000, 5000)]
 
 
-@pytest.mark.parametrize("direct_limit", [1000, 0])
-def test_state_values_with_a_loop(spark, direct_limit):
+def test_state_values_with_a_loop(spark):
     steps = [("a", 0, "b"), ("a", 3, None), ("b", 0, "b"), *[("b", 7, None)] * 99]
-    values = state_values(frame(spark, "state string, reward int, next_state string", steps), direct_limit)
+    values = state_values(frame(spark, "state string, reward int, next_state string", steps))
     assert rows_of(values) == [("a", 2, pytest.approx(5)), ("b", 100, pytest.approx(7))]
 
 
-@pytest.mark.parametrize("broadcast_limit", [1000, 0])
-def test_ridge_effects_solve_the_normal_equations(spark, broadcast_limit):
+def test_ridge_effects_solve_the_normal_equations(spark):
     rng, names = random.Random(0), list("abcde")
     rows = [(rng.sample(names, rng.randint(0, 3)), rng.randint(1, 4), rng.gauss(0, 1)) for _ in range(40)]
     design = np.array([[name in terms for name in names] for terms, _, _ in rows], dtype=float)
     weighted = design.T * [weight for _, weight, _ in rows]
     expected = np.linalg.solve(weighted @ design + 2 * np.eye(5), weighted @ [target for *_, target in rows])
 
-    fitted = fit_effects(frame(spark, "terms array<string>, weight long, target double", rows), 2.0, broadcast_limit)
+    fitted = fit_effects(frame(spark, "terms array<string>, weight long, target double", rows), 2.0)
     assert dict(rows_of(fitted, "term", "effect")) == pytest.approx(dict(zip(names, expected)))
 
 
