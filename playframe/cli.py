@@ -4,30 +4,41 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playframe.catalog import all_queries
 from playframe.codes import CANCELLED_GAMES
 from playframe.jobs.archive import Archive
-from playframe.jobs.charting import import_snapshot, publish_charting, rebuild_charting, refresh_charting
+from playframe.jobs.charting import (
+    TARGET_FILE_BYTES,
+    compact_snapshot,
+    import_snapshot,
+    publish_charting,
+    rebuild_charting,
+    refresh_charting,
+    refresh_from_responses,
+)
 from playframe.jobs.crosswalks import export_play_ids, publish_game_ids, read_game_ids
 from playframe.jobs.dictionary import publish_dictionary
-from playframe.jobs.ingest import ingest_charting, ingest_schedule, quarantine_table, read_pull
-from playframe.jobs.participation import JOB_TYPE, PUBLISHED, publish_participation
+from playframe.jobs.ingest import decode_pull, ingest_charting, ingest_schedule, pull_responses, quarantine_table
+from playframe.jobs.participation import JOB_TYPE, PUBLISHED, REBUILT, UNCHANGED, publish_participation, refresh_participation
 from playframe.plans.charting import latest_plays
+from playframe.plans.feed import REQUEST, latest_schedule
 from playframe.plans.queries import schedule_normalize
 from playframe.session import get_session
 from playframe.sources.csv_files import csv_writer
+from playframe.sources.responses import read_response_files, read_response_log
 from playframe.sources.tables import read_table, read_tables
-from playframe.streaming.base import await_queries
 from playframe.streaming.charting import ChartingIngest, GameUpsert
 from playframe.streaming.monitors import FeedHealth, RetryBursts, StaleGames
 from playframe.streaming.participation import PlayMatch, SnapTotals
 
 Arguments = argparse.Namespace
 
+_FAILURES_SHOWN = 20
+
 INGESTS = {"charting": ingest_charting, "schedule": ingest_schedule}
 STREAMS = {
     "charting-ingest": ChartingIngest,
@@ -64,33 +75,68 @@ def _import(spark: SparkSession, args: Arguments) -> dict:
 
 def _rebuild(spark: SparkSession, args: Arguments) -> dict:
     """Rebuild all charting from the source and publish every season."""
-    return {"published": rebuild_charting(Archive(spark, args.archive), *_source(spark, args), args.pulled_at)}
+    source = decode_pull(pull_responses(spark, args.data, args.pulled_at)) if args.json else _source_tables(spark, args)
+    return {"published": rebuild_charting(Archive(spark, args.archive), *source, args.pulled_at)}
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> dict:
     """Reload the stale games and republish the seasons that they touch."""
-    report = refresh_charting(Archive(spark, args.archive), *_source(spark, args), args.pulled_at, args.exclude)
+    if args.json:
+        return _refresh_from(pull_responses(spark, args.data, args.pulled_at), args)
+    report = refresh_charting(Archive(spark, args.archive), *_source_tables(spark, args), args.pulled_at, args.exclude)
     return {"wrote": report.wrote, "published": report.published}
 
 
+def _refresh_landed(spark: SparkSession, args: Arguments) -> dict:
+    """Refresh from the landed log of responses, reading only the stale weeks and games."""
+    return _refresh_from(read_response_log(spark, args.landing, "json"), args)
+
+
+def _refresh_from(responses: DataFrame, args: Arguments) -> dict:
+    report = refresh_from_responses(Archive(responses.sparkSession, args.archive), responses, args.exclude)
+    newest = report.failed.orderBy("fetched_at", "response_id", ascending=False).select(*REQUEST, "reason")
+    failures = {"failed": report.failed.count(), "latest_failures": [row.asDict() for row in newest.take(_FAILURES_SHOWN)]}
+    return {"wrote": report.wrote, "published": report.published} | failures
+
+
+def _compact(spark: SparkSession, args: Arguments) -> dict:
+    """Merge the small files of each season of the snapshot."""
+    return {"compacted": compact_snapshot(Archive(spark, args.archive), args.target_bytes)}
+
+
 def _publish(spark: SparkSession, args: Arguments) -> dict:
-    """Build one season of participation against the archive's snapshot and publish it."""
+    """Build seasons of participation against the archive's snapshot and publish them."""
     archive = Archive(spark, args.archive)
     raw = spark.read.parquet(args.delivery) if args.delivery else read_table(spark, args.data, "participation_raw")
     log = read_table(spark, args.data, "play_by_play")
     stored = latest_plays(archive.snapshot.read()) if args.dedupe else archive.snapshot.read()
-    outcome = publish_participation(archive, raw, stored, log, args.season, args.latest_season, args.type)
-    return {"published": [args.season]} if outcome == PUBLISHED else {"refused": outcome}
+    outcomes = publish_participation(archive, raw, stored, log, args.season, args.latest_season, args.type)
+    return _season_report(outcomes, PUBLISHED)
+
+
+def _refresh_participation(spark: SparkSession, args: Arguments) -> dict:
+    """Rebuild and republish the participation seasons whose links to the snapshot have changed."""
+    inputs = read_tables(spark, args.data, "participation_raw", "play_by_play")
+    outcomes = refresh_participation(Archive(spark, args.archive), *inputs, args.latest_season)
+    return _season_report(outcomes, REBUILT, UNCHANGED)
+
+
+def _season_report(outcomes: dict[int, str], *good: str) -> dict:
+    report = {wanted: [season for season, outcome in outcomes.items() if outcome == wanted] for wanted in good}
+    refused = {season: outcome for season, outcome in outcomes.items() if outcome not in good}
+    return report | {"refused": refused} if refused else report
 
 
 def _game_ids(spark: SparkSession, args: Arguments) -> dict:
     """Publish the game crosswalk if it is complete and its ids have changed."""
-    if args.earlier:
-        earlier = read_game_ids(spark, args.earlier)
+    if args.landing:
+        schedule = latest_schedule(read_response_log(spark, args.landing, "json"))
+    elif args.json:
+        schedule = latest_schedule(read_response_files(spark, f"{args.data}/schedule", "schedule", datetime.now(UTC)))
     else:
-        earlier = read_table(spark, args.data, "published_game_ids")
-    schedule = schedule_normalize(spark, args.data)
-    report = publish_game_ids(schedule, earlier, args.out, args.only_on_removal, args.single_file)
+        schedule = schedule_normalize(spark, args.data)
+    earlier = read_game_ids(spark, args.earlier or args.out)
+    report = publish_game_ids(schedule, args.out, earlier, args.only_on_removal, args.single_file)
     if not report.is_complete:
         return {"refused": "incomplete"}
     return {"wrote": report.wrote, "added": report.n_added, "removed": report.n_removed}
@@ -110,8 +156,7 @@ def _dictionary(spark: SparkSession, args: Arguments) -> dict:
 
 def _superseded(spark: SparkSession, args: Arguments) -> dict:
     """List the archive's folders that no current table uses."""
-    tables = Archive(spark, args.archive).tables()
-    return {"folders": [folder for table in tables for folder in table.superseded_folders()]}
+    return {"folders": Archive(spark, args.archive).superseded_folders()}
 
 
 def _query(spark: SparkSession, args: Arguments) -> dict:
@@ -128,13 +173,11 @@ def _stream(spark: SparkSession, args: Arguments) -> dict:
         if not isinstance(job, GameUpsert):
             raise SystemExit("--start-from is for game-upsert only")
         job.begin_with(Archive(spark, args.start_from).snapshot.read())
-    await_queries(job.start(args.every, args.files_per_batch))
+    job.start(args.every, args.files_per_batch, args.state_partitions).awaitTermination()
     return {"stopped": args.name}
 
 
-def _source(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    if args.json:
-        return read_pull(spark, args.data, args.pulled_at)
+def _source_tables(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
     return schedule_normalize(spark, args.data), read_table(spark, args.data, "charting_raw")
 
 
@@ -155,6 +198,8 @@ _SHARED_OPTIONS = {
         "help": "when the fetch began, with its zone, such as 2026-03-01T00:00Z",
     },
     "--json": {"action": "store_true", "help": "--data holds a pull as JSON files below schedule/ and charting/"},
+    "--exclude": {"type": int, "nargs": "*", "default": CANCELLED_GAMES, "help": "game ids to skip"},
+    "--latest-season": {"required": True, "type": int, "help": "the newest season that has begun"},
     "--single-file": {"action": "store_true", "help": "write one file; for small tables only"},
 }
 
@@ -176,18 +221,23 @@ def _parser() -> argparse.ArgumentParser:
 
     command("import", _import, "--data", "--archive")
     command("rebuild", _rebuild, "--data", "--archive", "--pulled-at", "--json")
-    refresh = command("refresh", _refresh, "--data", "--archive", "--pulled-at", "--json")
-    refresh.add_argument("--exclude", type=int, nargs="*", default=CANCELLED_GAMES, help="game ids to skip")
+    command("refresh", _refresh, "--data", "--archive", "--pulled-at", "--json", "--exclude")
+    landed = command("refresh-landed", _refresh_landed, "--archive", "--exclude")
+    landed.add_argument("--landing", required=True, help="folder with the log of responses as JSON lines")
+    command("compact", _compact, "--archive").add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
 
-    publish = command("publish", _publish, "--data", "--archive")
+    command("refresh-participation", _refresh_participation, "--data", "--archive", "--latest-season")
+    publish = command("publish", _publish, "--data", "--archive", "--latest-season")
     publish.add_argument("type", choices=[JOB_TYPE])
-    publish.add_argument("--season", type=int, required=True)
-    publish.add_argument("--latest-season", type=int, required=True, help="the newest season that has begun")
+    publish.add_argument("--season", type=int, nargs="+", required=True)
     publish.add_argument("--delivery", help="Parquet in any slot layout, in place of participation_raw")
     publish.add_argument("--dedupe", action="store_true", help="use only the latest stored row of each play")
 
-    game_ids = command("game-ids", _game_ids, "--data", "--out", "--single-file")
-    game_ids.add_argument("--earlier", help="the last crosswalk as CSV; by default published_game_ids")
+    game_ids = command("game-ids", _game_ids, "--out", "--json", "--single-file")
+    schedule = game_ids.add_mutually_exclusive_group(required=True)
+    schedule.add_argument("--data", help="folder with the input tables")
+    schedule.add_argument("--landing", help="folder with the log of responses as JSON lines")
+    game_ids.add_argument("--earlier", help="the last crosswalk as CSV; by default the one at --out")
     game_ids.add_argument("--only-on-removal", action="store_true", help="do not write for added ids alone")
 
     command("play-ids", _play_ids, "--archive", "--out", "--single-file")
@@ -203,5 +253,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with a subfolder for each input table")
     stream.add_argument("--every", help="batch interval such as '5 minutes'; by default stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="fixed at the first start; by default the shuffle's number")
     stream.add_argument("--start-from", help="for game-upsert: the archive whose snapshot it starts from")
     return parser

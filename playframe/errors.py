@@ -13,5 +13,12 @@ class ConcurrentWriteError(RuntimeError):
     """Another job committed to the same table first."""
 
 
+class CheckpointError(RuntimeError):
+    """A stream was started on results that another checkpoint wrote. Going on would skip or double rows."""
+
+    def __init__(self, results: str):
+        super().__init__(f"{results} was written under another checkpoint: restore that, or use a new folder")
+
+
 class NoDataWarning(UserWarning):
     """A request was valid but gave no rows."""

@@ -5,33 +5,46 @@ text to the standard, it is parsed as the first element of an array whose second
 marker is found in its place only if the text was exactly one JSON value.
 """
 
+import secrets
+
 from pyspark.sql.types import StructType
 
 from playframe.functions.sql import let, literal, quoted
 
 _OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_corrupt')"""
-_JSON_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', 'OBJECT', 'object')"
+_JSON_TYPES = "map('s', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', '[', 'array', '{', 'object')"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_DECIMAL = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
-# The marker parses as an array of records of any type, and no feed would send it.
-_MARKER = "[null,{},null]"
+# Spark's parser refuses numbers of more than 1,000 digits, which three runs of this length stay below.
+_LONGEST_DIGITS = 300
+
+# The numbers that Spark would not give back as they were written.
+_FRAGILE_NUMBER = (
+    rf"(?=-0|-?\d{{{_LONGEST_DIGITS}}}|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+)
+
+# The array's name and its marker are drawn anew in every process, so that no text can bring its own. The marker
+# parses as an array of records of any type.
+_PAIR = f"pair_{secrets.token_hex(8)}"
+_MARKER_NULLS = [bool(secrets.randbits(1)) for _ in range(48)]
+_MARKER = f"[{','.join('null' if is_null else '{}' for is_null in _MARKER_NULLS)}]"
 
 
 def is_well_formed(text: str) -> str:
     """Whether the text is exactly one JSON value; false for null."""
-    return f"(slice({_parse_with_marker(text, 'string')}.pair, 2, 2) <=> array('{_MARKER}'))"
+    return _is_one_value(_shorten_numbers(text))
 
 
-def quote_decimals(text: str) -> str:
-    """Put quotes around field values such as ``1.50`` and ``1e2``, so that they keep their exact text.
+def quote_numbers(text: str) -> str:
+    """Put quotes around field values such as ``1.50``, ``1e2`` and ``-0``, so that they keep their exact text.
 
-    Spark would pass them through a double. The costly scan runs only on texts that seem to have one.
+    Spark would pass them through a number type. The costly scan runs only on texts that seem to have one.
     """
-    up_to_decimal = rf'\G((?:[^":]++|{_STRING}|:(?!\s*{_DECIMAL}))*+:\s*)({_DECIMAL})'
-    replaced = f"""regexp_replace({text}, {literal(up_to_decimal)}, '$1"$2"')"""
-    return rf"if({text} RLIKE r':\s*-?\d+[.eE]', {replaced}, {text})"
+    up_to_number = rf'\G((?:[^":]++|{_STRING}|:(?!\s*{_FRAGILE_NUMBER}))*+:\s*)({_FRAGILE_NUMBER})'
+    replaced = f"""regexp_replace({text}, {literal(up_to_number)}, '$1"$2"')"""
+    seems_so = literal(rf":\s*{_FRAGILE_NUMBER}")
+    return f"if({text} RLIKE {seems_so}, {replaced}, {text})"
 
 
 def typed_records(text: str, schema: StructType) -> str:
@@ -44,29 +57,41 @@ def typed_records(text: str, schema: StructType) -> str:
     return _records(text, f"struct<{', '.join(fields)}>")
 
 
-def untyped_records(text: str) -> str:
-    """A JSON array of objects as an array of maps from field name to variant, or null."""
-    return _records(text, "map<string, variant>")
+def field_types(text: str) -> str:
+    """For each object of a JSON array, its fields' ``name`` and ``json_type``; null like ``typed_records``.
 
-
-def json_type(variant: str) -> str:
-    """The JSON name of a variant's type."""
-    sql_type = f"substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '<', 1)"
-    return f"coalesce(try_element_at({_JSON_TYPES}, {sql_type}), 'number')"
+    Values are read as text, and nothing nested is decoded. Every string first gets an ``s`` in front, so that the
+    first character of any value tells its type.
+    """
+    tagged = f"""regexp_replace({text}, {literal(f'"({_STRING[1:]})')}, '"s$1')"""
+    kind = f"coalesce(try_element_at({_JSON_TYPES}, left(coalesce(field.value, 'null'), 1)), 'number')"
+    fields = f"transform(map_entries(record), field -> struct(substr(field.key, 2) AS name, {kind} AS json_type))"
+    return f"transform({_records(tagged, 'map<string, string>')}, record -> {fields})"
 
 
 def _records(text: str, record_type: str) -> str:
     checks = [
-        "size(parsed.pair) = 2",
-        "transform(parsed.pair[1], item -> item IS NULL) = array(true, false, true)",
-        "forall(parsed.pair[0], item -> item IS NOT NULL)",
+        f"size(parsed.{_PAIR}) = 2",
+        f"transform(parsed.{_PAIR}[1], item -> item IS NULL) = array({', '.join(map(str, _MARKER_NULLS))})",
+        f"forall(parsed.{_PAIR}[0], item -> item IS NOT NULL)",
         # Spark passes over a field that it cannot read, be it of the wrong type or a broken string.
-        f"(parsed._corrupt IS NULL OR {is_well_formed(text)})",
+        f"(parsed._corrupt IS NULL OR {_is_one_value('readable')})",
     ]
-    records = f"if({' AND '.join(checks)}, parsed.pair[0], NULL)"
-    return let("parsed", _parse_with_marker(text, f"array<{record_type}>"), records)
+    records = f"if({' AND '.join(checks)}, parsed.{_PAIR}[0], NULL)"
+    parsed = let("parsed", _parse_with_marker("readable", f"array<{record_type}>"), records)
+    return let("given", text, let("readable", _shorten_numbers("given"), parsed))
+
+
+def _shorten_numbers(text: str) -> str:
+    """Cut overlong runs of digits outside strings. No integer type holds such a number, cut or whole."""
+    too_long = rf"(\d{{{_LONGEST_DIGITS}}})\d++"
+    return f"if({text} RLIKE {literal(too_long)}, regexp_replace({text}, {literal(f'({_STRING})|{too_long}')}, '$1$2'), {text})"
+
+
+def _is_one_value(text: str) -> str:
+    return f"(slice({_parse_with_marker(text, 'string')}.{_PAIR}, 2, 2) <=> array('{_MARKER}'))"
 
 
 def _parse_with_marker(text: str, value_type: str) -> str:
-    wrapped = f"""concat('{{"pair":[', {text}, ',{_MARKER}]}}')"""
-    return f"from_json({wrapped}, {literal(f'pair array<{value_type}>, _corrupt string')}, {_OPTIONS})"
+    wrapped = f"""concat('{{"{_PAIR}":[', {text}, ',{_MARKER}]}}')"""
+    return f"from_json({wrapped}, {literal(f'{_PAIR} array<{value_type}>, _corrupt string')}, {_OPTIONS})"

@@ -37,6 +37,12 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def row_digest(columns: Iterable[str]) -> str:
+    """A 64-bit hash of some columns as a number that can be summed. It tells a null from any value, in any column."""
+    cells = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in columns)
+    return f"CAST(xxhash64({cells}) AS decimal(28))"
+
+
 def names_where(conditions: Mapping[str, str]) -> str:
     """The names whose condition holds, in the given order, joined by commas."""
     picks = ", ".join(f"if({condition}, {literal(name)}, NULL)" for name, condition in conditions.items())

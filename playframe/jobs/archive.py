@@ -2,7 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-from playframe.sources.files import Location
+from playframe.schemas import CHARTING, PARTICIPATION
+from playframe.sources.journal import Journal
+from playframe.sources.published import PublishedSeasons
 from playframe.sources.versioned import VersionedTable
 
 CHARTING_DESCRIPTION = "Play charting: formations, motion, pressure and ball placement, one row per play"
@@ -10,19 +12,19 @@ PARTICIPATION_DESCRIPTION = "Participation: the players on the field, one row pe
 
 
 class Archive:
-    """The internal charting ``snapshot`` and the published ``charting`` and ``participation`` seasons."""
+    """The internal charting ``snapshot`` and the published ``charting`` and ``participation`` seasons.
+
+    ``link_digests`` remembers from which links each participation season was last built or refused.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self.root = root
         self.snapshot = VersionedTable(spark, f"{root}/snapshot", CHARTING_DESCRIPTION, "season")
-        self.charting = VersionedTable(spark, f"{root}/charting", CHARTING_DESCRIPTION, "season", with_csv=True)
-
-    def participation(self, season: int) -> VersionedTable:
-        """One season's participation. Seasons are separate tables, so they can be published at once."""
-        path = f"{self.root}/participation/{season}"
-        return VersionedTable(self.spark, path, PARTICIPATION_DESCRIPTION, str(season), with_csv=True)
-
-    def tables(self) -> list[VersionedTable]:
-        seasons = Location(self.spark, f"{self.root}/participation").names()
-        return [self.snapshot, self.charting, *(self.participation(int(season)) for season in seasons)]
+        self.charting = PublishedSeasons(spark, f"{root}/charting", CHARTING_DESCRIPTION, CHARTING)
+        self.participation = PublishedSeasons(spark, f"{root}/participation", PARTICIPATION_DESCRIPTION, PARTICIPATION)
+        self.link_digests = Journal(spark, f"{root}/participation/_links")
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that nothing current uses, which a retention policy may remove between runs."""
+        tables = self.snapshot, self.charting, self.participation
+        return [folder for table in tables for folder in table.superseded_folders()]

@@ -1,29 +1,33 @@
 """Keeps the charting snapshot and its published seasons up to date.
 
-Every job first commits the snapshot and then publishes from it. The publication records which snapshot
-files each season came from, so a run that stops in between is finished by the next one.
+Every job first commits the snapshot and then publishes from it. A published season is stamped with the state of
+the snapshot that it came from, so a run that stops in between is finished by the next one.
 """
 
 import logging
 from collections.abc import Collection
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from playframe.codes import CANCELLED_GAMES
+from playframe.functions.sql import literal, row_digest
 from playframe.jobs.archive import Archive
-from playframe.operators.columns import conform, named
-from playframe.operators.joins import drop_matching, keep_matching
+from playframe.operators.columns import conform, named, with_columns
+from playframe.operators.joins import keep_matching, replace_groups
+from playframe.plans import feed
 from playframe.plans.charting import normalize_charting
-from playframe.plans.requests import RequestGrid, fetch_games
+from playframe.plans.requests import RequestGrid, fetch_games, needed_responses
 from playframe.plans.schedule import GAME, find_stale_games
-from playframe.schemas import CHARTING
+from playframe.schemas import CHARTED_COLUMNS, CHARTING
 from playframe.sources.scratch import materialize
-from playframe.sources.versioned import NULL_PART, part_name
+from playframe.sources.versioned import NULL_PART, part_name, part_value
 
 logger = logging.getLogger(__name__)
 
+TARGET_FILE_BYTES = 128 << 20
+
 
 class SeasonChange(NamedTuple):
     """How many rows a refresh took out of a season and put into it."""
@@ -33,25 +37,26 @@ class SeasonChange(NamedTuple):
 
 
 class RefreshReport(NamedTuple):
-    """What a refresh changed in the snapshot, and the seasons that it republished."""
+    """What a refresh changed in the snapshot, the seasons that it republished, and any responses that failed it."""
 
     changes: dict[int | None, SeasonChange]
     published: list[int]
+    failed: DataFrame | None = None
 
     @property
     def wrote(self) -> bool:
         return bool(self.changes or self.published)
 
 
-def import_snapshot(archive: Archive, stored: DataFrame) -> None:
-    """Start the archive from charting that was pulled earlier. The next job publishes it."""
-    archive.snapshot.replace(conform(stored, CHARTING))
+def import_snapshot(archive: Archive, stored: DataFrame, by_week: bool = False) -> None:
+    """Start the archive from charting that was pulled earlier, if asked with each week in files of its own."""
+    archive.snapshot.replace(conform(stored, CHARTING), files_by="week" if by_week else None)
 
 
 def rebuild_charting(archive: Archive, schedule: DataFrame, raw: DataFrame, pulled_at: datetime) -> list[int]:
     """Replace the snapshot with a pull of all charted seasons and weeks; return the republished seasons."""
     grid = RequestGrid.covering(schedule.where("updated IS NOT NULL"))
-    archive.snapshot.replace(grid.fetch(normalize_charting(raw, pulled_at)), notes=_pull_note(pulled_at))
+    archive.snapshot.replace(grid.fetch(normalize_charting(raw, pulled_at)))
     return publish_charting(archive)
 
 
@@ -77,48 +82,82 @@ def refresh_snapshot(
     """Replace stale games whole in the snapshot, rewriting only the seasons that lose or gain rows.
 
     A play that the source dropped disappears, but a stale game for which nothing comes back keeps its rows.
-    Nothing is written without new rows, or if the snapshot already is the result of this pull.
+    So does one that comes back exactly as stored, pull time included, so repeating a run writes nothing.
     """
     stored = archive.snapshot.read()
-    if archive.snapshot.current().notes == _pull_note(pulled_at):
-        return {}
     stale = materialize(find_stale_games(schedule, stored, excluded), "stale-games")
-    fetched = fetch_games(normalize_charting(raw, pulled_at), stale)
-    replaced = materialize(fetched.groupBy(*GAME, "season").agg(*named(n_added="count(*)")), "replaced-games")
+    fetched = materialize(fetch_games(normalize_charting(raw, pulled_at), stale), "fetched-plays")
+    return _replace_games(archive, stored, fetched, stored.where(f"date_pulled = {literal(pulled_at)}"))
 
-    changes = _season_changes(stored, replaced)
-    if changes:
-        touched = [part_name(season) for season in changes]
-        kept = drop_matching(archive.snapshot.read(touched), replaced, GAME)
-        archive.snapshot.replace(kept.unionByName(fetched), touched, _pull_note(pulled_at))
-    logger.info("refresh changed %d seasons of the snapshot", len(changes))
-    return changes
+
+def refresh_from_responses(
+    archive: Archive, responses: DataFrame, excluded: Collection[int] = CANCELLED_GAMES
+) -> RefreshReport:
+    """Refresh from landed responses, reading only the charting that was requested for stale weeks or games.
+
+    A stale game takes its plays from the latest response that has any, unless it was pulled at or after that
+    fetch. Responses that are empty or cannot be loaded delete nothing; the latter are reported as ``failed``.
+    """
+    stored = archive.snapshot.read()
+    stale = materialize(find_stale_games(feed.latest_schedule(responses), stored, excluded), "stale-games")
+    # Copies are dropped after decoding, so that each landed file is opened only once.
+    decoded = feed.decode_charting(needed_responses(responses, stale)).dropDuplicates(["response_id", "record_no"])
+    plays, failed = feed.plays_and_rejects(materialize(decoded, "decoded-responses"))
+    newer = feed.newer_fetches(stored, keep_matching(plays, stale, GAME, nulls_match=False))
+    changes = _replace_games(archive, stored, materialize(newer.select(*CHARTING.names), "fetched-plays"), stored.limit(0))
+    return RefreshReport(changes, publish_charting(archive), failed)
 
 
 def publish_charting(archive: Archive) -> list[int]:
     """Republish every season that differs from the snapshot, and return those seasons.
 
-    A season that the snapshot no longer has is emptied. Rows without a season are never published.
+    A season that the snapshot no longer has is withdrawn. Rows without a season are never published.
     """
-    snapshot, publication = archive.snapshot.current(), archive.charting.current()
+    snapshot = archive.snapshot.current()
     if snapshot is None:
         return []
-    wanted = {part: write_id for part, write_id in snapshot.parts.items() if part != NULL_PART}
-    published = publication.notes["snapshot_parts"] if publication else {}
-    outdated = {part for part, _ in wanted.items() ^ published.items()}
-    if outdated or publication is None:
-        archive.charting.replace(archive.snapshot.read(outdated), outdated, {"snapshot_parts": wanted})
-    return sorted(map(int, outdated))
+    wanted = {int(part): stamp for part, stamp in snapshot.stamps.items() if part != NULL_PART}
+    published = archive.charting.stamps()
+    outdated = {season for season, stamp in wanted.items() if published.get(season) != stamp}
+    if outdated:
+        archive.charting.publish(archive.snapshot.read([*map(part_name, outdated)]), wanted)
+    emptied = published.keys() - wanted.keys()
+    archive.charting.withdraw(emptied)
+    return sorted(outdated | emptied)
 
 
-def _pull_note(pulled_at: datetime) -> dict:
-    return {"pulled_at": pulled_at.astimezone(UTC).isoformat()}
+def compact_snapshot(archive: Archive, target_bytes: int = TARGET_FILE_BYTES) -> list[int | None]:
+    """Merge the snapshot's small files and return the seasons rewritten. No row changes and nothing is republished."""
+    return [part_value(part) for part in archive.snapshot.compact(target_bytes)]
 
 
-def _season_changes(stored: DataFrame, replaced: DataFrame) -> dict[int | None, SeasonChange]:
-    before = stored.groupBy(*GAME, "season").agg(*named(n_removed="count(*)"))
-    moves = keep_matching(before, replaced, GAME).unionByName(replaced, allowMissingColumns=True)
-    totals = moves.groupBy("season").agg(
-        *named(n_removed="coalesce(sum(n_removed), 0)", n_added="coalesce(sum(n_added), 0)")
+def _replace_games(
+    archive: Archive, stored: DataFrame, fetched: DataFrame, maybe_equal: DataFrame
+) -> dict[int | None, SeasonChange]:
+    replaced = materialize(_changed_games(stored, fetched, maybe_equal), "replaced-games")
+    totals = replaced.groupBy("season").sum("n_removed", "n_added").collect()
+    changes = {season: SeasonChange(*counts) for season, *counts in totals}
+    if changes:
+        touched = [part_name(season) for season in changes]
+        new = keep_matching(fetched, replaced, GAME)
+        archive.snapshot.replace(replace_groups(archive.snapshot.read(touched), new, GAME), touched)
+    logger.info("refresh changed %d seasons of the snapshot", len(changes))
+    return changes
+
+
+def _changed_games(stored: DataFrame, fetched: DataFrame, maybe_equal: DataFrame) -> DataFrame:
+    """The rows that each season loses and gains by each fetched game that differs from its stored rows.
+
+    Only the stored rows in ``maybe_equal`` are read whole; of the others, the ids are enough.
+    """
+    digest = row_digest(CHARTED_COLUMNS)
+    moves = (
+        stored.selectExpr(*GAME, "season", "1L AS n_removed", "0L AS n_added", "0BD AS difference")
+        .union(fetched.selectExpr(*GAME, "season", "0L", "1L", digest))
+        .union(maybe_equal.selectExpr(*GAME, "season", "0L", "0L", f"-{digest}"))
+        .groupBy(*GAME, "season")
+        .agg(*named(n_removed="sum(n_removed)", n_added="sum(n_added)", difference="sum(difference)"))
     )
-    return {row.season: SeasonChange(row.n_removed, row.n_added) for row in totals.collect()}
+    in_game = f"OVER (PARTITION BY {', '.join(GAME)})"
+    changed = f"any(n_added > 0) {in_game} AND any(n_added <> n_removed OR difference <> 0) {in_game}"
+    return with_columns(moves, changed=changed).where("changed").drop("changed", "difference")

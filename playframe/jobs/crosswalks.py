@@ -6,12 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playframe.operators.columns import named
+from playframe.operators.columns import empty_table, named
 from playframe.operators.joins import all_present
 from playframe.operators.ordering import number_rows
 from playframe.plans.schedule import game_id_pairs
 from playframe.schemas import GAME_IDS
 from playframe.sources.csv_files import read_csv, write_ordered_csv
+from playframe.sources.files import Location
+from playframe.sources.published import replacing
 
 logger = logging.getLogger(__name__)
 
@@ -25,27 +27,42 @@ class CrosswalkReport(NamedTuple):
     n_removed: int
     wrote: bool
 
+    @property
+    def outcome(self) -> str:
+        return "written" if self.wrote else "unchanged" if self.is_complete else "incomplete"
+
 
 def read_game_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Read a game crosswalk that was published as headed CSV."""
-    return read_csv(spark, path, GAME_IDS)
+    """Read a game crosswalk that was published as headed CSV; it is empty before the first publication."""
+    return read_csv(spark, path, GAME_IDS) if Location(spark, path).exists() else empty_table(spark, GAME_IDS)
+
+
+def number_game_ids(pairs: DataFrame) -> DataFrame:
+    """Add ``row_no``, the place of each pair in the published crosswalk."""
+    return number_rows(pairs, [F.desc_nulls_last("source_game_id"), F.asc_nulls_last("game_key")])
+
+
+def write_game_ids(numbered: DataFrame, path: str, single_file: bool = False) -> None:
+    """Put a numbered crosswalk at ``path``, in place of any earlier one."""
+    with replacing(numbered.sparkSession, path) as staged:
+        write_ordered_csv(numbered, staged, "row_no", GAME_IDS.names, single_file)
 
 
 def publish_game_ids(
     schedule: DataFrame,
-    earlier: DataFrame,
     path: str,
+    earlier: DataFrame | None = None,
     only_on_removal: bool = False,
     single_file: bool = False,
 ) -> CrosswalkReport:
-    """Write the game crosswalk to a new CSV folder, highest id first, if it is complete and has changed.
+    """Write the game crosswalk as CSV at ``path``, highest id first, if it is complete and has changed.
 
     It is complete when it has rows and no null. It has changed when an id was added or removed since the
-    ``earlier`` crosswalk; with ``only_on_removal``, added ids alone do not count.
+    ``earlier`` crosswalk, by default the one at ``path``; with ``only_on_removal``, added ids alone do not count.
     """
-    rows = number_rows(
-        game_id_pairs(schedule), [F.desc_nulls_last("source_game_id"), F.asc_nulls_last("game_key")]
-    )
+    if earlier is None:
+        earlier = read_game_ids(schedule.sparkSession, path)
+    rows = number_game_ids(game_id_pairs(schedule))
     now = rows.groupBy("source_game_id").agg(*named(complete=f"every({all_present(GAME_IDS.names)})"))
     before = earlier.selectExpr("source_game_id", "true AS known").distinct()
     checks = named(
@@ -57,16 +74,17 @@ def publish_game_ids(
 
     wrote = is_complete and (n_removed > 0 or (n_added > 0 and not only_on_removal))
     if wrote:
-        write_ordered_csv(rows, path, "row_no", GAME_IDS.names, single_file)
+        write_game_ids(rows, path, single_file)
     elif not is_complete:
         logger.warning("the game crosswalk is empty or has missing ids or keys, so it is not published")
     return CrosswalkReport(rows, is_complete, n_added, n_removed, wrote)
 
 
 def export_play_ids(stored: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write the ids of all stored plays to a new CSV folder, newest game first, and return them numbered."""
+    """Write the ids of all stored plays as CSV at ``path``, newest game first, and return them numbered."""
     within_game = ["play_id", "source_play_id", "game_key"]
     order = [F.desc_nulls_last("source_game_id"), *map(F.asc_nulls_last, within_game)]
     rows = number_rows(stored.select("source_game_id", *within_game), order)
-    write_ordered_csv(rows, path, "row_no", single_file=single_file)
+    with replacing(stored.sparkSession, path) as staged:
+        write_ordered_csv(rows, staged, "row_no", single_file=single_file)
     return rows

@@ -11,6 +11,7 @@ from playframe.operators.joins import lookup, patch_nulls
 from playframe.quality.profiles import describe_columns
 from playframe.schemas import CHARTING_FIELDS
 from playframe.sources.csv_files import write_ordered_csv
+from playframe.sources.published import replacing
 
 
 def build_dictionary(charting: DataFrame, sheet: DataFrame, patches: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def build_dictionary(charting: DataFrame, sheet: DataFrame, patches: DataFrame)
 
 
 def publish_dictionary(charting: DataFrame, sheet: DataFrame, patches: DataFrame, path: str) -> DataFrame:
-    """Write the dictionary to a new folder as one CSV file in field order, and return it."""
+    """Put the dictionary at ``path`` as one CSV file in field order, in place of any earlier one, and return it."""
     dictionary = build_dictionary(charting, sheet, patches)
-    write_ordered_csv(dictionary, path, "field_order", single_file=True)
+    with replacing(charting.sparkSession, path) as staged:
+        write_ordered_csv(dictionary, staged, "field_order", single_file=True)
     return dictionary

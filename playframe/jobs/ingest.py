@@ -6,7 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playframe.errors import DataQualityError
+from playframe.operators.columns import named
 from playframe.plans import feed
+from playframe.schemas import CHARTING_FIELDS
 from playframe.sources.responses import read_response_files
 from playframe.sources.scratch import materialize
 from playframe.sources.versioned import VersionedTable
@@ -21,10 +23,10 @@ def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/quarantine", "Responses of the source that could not be loaded")
 
 
-def quarantine_responses(responses: DataFrame, folder: str, strict: bool = False) -> DataFrame:
-    """Write the bad responses to the quarantine and return them. In strict mode, any of them is an error."""
-    table = quarantine_table(responses.sparkSession, folder)
-    if table.replace(feed.bad_responses(responses)).parts:
+def quarantine(rejects: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Write bad responses to the quarantine and return them. In strict mode, any of them is an error."""
+    table = quarantine_table(rejects.sparkSession, folder)
+    if table.replace(rejects).parts:
         message = f"some responses cannot be loaded; their status and body are in {table.path}"
         if strict:
             raise DataQualityError(message)
@@ -34,7 +36,7 @@ def quarantine_responses(responses: DataFrame, folder: str, strict: bool = False
 
 def report_rejects(responses: DataFrame, folder: str) -> DataFrame:
     """Quarantine the bad responses, and list each with its cause and whether a later request succeeded."""
-    rejects = feed.with_recovery(quarantine_responses(responses, folder), responses)
+    rejects = feed.with_recovery(quarantine(feed.bad_responses(responses), folder), responses)
     return rejects.selectExpr(
         "response_id", "endpoint", "status", "fetched_at", "reason", "length(body) AS body_chars", "recovered"
     )
@@ -42,28 +44,36 @@ def report_rejects(responses: DataFrame, folder: str) -> DataFrame:
 
 def ingest_charting(responses: DataFrame, folder: str, strict: bool = False) -> VersionedTable:
     """Write the plays of all good charting responses by season. Strict mode writes none if any is bad."""
-    charting = responses.where("endpoint = 'charting'")
-    quarantine_responses(charting, folder, strict)
-    plays = VersionedTable(responses.sparkSession, f"{folder}/plays", "Charted plays as fetched", "season")
-    plays.replace(feed.charting_plays(feed.each_once(charting)))
-    return plays
+    charting = feed.each_once_by_id(responses.where("endpoint = 'charting'"))
+    plays, rejects = feed.plays_and_rejects(materialize(feed.decode_charting(charting), "decoded-responses"))
+    quarantine(rejects, folder, strict)
+    table = VersionedTable(responses.sparkSession, f"{folder}/plays", "Charted plays as fetched", "season")
+    table.replace(plays)
+    return table
 
 
 def ingest_schedule(responses: DataFrame, folder: str, strict: bool = False) -> VersionedTable:
     """Write each game's newest listing. Strict mode writes none if any schedule response is bad."""
-    quarantine_responses(responses.where("endpoint = 'schedule'"), folder, strict)
+    quarantine(feed.bad_responses(responses.where("endpoint = 'schedule'")), folder, strict)
     schedule = VersionedTable(responses.sparkSession, f"{folder}/schedule", "The newest listing of each game")
     schedule.replace(feed.latest_schedule(responses))
     return schedule
 
 
-def read_pull(spark: SparkSession, folder: str, pulled_at: datetime) -> tuple[DataFrame, DataFrame]:
-    """The typed schedule and raw charting of one pull, for a refresh or a rebuild.
+def pull_responses(spark: SparkSession, folder: str, pulled_at: datetime) -> DataFrame:
+    """The responses of one pull: JSON files below ``schedule`` and ``charting`` in ``folder``, one per request."""
+    listings, plays = (read_response_files(spark, f"{folder}/{name}", name, pulled_at) for name in ENDPOINTS)
+    return listings.union(plays)
+
 
-    The pull lies in ``folder`` as JSON files below ``schedule`` and ``charting``, one for each request. A bad
-    file raises ``DataQualityError``, since a rebuild without it would lose its games.
+def decode_pull(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed schedule of a pull, and its plays under their raw names, for a rebuild.
+
+    A bad response raises ``DataQualityError``, since a rebuild without it would lose its games.
     """
-    listings, plays = (read_response_files(spark, f"{folder}/{name}", name, pulled_at) for name in ENDPOINTS)
-    if bad := feed.bad_responses(listings.union(plays)).select(*feed.REQUEST, "reason").first():
-        raise DataQualityError(f"the pull in {folder} has a bad response: {bad.asDict()}")
-    return feed.latest_schedule(listings), materialize(feed.charting_records(plays), "pull")
+    plays, rejects = feed.plays_and_rejects(materialize(feed.decode_charting(responses), "decoded-responses"))
+    rejects = rejects.union(feed.bad_responses(responses.where("endpoint = 'schedule'")))
+    if bad := rejects.select(*feed.REQUEST, "reason").first():
+        raise DataQualityError(f"the pull has a bad response: {bad.asDict()}")
+    raw = plays.select(*named(**{field.source: field.name for field in CHARTING_FIELDS}))
+    return feed.latest_schedule(responses), raw

@@ -1,19 +1,21 @@
-"""Publishes participation season by season, and shows how a charting refresh affects it."""
+"""Publishes participation season by season, and keeps it in step with the charting snapshot."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from playframe.functions.sql import literal
 from playframe.jobs.archive import Archive
-from playframe.jobs.charting import refresh_snapshot
+from playframe.jobs.charting import refresh_charting
 from playframe.operators.columns import named
-from playframe.plans.linking import folded_links
-from playframe.plans.participation import build_participation
+from playframe.operators.groups import group_digests
+from playframe.plans.linking import LINK_COLUMNS, folded_links
+from playframe.plans.participation import build_from_links, season_links, supported_seasons
 from playframe.session import side_by_side
 
 JOB_TYPE = "participation"
-PUBLISHED = "published"
+PUBLISHED, REBUILT, UNCHANGED = "published", "rebuilt", "unchanged"
 
 
 def publish_participation(
@@ -21,21 +23,39 @@ def publish_participation(
     raw: DataFrame,
     stored: DataFrame,
     log: DataFrame,
-    season: int,
+    seasons: Iterable[int],
     latest_season: int,
     job_type: str = JOB_TYPE,
-) -> str:
-    """Build one season and replace its published files. Returns ``published``, or why it was refused.
+) -> dict[int, str]:
+    """Build one or more seasons and replace their published files. Each is ``published``, or has why it was refused.
 
-    All checks come first, so a refused call leaves the earlier files as they are.
+    All checks come first, so a refused season keeps its earlier files. So does one whose rows are already there.
     """
     if job_type != JOB_TYPE:
         raise ValueError(f"job type must be {JOB_TYPE!r}, got {job_type!r}")
-    rows, refused = build_participation(raw, stored, log, [season], latest_season)
-    if refused:
-        return refused[season].value
-    archive.participation(season).replace(rows)
-    return PUBLISHED
+    seasons = set(seasons)
+    links = season_links(raw, stored, log, seasons & supported_seasons(latest_season))
+    refused = _publish_from_links(archive, raw, stored, links, seasons, latest_season)
+    return {season: refused.get(season, PUBLISHED) for season in sorted(seasons)}
+
+
+def refresh_participation(archive: Archive, raw: DataFrame, log: DataFrame, latest_season: int) -> dict[int, str]:
+    """Rebuild the seasons whose links to the saved snapshot differ from those of the last run; at first, all.
+
+    Each supported season is ``rebuilt``, ``unchanged``, or has why its build failed and keeps what it had. A
+    delivery that changes players but no link is not noticed here, and needs ``publish_participation``.
+    """
+    stored, seasons = archive.snapshot.read(), sorted(supported_seasons(latest_season))
+    links = season_links(raw, stored, log, seasons)
+    found = group_digests(links.select(*LINK_COLUMNS, "n_stored"), "season", times="n_stored")
+    digests = {str(season): found.get(season, "") for season in seasons}
+    number, earlier = archive.link_digests.latest()
+    changed = {int(season) for season, digest in digests.items() if earlier.get(season) != digest}
+    outcomes = dict.fromkeys(seasons, UNCHANGED) | dict.fromkeys(changed, REBUILT)
+    if changed:
+        outcomes |= _publish_from_links(archive, raw, stored, links, changed, latest_season)
+        archive.link_digests.add(number + 1, earlier | digests)
+    return outcomes
 
 
 def refresh_and_link(
@@ -46,23 +66,30 @@ def refresh_and_link(
     log: DataFrame,
     pulled_at: datetime,
 ) -> DataFrame:
-    """Refresh the snapshot, then count each season's links ``before`` and ``after``.
-
-    Nothing is published, so the effect of a pull can be seen before ``publish_charting`` releases it.
-    """
+    """Refresh and republish charting, and count each season's links ``before`` and ``after``."""
     stored = archive.snapshot.read()
 
     def link_before() -> DataFrame:
         return _link_counts(folded_links(participation_raw, stored, log), "before")
 
     def link_after() -> DataFrame:
-        refresh_snapshot(archive, schedule, charting_raw, pulled_at)
+        refresh_charting(archive, schedule, charting_raw, pulled_at)
         return _link_counts(folded_links(participation_raw, archive.snapshot.read(), log), "after")
 
     before, after = side_by_side(link_before, link_after)
     return before.unionByName(after)
 
 
+def _publish_from_links(
+    archive: Archive, raw: DataFrame, stored: DataFrame, links: DataFrame, seasons: set[int], latest_season: int
+) -> dict[int, str]:
+    """Publish the seasons that pass their checks, and return the cause for each of the others."""
+    rows, refused = build_from_links(raw, links, seasons, latest_season, has_charting=not stored.isEmpty())
+    if seasons - refused.keys():
+        archive.participation.publish(rows)
+    return {season: cause.value for season, cause in refused.items()}
+
+
 def _link_counts(links: DataFrame, stage: str) -> DataFrame:
     conditions = {
         "n_rows": "true",

@@ -1,31 +1,40 @@
 """Dry runs of the jobs: each works on a data folder, writes to scratch space and returns its result."""
 
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playframe.functions.sql import literal
 from playframe.jobs.archive import Archive
 from playframe.jobs.charting import (
+    compact_snapshot,
     import_snapshot,
     publish_charting,
     rebuild_charting,
     refresh_charting,
+    refresh_from_responses,
     refresh_snapshot,
 )
-from playframe.jobs.crosswalks import export_play_ids, publish_game_ids
+from playframe.jobs.crosswalks import export_play_ids, number_game_ids, publish_game_ids, read_game_ids, write_game_ids
 from playframe.jobs.dictionary import publish_dictionary
 from playframe.jobs.ingest import ingest_charting, ingest_schedule, report_rejects
-from playframe.jobs.participation import publish_participation, refresh_and_link
+from playframe.jobs.participation import REBUILT, publish_participation, refresh_and_link, refresh_participation
 from playframe.operators.columns import literal_table, named, with_columns
+from playframe.operators.joins import lookup
+from playframe.plans.feed import latest_schedule
 from playframe.plans.queries import LATEST_SEASON, LINK_INPUTS, PULL_TIME, schedule_normalize
 from playframe.schemas import PARTICIPATION_PLAY
 from playframe.session import side_by_side
 from playframe.sources.csv_files import csv_writer, read_csv
-from playframe.sources.scratch import scratch_folder
+from playframe.sources.published import FORMATS, PublishedSeasons
+from playframe.sources.responses import land_responses, read_response_log
+from playframe.sources.scratch import materialize, scratch_folder
 from playframe.sources.tables import read_table, read_tables
-from playframe.sources.versioned import VersionedTable
+from playframe.sources.versioned import NULL_PART
+
+# From a season before the first supported one to a season after the latest.
+_REQUESTED_SEASONS = range(2022, 2028)
 
 
 def schedule_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +63,14 @@ def charting_full_rebuild(spark: SparkSession, data_dir: str, pulled_at: datetim
 
 def charting_refresh(spark: SparkSession, data_dir: str, pulled_at: datetime = PULL_TIME) -> DataFrame:
     """The snapshot after replacing its stale games and publishing."""
-    archive = _imported_archive(spark, data_dir)
+    archive = _published_archive(spark, data_dir)
     refresh_charting(archive, *_source_tables(spark, data_dir), pulled_at)
     return archive.snapshot.read()
 
 
 def charting_refresh_restart(spark: SparkSession, data_dir: str, pulled_at: datetime = PULL_TIME) -> DataFrame:
     """Recovery drill: the published games after a refresh stops before publishing and is started again."""
-    archive = _imported_archive(spark, data_dir)
-    publish_charting(archive)
+    archive = _published_archive(spark, data_dir)
     schedule, raw = _source_tables(spark, data_dir)
     refresh_snapshot(archive, schedule, raw, pulled_at)
     refresh_charting(archive, schedule, raw, pulled_at)
@@ -70,11 +78,33 @@ def charting_refresh_restart(spark: SparkSession, data_dir: str, pulled_at: date
     return archive.charting.read().groupBy("season", "source_game_id").agg(*summary)
 
 
+def landed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot after a refresh from landed responses, of which only those for stale weeks and games are read."""
+    landing = f"{scratch_folder(spark, 'landing')}/responses"
+    land_responses(read_table(spark, data_dir, "feed_responses"), landing)
+    archive = _published_archive(spark, data_dir)
+    refresh_from_responses(archive, read_response_log(spark, landing, "json"))
+    return archive.snapshot.read()
+
+
+def snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A snapshot of weekly files after merging them, with the number of files of each season before and after."""
+    archive = _published_archive(spark, data_dir, by_week=True)
+    before = archive.snapshot.file_sizes()
+    compact_snapshot(archive)
+    counts = literal_table(
+        spark,
+        {"season": "string", "files_before": "bigint", "files_after": "bigint"},
+        [(part, len(before[part]), len(sizes)) for part, sizes in archive.snapshot.file_sizes().items()],
+    )
+    counts = with_columns(counts, season=f"int(nullif(season, '{NULL_PART}'))")
+    return lookup(archive.snapshot.read(), counts, ["season"], nulls_match=True)
+
+
 def season_republish(spark: SparkSession, data_dir: str, pulled_at: datetime = PULL_TIME) -> DataFrame:
     """What a refresh does to each published season: rows before, removed, added and after."""
-    archive = _imported_archive(spark, data_dir)
-    publish_charting(archive)
-    before = archive.charting.read().groupBy("season").agg(*named(n_before="count(*)"))
+    archive = _published_archive(spark, data_dir)
+    before = materialize(archive.charting.read().groupBy("season").agg(*named(n_before="count(*)")), "seasons")
     report = refresh_charting(archive, *_source_tables(spark, data_dir), pulled_at)
     after = archive.charting.read().groupBy("season").agg(*named(n_after="count(*)"))
 
@@ -89,31 +119,65 @@ def season_republish(spark: SparkSession, data_dir: str, pulled_at: datetime = P
 
 def refresh_then_link(spark: SparkSession, data_dir: str, pulled_at: datetime = PULL_TIME) -> DataFrame:
     """How each season's participation links to the official log before and after a charting refresh."""
-    archive = _imported_archive(spark, data_dir)
+    archive = _published_archive(spark, data_dir)
     participation, log = read_tables(spark, data_dir, "participation_raw", "play_by_play")
     return refresh_and_link(archive, *_source_tables(spark, data_dir), participation, log, pulled_at)
 
 
 def participation_publish(
-    spark: SparkSession, data_dir: str, seasons: range = range(2022, 2028), latest_season: int = LATEST_SEASON
+    spark: SparkSession, data_dir: str, seasons: range = _REQUESTED_SEASONS, latest_season: int = LATEST_SEASON
 ) -> DataFrame:
     """The outcome of publishing each season's participation, with row counts read back from its files."""
     archive = Archive(spark, scratch_folder(spark, "archive"))
-    inputs = read_tables(spark, data_dir, *LINK_INPUTS)
+    outcomes = publish_participation(archive, *read_tables(spark, data_dir, *LINK_INPUTS), seasons, latest_season)
+    counts = named(
+        parquet_rows="count_if(file_format = 'parquet')",
+        csv_rows="count_if(file_format = 'csv')",
+        n_no_possession="count_if(file_format = 'csv' AND possession_team = '')",
+        n_no_personnel="count_if(file_format = 'csv' AND players_on_play IS NULL)",
+    )
+    found = _read_back(archive.participation).groupBy("season").agg(*counts)
+    calls = literal_table(spark, {"season": "int", "outcome": "string"}, outcomes.items())
+    return calls.join(found, "season", "left").fillna(0)
 
-    def publish(season: int) -> DataFrame:
-        outcome = publish_participation(archive, *inputs, season, latest_season)
-        counts = _published_counts(archive.participation(season))
-        return counts.select(*named(season=literal(season), outcome=literal(outcome)), "*")
 
-    return reduce(DataFrame.unionByName, side_by_side(*(partial(publish, season) for season in seasons)))
+def participation_refresh(
+    spark: SparkSession, data_dir: str, pulled_at: datetime = PULL_TIME, latest_season: int = LATEST_SEASON
+) -> DataFrame:
+    """Published participation after reissued charting is loaded and the seasons whose links changed are rebuilt."""
+    archive = _published_archive(spark, data_dir)
+    raw, log, reissue = read_tables(spark, data_dir, "participation_raw", "play_by_play", "charting_reissue")
+    refresh_participation(archive, raw, log, latest_season)
+    refresh_charting(archive, schedule_normalize(spark, data_dir), reissue, pulled_at)
+    outcomes = refresh_participation(archive, raw, log, latest_season)
+    rows = _read_back(archive.participation).where("file_format = 'parquet'")
+    rebuilt = rows.season.isin([season for season, outcome in outcomes.items() if outcome == REBUILT])
+    return rows.select("season", rebuilt.alias("rebuilt"), *archive.participation.schema.names)
+
+
+def season_addresses(spark: SparkSession, data_dir: str, pulled_at: datetime = PULL_TIME) -> DataFrame:
+    """What a reader finds at each season's address after an import, two participation runs, a refresh and a rebuild."""
+    archive = Archive(spark, scratch_folder(spark, "archive"))
+    import_snapshot(archive, read_table(spark, data_dir, "charting_store"))
+    source, link_inputs = _source_tables(spark, data_dir), read_tables(spark, data_dir, *LINK_INPUTS)
+    runs = [
+        ("charting", lambda: publish_charting(archive)),
+        *[("participation", lambda: publish_participation(archive, *link_inputs, _REQUESTED_SEASONS, LATEST_SEASON))] * 2,
+        ("charting", lambda: refresh_charting(archive, *source, pulled_at)),
+        ("charting", lambda: rebuild_charting(archive, *source, pulled_at)),
+    ]
+    summaries = []
+    for run_no, (dataset, job) in enumerate(runs, 1):
+        job()
+        summaries.append(materialize(_address_summary(archive, dataset).selectExpr(f"{run_no} AS run_no", "*"), "addresses"))
+    return reduce(DataFrame.union, summaries)
 
 
 def game_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered crosswalk of game keys and source ids, with the results of its publishing checks."""
     earlier = read_table(spark, data_dir, "published_game_ids")
     path = f"{scratch_folder(spark, 'export')}/game_ids"
-    report = publish_game_ids(schedule_normalize(spark, data_dir), earlier, path)
+    report = publish_game_ids(schedule_normalize(spark, data_dir), path, earlier)
     return with_columns(
         report.rows,
         is_complete=literal(report.is_complete),
@@ -122,6 +186,27 @@ def game_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookup_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crosswalk at its address after a run on the schedule table and two on the landed schedule responses."""
+    folder = scratch_folder(spark, "lookups")
+    crosswalk, landing = f"{folder}/game_ids", f"{folder}/landing"
+    write_game_ids(number_game_ids(read_table(spark, data_dir, "published_game_ids")), crosswalk)
+    land_responses(read_table(spark, data_dir, "feed_responses").where("endpoint = 'schedule'"), landing)
+    landed = latest_schedule(read_response_log(spark, landing, "json"))
+    dictionary_inputs = read_tables(spark, data_dir, "charting_store", "field_docs", "field_patches")
+
+    def run(run_no: int, schedule: DataFrame) -> DataFrame:
+        report, _ = side_by_side(
+            lambda: publish_game_ids(schedule, crosswalk),
+            lambda: publish_dictionary(*dictionary_inputs, f"{folder}/dictionary"),
+        )
+        rows = number_game_ids(materialize(read_game_ids(spark, crosswalk), "game-ids"))
+        return rows.select(*named(run_no=literal(run_no), outcome=literal(report.outcome)), "*")
+
+    schedules = schedule_normalize(spark, data_dir), landed, landed
+    return reduce(DataFrame.union, [run(run_no, schedule) for run_no, schedule in enumerate(schedules, 1)])
+
+
 def ordered_play_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of all stored plays, numbered in the order in which they are exported."""
     path = f"{scratch_folder(spark, 'export')}/play_ids"
@@ -146,20 +231,28 @@ def _source_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return schedule_normalize(spark, data_dir), read_table(spark, data_dir, "charting_raw")
 
 
-def _imported_archive(spark: SparkSession, data_dir: str) -> Archive:
+def _published_archive(spark: SparkSession, data_dir: str, by_week: bool = False) -> Archive:
     archive = Archive(spark, scratch_folder(spark, "archive"))
-    import_snapshot(archive, read_table(spark, data_dir, "charting_store"))
+    import_snapshot(archive, read_table(spark, data_dir, "charting_store"), by_week)
+    publish_charting(archive)
     return archive
 
 
-def _published_counts(table: VersionedTable) -> DataFrame:
-    counts = {
-        "parquet_rows": "count_if(NOT is_csv)",
-        "csv_rows": "count_if(is_csv)",
-        "n_no_possession": "count_if(is_csv AND possession_team = '')",
-        "n_no_personnel": "count_if(is_csv AND players_on_play IS NULL)",
-    }
-    if table.current() is None:
-        return table.spark.range(1).select(*named(**dict.fromkeys(counts, "0L")))
-    parquet, csv = (table.read(file_format=file_format) for file_format in ("parquet", "csv"))
-    return with_columns(parquet, is_csv="false").union(with_columns(csv, is_csv="true")).agg(*named(**counts))
+def _read_back(published: PublishedSeasons) -> DataFrame:
+    """The rows at all addresses, each with the ``season``, ``file_format`` and ``address`` where it was found."""
+
+    def found_at(seasons: list[int], season: int, file_format: str) -> DataFrame:
+        place = {"season": season, "file_format": file_format, "address": published.address(season, file_format)}
+        return with_columns(published.read(seasons, file_format), **{name: literal(value) for name, value in place.items()})
+
+    tables = [found_at([season], season, file_format) for file_format in FORMATS for season in published.seasons(file_format)]
+    return reduce(DataFrame.union, tables, found_at([], 0, "parquet"))
+
+
+def _address_summary(archive: Archive, dataset: str) -> DataFrame:
+    rows = _read_back(getattr(archive, dataset))
+    rows = with_columns(rows, dataset=literal(dataset), address=f"substr(address, {len(archive.root) + 2})")
+    last_pulled = "max(date_pulled)" if "date_pulled" in rows.columns else "timestamp(NULL)"
+    return rows.groupBy("dataset", "season", "file_format", "address").agg(
+        *named(n_rows="count(*)", n_games="count(DISTINCT game_key)", last_pulled=last_pulled)
+    )

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from playframe.functions.sql import row_digest
 from playframe.operators.columns import named, with_columns
 from playframe.operators.joins import count_per_key, lookup
 
@@ -55,8 +56,23 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: str) -> Da
     return lookup(rows, rows.groupBy(*keys).agg(*named(**totals)), keys, nulls_match=True)
 
 
+def group_digests(rows: DataFrame, key: str, times: str | None = None) -> dict:
+    """For each value of ``key``, of which there are few, a text that changes when the group's rows do.
+
+    Repeats count and order does not. The column ``times``, if named, tells for how many rows each stands.
+    """
+    digest = row_digest(name for name in rows.columns if name != times)
+    totals = rows.groupBy(key).agg(*named(n_rows=f"sum({times or 1})", digest=f"sum({digest} * {times or 1})"))
+    return {value: f"{n_rows}:{digest}" for value, n_rows, digest in totals.collect()}
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Undo a count: emit each row as often as its column ``times`` says, which is at least once."""
-    starts = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {_COPIES_AT_ONCE})) AS _done")
-    batch = f"int(least({times} - _done, {_COPIES_AT_ONCE}))"
-    return starts.selectExpr("*", f"explode(array_repeat(0, {batch})) AS _copy").drop(times, "_done", "_copy")
+    """Undo a count: emit each row as often as its column ``times`` says, which is at least once.
+
+    A large count is cut into chunks that are dealt over the tasks before they are expanded.
+    """
+    chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {_COPIES_AT_ONCE})) AS _done")
+    size = f"int(least({times} - _done, {_COPIES_AT_ONCE}))"
+    # The number is given so that adaptive execution, which sees only a few small chunks, does not merge them again.
+    dealt = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *chunks.columns)
+    return dealt.selectExpr("*", f"explode(array_repeat(0, {size})) AS _copy").drop(times, "_done", "_copy")

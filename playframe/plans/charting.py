@@ -16,7 +16,6 @@ from playframe.operators.columns import named, require_columns
 from playframe.operators.groups import first_per_group
 from playframe.operators.joins import keep_matching
 from playframe.schemas import CHARTED_COLUMNS, CHARTING_FIELDS, FLAG, TEXT, ChartingField
-from playframe.sources.tables import spread
 
 
 def converted_columns(raw: DataFrame, columns: Collection[str] = CHARTED_COLUMNS) -> list[Column]:
@@ -38,7 +37,7 @@ def normalize_charting(raw: DataFrame, pulled_at: datetime) -> DataFrame:
     ``pulled_at`` is when the fetch began. It has no default because "now" would make an old delivery look
     fresh and hide the edits made since.
     """
-    return spread(raw).select(*converted_columns(raw), *named(date_pulled=literal(pulled_at)))
+    return raw.select(*converted_columns(raw), *named(date_pulled=literal(pulled_at)))
 
 
 def in_weeks(plays: DataFrame, seasons: Iterable[int], weeks: Iterable[int]) -> DataFrame:

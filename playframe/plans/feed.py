@@ -9,14 +9,15 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from playframe.functions.json_text import is_well_formed, quote_decimals, typed_records
+from playframe.functions.json_text import is_well_formed, quote_numbers, typed_records
+from playframe.functions.sql import let, quoted
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import first_per_group
 from playframe.operators.joins import lookup
 from playframe.plans.charting import converted_columns
-from playframe.plans.schedule import normalize_schedule
-from playframe.schemas import CHARTED_COLUMNS, CHARTING_FIELDS, CHARTING_RECORD, SCHEDULE_RAW
-from playframe.sources.tables import spread
+from playframe.plans.schedule import GAME, normalize_schedule
+from playframe.schemas import CHARTED_COLUMNS, CHARTING_FIELDS, CHARTING_RECORD, FETCHED_CHARTING, SCHEDULE_RAW
+from playframe.sources.scratch import materialize
 
 REQUEST = ["endpoint", "req_gid", "req_year", "req_week"]
 IS_ANSWERED = "coalesce(status < 400, false)"
@@ -27,6 +28,16 @@ def each_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def each_once_by_id(responses: DataFrame) -> DataFrame:
+    """``each_once`` for a table: copies are found on the id column, and only their bodies are grouped.
+
+    The repeated ids are written out, so the planner knows their size and broadcasts them if they are few.
+    """
+    repeated = materialize(responses.groupBy("response_id").count().where("count > 1").drop("count"), "repeated-ids")
+    copies = responses.join(repeated, "response_id", "left_semi")
+    return responses.join(repeated, "response_id", "left_anti").union(each_once(copies))
+
+
 def good_records(schema: StructType | None = None, body: str = "body") -> str:
     """The records of a good response, or null for a bad one. Without a schema no field is decoded."""
     return f"if({IS_ANSWERED}, {typed_records(body, schema or StructType())}, NULL)"
@@ -34,14 +45,7 @@ def good_records(schema: StructType | None = None, body: str = "body") -> str:
 
 def with_reject_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: why a response cannot be loaded, or null for a good one."""
-    reason = f"""CASE
-        WHEN status IS NULL THEN 'no_answer'
-        WHEN NOT {IS_ANSWERED} THEN 'http_error'
-        WHEN {good_records()} IS NOT NULL THEN NULL
-        WHEN {is_well_formed("body")} THEN 'not_records'
-        ELSE 'bad_json'
-    END"""
-    return with_columns(responses, reason=reason)
+    return with_columns(responses, reason=f"if({good_records()} IS NULL, {_cause_of_rejection()}, NULL)")
 
 
 def bad_responses(responses: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def with_recovery(rejects: DataFrame, responses: DataFrame) -> DataFrame:
 def charting_records(responses: DataFrame, columns: Collection[str] = CHARTED_COLUMNS) -> DataFrame:
     """One row per record of the good charting responses, with the raw fields behind some stored columns as text."""
     wanted = StructType([CHARTING_RECORD[field.source] for field in CHARTING_FIELDS if field.name in columns])
-    return _records(responses, "charting", good_records(wanted, quote_decimals("body")))
+    return _records(responses, "charting", good_records(wanted, quote_numbers("body")))
 
 
 def charting_plays(responses: DataFrame, columns: Collection[str] = CHARTED_COLUMNS) -> DataFrame:
@@ -75,6 +79,40 @@ def charting_plays(responses: DataFrame, columns: Collection[str] = CHARTED_COLU
     )
 
 
+def decode_charting(responses: DataFrame) -> DataFrame:
+    """Parse each charting response once: a good one gives its typed plays, and a bad one a row with a ``reject``."""
+    whole = f"struct({', '.join(map(quoted, responses.columns))}, {_cause_of_rejection()} AS reason)"
+    outcome = f"array(struct(records, if(records IS NULL, {whole}, NULL) AS reject))"
+    parsed = responses.where("endpoint = 'charting'").selectExpr(
+        "response_id", "fetched_at", f"inline({let('records', good_records(CHARTING_RECORD, quote_numbers('body')), outcome)})"
+    )
+    exploded = parsed.selectExpr("response_id", "fetched_at", "reject", "posexplode_outer(records) AS (place, record)")
+    rows = exploded.where("place IS NOT NULL OR reject IS NOT NULL").select("*", "record.*")
+    return rows.select(
+        "response_id", *named(record_no="place + 1"), *converted_columns(rows), *named(date_pulled="fetched_at"), "reject"
+    )
+
+
+def plays_and_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a written result of ``decode_charting`` into what ``charting_plays`` and ``bad_responses`` give."""
+    plays = decoded.where("record_no IS NOT NULL").select(*FETCHED_CHARTING.names)
+    return plays, decoded.where("record_no IS NULL").select("reject.*")
+
+
+def newer_fetches(held: DataFrame, plays: DataFrame) -> DataFrame:
+    """The ``plays`` that replace their game's ``held`` rows: those of its latest fetch, then highest response id.
+
+    Held rows without a response id count as one fetch, made at their game's latest pull time, that wins ties.
+    """
+    held_id = "response_id" if "response_id" in held.columns else "bigint(NULL) AS response_id"
+    fetches = held.selectExpr(*GAME, "date_pulled", held_id, "true AS is_held").union(
+        plays.selectExpr(*GAME, "date_pulled", "response_id", "false")
+    )
+    latest = fetches.groupBy(*GAME).agg(*named(fetch="max(struct(date_pulled, response_id IS NULL, response_id, is_held))"))
+    winners = latest.where("NOT fetch.is_held").select(*GAME, "fetch.response_id")
+    return lookup(plays, winners, [*GAME, "response_id"], "left_semi")
+
+
 def schedule_records(responses: DataFrame) -> DataFrame:
     """One raw schedule row per record of the good schedule responses."""
     return _records(responses, "schedule", good_records(SCHEDULE_RAW))
@@ -87,9 +125,18 @@ def latest_schedule(responses: DataFrame) -> DataFrame:
     return normalize_schedule(newest, keep=["response_id"])
 
 
+def _cause_of_rejection() -> str:
+    return f"""CASE
+        WHEN status IS NULL THEN 'no_answer'
+        WHEN NOT {IS_ANSWERED} THEN 'http_error'
+        WHEN {is_well_formed("body")} THEN 'not_records'
+        ELSE 'bad_json'
+    END"""
+
+
 def _records(responses: DataFrame, endpoint: str, records: str) -> DataFrame:
     # The parse sits inside the generator: as a column of its own, inferred filters would repeat it.
-    exploded = spread(responses.where(f"endpoint = '{endpoint}'")).selectExpr(
+    exploded = responses.where(f"endpoint = '{endpoint}'").selectExpr(
         "response_id", "fetched_at", f"posexplode({records}) AS (place, record)"
     )
     return exploded.selectExpr("response_id", "fetched_at", "place + 1 AS record_no", "record.*")

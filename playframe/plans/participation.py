@@ -1,7 +1,7 @@
 """The participation table: every play with its decoded labels and the players on the field."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from enum import StrEnum
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from playframe.codes import FIRST_PARTICIPATION_SEASON
 from playframe.functions.football import clean_text, coverage_label, formation_label, route_label
 from playframe.functions.sql import one_of
-from playframe.operators.columns import empty_table, map_text_columns, named, require_columns, with_columns
+from playframe.operators.columns import map_text_columns, named, require_columns, with_columns
 from playframe.operators.groups import repeat_rows
 from playframe.plans.linking import folded_links, with_slot_arrays
 from playframe.plans.personnel import PERSONNEL_COLUMNS, with_personnel
@@ -65,19 +65,30 @@ def build_participation(
     A season must be supported, have input and match the official log one to one. One that fails is logged
     with its cause and gives no rows, and the others go on.
     """
-    require_columns(raw, [*_IDS, *_CODED, *_MEASURED])
     seasons = set(seasons)
-    supported = {season for season in seasons if FIRST_PARTICIPATION_SEASON <= season <= latest_season}
-    in_supported = one_of("season", sorted(supported))
-    rows, is_ambiguous = empty_table(raw.sparkSession, PARTICIPATION), {}
+    links = season_links(raw, stored, log, seasons & supported_seasons(latest_season))
+    rows, refused = build_from_links(raw, links, seasons, latest_season, has_charting=not stored.isEmpty())
+    return ParticipationBuild(rows.drop("season"), refused)
+
 
-    if not raw.where(in_supported).isEmpty() and not stored.isEmpty():
-        links = materialize(folded_links(raw.where(in_supported), stored, log.where(in_supported)), "links")
-        verdicts = links.groupBy("season").agg(*named(is_ambiguous="any(link_state = 'ambiguous')"))
-        is_ambiguous = dict(verdicts.collect())
-        if passed := sorted(season for season, ambiguous in is_ambiguous.items() if not ambiguous):
-            rows = _participation_rows(raw.where(one_of("season", passed)), links.where(one_of("season", passed)))
+def supported_seasons(latest_season: int) -> set[int]:
+    return set(range(FIRST_PARTICIPATION_SEASON, latest_season + 1))
 
+
+def season_links(raw: DataFrame, stored: DataFrame, log: DataFrame, seasons: Collection[int]) -> DataFrame:
+    """The ``folded_links`` of some seasons, written once for all that is then built from them."""
+    require_columns(raw, [*_IDS, *_CODED, *_MEASURED])
+    chosen = one_of("season", sorted(seasons))
+    return materialize(folded_links(raw.where(chosen), stored, log.where(chosen)), "links")
+
+
+def build_from_links(
+    raw: DataFrame, links: DataFrame, seasons: set[int], latest_season: int, has_charting: bool
+) -> ParticipationBuild:
+    """``build_participation`` from ``season_links``, with the ``season`` of each row."""
+    supported = seasons & supported_seasons(latest_season)
+    usable = links.where(one_of("season", sorted(supported) if has_charting else []))
+    is_ambiguous = dict(usable.groupBy("season").agg(*named(is_ambiguous="any(link_state = 'ambiguous')")).collect())
     refused = (
         dict.fromkeys(seasons - supported, Refusal.UNSUPPORTED)
         | dict.fromkeys(supported - is_ambiguous.keys(), Refusal.NO_INPUT)
@@ -85,7 +96,8 @@ def build_participation(
     )
     for season, cause in sorted(refused.items()):
         logger.warning("participation for %s is refused: %s", season, cause)
-    return ParticipationBuild(rows, refused)
+    passed = one_of("season", sorted(seasons - refused.keys()))
+    return ParticipationBuild(_participation_rows(raw.where(passed), links.where(passed)), refused)
 
 
 def _participation_rows(raw: DataFrame, links: DataFrame) -> DataFrame:
@@ -93,5 +105,5 @@ def _participation_rows(raw: DataFrame, links: DataFrame) -> DataFrame:
     # The source does not measure air yards; the column keeps the layout of earlier seasons.
     plays = with_columns(plays, ngs_air_yards="CAST(NULL AS double)")
     keep = [name for name in PARTICIPATION.names if name not in PERSONNEL_COLUMNS]
-    built = with_labels(with_personnel(plays, [*keep, "n_stored"]))
-    return repeat_rows(built, "n_stored").select(*PARTICIPATION.names)
+    built = with_labels(with_personnel(plays, [*keep, "season", "n_stored"]))
+    return repeat_rows(built, "n_stored").select("season", *PARTICIPATION.names)

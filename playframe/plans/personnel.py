@@ -10,7 +10,8 @@ from playframe.plans.linking import OFFICIAL_PLAY, linked_plays, with_slot_array
 from playframe.plans.players import PLAYER_COLUMNS, of_players, slot_layout
 
 SIDES = ("offense", "defense")
-IS_ON = {"offense": "teams[slot] = possession_team", "defense": "teams[slot] <> possession_team"}
+_VERSUS_POSSESSION = {"offense": "= possession_team", "defense": "<> possession_team"}
+IS_ON = {side: f"teams[slot] {test}" for side, test in _VERSUS_POSSESSION.items()}
 
 # The lists published for each side, with the slot array that each shows.
 _LISTS = {
@@ -62,16 +63,14 @@ def with_personnel(plays: DataFrame, keep: Sequence[str]) -> DataFrame:
     Players are listed by position, then slot. One without a team counts for neither side but holds a place
     in the lists of both. Without a possession team or a player, all personnel columns are null.
     """
-    # Only slot indexes are sorted and filtered; each list then picks its values by them.
-    sided = with_columns(_with_everyone(plays), **{side: _slots_listed_for(side) for side in SIDES})
-
-    measures = {name: name for name in PERSONNEL_COLUMNS} | {"players_on_play": _listed("player_ids", "everyone")}
+    sided = with_columns(_with_everyone(plays), **{side: _listed_for(side) for side in SIDES})
+    measures = {"players_on_play": _listed("everyone", "player_ids")}
     for side in SIDES:
-        measures[f"n_{side}"] = f"size(array_compact({side}))"
-        measures |= {f"{side}_{name}": _listed(array, side) for name, array in _LISTS.items()}
+        measures[f"{side}_personnel"] = histogram_label(f"{side}.player_positions")
+        measures[f"n_{side}"] = f"size(array_except({side}.slot, array(NULL)))"
+        measures |= {f"{side}_{name}": _listed(side, array) for name, array in _LISTS.items()}
     is_known = "possession_team <> '' AND size(everyone) > 0"
-    columns = named(**{name: f"if({is_known}, {measure}, NULL)" for name, measure in measures.items()})
-    return with_position_groups(sided).select(*keep, *columns)
+    return sided.select(*keep, *named(**{name: f"if({is_known}, {measures[name]}, NULL)" for name in PERSONNEL_COLUMNS}))
 
 
 def summarize_personnel(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
@@ -80,23 +79,24 @@ def summarize_personnel(raw: DataFrame, stored: DataFrame, log: DataFrame) -> Da
 
 
 def _with_everyone(plays: DataFrame) -> DataFrame:
-    """Add ``everyone``: the indexes of the filled slots by position, those without a position last."""
-    ranked = "sort_array(arrays_zip(player_positions, sequence(0, size(player_ids) - 1)))['1']"
-    placed, unplaced = (
-        f"filter(ranked, slot -> player_positions[slot] {test} AND player_ids[slot] IS NOT NULL)"
-        for test in ("IS NOT NULL", "IS NULL")
-    )
-    return with_columns(with_columns(plays, ranked=ranked), everyone=f"concat({placed}, {unplaced})")
+    """Add ``everyone``: a struct per player, sorted by position and slot with those that lack a position last.
+
+    The fields are named like the slot arrays, so taking one gives that array in this order. ``listable`` is the
+    same, but a player without a team is a null that only holds a place.
+    """
+    player = f"""struct(player_positions[slot] IS NULL, player_positions[slot], slot, teams[slot] AS team,
+        {", ".join(f"{array}[slot] AS {array}" for array in _LISTS.values())})"""
+    everyone = f"sort_array(array_compact(transform(player_ids, (id, slot) -> if(id IS NULL, NULL, {player}))))"
+    listable = "transform(everyone, player -> if(player.team IS NULL, NULL, player))"
+    return with_columns(with_columns(plays, everyone=everyone), listable=listable)
 
 
-def _slots_listed_for(side: str) -> str:
-    """A side's part of ``everyone``, with a null in the place of each player whose team is unknown."""
-    possible = f"filter(everyone, slot -> coalesce({IS_ON[side]}, true))"
-    return f"transform({possible}, slot -> if(teams[slot] IS NULL, NULL, slot))"
+def _listed_for(side: str) -> str:
+    return f"filter(listable, player -> coalesce(player.team {_VERSUS_POSSESSION[side]}, true))"
 
 
-def _listed(array: str, slots: str) -> str:
-    return join_items(f"transform({slots}, slot -> string({array}[slot]))")
+def _listed(players: str, field: str) -> str:
+    return join_items(f"CAST({players}.{field} AS array<string>)")
 
 
 def _has_player(raw: DataFrame) -> str:

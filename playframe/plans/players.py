@@ -17,7 +17,6 @@ from playframe.operators.columns import conform, map_text_columns, named, with_c
 from playframe.operators.joins import all_present
 from playframe.operators.reshape import SlotLayout
 from playframe.schemas import DELIVERED_PLAYERS, INT, TEXT
-from playframe.sources.tables import spread
 
 # How the names of slot columns begin, and the part of them that is not the attribute's name.
 SLOT_PREFIXES = ("items", "tmabbr", "tmjers", "gsisid")
@@ -45,7 +44,7 @@ def player_rows(
 ) -> DataFrame:
     """One row per play and filled slot; repeated plays and players listed twice stay."""
     sources = _sources(columns)
-    return _clean(_filled_slots(spread(raw), keep, sources), sources)
+    return _clean(_filled_slots(raw, keep, sources), sources)
 
 
 def delivered_players(deliveries: Iterable[DataFrame]) -> DataFrame:
@@ -76,7 +75,7 @@ def slot_arrays(raw: DataFrame, keep: Sequence[str], columns: Iterable[str] = PL
 
     An empty slot has a null id. The slots bound the arrays, so per-play summaries need no shuffle.
     """
-    return clean_slot_arrays(spread(pack_slots(raw, keep, columns)))
+    return clean_slot_arrays(pack_slots(raw, keep, columns))
 
 
 def pack_slots(raw: DataFrame, keep: Sequence[str], columns: Iterable[str] = PLAYER_COLUMNS) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playframe.functions.sql import one_of
 from playframe.operators.columns import named
 from playframe.operators.joins import keep_matching, lookup
 from playframe.plans.charting import convert_charting, in_weeks
@@ -48,6 +49,18 @@ def fetch_games(plays: DataFrame, games: DataFrame) -> DataFrame:
     return keep_matching(RequestGrid.covering(games).fetch(plays), games, GAME)
 
 
+def needed_responses(responses: DataFrame, games: DataFrame) -> DataFrame:
+    """The charting responses requested for the grid of some games or, without season and week, for one of them.
+
+    The conditions on season and week are plain filters, so folders named by them are skipped unopened.
+    """
+    grid, charting = RequestGrid.covering(games), responses.where("endpoint = 'charting'")
+    by_week = charting.where(f"{one_of('req_year', grid.seasons)} AND {one_of('req_week', grid.weeks)}")
+    by_game = charting.where("req_year IS NULL OR req_week IS NULL")
+    asked_for = games.selectExpr("source_game_id AS req_gid")
+    return by_week.union(keep_matching(by_game, asked_for, ["req_gid"], nulls_match=False))
+
+
 def plan_requests(raw: DataFrame, stale: DataFrame) -> DataFrame:
     """The requests that refreshing ``stale`` takes, with the plays each would fetch and throw away."""
     grid = RequestGrid.covering(stale)

@@ -16,7 +16,6 @@ from playframe.plans.personnel import fielded_plays, head_count
 from playframe.plans.players import SLOT_PREFIXES, of_players
 from playframe.plans.schedule import GAME
 from playframe.schemas import CHARTING_FIELDS, FLAG, FLAGS, INT
-from playframe.sources.tables import spread
 
 
 def cast_losses(raw: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def team_code_damage(raw: DataFrame) -> DataFrame:
         fields.setdefault(field, []).append(quoted(name))
     cells = {field: {"texts": f"array({', '.join(columns)})"} for field, columns in fields.items()}
 
-    values = stack_columns(spread(raw), [], "field", cells).selectExpr("field", "explode(texts) AS raw_value")
+    values = stack_columns(raw, [], "field", cells).selectExpr("field", "explode(texts) AS raw_value")
     affected = values.where(contains_any("raw_value", TEAM_CODES))
     return affected.groupBy("field", "raw_value").agg(
         *named(new_value=replace_in_order("raw_value", TEAM_CODES), n_cells="count(*)", intended="field = 'tmabbr'")

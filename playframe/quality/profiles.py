@@ -7,14 +7,13 @@ counts for every column cost one scan.
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType, StructField, TimestampType
 
-from playframe.functions.json_text import json_type, untyped_records
-from playframe.functions.sql import one_of, quoted
+from playframe.functions.json_text import field_types
+from playframe.functions.sql import let, one_of, quoted
 from playframe.operators.columns import literal_table, named
 from playframe.operators.reshape import stack_columns
-from playframe.plans.feed import IS_ANSWERED, each_once
+from playframe.plans.feed import IS_ANSWERED
 from playframe.plans.players import slot_layout
 from playframe.schemas import CHARTING_RAW, SCHEDULE_RAW, TEXT
-from playframe.sources.tables import spread
 
 # The type classes that the published dictionary uses.
 _TYPE_CLASSES = {
@@ -35,7 +34,7 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Completeness and distinct values of each column, the range of integers and the rate of flags."""
     cells = ", ".join(_as_number_or_text(field) for field in rows.schema)
-    values = spread(rows).selectExpr(f"posexplode(array({cells})) AS (place, cell)")
+    values = rows.selectExpr(f"posexplode(array({cells})) AS (place, cell)")
     counts = values.selectExpr("place + 1 AS field_order", "cell.*").groupBy("field_order", "number", "text").count()
     is_null = "number IS NULL AND text IS NULL"
     measures = counts.groupBy("field_order").agg(
@@ -93,17 +92,16 @@ def profile_slots(raw: DataFrame) -> DataFrame:
 
 def profile_payload_fields(responses: DataFrame) -> DataFrame:
     """Which fields the good responses carry, with which JSON types and when, and whether they are expected."""
-    answered = spread(each_once(responses.where(IS_ANSWERED)))
-    response = ["endpoint", "response_id", "fetched_at"]
-    records = answered.selectExpr(*response, f"explode({untyped_records('body')}) AS record")
-    types = f"transform(map_values(record), value -> {json_type('value')})"
-    shapes = records.groupBy(*response, *named(names="map_keys(record)", types=types)).count()
-
-    field = ["endpoint", "field_name", "json_type"]
-    fields = shapes.selectExpr("*", "inline(array_distinct(arrays_zip(names, types))) AS (field_name, json_type)")
-    per_response = fields.groupBy(*field, "response_id", "fetched_at").agg(*named(n_records="sum(count)"))
+    # A response is summed up within its row, so copies are dropped from the sums and no body is shuffled.
+    fields = f"sort_array(flatten(transform({field_types('body')}, record -> array_distinct(record))))"
+    starts = "filter(sequence(0, size(fields)), n -> NOT get(fields, n) <=> get(fields, n - 1))"
+    run = "struct(fields[start].name AS field_name, fields[start].json_type, starts[n + 1] - start AS n_records)"
+    runs = f"transform(array_remove(starts, size(fields)), (start, n) -> {run})"
+    per_response = responses.where(IS_ANSWERED).selectExpr(
+        "endpoint", "response_id", "fetched_at", f"inline({let('fields', fields, let('starts', starts, runs))})"
+    )
     known = {"schedule": SCHEDULE_RAW.names, "charting": CHARTING_RAW.names}
-    return per_response.groupBy(*field).agg(
+    return per_response.distinct().groupBy("endpoint", "field_name", "json_type").agg(
         *named(
             n_records="sum(n_records)",
             n_responses="count(*)",

@@ -79,16 +79,18 @@ def _with_candidates(gaps: DataFrame, log: DataFrame) -> DataFrame:
     """
     lower = f"struct(coalesce(lower_play_id, {_LOWEST_ID}), if(lower_play_id IS NULL, -1, 1), -1)"
     upper = f"struct(coalesce(upper_play_id, {_HIGHEST_ID}), if(upper_play_id IS NULL, 1, -1), 1)"
-    bounds = gaps.selectExpr("*", f"inline(array({lower}, {upper})) AS (place, nudge, sign)")
+    bounds = materialize(gaps.selectExpr("*", f"inline(array({lower}, {upper})) AS (place, nudge, sign)"), "bounds")
     logged = log.where("play_type IS NOT NULL").selectExpr("game_id AS game_key", "play_id").dropna().distinct()
     logged = with_columns(logged, place="play_id", nudge="0")
 
-    merged = materialize(bounds.unionByName(logged, allowMissingColumns=True), "bounds")
+    # Open bounds all fall on one place, so only the distinct places are sorted.
+    spot = ["game_key", "place", "nudge"]
+    merged = materialize(bounds.select(*spot).distinct().unionByName(logged, allowMissingColumns=True), "places")
     in_log_order = BlockWindow(["game_key"], ["place", "nudge"], id_block("place"))
     counted = accumulate(merged, in_log_order, n_before=("sum", "int(nudge = 0)"), last_before=("max", "play_id"))
     n_candidates = "greatest(sum(sign * n_before), 0)"
     return (
-        counted.where("nudge <> 0")
+        lookup(bounds, counted.where("nudge <> 0").select(*spot, "n_before", "last_before"), spot, nulls_match=True)
         .groupBy(*gaps.columns)
         .agg(*named(n_candidates=n_candidates, play_id=f"if({n_candidates} = 1, max(last_before), NULL)"))
     )

@@ -185,6 +185,7 @@ FIELD_PATCHES = _schema(field_name=TEXT, description=TEXT)
 TABLES = {
     "schedule_raw": SCHEDULE_RAW,
     "charting_raw": CHARTING_RAW,
+    "charting_reissue": CHARTING_RAW,
     "charting_store": CHARTING,
     "participation_raw": PARTICIPATION_RAW,
     "play_by_play": PLAY_BY_PLAY,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 # A file with quoted line breaks is read by one task, so files are kept to a moderate size.
 ROWS_PER_FILE = 1_000_000
@@ -22,7 +22,7 @@ def csv_writer(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame
     return rows.write.format("csv").options(
         **_DIALECT,
         lineSep="\n",
-        timestampFormat=_TIME_FORMAT,
+        timestampFormat=TIME_FORMAT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=rows_per_file,

@@ -1,10 +1,9 @@
 """File operations on any storage that Spark can reach, through the session's Hadoop configuration."""
 
 import uuid
-from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -18,9 +17,26 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def parent_and_name(self) -> tuple[str, str]:
+        whole = self._system.makeQualified(self._path)
+        return whole.getParent().toString().rstrip("/"), whole.getName()
+
+    def has_match(self) -> bool:
+        """Whether this path, taken as a glob pattern, matches anything."""
+        return bool(self._system.globStatus(self._path))
+
+    def data_sizes(self) -> list[int]:
+        """The bytes of each file below this folder that a reader would not pass over."""
+        files, sizes = self._system.listFiles(self._path, True), []
+        while files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                sizes.append(file.getLen())
+        return sizes
+
+    def partitions(self, column: str) -> list[str]:
+        """The values of the subfolders named ``<column>=<value>``."""
+        return [name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}=")]
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
@@ -67,11 +83,6 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._path)
 
 
-def input_files(rows: DataFrame) -> Sequence[str]:
-    """The URIs of the files that a table reads. Unlike ``inputFiles``, it fetches them only when used."""
-    return rows._jdf.inputFiles()
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path

@@ -1,26 +1,43 @@
 """The fetcher's responses, in the three ways in which they land."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playframe.functions.sql import literal
-from playframe.operators.columns import conform, named
+from playframe.operators.columns import conform, empty_table, named
 from playframe.schemas import FEED_RESPONSES
+from playframe.sources.csv_files import TIME_FORMAT
+from playframe.sources.files import Location
 
 
 def read_response_log(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read the log of responses from a Parquet table or from a folder of JSON files, one response a line."""
-    return spark.read.load(path, file_format, FEED_RESPONSES, mode="FAILFAST")
+    return spark.read.load(path, file_format, FEED_RESPONSES, mode="FAILFAST").select(*FEED_RESPONSES.names)
+
+
+def land_responses(responses: DataFrame, folder: str) -> None:
+    """Write responses to a new folder as a fetcher lands them: JSON lines, apart by endpoint, season and week."""
+    responses.write.partitionBy("endpoint", "req_year", "req_week").json(folder, timestampFormat=TIME_FORMAT)
 
 
 def read_response_files(spark: SparkSession, folder: str, endpoint: str, fetched_at: datetime) -> DataFrame:
     """Read a folder in which each ``.json`` file is the body of one answered request.
 
-    Subfolders such as ``req_year=2024/req_week=3`` name the request; a filter on them skips whole folders.
-    A response's id is the hash of its file's path.
+    Subfolders name the request, as ``req_year=2024/req_week=3`` or ``req_gid=6001``; a filter on them skips whole
+    folders. A response's id is the hash of its file's path.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
+    # Spark takes one layout of subfolders at a time.
+    layouts = [f"{folder}/{pattern}" for pattern in ("*.json", "req_year=*", "req_week=*", "req_gid=*")]
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.json", basePath=folder)
+    tables = (_as_responses(reader.load(path), endpoint, fetched_at) for path in layouts if Location(spark, path).has_match())
+    return reduce(DataFrame.union, tables, empty_table(spark, FEED_RESPONSES))
+
+
+def _as_responses(files: DataFrame, endpoint: str, fetched_at: datetime) -> DataFrame:
     request = {name: name if name in files.columns else "NULL" for name in ("req_gid", "req_year", "req_week")}
     columns = named(
         response_id="xxhash64(path)",

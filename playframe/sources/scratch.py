@@ -28,10 +28,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """``materialize`` for applications that never end: the copy lasts only as long as the block."""
-    with ScratchTables(label) as scratch:
-        yield scratch.keep(rows)
+def materialized(rows: DataFrame, label: str, reader: SparkSession) -> Iterator[DataFrame]:
+    """``materialize`` for streams: the copy is read in the session ``reader`` and lasts only as long as the block."""
+    folder = _new_folder(reader, label)
+    try:
+        yield _written_copy(rows, folder.path, reader)
+    finally:
+        folder.remove()
 
 
 class ScratchTables:
@@ -68,9 +71,9 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def _written_copy(rows: DataFrame, folder: str) -> DataFrame:
+def _written_copy(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:

@@ -1,27 +1,26 @@
-"""Tables of plain Parquet and CSV files that change in one step.
+"""Tables of plain Parquet files that change in one step.
 
 Overwriting a folder shows readers a half-written table, and loses the old one when the job fails. So every
 write goes to new folders, and a small manifest, created last, names the folders that make up the table::
 
     <path>/_versions/0000000002.json
     <path>/parquet/<write id>/part=2023/...
-    <path>/csv/<write id>/part=2023/...
 
 Parts that a write does not touch are carried over by name. No file is ever changed or removed.
 """
 
-import json
+import math
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playframe.errors import ConcurrentWriteError
-from playframe.operators.columns import describe_dataset, empty_table
-from playframe.sources.csv_files import csv_writer, read_csv
+from playframe.operators.columns import describe_dataset, empty_table, named
 from playframe.sources.files import Location
+from playframe.sources.journal import Journal
 
 NULL_PART = "none"
 
@@ -31,17 +30,30 @@ def part_name(value: int | None) -> str:
     return NULL_PART if value is None else str(value)
 
 
+def part_value(name: str) -> int | None:
+    """The inverse of ``part_name``."""
+    return None if name == NULL_PART else int(name)
+
+
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a table. ``parts`` maps each part's name to the write that holds it."""
+    """One committed state of a table.
+
+    ``parts`` maps each part's name to the writes that hold it. ``stamps`` maps it to the last write that changed
+    its rows, which merging its files does not.
+    """
 
     number: int
     description: str
     schema: dict
-    parts: dict[str, str]
+    parts: dict[str, list[str]]
+    stamps: dict[str, str]
     notes: dict
 
 
+_UNWRITTEN = Version(0, "", {}, {}, {}, {})
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table at ``path``, cut into parts by the integer SQL expression ``part_by``.
@@ -53,88 +65,111 @@ class VersionedTable:
     path: str
     description: str
     part_by: str = "0"
-    with_csv: bool = False
 
     def current(self) -> Version | None:
         """The newest version, or None before the first write."""
-        # Versions are numbered without gaps, so a few probes find the newest among any number of them.
-        number, step = 0, 1
-        while step:
-            number, step = (number + step, step * 2) if self._manifest(number + step).exists() else (number, step // 2)
-        return Version(**json.loads(self._manifest(number).read_text())) if number else None
+        _, manifest = self._manifests.latest()
+        return Version(**manifest) if manifest else None
 
-    def read(self, parts: Collection[str] | None = None, file_format: str = "parquet") -> DataFrame:
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the newest version, or of some of its parts. Later writes do not affect the result."""
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        folders = [
-            f"{self.path}/{file_format}/{write_id}/part={part}"
-            for part, write_id in version.parts.items()
-            if parts is None or part in parts
-        ]
-        return self._read(folders, StructType.fromJson(version.schema), file_format)
+        version = self.written_version()
+        chosen = {part: writes for part, writes in version.parts.items() if parts is None or part in parts}
+        return self.read_writes(version, chosen)
+
+    def written_version(self) -> Version:
+        """``current`` for a table that must exist."""
+        if version := self.current():
+            return version
+        raise FileNotFoundError(f"nothing has been written to {self.path}")
+
+    def read_writes(self, version: Version, writes: dict[str, list[str]]) -> DataFrame:
+        """The rows that some writes of a version put into some parts."""
+        schema, folders = StructType.fromJson(version.schema), self._folders(writes)
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The names of the parts into which ``rows`` fall."""
         return [part_name(value) for (value,) in rows.selectExpr(self.part_by).distinct().collect()]
 
     def replace(
-        self, rows: DataFrame, parts: Collection[str] | None = None, notes: dict | None = None
+        self,
+        rows: DataFrame,
+        parts: Collection[str] | None = None,
+        notes: dict | None = None,
+        files_by: str | None = None,
     ) -> Version:
         """Commit ``rows`` in place of the whole table, or of the named parts only.
 
-        A named part without rows is emptied. ``notes`` are committed with the rows.
+        A named part without rows is emptied. ``notes`` are committed with the rows. Each value of the expression
+        ``files_by`` gets files of its own, which readers that filter on it can skip.
         """
-        before = self.current()
-        number = before.number + 1 if before else 1
-        write_id = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        rows = describe_dataset(rows, self.description)
-        written = self._write(rows, write_id)
+        before = self.current() or _UNWRITTEN
+        write_id, written = self._write(rows, before, files_by)
         if parts is not None and (strays := set(written) - set(parts)):
             raise ValueError(f"rows fall into parts that are not being replaced: {sorted(strays)}")
-
-        kept = {}
-        if before and parts is not None:
-            kept = {part: earlier for part, earlier in before.parts.items() if part not in parts}
-        all_parts = kept | dict.fromkeys(written, write_id)
-        version = Version(number, self.description, rows.schema.jsonValue(), all_parts, notes or {})
-        try:
-            self._manifest(number).create(json.dumps(asdict(version), indent=1))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} already has a version {number}") from error
-        return version
+        kept = {part: writes for part, writes in before.parts.items() if parts is not None and part not in parts}
+        all_parts = kept | {part: [write_id] for part in written}
+        return self._commit(before, rows, all_parts, dict.fromkeys(written, write_id), notes or {})
+
+    def append(self, rows: DataFrame, notes: dict | None = None) -> Version:
+        """Commit ``rows`` beside those that the table has."""
+        before = self.current() or _UNWRITTEN
+        write_id, written = self._write(rows, before)
+        all_parts = before.parts | {part: [*before.parts.get(part, []), write_id] for part in written}
+        return self._commit(before, rows, all_parts, dict.fromkeys(written, write_id), notes or {})
+
+    def compact(self, target_bytes: int) -> list[str]:
+        """Merge the files of every part in which two fit ``target_bytes`` together, and return those parts."""
+        before = self.written_version()
+        merged = {
+            part: self.read([part]).coalesce(min(math.ceil(sum(sizes) / target_bytes), len(sizes) - 1))
+            for part, sizes in self.file_sizes().items()
+            if len(sizes) > 1 and sum(sorted(sizes)[:2]) <= target_bytes
+        }
+        if merged:
+            rows = reduce(DataFrame.union, merged.values())
+            write_id, written = self._write(rows, before)
+            self._commit(before, rows, before.parts | {part: [write_id] for part in written}, {}, before.notes)
+        return sorted(merged)
+
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of each data file, by part."""
+        return {
+            part: [size for folder in self._folders({part: writes}) for size in Location(self.spark, folder).data_sizes()]
+            for part, writes in self.written_version().parts.items()
+        }
 
     def superseded_folders(self) -> list[str]:
         """Folders outside the newest version, which a retention policy may remove between runs."""
-        version = self.current()
-        live = {(write_id, f"part={part}") for part, write_id in version.parts.items()} if version else set()
+        root, live = f"{self.path}/parquet", set(self._folders((self.current() or _UNWRITTEN).parts))
         return [
-            f"{root}/{write_id}/{name}"
-            for root in (f"{self.path}/parquet", f"{self.path}/csv")
+            folder
             for write_id in Location(self.spark, root).names()
-            for name in Location(self.spark, f"{root}/{write_id}").names()
-            if name.startswith("part=") and (write_id, name) not in live
+            for part in Location(self.spark, f"{root}/{write_id}").partitions("part")
+            if (folder := f"{root}/{write_id}/part={part}") not in live
         ]
 
-    def _manifest(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
+    @property
+    def _manifests(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/_versions")
+
+    def _folders(self, writes: dict[str, list[str]]) -> list[str]:
+        return [f"{self.path}/parquet/{write_id}/part={part}" for part, ids in writes.items() for write_id in ids]
 
-    def _write(self, rows: DataFrame, write_id: str) -> list[str]:
-        """Write the files of one version and return the names of the parts that got rows."""
-        part = f"coalesce(string({self.part_by}), '{NULL_PART}') AS part"
+    def _write(self, rows: DataFrame, before: Version, files_by: str | None = None) -> tuple[str, list[str]]:
+        """Write the files of the next version. Returns the write's id and the parts that got rows."""
+        write_id = f"{before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        folders = {"part": f"coalesce(string({self.part_by}), '{NULL_PART}')"} | ({"lot": files_by} if files_by else {})
         target = f"{self.path}/parquet/{write_id}"
-        rows.selectExpr("*", part).write.partitionBy("part").parquet(target)
-        names = [name for name in Location(self.spark, target).names() if name.startswith("part=")]
-        if self.with_csv:
-            # Copying the Parquet files runs the plan once and gives both formats the same rows.
-            saved = self._read([f"{target}/{name}" for name in names], rows.schema, "parquet")
-            csv_writer(saved.selectExpr("*", part)).partitionBy("part").save(f"{self.path}/csv/{write_id}")
-        return [name.removeprefix("part=") for name in names]
-
-    def _read(self, folders: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, schema)
-        if file_format == "csv":
-            return read_csv(self.spark, list(folders), schema, line_end="\n")
-        return self.spark.read.schema(schema).parquet(*folders)
+        describe_dataset(rows, self.description).select("*", *named(**folders)).write.parquet(target, partitionBy=[*folders])
+        return write_id, Location(self.spark, target).partitions("part")
+
+    def _commit(self, before: Version, rows: DataFrame, parts: dict, new_stamps: dict, notes: dict) -> Version:
+        stamps = {part: new_stamps.get(part) or before.stamps[part] for part in parts}
+        schema = describe_dataset(rows, self.description).schema.jsonValue()
+        version = Version(before.number + 1, self.description, schema, parts, stamps, notes)
+        self._manifests.add(version.number, asdict(version))
+        return version

@@ -1,26 +1,52 @@
 """What the streaming jobs share: a landing-folder source and exactly-once writes."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from playframe.errors import CheckpointError
+from playframe.session import session_settings
+from playframe.sources.keyed import KeyedTable
 from playframe.sources.scratch import materialized
 from playframe.sources.versioned import VersionedTable
 
-# Neighbouring ids share a part, so a batch of recent games rewrites only a few parts of a large table.
-_MAX_PARTS = 4096
+# Neighbouring ids share a part, so a batch of recent games reads only a few parts of a large table.
+MAX_PARTS = 4096
 _GAMES_PER_RANGE = 4096
 _PLAYS_PER_RANGE = 128 * _GAMES_PER_RANGE
 
+# A part is compacted after this many batches have touched it.
+_WRITES_PER_PART = 32
+
+# The streams never drop late data, so their state belongs on disk and not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_START_LOCK = threading.Lock()
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class Batch(NamedTuple):
+    """A batch is known by its number and its query, whose id lasts as long as the checkpoint."""
+
+    query_id: str
+    batch_id: int
+
 
 class StreamJob(ABC):
     """A streaming job over ``inputs``, which maps table names to the columns that the job reads.
 
     It reads Parquet files as they appear anywhere below ``<landing>/<table name>``, and keeps its
-    checkpoints and results in ``folder``.
+    checkpoint and results in ``folder``.
     """
 
     inputs: Mapping[str, StructType]
@@ -29,17 +55,24 @@ class StreamJob(ABC):
         self.spark = spark
         self.landing = landing
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
-    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries by name, given one stream for each input."""
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """The job's streaming query, given one stream for each input."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def start(self, every: str | None = None, files_per_batch: int | None = None) -> list[StreamingQuery]:
-        """Run a batch at an interval such as ``5 minutes``; without one, stop when all files are done."""
+    def start(
+        self, every: str | None = None, files_per_batch: int | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch at an interval such as ``5 minutes``; without one, stop when all files are done.
+
+        ``state_partitions`` is by default the session's number of shuffle partitions. The checkpoint keeps the
+        number of its first start for good, so choose it for the job's full load.
+        """
         streams = []
         for name, schema in self.inputs.items():
             reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
@@ -48,60 +81,57 @@ class StreamJob(ABC):
             # By default, a file is skipped if it is a week older than the newest one.
             streams.append(reader.option("maxFileAge", "36500d").parquet(f"{self.landing}/{name}"))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in self.writers(*streams).items()
-        ]
-
+        writer = self.writer(*streams).trigger(**trigger)
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        # A query copies the session's settings as it starts, so they need to hold only for that moment.
+        with _START_LOCK, session_settings(self.spark, _STATE_SETTINGS | partitions):
+            return writer.start(checkpointLocation=self.checkpoint)
 
-def await_queries(queries: list[StreamingQuery]) -> None:
-    """Wait until all queries end. When one fails, stop the others and raise its error."""
-    try:
-        while running := [query for query in queries if not query.awaitTermination(1)]:
-            queries = running
-    finally:
-        for query in queries:
-            query.stop()
+    def keyed_table(self, name: str, description: str, keys: Sequence[str], part_by: str = "0") -> KeyedTable:
+        """One of the tables in the job's folder."""
+        return KeyedTable(VersionedTable(self.spark, f"{self.folder}/{name}", description, part_by), keys)
 
 
 def game_part(game_id: str) -> str:
     """The ``part_by`` expression for a table that changes game by game."""
-    return f"pmod({game_id} DIV {_GAMES_PER_RANGE}, {_MAX_PARTS})"
+    return f"pmod({game_id} DIV {_GAMES_PER_RANGE}, {MAX_PARTS})"
 
 
 def play_part(play_id: str) -> str:
     """The ``part_by`` expression for a table that changes by the source's play id."""
-    return f"pmod({play_id} DIV {_PLAYS_PER_RANGE}, {_MAX_PARTS})"
+    return f"pmod({play_id} DIV {_PLAYS_PER_RANGE}, {MAX_PARTS})"
 
 
-def for_each_batch(changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands ``apply`` each batch's new or changed rows and the batch's number."""
+def for_each_batch(changes: DataFrame, apply: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
+    """A writer that hands ``apply`` each batch's new or changed rows, and which batch it is."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        # Reading a batch updates the stream's state, so it is read exactly once, and to its end.
-        with materialized(batch, "batch") as rows:
-            apply(rows, batch_id)
+    def run(rows: DataFrame, batch_id: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # Reading a batch updates the stream's state, so it is read exactly once, and to its end. The copy is read
+        # in the job's own session, since a stream's turns off the adaptive execution that splits hot keys.
+        with materialized(rows, "batch", changes.sparkSession) as copy:
+            apply(copy, Batch(query_id, batch_id))
 
     return changes.writeStream.outputMode("update").foreachBatch(run)
 
 
-def merge_batch(
-    table: VersionedTable, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace the parts that ``changes`` fall into by ``merge(their rows, changes)``, exactly once.
+def merge_batch(table: KeyedTable, changes: DataFrame, batch: Batch, merge: Merge | None = None) -> None:
+    """Give the keys in ``changes`` their new rows, exactly once: ``merge(their old rows, changes)`` or the changes.
 
-    The batch's number is committed with the rows, so a batch that is repeated after a failure is skipped.
+    The batch is committed with the rows, so one that is repeated after a failure is skipped. A new checkpoint
+    numbers its batches from 0 again, so a batch of another query raises ``CheckpointError``.
     """
-    touched = table.parts_of(changes)
-    version = table.current()
-    if version and (not touched or version.notes.get("batch_id", -1) >= batch_id):
-        return
-    old = table.read(touched) if version else changes.limit(0)
-    table.replace(merge(old, changes), touched, {"batch_id": batch_id})
-
-
-def merge_into(
-    table: VersionedTable, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataStreamWriter:
+    version = table.files.current()
+    if version and version.notes:
+        last = Batch(**version.notes)
+        if last.query_id != batch.query_id:
+            raise CheckpointError(table.files.path)
+        if last.batch_id >= batch.batch_id or changes.isEmpty():
+            return
+    table.upsert(merge(table.rows_for(changes), changes) if merge else changes, batch._asdict())
+    table.compact(_WRITES_PER_PART)
+
+
+def merge_into(table: KeyedTable, changes: DataFrame, merge: Merge | None = None) -> DataStreamWriter:
     """A writer that applies ``merge_batch`` to every batch of a stream with the table's columns."""
-    return for_each_batch(changes, lambda batch, batch_id: merge_batch(table, batch, batch_id, merge))
+    return for_each_batch(changes, lambda rows, batch: merge_batch(table, rows, batch, merge))

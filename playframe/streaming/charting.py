@@ -3,29 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from playframe.errors import CheckpointError
 from playframe.jobs.archive import CHARTING_DESCRIPTION
-from playframe.operators.columns import conform, named, with_columns
-from playframe.operators.joins import lookup
-from playframe.plans.feed import bad_responses, charting_plays, each_once
-from playframe.schemas import CHARTING, FEED_RESPONSES, FETCHED_CHARTING
-from playframe.sources.versioned import VersionedTable
+from playframe.operators.columns import conform, empty_table, with_columns
+from playframe.plans.feed import charting_plays, decode_charting, each_once, newer_fetches, plays_and_rejects
+from playframe.plans.schedule import GAME
+from playframe.schemas import CHARTING, FEED_RESPONSES
+from playframe.sources.files import Location
+from playframe.sources.keyed import KeyedTable
 from playframe.streaming.base import StreamJob, game_part, merge_into
 
 
 class ChartingIngest(StreamJob):
-    """Appends each good response's plays to a table kept by season, and quarantines each bad one, once."""
+    """Appends each good response's plays to a table kept by season, and quarantines each bad one, once.
+
+    Both go to one file sink, in folders of their own, so a body is parsed once and a batch commits as a whole.
+    """
 
     inputs = {"feed_responses": FEED_RESPONSES}
 
-    def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
-        charting = responses.where("endpoint = 'charting'")
-        plays = charting_plays(each_once(charting)).writeStream.partitionBy("season")
-        sinks = {"plays": plays, "quarantine": bad_responses(charting).writeStream}
-        return {name: sink.format("parquet").option("path", f"{self.folder}/{name}") for name, sink in sinks.items()}
+    def writer(self, responses: DataFrame) -> DataStreamWriter:
+        # The sink passes over batch numbers that it has seen, whichever checkpoint they come from.
+        has_batches = Location(self.spark, f"{self._sink}/_spark_metadata").names()
+        if has_batches and not Location(self.spark, f"{self.checkpoint}/metadata").exists():
+            raise CheckpointError(self._sink)
+        rows = _decoded(each_once(responses.where("endpoint = 'charting'")))
+        return rows.writeStream.format("parquet").partitionBy("outcome", "season").option("path", self._sink)
 
     def result(self) -> DataFrame:
-        plays = self.spark.read.schema(FETCHED_CHARTING).parquet(f"{self.folder}/plays")
-        return plays.select(*FETCHED_CHARTING.names)
+        return plays_and_rejects(self._written("loaded"))[0]
+
+    def quarantine(self) -> DataFrame:
+        """The bad responses, whole and each with its ``reason``."""
+        return plays_and_rejects(self._written("quarantined"))[1]
+
+    @property
+    def _sink(self) -> str:
+        return f"{self.folder}/responses"
+
+    def _written(self, outcome: str) -> DataFrame:
+        schema = _decoded(empty_table(self.spark, FEED_RESPONSES)).schema
+        return self.spark.read.schema(schema).parquet(self._sink).where(f"outcome = '{outcome}'")
 
 
 class GameUpsert(StreamJob):
@@ -34,31 +52,23 @@ class GameUpsert(StreamJob):
     inputs = {"feed_responses": FEED_RESPONSES}
 
     @property
-    def table(self) -> VersionedTable:
+    def table(self) -> KeyedTable:
         """The snapshot. Its rows also name their response, so that later batches can be ranked against it."""
-        return VersionedTable(self.spark, f"{self.folder}/snapshot", CHARTING_DESCRIPTION, game_part("source_game_id"))
+        return self.keyed_table("snapshot", CHARTING_DESCRIPTION, GAME, game_part("source_game_id"))
 
     def begin_with(self, stored: DataFrame) -> None:
         """Start the table from a stored snapshot, unless it has been started already."""
-        if self.table.current() is None:
-            self.table.replace(with_columns(conform(stored, CHARTING), response_id="bigint(NULL)"))
+        if self.table.files.current() is None:
+            self.table.upsert(with_columns(conform(stored, CHARTING), response_id="bigint(NULL)"))
 
-    def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, responses: DataFrame) -> DataStreamWriter:
         plays = charting_plays(each_once(responses.where("endpoint = 'charting'")))
         plays = plays.where("source_game_id IS NOT NULL").select(*CHARTING.names, "response_id")
-        return {"snapshot": merge_into(self.table, plays, keep_newest_fetch)}
+        return merge_into(self.table, plays, newer_fetches)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("response_id")
 
 
-def keep_newest_fetch(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each game's rows from its latest fetch, then highest response id.
-
-    A game's rows without a response id count as one fetch, made at their latest pull time, that wins ties.
-    """
-    rows = old.unionByName(new)
-    recency = "struct(date_pulled, response_id IS NULL AS is_stored, response_id)"
-    fetches = rows.groupBy("source_game_id", "response_id").agg(*named(date_pulled="max(date_pulled)"))
-    winners = fetches.groupBy("source_game_id").agg(*named(response_id=f"max({recency}).response_id"))
-    return lookup(rows, winners, ["source_game_id", "response_id"], "left_semi", nulls_match=True)
+def _decoded(responses: DataFrame) -> DataFrame:
+    return with_columns(decode_charting(responses), outcome="if(reject IS NULL, 'loaded', 'quarantined')")

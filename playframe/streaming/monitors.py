@@ -1,22 +1,27 @@
 """Streams that watch the feed: its daily health, its retries and the games that need another pull."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from playframe.functions.times import period_number, utc_date
 from playframe.operators.columns import named, with_columns
-from playframe.operators.joins import replace_groups
 from playframe.plans.feed import IS_ANSWERED, REQUEST, charting_plays, each_once, good_records, schedule_records
 from playframe.plans.schedule import GAME, chartable_games, is_stale, normalize_schedule
 from playframe.schemas import FEED_RESPONSES, only
-from playframe.sources.versioned import VersionedTable
-from playframe.streaming.base import StreamJob, game_part, merge_into
+from playframe.sources.keyed import KeyedTable
+from playframe.streaming.base import MAX_PARTS, StreamJob, game_part, merge_into
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 BURST_GAP_SECONDS = 600
 
+# Attempts are parted by quarter of a year and, within it, by a hash of the whole request.
+_PERIODS_PER_QUARTER = 91 * 86_400 // BURST_GAP_SECONDS
+_PARTS_PER_QUARTER = 4
+_ATTEMPT_PART = (
+    f"pmod(period DIV {_PERIODS_PER_QUARTER} * {_PARTS_PER_QUARTER}"
+    f" + pmod(xxhash64({', '.join(REQUEST)}), {_PARTS_PER_QUARTER}), {MAX_PARTS})"
+)
+
 
 class FeedHealth(StreamJob):
     """Counts responses, failures, empty answers, records and late landings per endpoint and day."""
@@ -24,10 +29,10 @@ class FeedHealth(StreamJob):
     inputs = {"feed_responses": FEED_RESPONSES}
 
     @property
-    def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/days", "Daily health of the source's feed")
+    def table(self) -> KeyedTable:
+        return self.keyed_table("days", "Daily health of the source's feed", ["endpoint", "fetch_day"])
 
-    def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, responses: DataFrame) -> DataStreamWriter:
         # Bodies are measured before copies are dropped, so that they are never shuffled.
         measured = responses.select(
             "response_id",
@@ -38,8 +43,7 @@ class FeedHealth(StreamJob):
                 is_late=f"landed_at > fetched_at + {LATE_AFTER}",
             ),
         )
-        day = ["endpoint", "fetch_day"]
-        days = each_once(measured).groupBy(*day).agg(
+        days = each_once(measured).groupBy(*self.table.keys).agg(
             *named(
                 n_responses="count(*)",
                 n_failed="count_if(n_records IS NULL)",
@@ -48,7 +52,7 @@ class FeedHealth(StreamJob):
                 n_late="count_if(is_late)",
             )
         )
-        return {"days": merge_into(self.table, days, partial(replace_groups, keys=day))}
+        return merge_into(self.table, days)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -60,62 +64,58 @@ class StaleGames(StreamJob):
     inputs = {"feed_responses": FEED_RESPONSES}
 
     @property
-    def table(self) -> VersionedTable:
+    def table(self) -> KeyedTable:
         description = "When each game last changed and was last pulled"
-        return VersionedTable(self.spark, f"{self.folder}/games", description, game_part("source_game_id"))
+        return self.keyed_table("games", description, GAME, game_part("source_game_id"))
 
-    def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, responses: DataFrame) -> DataStreamWriter:
         listings = normalize_schedule(schedule_records(responses)).select(*GAME, "updated")
         pulls = charting_plays(responses, GAME).select(*GAME, "date_pulled")
         events = listings.unionByName(pulls, allowMissingColumns=True)
         games = events.groupBy(*GAME).agg(*named(updated="max(updated)", last_pulled="max(date_pulled)"))
-        return {"games": merge_into(self.table, games, partial(replace_groups, keys=GAME))}
+        return merge_into(self.table, games)
 
     def result(self) -> DataFrame:
         return with_columns(chartable_games(self.table.read()), is_stale=is_stale("last_pulled", "updated"))
 
 
 class RetryBursts(StreamJob):
-    """Groups the attempts at each request into bursts, and tells whether each ended in an answer."""
+    """Groups the attempts at each request into bursts, and tells whether each ended in an answer.
+
+    Attempts within one gap-long period belong to one burst, so the table keeps a sum per request and period. The
+    calendar bounds a request's periods, however many attempts it had, and reading joins them into bursts.
+    """
 
     inputs = {"feed_responses": only(FEED_RESPONSES, "response_id", *REQUEST, "fetched_at", "status")}
 
     @property
-    def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/bursts", "Bursts of retries", game_part("req_gid"))
+    def table(self) -> KeyedTable:
+        return self.keyed_table("attempts", "Attempts per request and period", [*REQUEST, "period"], _ATTEMPT_PART)
 
-    def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, responses: DataFrame) -> DataStreamWriter:
         attempts = each_once(responses).select(
             *REQUEST,
             *named(
+                period=period_number("fetched_at", BURST_GAP_SECONDS),
                 started_at="fetched_at",
                 last=f"struct(fetched_at, response_id, {IS_ANSWERED} AS answered)",
                 n_attempts="1L",
                 n_errors=f"bigint(NOT {IS_ANSWERED})",
             ),
         )
-        return {"bursts": merge_into(self.table, attempts, merge_bursts)}
+        return merge_into(self.table, attempts, lambda old, new: _sum_attempts(old.unionByName(new), "period"))
 
     def result(self) -> DataFrame:
-        return self.table.read().selectExpr(
+        in_order = f"PARTITION BY {', '.join(REQUEST)} ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        reach = f"max(last.fetched_at) OVER ({in_order} 1 PRECEDING) + INTERVAL {BURST_GAP_SECONDS} SECONDS"
+        marked = with_columns(self.table.read(), is_start=f"started_at > {reach}")
+        numbered = with_columns(marked, burst=f"count_if(is_start) OVER ({in_order} CURRENT ROW)")
+        return _sum_attempts(numbered, "burst").selectExpr(
             *REQUEST, "started_at", "last.fetched_at AS ended_at", "n_attempts", "n_errors", "last.answered"
         )
 
 
-def merge_bursts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Join the bursts of a request that lie within the gap of each other; a late one can bridge two.
-
-    Bursts that start in the same gap-long period belong together and are summed first. The calendar then
-    bounds the rows of one request, however many attempts it had.
-    """
-    totals = named(
-        started_at="min(started_at)", last="max(last)", n_attempts="sum(n_attempts)", n_errors="sum(n_errors)"
+def _sum_attempts(attempts: DataFrame, stretch: str) -> DataFrame:
+    return attempts.groupBy(*REQUEST, stretch).agg(
+        *named(started_at="min(started_at)", last="max(last)", n_attempts="sum(n_attempts)", n_errors="sum(n_errors)")
     )
-    period = named(period=period_number("started_at", BURST_GAP_SECONDS))
-    pieces = old.unionByName(new).groupBy(*REQUEST, *period).agg(*totals)
-
-    in_order = f"PARTITION BY {', '.join(REQUEST)} ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    reach = f"max(last.fetched_at) OVER ({in_order} 1 PRECEDING) + INTERVAL {BURST_GAP_SECONDS} SECONDS"
-    marked = with_columns(pieces, is_start=f"started_at > {reach}")
-    numbered = with_columns(marked, burst=f"count_if(is_start) OVER ({in_order} CURRENT ROW)")
-    return numbered.groupBy(*REQUEST, "burst").agg(*totals).drop("burst")

@@ -1,19 +1,17 @@
 """Streams of participation deliveries."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import repeat_rows
-from playframe.operators.joins import all_present, lookup, replace_groups
+from playframe.operators.joins import all_present, keep_matching, lookup
 from playframe.operators.windows import id_block
 from playframe.plans.charting import convert_charting
 from playframe.plans.players import DELIVERED_PLAY, slot_arrays
 from playframe.schemas import CHARTING_RAW, PARTICIPATION_RAW, only
-from playframe.sources.versioned import VersionedTable
-from playframe.streaming.base import StreamJob, for_each_batch, game_part, merge_batch, merge_into, play_part
+from playframe.sources.keyed import KeyedTable
+from playframe.streaming.base import Batch, StreamJob, for_each_batch, game_part, merge_batch, merge_into, play_part
 
 _PLAYER = ["season", "player_id"]
 _PLAYER_GAME = [*_PLAYER, "gameid"]
@@ -29,39 +27,41 @@ class SnapTotals(StreamJob):
     inputs = {"participation_raw": only(PARTICIPATION_RAW, *DELIVERED_PLAY, "gsisid")}
 
     @property
-    def games(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/games", "Snaps per player and game", game_part("gameid"))
+    def games(self) -> KeyedTable:
+        return self.keyed_table("games", "Snaps per player and game", [*_PLAYER_GAME, "block"], game_part("gameid"))
 
     @property
-    def totals(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/totals", "Snaps per player and season", "season")
+    def totals(self) -> KeyedTable:
+        return self.keyed_table("totals", "Snaps per player and season", _PLAYER, "season")
 
-    def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, raw: DataFrame) -> DataStreamWriter:
         plays = slot_arrays(raw.where(all_present(DELIVERED_PLAY)), DELIVERED_PLAY, ["player_id"])
         snaps = with_columns(plays, player_id="explode_outer(player_ids)").where("player_id <> ''")
         counts = snaps.groupBy(*_PLAYER_GAME, *named(block=id_block("playid"))).agg(
             *named(n_snaps="size(collect_set(playid))")
         )
-        return {"totals": for_each_batch(counts, self._apply)}
+        return for_each_batch(counts, self._apply)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _apply(self, counts: DataFrame, batch_id: int) -> None:
+    def _apply(self, counts: DataFrame, batch: Batch) -> None:
         """Add the batch's gains to the totals, then save its counts.
 
         Gains are measured against the saved counts, so those must move last for a repeat to be safe.
         """
-        saved = self.games.read(self.games.parts_of(counts)) if self.games.current() else counts.limit(0)
-        merge_batch(self.totals, counts, batch_id, partial(_add_gains, saved=saved))
-        merge_batch(self.games, counts, batch_id, partial(replace_groups, keys=[*_PLAYER_GAME, "block"]))
+        saved = self.games.read(self.games.files.parts_of(counts)) if self.games.files.current() else counts.limit(0)
+        saved = keep_matching(saved, counts, _PLAYER_GAME)
+        merge_batch(self.totals, counts, batch, lambda totals, _: _add_gains(totals, counts, saved))
+        merge_batch(self.games, counts, batch)
 
 
 class PlayMatch(StreamJob):
     """Matches participation rows with charting rows by play id, however far apart they arrive.
 
     An outer stream join needs a watermark, cannot take back an unmatched row and keeps a hot id in one task.
-    So both sides are kept in a table, and each batch matches again the id ranges that it touches.
+    So both sides are kept in a table, and each batch matches again the ids that it touches. A play without an id
+    can never match, and is a key of its own.
     """
 
     inputs = {
@@ -70,16 +70,17 @@ class PlayMatch(StreamJob):
     }
 
     @property
-    def table(self) -> VersionedTable:
+    def table(self) -> KeyedTable:
         """Every distinct ``charted`` row, and every distinct ``play`` with its matches; copies are counted."""
-        return VersionedTable(self.spark, f"{self.folder}/matches", "Participation with charting", play_part("pid"))
+        return self.keyed_table("matches", "Participation with charting", ["pid", "lone_play"], play_part("pid"))
 
-    def writers(self, raw: DataFrame, charting_raw: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, raw: DataFrame, charting_raw: DataFrame) -> DataStreamWriter:
         plays = raw.selectExpr("pid", "struct(season, gameid, playid) AS play", "1L AS n_plays")
         charted = convert_charting(charting_raw, ["game_key", "source_play_id", "n_pass_rushers"]).selectExpr(
             "source_play_id AS pid", "struct(game_key, n_pass_rushers) AS charted", "1L AS n_charted"
         )
-        return {"matches": merge_into(self.table, plays.unionByName(charted, allowMissingColumns=True), _rematch)}
+        rows = plays.unionByName(charted.where("pid IS NOT NULL"), allowMissingColumns=True)
+        return merge_into(self.table, _with_lone_play(rows), _rematch)
 
     def result(self) -> DataFrame:
         plays = with_columns(self.table.read().where("n_plays > 0"), n_rows="n_plays * coalesce(n_charted, 1)")
@@ -94,7 +95,11 @@ def _rematch(old: DataFrame, new: DataFrame) -> DataFrame:
     plays = plays.groupBy("pid", "play").agg(*named(n_plays="sum(n_plays)"))
     charted = old.unionByName(new).where("n_plays IS NULL")
     charted = charted.groupBy("pid", "charted").agg(*named(n_charted="sum(n_charted)"))
-    return lookup(plays, charted, ["pid"]).unionByName(charted, allowMissingColumns=True)
+    return _with_lone_play(lookup(plays, charted, ["pid"]).unionByName(charted, allowMissingColumns=True))
+
+
+def _with_lone_play(rows: DataFrame) -> DataFrame:
+    return with_columns(rows, lone_play="if(pid IS NULL, play, NULL)")
 
 
 def _add_gains(totals: DataFrame, counts: DataFrame, saved: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playframe.sources.scratch import scratch_folder
 from playframe.sources.tables import read_table
+from playframe.streaming.base import StreamJob
 from playframe.streaming.charting import ChartingIngest, GameUpsert
 from playframe.streaming.monitors import FeedHealth, RetryBursts, StaleGames
 from playframe.streaming.participation import PlayMatch, SnapTotals
@@ -12,39 +13,44 @@ from playframe.streaming.replay import replay
 
 def stream_charting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed plays, appended exactly once as responses land."""
-    return replay(ChartingIngest(spark, *_folders(spark)), data_dir)
+    return _rehearse(ChartingIngest(spark, *_folders(spark)), data_dir)
 
 
 def stream_game_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored snapshot with whole games replaced by their newest response."""
     job = GameUpsert(spark, *_folders(spark))
     job.begin_with(read_table(spark, data_dir, "charting_store"))
-    return replay(job, data_dir)
+    return _rehearse(job, data_dir)
 
 
 def stream_stale_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which games need another pull, according to the schedule and charting responses."""
-    return replay(StaleGames(spark, *_folders(spark)), data_dir)
+    return _rehearse(StaleGames(spark, *_folders(spark)), data_dir)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses, failures, records and late landings by day."""
-    return replay(FeedHealth(spark, *_folders(spark)), data_dir)
+    return _rehearse(FeedHealth(spark, *_folders(spark)), data_dir)
 
 
 def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of retries, and whether each ended in an answer."""
-    return replay(RetryBursts(spark, *_folders(spark)), data_dir)
+    return _rehearse(RetryBursts(spark, *_folders(spark)), data_dir)
 
 
 def stream_snap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's snaps and games per season."""
-    return replay(SnapTotals(spark, *_folders(spark)), data_dir)
+    return _rehearse(SnapTotals(spark, *_folders(spark)), data_dir)
 
 
 def stream_play_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Participation rows with their charting, whichever arrived first."""
-    return replay(PlayMatch(spark, *_folders(spark)), data_dir)
+    return _rehearse(PlayMatch(spark, *_folders(spark)), data_dir)
+
+
+def _rehearse(job: StreamJob, data_dir: str) -> DataFrame:
+    """A rehearsal's checkpoint is thrown away, so one state partition per core is enough."""
+    return replay(job, data_dir, state_partitions=job.spark.sparkContext.defaultParallelism)
 
 
 def _folders(spark: SparkSession) -> tuple[str, str]:

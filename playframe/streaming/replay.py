@@ -1,25 +1,18 @@
 """Runs a streaming job over stored tables, to backfill it or to rehearse it before it goes live."""
 
-import threading
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
 from playframe.operators.columns import with_columns
 from playframe.sources.files import Location
-from playframe.sources.tables import BYTES_PER_COSTLY_TASK, read_table
-from playframe.streaming.base import StreamJob, await_queries
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_PARTITION = 4 << 20
-_SETTING_LOCK = threading.Lock()
+from playframe.sources.tables import read_table
+from playframe.streaming.base import StreamJob
 
 
-def replay(job: StreamJob, data_dir: str, n_deliveries: int = 3) -> DataFrame:
+def replay(job: StreamJob, data_dir: str, state_partitions: int | None = None, n_deliveries: int = 3) -> DataFrame:
     """Land the job's input tables in several deliveries, and return its result.
 
     Rows are dealt out in turn, so every delivery has early and late ones. The job stops after each
-    delivery and is started again from its checkpoint.
+    delivery and is started again from its checkpoint. ``state_partitions`` is as for ``StreamJob.start``.
     """
     spark, waiting = job.spark, f"{job.landing}/_waiting"
     for name, schema in job.inputs.items():
@@ -30,28 +23,10 @@ def replay(job: StreamJob, data_dir: str, n_deliveries: int = 3) -> DataFrame:
             # An empty delivery still gives the job a first batch, and so its tables.
             rows.limit(0).write.parquet(f"{waiting}/{name}/turn=0")
 
-    n_partitions = _partitions_for(spark, Location(spark, waiting).size())
     for turn in range(n_deliveries):
         for name in job.inputs:
             delivery = Location(spark, f"{waiting}/{name}/turn={turn}")
             if delivery.exists():
                 delivery.move_to(f"{job.landing}/{name}/delivery-{turn}")
-        await_queries(_start(job, n_partitions))
+        job.start(state_partitions=state_partitions).awaitTermination()
     return job.result()
-
-
-def _partitions_for(spark: SparkSession, n_bytes: int) -> int:
-    """Few partitions for a small input: each one writes state files in every batch, even if it is empty."""
-    to_fill_cores = min(n_bytes // BYTES_PER_COSTLY_TASK, spark.sparkContext.defaultParallelism)
-    return max(2, to_fill_cores, n_bytes // _BYTES_PER_PARTITION)
-
-
-def _start(job: StreamJob, n_partitions: int) -> list[StreamingQuery]:
-    """A query copies the session's settings as it starts, so the session is changed only for that moment."""
-    with _SETTING_LOCK:
-        configured = job.spark.conf.get(_PARTITIONS)
-        job.spark.conf.set(_PARTITIONS, min(int(configured), n_partitions))
-        try:
-            return job.start()
-        finally:
-            job.spark.conf.set(_PARTITIONS, configured)

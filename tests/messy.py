@@ -49,6 +49,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 
     tables = {name: _damaged(rng, name, rows) for name, rows in tables.items()}
     return tables | {
+        "charting_reissue": [play for play in tables["charting_raw"] if play.get("year") == "2024"],
         "published_game_ids": published + published[:2],
         "feed_responses": _responses(rng, tables["schedule_raw"], tables["charting_raw"]),
         "field_docs": [

@@ -28,7 +28,8 @@ def test_from_import_to_publication(spark, run, messy_dir, tmp_path):
         snapshot = Archive(spark, str(tmp_path)).snapshot.read().toArrow()
         assert_same_rows(connection, snapshot, definition("charting_refresh"))
 
-    assert run(f"publish participation {where} --season 2022 --latest-season 2025") == (1, {"refused": "unsupported"})
+    refusal = {"published": [], "refused": {"2022": "unsupported"}}
+    assert run(f"publish participation {where} --season 2022 --latest-season 2025") == (1, refusal)
     publish = f"publish participation {where} --season 2023 --latest-season 2025"
     assert run(f"{publish} --dedupe") == (0, {"published": [2023]})
     assert run(f"play-ids --archive {tmp_path} --out {tmp_path}/ids") == (0, {"rows": len(snapshot)})

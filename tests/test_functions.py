@@ -154,17 +154,17 @@ def test_damaged_json_is_judged_like_the_standard_library_does(spark):
             return None
 
     expected = {text: values(text) for text in texts}
-    records = json_text.typed_records(json_text.quote_decimals("value"), StructType().add("a", "string"))
+    records = json_text.typed_records(json_text.quote_numbers("value"), StructType().add("a", "string"))
     assert_gives(spark, f"{records}.a", expected)
     for is_good in (
         json_text.is_well_formed("value"),
         f"{json_text.typed_records('value', StructType())} IS NOT NULL",
-        f"{json_text.untyped_records('value')} IS NOT NULL",
+        f"{json_text.field_types('value')} IS NOT NULL",
     ):
         assert_gives(spark, is_good, {text: found is not None for text, found in expected.items()})
 
 
 def test_json_types(spark):
     values = {"string": "5", "number": -1.5, "boolean": False, "null": None, "array": [], "object": {"a": 1}}
-    expression = json_text.json_type(f"{json_text.untyped_records('value')}[0]['x']")
+    expression = f"{json_text.field_types('value')}[0][0].json_type"
     assert_gives(spark, expression, {json.dumps([{"x": value}]): name for name, value in values.items()})

@@ -15,7 +15,7 @@ from playframe.jobs.participation import publish_participation
 from playframe.operators.columns import dataset_description
 from playframe.plans.queries import LINK_INPUTS
 from playframe.schemas import CHARTING
-from playframe.sources import versioned
+from playframe.sources import published
 from playframe.sources.tables import read_tables
 from tests.support import assert_same_rows, definition, duckdb_over, files_in, frame, rows_of, table, utc
 
@@ -56,14 +56,14 @@ def plays_in(rows):
 
 
 def test_a_refresh_replaces_whole_games_and_only_touched_seasons(archive, source):
-    untouched = archive.charting.read(["2022"]).inputFiles()
+    untouched = archive.charting.read([2022]).inputFiles()
     report = refresh_charting(archive, *source, NOW)
 
     assert report.wrote and report.published == [2023, 2026]
     assert plays_in(archive.snapshot.read()) == [*PUBLISHED_AFTER_REFRESH, ("k", EARLY)]
     for file_format in ("parquet", "csv"):
         assert plays_in(archive.charting.read(file_format=file_format)) == PUBLISHED_AFTER_REFRESH
-    assert archive.charting.read(["2022"]).inputFiles() == untouched
+    assert archive.charting.read([2022]).inputFiles() == untouched
     assert dataset_description(archive.charting.read()) == CHARTING_DESCRIPTION
 
 
@@ -83,7 +83,7 @@ def test_excluded_games_are_a_parameter(archive, source):
 def test_a_refresh_that_fails_while_publishing_is_finished_by_the_next(spark, archive, source, tmp_path, monkeypatch):
     before = plays_in(archive.charting.read())
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(versioned, "csv_writer", lambda rows: 1 / 0)
+        broken.setattr(published, "csv_writer", lambda rows: 1 / 0)
         refresh_charting(archive, *source, NOW)
     assert plays_in(archive.charting.read()) == before
 
@@ -120,21 +120,21 @@ def test_links_before_and_after_a_refresh(spark, messy_dir):
 def test_participation_replaces_only_its_season_and_only_if_it_passes(spark, messy_dir, tmp_path):
     archive = Archive(spark, str(tmp_path))
     raw, stored, log = read_tables(spark, messy_dir, *LINK_INPUTS)
-    assert publish_participation(archive, raw, stored, log.limit(0), 2024, 2026) == "published"
-    other_season = archive.participation(2024).read().inputFiles()
+    assert publish_participation(archive, raw, stored, log.limit(0), [2024], 2026) == {2024: "published"}
+    other_season = archive.participation.read([2024]).inputFiles()
     for _ in range(2):
-        assert publish_participation(archive, raw, stored, log, 2023, 2026) == "published"
+        assert publish_participation(archive, raw, stored, log, [2023], 2026) == {2023: "published"}
 
-    assert archive.participation(2024).read().inputFiles() == other_season
-    assert dataset_description(archive.participation(2023).read()) == PARTICIPATION_DESCRIPTION
+    assert archive.participation.read([2024]).inputFiles() == other_season
+    assert dataset_description(archive.participation.read([2023])) == PARTICIPATION_DESCRIPTION
     with duckdb_over(messy_dir) as connection:
         expected = f"SELECT * EXCLUDE (season) FROM ({definition('season_participation')}) WHERE season = 2023"
-        assert_same_rows(connection, archive.participation(2023).read(file_format="csv").toArrow(), expected)
+        assert_same_rows(connection, archive.participation.read([2023], "csv").toArrow(), expected)
 
     files = files_in(tmp_path)
-    assert publish_participation(archive, raw, stored, log.union(log), 2023, 2026) == "not_one_to_one"
+    assert publish_participation(archive, raw, stored, log.union(log), [2023], 2026) == {2023: "not_one_to_one"}
     with pytest.raises(ValueError, match="job type"):
-        publish_participation(archive, raw, stored, log, 2023, 2026, job_type="charting")
+        publish_participation(archive, raw, stored, log, [2023], 2026, job_type="charting")
     assert files_in(tmp_path) == files
 
 
@@ -153,7 +153,7 @@ def test_when_the_game_crosswalk_is_written(spark, tmp_path, old_ids, new_ids, o
     (tmp_path / "old.csv").write_text("game_key,source_game_id\n" + "".join(f"old,{n}\n" for n in old_ids))
     schedule = frame(spark, "game_key string, source_game_id long, season int", [("key", n, 2022) for n in new_ids])
     earlier = read_game_ids(spark, f"{tmp_path}/old.csv")
-    assert publish_game_ids(schedule, earlier, f"{tmp_path}/new", only_on_removal, single_file=True).wrote == wrote
+    assert publish_game_ids(schedule, f"{tmp_path}/new", earlier, only_on_removal, single_file=True).wrote == wrote
 
     lines = [line for file in tmp_path.glob("new/*.csv") for line in file.read_text().splitlines()]
     assert lines == (["game_key,source_game_id", *(f"key,{n}" for n in sorted(new_ids)[::-1])] if wrote else [])

@@ -8,7 +8,7 @@ from playframe.analytics import queries as analytics
 from playframe.operators.joins import lookup
 from playframe.plans import queries as plans
 from playframe.sources.responses import read_response_files
-from tests.support import utc
+from tests.support import data_dir, utc
 
 
 def executed_plan(rows) -> str:
@@ -32,8 +32,8 @@ def like_a_large_table(settings):
 @pytest.mark.parametrize(
     "query", [plans.schedule_normalize, plans.charting_normalize, plans.participation_decode, plans.player_slots]
 )
-def test_conversions_need_neither_a_shuffle_nor_python(spark, messy_dir, query):
-    assert not re.search("Exchange|Python", executed_plan(query(spark, messy_dir)))
+def test_conversions_need_neither_a_shuffle_nor_python(spark, query):
+    assert not re.search("Exchange|Python", executed_plan(query(spark, data_dir("sf0.1"))))
 
 
 def test_personnel_reads_the_slots_once_and_forces_no_broadcast(spark, messy_dir):

@@ -52,7 +52,7 @@ def test_a_missing_column_fails_the_read(spark, tmp_path):
 
 @pytest.fixture
 def versioned(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "Test rows", "season", with_csv=True)
+    table = VersionedTable(spark, str(tmp_path), "Test rows", "season")
     table.replace(frame(spark, "season int, value string", [(1, "a"), (2, "b"), (3, ""), (None, "d")]))
     return table
 
@@ -62,11 +62,11 @@ def test_replacing_parts_keeps_the_others_and_every_old_file(spark, tmp_path, ve
     versioned.replace(frame(spark, "season int, value string", [(1, "new")]), ["1", "2"])
 
     expected = [(None, "d"), (1, "new"), (3, "")]
-    assert rows_of(versioned.read()) == rows_of(versioned.read(file_format="csv")) == expected
+    assert rows_of(versioned.read()) == expected
     assert opened_before.count() == 4
     assert files.items() <= files_in(tmp_path).items()
     superseded = [folder.rpartition("/")[2] for folder in versioned.superseded_folders()]
-    assert superseded == ["part=1", "part=2"] * 2
+    assert superseded == ["part=1", "part=2"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, versioned):
@@ -89,7 +89,7 @@ def test_the_slower_of_two_writers_is_refused(versioned, monkeypatch):
 
 def test_the_description_is_in_the_parquet_files(spark, versioned):
     assert dataset_description(spark.read.parquet(versioned.read().inputFiles()[0])) == "Test rows"
-    assert dataset_description(versioned.read(file_format="csv")) == "Test rows"
+    assert dataset_description(versioned.read()) == "Test rows"
 
 
 def test_responses_from_a_folder_of_bodies(spark, tmp_path):

@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playframe.sources.versioned import VersionedTable
-from playframe.streaming.base import await_queries
 from playframe.streaming.charting import ChartingIngest, GameUpsert
 from playframe.streaming.monitors import RetryBursts
 from playframe.streaming.participation import PlayMatch, SnapTotals
@@ -28,7 +27,7 @@ def deliver(spark, tmp_path):
             folder = tmp_path / "landing" / name
             folder.mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{uuid.uuid4().hex}.parquet")
-        await_queries(job.start())
+        job.start(state_partitions=2).awaitTermination()
         return job.result()
 
     return run
@@ -37,14 +36,14 @@ def deliver(spark, tmp_path):
 @pytest.fixture
 def crash_after_next_commit(monkeypatch):
     """Arms a failure that strikes once, when a table has committed but its batch has not."""
-    commit = VersionedTable.replace
+    commit = VersionedTable.append
 
     def commit_and_crash(*args):
         monkeypatch.undo()
         commit(*args)
         raise OSError("on purpose")
 
-    return lambda: monkeypatch.setattr(VersionedTable, "replace", commit_and_crash)
+    return lambda: monkeypatch.setattr(VersionedTable, "append", commit_and_crash)
 
 
 def response(response_id, second, plays=(), status=200):
@@ -59,7 +58,8 @@ def test_redelivered_responses_are_ingested_and_quarantined_once(spark, deliver,
     deliver(ChartingIngest, feed_responses=[good, good, bad])
     plays = deliver(ChartingIngest, feed_responses=[good, bad, response(3, -10**8, [(2, 3)])])
     assert rows_of(plays, "response_id", "record_no", "season") == [(1, 1, 2024), (1, 2, 2024), (3, 1, 2024)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/job/quarantine"), "response_id", "body") == [(2, bad["body"])]
+    quarantine = ChartingIngest(spark, f"{tmp_path}/landing", f"{tmp_path}/job").quarantine()
+    assert rows_of(quarantine, "response_id", "body") == [(2, bad["body"])]
 
 
 def test_only_a_newer_fetch_replaces_a_game(spark, deliver, tmp_path):
