@@ -40,7 +40,7 @@ def fit_token_weights(*labelled: DataFrame, max_pages: int = 150) -> Weights:
                 page = list(tokens(html))
                 zone_of = zones(page)
                 for token in page:
-                    for zone in {zone_of[token.in_article], UNMARKED}:
+                    for zone in {zone_of[token.mark], UNMARKED}:
                         for sort in (token.sort, None):
                             counts[token.is_text, zone, sort, start <= token.position < end] += token.count
         yield pa.RecordBatch.from_struct_array(pa.array([(*key, n) for key, n in counts.items()], _COUNTS))
@@ -77,7 +77,7 @@ def main_text(html: str, weights: Weights) -> str:
     def weight(is_text: bool, zone: str, sort: str) -> float:
         return weights.get((is_text, zone, sort)) or weights.get((is_text, zone, None), 1 if is_text else -1)
 
-    region = best_run(token.count * weight(token.is_text, zone_of[token.in_article], token.sort) for token in page)
+    region = best_run(token.count * weight(token.is_text, zone_of[token.mark], token.sort) for token in page)
     return " ".join("".join(token.text for token in page[region]).split())
 
 

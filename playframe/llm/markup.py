@@ -9,6 +9,12 @@ from typing import NamedTuple
 # Where a token lies: in or outside what the page marks as its article, or in a page that marks none.
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 
+# How plainly an element is marked as content: not at all, by its name or as ``main``, or as ``article``.
+_NO_MARK, _LOOSE_MARK, _ARTICLE_MARK = range(3)
+
+# A mark is believed if it covers this share of the page's running text.
+_LEAST_MARKED_SHARE = 0.2
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
       | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -18,6 +24,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_TITLE_AHEAD = re.compile(r"(?:(?!</article).){0,300}?<h1", re.DOTALL | re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 # Elements by their part in HTML.
@@ -28,7 +35,7 @@ _INLINE = frozenset(
 )
 _ENDED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ALIKE = {
-    **dict.fromkeys(["h1", "h2", "h3", "h4", "h5", "h6"], "heading"),
+    **dict.fromkeys(["h2", "h3", "h4", "h5", "h6"], "heading"),
     **dict.fromkeys(["blockquote", "pre"], "p"),
     **dict.fromkeys(["ul", "ol", "dl", "li", "dt", "dd"], "list"),
     **dict.fromkeys(["thead", "tbody", "tfoot", "tr", "td", "th", "caption"], "table"),
@@ -53,7 +60,7 @@ class Token(NamedTuple):
     position: int
     is_text: bool
     sort: str
-    in_article: bool
+    mark: int
     count: int
     text: str
 
@@ -62,7 +69,7 @@ class _Element(NamedTuple):
     name: str = ""
     block: str = "body"
     in_link: bool = False
-    in_article: bool = False
+    mark: int = _NO_MARK
     in_furniture: bool = False
 
 
@@ -76,12 +83,12 @@ class _OpenElements:
     def top(self) -> _Element:
         return self._stack[-1]
 
-    def open(self, name: str, attributes: str) -> _Element:
+    def open(self, name: str, attributes: str, titled: bool) -> _Element:
         if name not in _INLINE and name != "br":
             self.close("p")
             if self.top.name in _ENDED_BY_SIBLING.get(name, ()):
                 self.close(self.top.name)
-        element = _child(self.top, name, attributes)
+        element = _child(self.top, name, attributes, titled)
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
             self._stack.append(element)
             self._depths[name] += 1
@@ -107,19 +114,26 @@ def tokens(html: str) -> Iterator[Token]:
         position = match.end()
         if name := (match["name"] or "").lower():
             around = elements.top
-            element = elements.close(name) if match["closes"] else elements.open(name, match["attributes"])
+            titled = name == "article" and bool(_TITLE_AHEAD.match(html, position))
+            element = elements.close(name) if match["closes"] else elements.open(name, match["attributes"], titled)
             if not (around.in_furniture and elements.top.in_furniture):
                 sort = "furniture" if element.in_furniture else _ALIKE.get(name, name)
-                within = around.in_article and elements.top.in_article
-                yield Token(match.start(), False, sort, within, 1, "" if name in _INLINE else " ")
+                mark = min(around.mark, elements.top.mark)
+                yield Token(match.start(), False, sort, mark, 1, "" if name in _INLINE else " ")
     if position < len(html) and not elements.top.in_furniture:
         yield _text_token(html[position:], position, elements.top)
 
 
-def zones(page: list[Token]) -> dict[bool, str]:
-    """The zone that each value of ``in_article`` means in this page."""
-    marked = any(token.in_article and token.is_text and token.count for token in page)
-    return {True: INSIDE, False: OUTSIDE} if marked else {True: UNMARKED, False: UNMARKED}
+def zones(page: list[Token]) -> list[str]:
+    """The zone of each mark in this page. The article is the plainest mark that has the title or enough of the text."""
+    running = [token for token in page if token.is_text and token.count and token.sort != "link"]
+    enough = _LEAST_MARKED_SHARE * sum(token.count for token in running)
+    for mark in (_ARTICLE_MARK, _LOOSE_MARK):
+        marked = [token for token in running if token.mark >= mark]
+        has_title = mark == _ARTICLE_MARK and any(token.sort == "h1" for token in marked)
+        if has_title or sum(token.count for token in marked) > enough:
+            return [INSIDE if other >= mark else OUTSIDE for other in range(_ARTICLE_MARK + 1)]
+    return [UNMARKED] * (_ARTICLE_MARK + 1)
 
 
 def _text_token(raw: str, position: int, element: _Element) -> Token:
@@ -127,23 +141,25 @@ def _text_token(raw: str, position: int, element: _Element) -> Token:
     text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
     # Scripts that are written without spaces still count by their length.
     count = max(len(text.split()), 0 if text.isascii() else len(text.strip()) // 10)
-    return Token(position, True, "link" if element.in_link else element.block, element.in_article, count, text)
+    return Token(position, True, "link" if element.in_link else element.block, element.mark, count, text)
 
 
-def _child(parent: _Element, name: str, attributes: str) -> _Element:
+def _child(parent: _Element, name: str, attributes: str, titled: bool) -> _Element:
     words = _marking_words(attributes) if attributes and name not in ("html", "body") else frozenset()
     furniture = name in _FURNITURE_ELEMENTS or "hidden" in words or not words.isdisjoint(_FURNITURE_WORDS)
     # An article's own header holds its title.
     if name == "header" or "header" in words:
-        furniture |= not parent.in_article and words.isdisjoint(_ARTICLE_WORDS - {"main"})
-    article = name in ("article", "main") or name not in _INLINE and not words.isdisjoint(_ARTICLE_WORDS)
+        furniture |= not parent.mark and words.isdisjoint(_ARTICLE_WORDS - {"main"})
+    is_named = name == "main" or name not in _INLINE and not words.isdisjoint(_ARTICLE_WORDS)
+    mark = _ARTICLE_MARK if name == "article" else _LOOSE_MARK if is_named else _NO_MARK
+    # Some pages wrap everything in a form or in a box named after their sidebar, or leave a menu unclosed.
+    breaks_out = titled or name == "main" or (name, parent.name) == ("article", "form")
     return _Element(
         name,
         parent.block if name in _INLINE else _ALIKE.get(name, name),
         name == "a" or parent.in_link,
-        parent.in_article or article and not furniture,
-        # Some pages are wrapped whole in a form, or leave a menu unclosed.
-        furniture or parent.in_furniture and name != "main" and (name, parent.name) != ("article", "form"),
+        parent.mark if furniture else max(parent.mark, mark),
+        furniture or parent.in_furniture and not breaks_out,
     )
 
 

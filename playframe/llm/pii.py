@@ -30,8 +30,10 @@ _REACH = 2
 _VIEWS = 2 * _REACH + 1
 _FEWEST_SIGHTINGS = 3
 
-# Attribute numbers; the known attributes follow them.
-_LINE_EDGE, _UNKNOWN, _FIRST_KNOWN = range(3)
+# Attribute numbers: the edge of a line, then an unknown attribute of each sort, then the known ones.
+_LINE_EDGE = 0
+_UNKNOWN = np.arange(1, 5)[:, None]
+_FIRST_KNOWN = 1 + len(_UNKNOWN)
 
 _WORD = re.compile(r"\S+", re.ASCII)
 _OPENERS = "\"'<[{"

@@ -10,10 +10,11 @@ import string
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# The ways to write each kind: # is a digit, ^ a capital, w a word and W a capitalised one; G is a given name.
+# The ways to write each kind. # is a digit, N a number below 256, ^ a capital, w a word, W a capitalised one and G a
+# given name.
 _FORMS = {
     "email": ["w@w.com", "w.w@w.org", "w.##@w#.w.com", "W_w#@w-w.co.uk", "w [at] w [dot] com", "w(at)w.net"],
-    "ip": ["1##.##.#.1##", "##.1##.1##.##", "1##.1##.##.#", "#.##.##.1##", "1##.1##.1##.1##"],
+    "ip": ["N.N.N.N"],
     "card": ["################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
     "phone": ["+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+###########"],
     "national_id": ["###-##-####"],
@@ -90,6 +91,8 @@ def _spelt(rng: random.Random, symbol: str) -> str:
     match symbol:
         case "#":
             return rng.choice(string.digits)
+        case "N":
+            return str(rng.randrange(256))
         case "^":
             return rng.choice(string.ascii_uppercase)
         case "w":
