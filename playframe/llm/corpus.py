@@ -49,7 +49,10 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add a column from a table of (text key, value) with one row per key; null for the texts that it lacks.
 
     Both sides are shuffled for this join alone, so adaptive execution can split a text with very many copies.
+    The text itself is shuffled only if the caller goes on to use it.
     """
     docs = docs.drop(name)
     key = unused_name(docs, "_text_key")
-    return docs.join(findings.toDF(key, name), F.expr(f"{TEXT_KEY} <=> {key}"), "left").drop(key)
+    keyed = docs.withColumn(key, F.expr(TEXT_KEY))
+    found_key = unused_name(keyed, key)
+    return keyed.join(findings.toDF(found_key, name), F.expr(f"{key} <=> {found_key}"), "left").drop(key, found_key)
