@@ -51,10 +51,12 @@ class PartEnum:
             raise ValueError(f"the threshold must lie in (0, 1], not {threshold}")
         ratio = Fraction(threshold).limit_denominator(1_000_000)
         self._common, self._all = ratio.numerator, ratio.denominator
+        # At this width, about a third of the sets also have partners in the next band.
+        width = min(max(ratio**-3, 1.5), 2)
         self._bands = []
         smallest = 1
         while smallest < 1 << 40:
-            largest = math.floor(smallest * min(ratio**-3, 2))
+            largest = math.floor(smallest * width)
             differences = math.floor(largest * 2 * (1 - ratio) / (1 + ratio))
             spare = math.ceil(spare_share * self._most_differences(smallest))
             self._bands.append(Band(smallest, largest, (differences + spare) // 2 + 1, spare))
