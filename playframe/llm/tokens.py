@@ -22,7 +22,8 @@ TOKEN_ID = np.dtype("<u4")
 _PIECES = pa.struct(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64()}
 )
-_REMEMBERED_WORDS = 600_000
+_BATCH_BYTES = 8 << 20
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2048
 _SPACING_PROBE = " One  word,\tand\r\nthe next: it's 12 34 \n"
 
@@ -34,33 +35,41 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._encode_text(_SPACING_PROBE) == b"".join(self._encode_words(_SPACING_PROBE.split()))
-        self._known: dict[str, bytes] = {}
+        probe_ids = self._encode_words(pa.array(_SPACING_PROBE.split()))
+        self._by_word = self._encode_text(_SPACING_PROBE) == b"".join(probe_ids.to_pylist())
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, with no special tokens added."""
         if not self._by_word:
             return [self._encode_text(text) for text in texts.to_pylist()]
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in vocabulary if word not in self._known]
-        self._known.update(zip(new, self._encode_words(new)))
-        word_ids = pa.array([self._known[word] for word in vocabulary], pa.binary()).take(words.codes)
+        word_ids = self._ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
         return pc.binary_join(pa.ListArray.from_arrays(offsets_of(words.counts), word_ids), b"").to_pylist()
 
+    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        places = pc.index_in(self._words, vocabulary)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(vocabulary)), known)
+        new = vocabulary.take(unknown)
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        new_ids = [self._encode_words(new[first : first + _WORDS_PER_CALL]) for first in calls]
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *new_ids])
+        # Frequent words are met early, so the first ones are those worth keeping.
+        self._words = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS]
+        self._ids = pa.concat_arrays([self._ids, *new_ids])[:_REMEMBERED_WORDS]
+        return ids.take(np.concatenate([known, unknown]).argsort())
+
     def _encode_text(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * TOKEN_ID.itemsize).tolist()
-            yield from (ids[start:end] for start, end in zip(bounds, bounds[1:]))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoding = self._tokenizer.encode(
+            words.to_numpy(zero_copy_only=False).tolist(), is_pretokenized=True, add_special_tokens=False
+        )
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
+        buffers = pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.array(encoding.ids, TOKEN_ID))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -88,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer: Path | str, end_id: int, piece_toke
         encoder = Encoder(definition.value)
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for texts in in_batches(batch["text"]):
+            for texts in in_batches(batch["text"], _BATCH_BYTES):
                 pieces = [piece for ids in encoder.encode(texts) for piece in cut(next(doc_ids), ids + ending)]
                 yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECES))
 
