@@ -75,6 +75,20 @@ def test_a_further_refresh_writes_nothing(archive, source, tmp_path):
     assert files_in(tmp_path) == files
 
 
+def test_a_game_that_lands_late_is_loaded_at_the_same_pull_time(archive, source):
+    schedule, raw = source
+    refresh_charting(archive, schedule, raw.where("gid <> 1"), NOW)
+    assert refresh_charting(archive, schedule, raw, NOW).changes == {2023: (0, 1)}
+    assert plays_in(archive.charting.read()) == PUBLISHED_AFTER_REFRESH
+
+
+def test_a_game_that_stays_stale_is_rewritten_only_if_its_rows_differ(archive, source):
+    schedule, raw = source
+    assert refresh_charting(archive, schedule, raw, EARLY).wrote
+    assert not refresh_charting(archive, schedule, raw, EARLY).wrote
+    assert refresh_charting(archive, schedule, raw.replace("a", "z"), EARLY).changes == {2023: (1, 1)}
+
+
 def test_excluded_games_are_a_parameter(archive, source):
     refresh_charting(archive, *source, NOW, excluded=[1, 2, 7])
     assert [play for play, pulled in plays_in(archive.snapshot.read()) if pulled == NOW] == ["i"]
@@ -122,8 +136,7 @@ def test_participation_replaces_only_its_season_and_only_if_it_passes(spark, mes
     raw, stored, log = read_tables(spark, messy_dir, *LINK_INPUTS)
     assert publish_participation(archive, raw, stored, log.limit(0), [2024], 2026) == {2024: "published"}
     other_season = archive.participation.read([2024]).inputFiles()
-    for _ in range(2):
-        assert publish_participation(archive, raw, stored, log, [2023], 2026) == {2023: "published"}
+    assert publish_participation(archive, raw, stored, log, [2023], 2026) == {2023: "published"}
 
     assert archive.participation.read([2024]).inputFiles() == other_season
     assert dataset_description(archive.participation.read([2023])) == PARTICIPATION_DESCRIPTION
@@ -132,6 +145,7 @@ def test_participation_replaces_only_its_season_and_only_if_it_passes(spark, mes
         assert_same_rows(connection, archive.participation.read([2023], "csv").toArrow(), expected)
 
     files = files_in(tmp_path)
+    assert publish_participation(archive, raw.repartition(3), stored, log, [2023], 2026) == {2023: "published"}
     assert publish_participation(archive, raw, stored, log.union(log), [2023], 2026) == {2023: "not_one_to_one"}
     with pytest.raises(ValueError, match="job type"):
         publish_participation(archive, raw, stored, log, [2023], 2026, job_type="charting")

@@ -147,6 +147,19 @@ def test_ridge_effects_solve_the_normal_equations(spark):
     assert dict(rows_of(fitted, "term", "effect")) == pytest.approx(dict(zip(names, expected)))
 
 
+def test_ridge_effects_over_many_terms_and_blocks(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "250"})
+    rng = np.random.default_rng(0)
+    design, targets = rng.random((2000, 400)) < np.linspace(0.03, 0.005, 400), rng.normal(size=2000)
+    design[::3, 0] = True
+    expected = np.linalg.solve(design.T @ design.astype(float) + 1000 * np.eye(400), design.T @ targets)
+    rows = [(np.flatnonzero(terms).astype(str).tolist(), 1, target) for terms, target in zip(design, targets)]
+    fitted = fit_effects(frame(spark, "terms array<string>, weight long, target double", rows), 1000.0)
+    assert {int(term): effect for term, effect in rows_of(fitted, "term", "effect")} == pytest.approx(
+        dict(enumerate(expected)), abs=1e-9
+    )
+
+
 def _scattered_points():
     rng = random.Random(0)
     scattered = [(n % 40, rng.random(), rng.random(), rng.random()) for n in range(200)]

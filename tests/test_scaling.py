@@ -5,10 +5,15 @@ import re
 import pytest
 
 from playframe.analytics import queries as analytics
+from playframe.jobs.ingest import pull_responses
+from playframe.operators.groups import repeat_rows
 from playframe.operators.joins import lookup
+from playframe.plans import feed
 from playframe.plans import queries as plans
-from playframe.sources.responses import read_response_files
-from tests.support import data_dir, utc
+from playframe.plans.requests import needed_responses
+from playframe.quality import repairs
+from playframe.sources.tables import read_table
+from tests.support import data_dir, frame, rows_of, table, utc
 
 
 def executed_plan(rows) -> str:
@@ -70,9 +75,43 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregated_table(spark, settings, h
     assert "skew=true" in executed_plan(lookup(rows, table, ["key"], how))
 
 
-def test_asking_for_some_weeks_skips_the_other_folders(spark, tmp_path):
-    for week in (1, 2):
-        (tmp_path / f"req_week={week}").mkdir()
-        (tmp_path / f"req_week={week}" / "body.json").write_text("[]")
-    responses = read_response_files(spark, str(tmp_path), "charting", utc(2024, 9, 1))
-    assert re.search(r"PartitionFilters: \[[^]]*req_week", executed_plan(responses.where("req_week = 2")))
+def test_a_refresh_skips_the_folders_of_other_weeks_but_not_those_of_its_games(spark, tmp_path):
+    for folder in ("req_year=2024/req_week=1", "req_year=2024/req_week=2", "req_gid=7", "req_gid=8", "../schedule"):
+        (tmp_path / "charting" / folder).mkdir(parents=True)
+        (tmp_path / "charting" / folder / "body.json").write_text("[]")
+    stale = frame(spark, "source_game_id long, season int, week int", [(7, 2024, 2)])
+    needed = needed_responses(pull_responses(spark, str(tmp_path), utc(2024, 9, 1)), stale)
+    assert re.search(r"PartitionFilters: \[[^]]*req_year#\d+ = 2024[^]]*req_week#\d+ = 2", executed_plan(needed))
+    assert rows_of(needed, "req_gid", "req_week") == [(None, 2), (7, None)]
+
+
+def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    responses = read_table(spark, data_dir("sf0.01"), "feed_responses")
+    plan = executed_plan(feed.each_once_by_id(responses))
+    assert re.findall("LeftAnti|LeftSemi|Exchange hash", plan) == ["LeftAnti", "Exchange hash", "LeftSemi"]
+
+
+def test_the_copies_of_one_row_are_made_in_several_tasks(spark):
+    counted = spark.range(1001).selectExpr("id", "if(id = 0, 2000000L, 4000L) AS times")
+    tasks = repeat_rows(counted, "times").selectExpr("id = 0 AS is_hot", "spark_partition_id() AS task")
+    sizes = rows_of(tasks.groupBy("is_hot", "task").count())
+    hot = [size for is_hot, _, size in sizes if is_hot]
+    assert sum(size for *_, size in sizes) == 6_000_000 and sum(hot) == 2_000_000 and max(hot) < 600_000
+
+
+def test_a_hot_game_without_play_numbers_is_not_sorted_in_one_window(spark, monkeypatch):
+    sorted_places, accumulate = [], repairs.accumulate
+
+    def counting(rows, *window, **totals):
+        if "place" in rows.columns:
+            sorted_places.append(rows.count())
+        return accumulate(rows, *window, **totals)
+
+    monkeypatch.setattr(repairs, "accumulate", counting)
+    stored = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id)) AS game_key", "id AS source_play_id", "if(id % 3 = 0, NULL, id) AS play_id"
+    )
+    log = table(spark, "play_by_play", [{"game_id": "hot", "play_id": 5, "play_type": "run"}])
+    assert rows_of(repairs.recover_play_ids(stored, log), "n_candidates", "play_id") == [(1, 5)] * 3000
+    assert sorted_places == [3]

@@ -35,6 +35,13 @@ def test_frequent_lineups_when_the_sketch_overflows(spark):
     assert_frequent_enough(dict(rows_of(sketches.frequent_lineups(lineups), "lineup", "approx_plays")), exact)
 
 
+def test_the_sketch_grows_with_the_rarity_asked_for(spark):
+    lineups = spark.range(60_000).selectExpr("'KC' AS team", "array(string(if(id < 10000, id % 5000, id))) AS player_ids")
+    assert {int(lineup) for (lineup,) in rows_of(sketches.frequent_lineups(lineups, 50_000), "lineup")} == {*range(5000)}
+    with pytest.raises(ValueError, match="one_in"):
+        sketches.frequent_lineups(lineups, 100_000)
+
+
 def test_distinct_players_with_totals(spark, folder):
     sql = """
         SELECT season, player_position, count(*), count(DISTINCT player_id)

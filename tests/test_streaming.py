@@ -2,15 +2,17 @@
 
 import json
 import uuid
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playframe.errors import CheckpointError
+from playframe.sources.keyed import KeyedTable
 from playframe.sources.versioned import VersionedTable
 from playframe.streaming.charting import ChartingIngest, GameUpsert
-from playframe.streaming.monitors import RetryBursts
+from playframe.streaming.monitors import FeedHealth, RetryBursts, StaleGames
 from playframe.streaming.participation import PlayMatch, SnapTotals
 from tests.support import arrow_table, rows_of, table, utc
 
@@ -21,8 +23,9 @@ START = utc(2024, 9, 1)
 def deliver(spark, tmp_path):
     """Lands rows, runs a new instance of a job until it has caught up, and returns its result."""
 
-    def run(job_class, **tables):
+    def run(job_class, checkpoint=None, **tables):
         job = job_class(spark, f"{tmp_path}/landing", f"{tmp_path}/job")
+        job.checkpoint = checkpoint or job.checkpoint
         for name in job.inputs:
             folder = tmp_path / "landing" / name
             folder.mkdir(parents=True, exist_ok=True)
@@ -100,3 +103,62 @@ def test_a_late_match_leaves_no_unmatched_row(deliver):
     assert rows_of(first, "pid", "has_charting") == [(None, False), (1, False)]
     second = deliver(PlayMatch, participation_raw=[{"pid": 2}], charting_raw=[{"pid": 1}, {"pid": 1}])
     assert rows_of(second, "pid", "has_charting") == [(None, False), (1, True), (1, True), (2, True)]
+
+
+def test_daily_health_survives_a_restart_and_keeps_its_state_on_disk(spark, deliver, crash_after_next_commit, tmp_path):
+    on_time = response(1, 0, [(1, 1), (1, 2)]) | {"landed_at": START + timedelta(hours=1)}
+    late = response(2, 0) | {"landed_at": START + timedelta(hours=1, seconds=1)}
+    deliver(FeedHealth, feed_responses=[on_time, on_time])
+    crash_after_next_commit()
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        deliver(FeedHealth, feed_responses=[on_time, late])
+    days = deliver(FeedHealth, feed_responses=[late, response(3, -1, [(1, 1)], status=500)])
+    assert rows_of(days, "fetch_day", "n_responses", "n_failed", "n_empty", "n_records", "n_late") == [
+        (date(2024, 8, 31), 1, 1, 0, 0, 0),
+        (date(2024, 9, 1), 2, 0, 1, 2, 1),
+    ]
+    assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_staleness_follows_listings_and_pulls_across_restarts(deliver):
+    def listing(response_id, *games):
+        body = json.dumps([{"gid": game, "updated": updated} for game, updated in games])
+        return response(response_id, 0) | {"endpoint": "schedule", "body": body}
+
+    def state_after(*responses):
+        return rows_of(deliver(StaleGames, feed_responses=responses), "source_game_id", "last_pulled", "is_stale")
+
+    assert state_after(response(1, 0, [(1, 1)])) == []
+    listed = listing(2, *((game, "9/1/2024 0:00:00") for game in (1, 2, 6134)))
+    assert state_after(listed) == [(1, START, False), (2, None, True)]
+    assert state_after(listing(3, (1, "9/1/2024 0:00:01"), (2, "")), response(4, 99)) == [(1, START, True), (2, None, True)]
+
+
+@pytest.mark.parametrize("job_class", [RetryBursts, ChartingIngest])
+def test_a_new_checkpoint_is_refused_rather_than_skipping_batches(deliver, tmp_path, job_class):
+    deliver(job_class, feed_responses=[response(1, 0, [(1, 1)])])
+    with pytest.raises((CheckpointError, StreamingQueryException), match="another checkpoint"):
+        deliver(job_class, checkpoint=f"{tmp_path}/new", feed_responses=[response(2, 0, [(2, 2)])])
+
+
+def test_a_change_writes_only_its_own_rows_in_one_file_per_part(spark, tmp_path):
+    games = KeyedTable(VersionedTable(spark, str(tmp_path), "Test rows", "game DIV 1000"), ["game"])
+    games.upsert(spark.range(20_000).selectExpr("nullif(id DIV 2, 5) AS game", "'old' AS value").repartition(8))
+    assert [len(sizes) for sizes in games.files.file_sizes().values()] == [1] * 11
+    earlier = set(tmp_path.rglob("*.parquet"))
+    for game, value in [("7L", "newer"), ("7L", "newest"), ("bigint(NULL)", "null")]:
+        games.upsert(spark.sql(f"SELECT {game} AS game, '{value}' AS value"))
+    assert [pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - earlier] == [1, 1, 1]
+
+    expected = [("newest", 1), ("null", 1), ("old", 19_996)]
+    assert rows_of(games.read().groupBy("value").count()) == expected
+    assert games.compact(max_writes=2) == ["0"] and len(games.files.file_sizes()["0"]) == 1
+    assert rows_of(games.read().groupBy("value").count()) == expected
+
+
+def test_attempts_without_a_game_are_spread_over_parts(spark, deliver, tmp_path):
+    deliver(RetryBursts, feed_responses=[response(n, n * 86_400) | {"req_week": n % 22} for n in range(360)])
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("job/attempts/**/*.parquet")]
+    assert sum(sizes) == 360 and max(sizes) < 60
