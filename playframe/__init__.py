@@ -1,3 +1,3 @@
 """Load, publish, audit and analyse American-football play data on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -23,7 +23,14 @@ from playframe.jobs.charting import (
 from playframe.jobs.crosswalks import export_play_ids, publish_game_ids, read_game_ids
 from playframe.jobs.dictionary import publish_dictionary
 from playframe.jobs.ingest import decode_pull, ingest_charting, ingest_schedule, pull_responses, quarantine_table
-from playframe.jobs.participation import JOB_TYPE, PUBLISHED, REBUILT, UNCHANGED, publish_participation, refresh_participation
+from playframe.jobs.participation import (
+    JOB_TYPE,
+    PUBLISHED,
+    REBUILT,
+    UNCHANGED,
+    publish_participation,
+    refresh_participation,
+)
 from playframe.plans.charting import latest_plays
 from playframe.plans.feed import REQUEST, latest_schedule
 from playframe.plans.queries import schedule_normalize
@@ -95,8 +102,12 @@ def _refresh_landed(spark: SparkSession, args: Arguments) -> dict:
 def _refresh_from(responses: DataFrame, args: Arguments) -> dict:
     report = refresh_from_responses(Archive(responses.sparkSession, args.archive), responses, args.exclude)
     newest = report.failed.orderBy("fetched_at", "response_id", ascending=False).select(*REQUEST, "reason")
-    failures = {"failed": report.failed.count(), "latest_failures": [row.asDict() for row in newest.take(_FAILURES_SHOWN)]}
-    return {"wrote": report.wrote, "published": report.published} | failures
+    return {
+        "wrote": report.wrote,
+        "published": report.published,
+        "failed": report.failed.count(),
+        "latest_failures": [row.asDict() for row in newest.take(_FAILURES_SHOWN)],
+    }
 
 
 def _compact(spark: SparkSession, args: Arguments) -> dict:
@@ -253,6 +264,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with a subfolder for each input table")
     stream.add_argument("--every", help="batch interval such as '5 minutes'; by default stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--state-partitions", type=int, help="fixed at the first start; by default the shuffle's number")
+    stream.add_argument("--state-partitions", type=int, help="kept for good from the first start")
     stream.add_argument("--start-from", help="for game-upsert: the archive whose snapshot it starts from")
     return parser

@@ -85,7 +85,8 @@ def _records(text: str, record_type: str) -> str:
 def _shorten_numbers(text: str) -> str:
     """Cut overlong runs of digits outside strings. No integer type holds such a number, cut or whole."""
     too_long = rf"(\d{{{_LONGEST_DIGITS}}})\d++"
-    return f"if({text} RLIKE {literal(too_long)}, regexp_replace({text}, {literal(f'({_STRING})|{too_long}')}, '$1$2'), {text})"
+    shortened = f"regexp_replace({text}, {literal(f'({_STRING})|{too_long}')}, '$1$2')"
+    return f"if({text} RLIKE {literal(too_long)}, {shortened}, {text})"
 
 
 def _is_one_value(text: str) -> str:

@@ -104,7 +104,8 @@ def refresh_from_responses(
     decoded = feed.decode_charting(needed_responses(responses, stale)).dropDuplicates(["response_id", "record_no"])
     plays, failed = feed.plays_and_rejects(materialize(decoded, "decoded-responses"))
     newer = feed.newer_fetches(stored, keep_matching(plays, stale, GAME, nulls_match=False))
-    changes = _replace_games(archive, stored, materialize(newer.select(*CHARTING.names), "fetched-plays"), stored.limit(0))
+    fetched = materialize(newer.select(*CHARTING.names), "fetched-plays")
+    changes = _replace_games(archive, stored, fetched, maybe_equal=stored.limit(0))
     return RefreshReport(changes, publish_charting(archive), failed)
 
 

@@ -1,9 +1,10 @@
 """Dry runs of the jobs: each works on a data folder, writes to scratch space and returns its result."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playframe.functions.sql import literal
 from playframe.jobs.archive import Archive
@@ -160,16 +161,19 @@ def season_addresses(spark: SparkSession, data_dir: str, pulled_at: datetime = P
     archive = Archive(spark, scratch_folder(spark, "archive"))
     import_snapshot(archive, read_table(spark, data_dir, "charting_store"))
     source, link_inputs = _source_tables(spark, data_dir), read_tables(spark, data_dir, *LINK_INPUTS)
+    publish_seasons = partial(publish_participation, archive, *link_inputs, _REQUESTED_SEASONS, LATEST_SEASON)
     runs = [
         ("charting", lambda: publish_charting(archive)),
-        *[("participation", lambda: publish_participation(archive, *link_inputs, _REQUESTED_SEASONS, LATEST_SEASON))] * 2,
+        ("participation", publish_seasons),
+        ("participation", publish_seasons),
         ("charting", lambda: refresh_charting(archive, *source, pulled_at)),
         ("charting", lambda: rebuild_charting(archive, *source, pulled_at)),
     ]
     summaries = []
     for run_no, (dataset, job) in enumerate(runs, 1):
         job()
-        summaries.append(materialize(_address_summary(archive, dataset).selectExpr(f"{run_no} AS run_no", "*"), "addresses"))
+        found = materialize(_address_summary(archive, dataset), "addresses")
+        summaries.append(found.selectExpr(f"{run_no} AS run_no", "*"))
     return reduce(DataFrame.union, summaries)
 
 
@@ -243,9 +247,9 @@ def _read_back(published: PublishedSeasons) -> DataFrame:
 
     def found_at(seasons: list[int], season: int, file_format: str) -> DataFrame:
         place = {"season": season, "file_format": file_format, "address": published.address(season, file_format)}
-        return with_columns(published.read(seasons, file_format), **{name: literal(value) for name, value in place.items()})
+        return published.read(seasons, file_format).withColumns({name: F.lit(value) for name, value in place.items()})
 
-    tables = [found_at([season], season, file_format) for file_format in FORMATS for season in published.seasons(file_format)]
+    tables = [found_at([season], season, kind) for kind in FORMATS for season in published.seasons(kind)]
     return reduce(DataFrame.union, tables, found_at([], 0, "parquet"))
 
 

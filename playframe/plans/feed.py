@@ -83,14 +83,13 @@ def decode_charting(responses: DataFrame) -> DataFrame:
     """Parse each charting response once: a good one gives its typed plays, and a bad one a row with a ``reject``."""
     whole = f"struct({', '.join(map(quoted, responses.columns))}, {_cause_of_rejection()} AS reason)"
     outcome = f"array(struct(records, if(records IS NULL, {whole}, NULL) AS reject))"
-    parsed = responses.where("endpoint = 'charting'").selectExpr(
-        "response_id", "fetched_at", f"inline({let('records', good_records(CHARTING_RECORD, quote_numbers('body')), outcome)})"
-    )
+    parse = let("records", good_records(CHARTING_RECORD, quote_numbers("body")), outcome)
+    parsed = responses.where("endpoint = 'charting'").selectExpr("response_id", "fetched_at", f"inline({parse})")
     exploded = parsed.selectExpr("response_id", "fetched_at", "reject", "posexplode_outer(records) AS (place, record)")
-    rows = exploded.where("place IS NOT NULL OR reject IS NOT NULL").select("*", "record.*")
-    return rows.select(
-        "response_id", *named(record_no="place + 1"), *converted_columns(rows), *named(date_pulled="fetched_at"), "reject"
+    rows = exploded.where("place IS NOT NULL OR reject IS NOT NULL").selectExpr(
+        "response_id", "place + 1 AS record_no", "record.*", "fetched_at AS date_pulled", "reject"
     )
+    return rows.select("response_id", "record_no", *converted_columns(rows), "date_pulled", "reject")
 
 
 def plays_and_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,7 +107,8 @@ def newer_fetches(held: DataFrame, plays: DataFrame) -> DataFrame:
     fetches = held.selectExpr(*GAME, "date_pulled", held_id, "true AS is_held").union(
         plays.selectExpr(*GAME, "date_pulled", "response_id", "false")
     )
-    latest = fetches.groupBy(*GAME).agg(*named(fetch="max(struct(date_pulled, response_id IS NULL, response_id, is_held))"))
+    recency = "struct(date_pulled, response_id IS NULL, response_id, is_held)"
+    latest = fetches.groupBy(*GAME).agg(*named(fetch=f"max({recency})"))
     winners = latest.where("NOT fetch.is_held").select(*GAME, "fetch.response_id")
     return lookup(plays, winners, [*GAME, "response_id"], "left_semi")
 

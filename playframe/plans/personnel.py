@@ -70,7 +70,8 @@ def with_personnel(plays: DataFrame, keep: Sequence[str]) -> DataFrame:
         measures[f"n_{side}"] = f"size(array_except({side}.slot, array(NULL)))"
         measures |= {f"{side}_{name}": _listed(side, array) for name, array in _LISTS.items()}
     is_known = "possession_team <> '' AND size(everyone) > 0"
-    return sided.select(*keep, *named(**{name: f"if({is_known}, {measures[name]}, NULL)" for name in PERSONNEL_COLUMNS}))
+    columns = {name: f"if({is_known}, {measures[name]}, NULL)" for name in PERSONNEL_COLUMNS}
+    return sided.select(*keep, *named(**columns))
 
 
 def summarize_personnel(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ class PublishedSeasons:
         return [f"{root}/{name}" for name in Location(self.spark, root).names()]
 
     def _swap(self, staged: str | None, season: int, file_format: str) -> None:
-        _swap(self.spark, staged, self.address(season, file_format), f"{self.path}/{_SUPERSEDED}/{file_format}-{season}")
+        kept_as = f"{self.path}/{_SUPERSEDED}/{file_format}-{season}"
+        _swap(self.spark, staged, self.address(season, file_format), kept_as)
 
 
 @contextmanager

@@ -26,14 +26,15 @@ def read_response_files(spark: SparkSession, folder: str, endpoint: str, fetched
     """Read a folder in which each ``.json`` file is the body of one answered request.
 
     Subfolders name the request, as ``req_year=2024/req_week=3`` or ``req_gid=6001``; a filter on them skips whole
-    folders. A response's id is the hash of its file's path.
+    folders. Other subfolders are not read. A response's id is the hash of its file's path.
     """
     if not Location(spark, folder).exists():
         raise FileNotFoundError(f"there is no folder {folder}")
     # Spark takes one layout of subfolders at a time.
     layouts = [f"{folder}/{pattern}" for pattern in ("*.json", "req_year=*", "req_week=*", "req_gid=*")]
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.json", basePath=folder)
-    tables = (_as_responses(reader.load(path), endpoint, fetched_at) for path in layouts if Location(spark, path).has_match())
+    present = (reader.load(path) for path in layouts if Location(spark, path).has_match())
+    tables = (_as_responses(files, endpoint, fetched_at) for files in present)
     return reduce(DataFrame.union, tables, empty_table(spark, FEED_RESPONSES))
 
 

@@ -138,7 +138,7 @@ class VersionedTable:
     def file_sizes(self) -> dict[str, list[int]]:
         """The bytes of each data file, by part."""
         return {
-            part: [size for folder in self._folders({part: writes}) for size in Location(self.spark, folder).data_sizes()]
+            part: [size for path in self._folders({part: writes}) for size in Location(self.spark, path).data_sizes()]
             for part, writes in self.written_version().parts.items()
         }
 
@@ -164,7 +164,8 @@ class VersionedTable:
         write_id = f"{before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         folders = {"part": f"coalesce(string({self.part_by}), '{NULL_PART}')"} | ({"lot": files_by} if files_by else {})
         target = f"{self.path}/parquet/{write_id}"
-        describe_dataset(rows, self.description).select("*", *named(**folders)).write.parquet(target, partitionBy=[*folders])
+        placed = describe_dataset(rows, self.description).select("*", *named(**folders))
+        placed.write.parquet(target, partitionBy=[*folders])
         return write_id, Location(self.spark, target).partitions("part")
 
     def _commit(self, before: Version, rows: DataFrame, parts: dict, new_stamps: dict, notes: dict) -> Version:

@@ -25,7 +25,8 @@ def stored(spark, *plays):
 
 def games_at(address):
     """The game ids that another tool reads from all data files of a folder."""
-    return sorted(game for (game,) in duckdb.sql(f"SELECT source_game_id FROM '{address}/*.{address.parent.name}'").fetchall())
+    rows = duckdb.sql(f"SELECT source_game_id FROM '{address}/*.{address.parent.name}'").fetchall()
+    return sorted(game for (game,) in rows)
 
 
 def test_an_address_holds_exactly_the_current_rows(spark, tmp_path):
@@ -114,7 +115,9 @@ def test_a_landed_refresh_opens_only_needed_files_and_reports_failures(spark, tm
         ({"req_gid": 9}, {"message": "Forbidden"}),
     ]
     common = {"endpoint": "charting", "status": 200, "fetched_at": utc(2024, 9, 2, 0, 0, 0, 123456)}
-    responses = [common | request | {"response_id": n, "body": json.dumps(body)} for n, (request, body) in enumerate(answers)]
+    responses = [
+        common | request | {"response_id": n, "body": json.dumps(body)} for n, (request, body) in enumerate(answers)
+    ]
     land_responses(table(spark, "feed_responses", responses * 2), f"{tmp_path}/landing")
     for file in tmp_path.glob("landing/*/*/req_week=2/*.json"):
         file.write_text("not JSON")
@@ -135,12 +138,14 @@ def test_only_seasons_with_changed_links_are_rebuilt(spark, tmp_path):
     log = table(spark, "play_by_play", [{"season": season, "game_id": "g", "play_id": 1} for season in seasons])
 
     def refresh(day, *plays):
-        rows = [{"source_play_id": pid, "game_key": "g", "n_pass_rushers": n, "date_pulled": utc(2026, 1, day)} for pid, n in plays]
+        game = {"game_key": "g", "date_pulled": utc(2026, 1, day)}
+        rows = [game | {"source_play_id": pid, "n_pass_rushers": rushers} for pid, rushers in plays]
         import_snapshot(archive, table(spark, "charting_store", rows))
         return list(refresh_participation(archive, raw, log, latest_season=2026).values())
 
     assert refresh(1, (2023, 4), (2024, 4), (2025, 4)) == ["rebuilt", "rebuilt", "rebuilt", "no_input"]
-    untouched, corrected = archive.participation.read([2023, 2025]).inputFiles(), [(2023, 4), (2024, 5), (2025, 5), (2025, 5)]
+    untouched = archive.participation.read([2023, 2025]).inputFiles()
+    corrected = [(2023, 4), (2024, 5), (2025, 5), (2025, 5)]
     assert refresh(2, *corrected) == ["unchanged", "rebuilt", "not_one_to_one", "unchanged"]
     assert archive.participation.read([2023, 2025]).inputFiles() == untouched
     assert rows_of(archive.participation.read([2024], "csv"), "number_of_pass_rushers") == [(5,)]
@@ -159,7 +164,8 @@ def test_participation_after_reissued_charting(spark):
             connection.execute("CREATE OR REPLACE VIEW charting_store AS FROM refreshed")
         expected = """
             WITH differing AS (
-                (FROM links_before EXCEPT ALL FROM links_after) UNION ALL (FROM links_after EXCEPT ALL FROM links_before)
+                (FROM links_before EXCEPT ALL FROM links_after)
+                UNION ALL (FROM links_after EXCEPT ALL FROM links_before)
             ),
             anew AS (FROM built_after SEMI JOIN differing USING (season))
             SELECT season, true AS rebuilt, * EXCLUDE (season) FROM anew

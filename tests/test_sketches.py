@@ -36,8 +36,10 @@ def test_frequent_lineups_when_the_sketch_overflows(spark):
 
 
 def test_the_sketch_grows_with_the_rarity_asked_for(spark):
-    lineups = spark.range(60_000).selectExpr("'KC' AS team", "array(string(if(id < 10000, id % 5000, id))) AS player_ids")
-    assert {int(lineup) for (lineup,) in rows_of(sketches.frequent_lineups(lineups, 50_000), "lineup")} == {*range(5000)}
+    player = "string(if(id < 10000, id % 5000, id))"
+    lineups = spark.range(60_000).selectExpr("'KC' AS team", f"array({player}) AS player_ids")
+    reported = rows_of(sketches.frequent_lineups(lineups, 50_000), "lineup")
+    assert {int(lineup) for (lineup,) in reported} == {*range(5000)}
     with pytest.raises(ValueError, match="one_in"):
         sketches.frequent_lineups(lineups, 100_000)
 

@@ -133,7 +133,8 @@ def test_staleness_follows_listings_and_pulls_across_restarts(deliver):
     assert state_after(response(1, 0, [(1, 1)])) == []
     listed = listing(2, *((game, "9/1/2024 0:00:00") for game in (1, 2, 6134)))
     assert state_after(listed) == [(1, START, False), (2, None, True)]
-    assert state_after(listing(3, (1, "9/1/2024 0:00:01"), (2, "")), response(4, 99)) == [(1, START, True), (2, None, True)]
+    changed = listing(3, (1, "9/1/2024 0:00:01"), (2, ""))
+    assert state_after(changed, response(4, 99)) == [(1, START, True), (2, None, True)]
 
 
 @pytest.mark.parametrize("job_class", [RetryBursts, ChartingIngest])

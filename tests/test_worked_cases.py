@@ -35,10 +35,11 @@ def answers(*fetches):
 
 def test_play_numbers_are_recovered_only_where_one_logged_play_fits(run):
     numbers = [(1, None), (2, 20), (3, None), (3, None), (4, 40), (4, None), (5, None), (6, 70), (7, None)]
-    stored = records("game_key source_play_id play_id", *(("g", *pair) for pair in numbers), ("h", 1, None), (None, 9, None))
+    plays = [*(("g", *pair) for pair in numbers), ("h", 1, None), (None, 9, None)]
     logged = [("g", number, "run") for number in (10, 20, 30, 30, 40, 50, 60, 70)] + [("g", 35, None), ("h", 5, "pass")]
     columns = "game_key source_play_id lower_play_id upper_play_id n_candidates play_id"
-    assert run("play_id_repair", columns, charting_store=stored, play_by_play=records("game_id play_id play_type", *logged)) == [
+    stored, log = records("game_key source_play_id play_id", *plays), records("game_id play_id play_type", *logged)
+    assert run("play_id_repair", columns, charting_store=stored, play_by_play=log) == [
         ("g", 1, None, 20, 1, 10),
         ("g", 3, 20, 40, 1, 30),
         ("g", 5, 40, 70, 2, None),
@@ -71,7 +72,12 @@ def test_the_snapshot_is_compared_as_sets_of_rows(run):
         "source_play_id change_kind n_old n_new changed_fields",
         charting_store=records("source_play_id n_defense_box read_thrown", *stored),
         charting_raw=records("pid box read", *raw),
-    ) == [(2, "changed", 1, 1, "n_defense_box"), (3, "removed", 1, 0, None), (4, "added", 0, 1, None), (5, "changed", 2, 2, "")]
+    ) == [
+        (2, "changed", 1, 1, "n_defense_box"),
+        (3, "removed", 1, 0, None),
+        (4, "added", 0, 1, None),
+        (5, "changed", 2, 2, ""),
+    ]
 
 
 def test_other_play_types_neither_break_nor_lengthen_a_gap(run):
@@ -94,7 +100,8 @@ def test_routes_against_coverages_with_subtotals(run):
         ("", "1", True, 1.0),
         ("Go", "unknown", True, 1.0),
     )
-    assert run("route_coverage_outcomes", "route coverage n_plays pressure_rate median_time", participation_raw=plays) == [
+    columns = "route coverage n_plays pressure_rate median_time"
+    assert run("route_coverage_outcomes", columns, participation_raw=plays) == [
         (None, None, 4, 2 / 3, 3.0),
         (None, "2_MAN", 2, 1.0, 7.0),
         (None, "COVER_1", 2, 0.5, 2.5),
@@ -131,13 +138,19 @@ def test_a_play_is_withdrawn_if_its_game_s_newest_fetch_lacks_it(run):
 def test_games_filed_differently_from_their_newest_listing(run):
     listings = [(1, 2024, 2, "KC", "SD", "9/1/2024 1:00:00"), (1, 2024, 3, "KC", "SD", "9/2/2024 1:00:00")]
     key = "2024_03_KC_LAC"
-    stored = [(1, 2024, 3, key), (1, 2024, 2, key), (1, 2024, 2, key), (1, 2026, 2, key), (1, 2024, 3, "x"), (2, 2024, 3, key)]
+    stored = [(1, 2024, 3, key), (1, 2024, 2, key), (1, 2024, 2, key), (1, 2026, 2, key)]
+    stored += [(1, 2024, 3, "x"), (2, 2024, 3, key)]
     assert run(
         "misfiled_games",
         "problem source_game_id n_plays listed_key",
         schedule_raw=records("gid seas wk v h updated", *listings),
         charting_store=records("source_game_id season week game_key", *stored),
-    ) == [("unlisted", 2, 1, None), ("wrong_game_key", 1, 1, key), ("wrong_season", 1, 1, key), ("wrong_week", 1, 2, key)]
+    ) == [
+        ("unlisted", 2, 1, None),
+        ("wrong_game_key", 1, 1, key),
+        ("wrong_season", 1, 1, key),
+        ("wrong_week", 1, 2, key),
+    ]
 
 
 def test_a_depth_chart_has_three_places_and_shares_of_all_slots(run):
