@@ -1,3 +1,10 @@
 """Load, publish, audit and analyse American-football play data on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.2.0"
+
+# Tasks carry the library code that they run, so it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from playframe.functions.sql import row_digest
 from playframe.operators.columns import named, with_columns
 from playframe.operators.joins import count_per_key, lookup
+from playframe.sources.scratch import materialize
 
 _COPIES_AT_ONCE = 65_536
 
@@ -16,6 +17,16 @@ def sole_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return count_per_key(rows, keys, "_n_rows").where("_n_rows = 1").drop("_n_rows")
 
 
+def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is theirs alone or has a null, and all others, so that only those need be grouped.
+
+    The repeated keys are found on the key columns and written out. The planner then knows their size, and
+    broadcasts them if they are few.
+    """
+    repeated = materialize(rows.groupBy(*keys).count().where("count > 1").drop("count"), "repeated-keys")
+    return rows.join(repeated, list(keys), "left_anti"), rows.join(repeated, list(keys), "left_semi")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered as ``place``.
 

@@ -12,12 +12,11 @@ from pyspark.sql.types import StructType
 from playframe.functions.json_text import is_well_formed, quote_numbers, typed_records
 from playframe.functions.sql import let, quoted
 from playframe.operators.columns import named, with_columns
-from playframe.operators.groups import first_per_group
+from playframe.operators.groups import first_per_group, split_repeated
 from playframe.operators.joins import lookup
 from playframe.plans.charting import converted_columns
 from playframe.plans.schedule import GAME, normalize_schedule
 from playframe.schemas import CHARTED_COLUMNS, CHARTING_FIELDS, CHARTING_RECORD, FETCHED_CHARTING, SCHEDULE_RAW
-from playframe.sources.scratch import materialize
 
 REQUEST = ["endpoint", "req_gid", "req_year", "req_week"]
 IS_ANSWERED = "coalesce(status < 400, false)"
@@ -29,13 +28,9 @@ def each_once(responses: DataFrame) -> DataFrame:
 
 
 def each_once_by_id(responses: DataFrame) -> DataFrame:
-    """``each_once`` for a table: copies are found on the id column, and only their bodies are grouped.
-
-    The repeated ids are written out, so the planner knows their size and broadcasts them if they are few.
-    """
-    repeated = materialize(responses.groupBy("response_id").count().where("count > 1").drop("count"), "repeated-ids")
-    copies = responses.join(repeated, "response_id", "left_semi")
-    return responses.join(repeated, "response_id", "left_anti").union(each_once(copies))
+    """``each_once`` for a table: copies are found on the id column, and only their bodies are grouped."""
+    single, copies = split_repeated(responses, ["response_id"])
+    return single.union(each_once(copies))
 
 
 def good_records(schema: StructType | None = None, body: str = "body") -> str:

@@ -14,6 +14,7 @@ from playframe.codes import TEAM_CODES
 from playframe.functions.football import clean_text
 from playframe.functions.text import has_content, tidy_each
 from playframe.operators.columns import conform, map_text_columns, named, with_columns
+from playframe.operators.groups import split_repeated
 from playframe.operators.joins import all_present
 from playframe.operators.reshape import SlotLayout
 from playframe.schemas import DELIVERED_PLAYERS, INT, TEXT
@@ -110,11 +111,16 @@ def team_players(plays: DataFrame, keep: Sequence[str]) -> DataFrame:
 def team_lineups(raw: DataFrame) -> DataFrame:
     """Each team's lineup in each play, as sorted ``player_ids``.
 
-    Repeated rows of a play merge, and however many there are, the team's roster bounds the set.
+    A play that is delivered once is settled within its row. Repeated rows of a play merge, and however many there
+    are, the team's roster bounds the set.
     """
-    plays = slot_arrays(raw.where(all_present(DELIVERED_PLAY)), DELIVERED_PLAY, ["team"])
-    by_lineup = team_players(plays, DELIVERED_PLAY).groupBy("playid", "gameid", "season", "team")
-    return by_lineup.agg(*named(player_ids="sort_array(collect_set(player_id))"))
+    packed = pack_slots(raw.where(all_present(DELIVERED_PLAY)), DELIVERED_PLAY, ["team"])
+    single, repeated = map(clean_slot_arrays, split_repeated(packed, DELIVERED_PLAY))
+    lineup = f"struct(team, sort_array({distinct_ids('teams[slot] = team')}) AS player_ids)"
+    lineups = f"transform(array_except(teams, array('', NULL)), team -> {lineup})"
+    direct = single.selectExpr(*DELIVERED_PLAY, f"inline({lineups})").where("size(player_ids) > 0")
+    merged = team_players(repeated, DELIVERED_PLAY).groupBy(*DELIVERED_PLAY, "team")
+    return direct.union(merged.agg(*named(player_ids="sort_array(collect_set(player_id))")))
 
 
 def _sources(columns: Iterable[str]) -> dict[str, tuple[str, DataType]]:
