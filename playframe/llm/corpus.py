@@ -19,12 +19,24 @@ TEXT_KEY = "unhex(left(sha2(coalesce(text, ''), 256), 32))"
 # The fifth of the documents from which no model learns. Documents without an id belong to it.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, true)"
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` and hold it to its declared schema."""
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), StructType.fromDDL(TABLES[name]))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few MB at a time, unless it has a limit of its own.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the heap. Results are lazy, so the
+    setting has to stay.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+
+
 def valid_text(column: str = "text") -> Column:
     """A text as Python can take it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))

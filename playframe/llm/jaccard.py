@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playframe.functions.sql import quoted
 from playframe.llm.arrays import flat_lists, offsets_of
 from playframe.llm.blocks import compare_in_blocks
-from playframe.llm.corpus import TEXT_KEY, unused_name, valid_text, with_fields
+from playframe.llm.corpus import TEXT_KEY, limit_arrow_batches, unused_name, valid_text, with_fields
 from playframe.llm.partenum import PartEnum
 from playframe.llm.shingles import OverlapIndex, shingle_sets
 from playframe.llm.words import map_batches
@@ -53,6 +53,7 @@ def jaccard_groups(
     grouped each by its own text. Rows with a null id link like others, and a group with no id at all has a null
     ``component_id``. Other columns are ignored, and an empty table gives an empty result.
     """
+    limit_arrow_batches(docs.sparkSession)
     scheme = PartEnum(threshold)
     texts = docs.select("doc_id", F.expr(TEXT_KEY).alias("node"), valid_text().alias("text"))
     with short_lived_shuffles(docs.sparkSession), ScratchTables("jaccard") as scratch:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playframe.errors import DataQualityError
 from playframe.llm.arrays import offsets_of
-from playframe.llm.corpus import valid_text, with_fields
+from playframe.llm.corpus import limit_arrow_batches, valid_text, with_fields
 from playframe.llm.words import code_points, in_batches, joined, map_batches
 
 UNDETERMINED = "und"
@@ -70,6 +70,7 @@ def fit_languages(
     ``smoothing`` is the share of each language's probability that is spread evenly over all buckets. An unknown
     n-gram is then equally likely in all languages, and does not favour those with little text.
     """
+    limit_arrow_batches(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), valid_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).collect())
@@ -106,6 +107,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is every text if the model has learnt nothing. Every row is kept, repeats too, with its columns; those named
     like the new ones are replaced.
     """
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang_pred string, score double")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playframe.llm.corpus import valid_text
+from playframe.llm.corpus import limit_arrow_batches, valid_text
 from playframe.llm.markup import UNMARKED, tokens, zones
 
 # A weight's key: whether the token is text, its zone and its sort. The sort None stands for all others.
@@ -66,6 +66,7 @@ def extract_main_text(pages: DataFrame, weights: Weights, output: str = "text")
     def extract(column: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py(), weights) for html in column), pa.string())
 
+    limit_arrow_batches(pages.sparkSession)
     return pages.withColumn(output, extract(valid_text("html")))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playframe.llm import crf
 from playframe.llm.arrays import mix, offsets_of, ranges
-from playframe.llm.corpus import unused_name, valid_text
+from playframe.llm.corpus import limit_arrow_batches, unused_name, valid_text
 from playframe.llm.pii_patterns import base_spans, passes_check
 from playframe.llm.spans import redacted
 from playframe.llm.words import Words, map_batches, shape_hashes, split_words, word_hashes
@@ -108,6 +108,7 @@ def find_pii(docs: DataFrame, tagger: PiiTagger, output: str = "pii") -> DataFra
     A null or empty text has no spans. Every row is kept, repeats too, with its columns; one named like ``output``
     is replaced.
     """
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(tagger))
 
     def find_in_batch(texts: pa.Array) -> pa.Array:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playframe.llm.arrays import flat_lists, mix, offsets_of, owners_of, unit_rows
-from playframe.llm.corpus import unused_name, valid_text
+from playframe.llm.corpus import limit_arrow_batches, unused_name, valid_text
 from playframe.llm.words import map_batches, shape_hashes, split_words, word_hashes
 from playframe.operators.columns import named
 
@@ -71,6 +71,7 @@ def fit_quality(
     def sparse_terms(texts: pa.Array) -> pa.Array:
         return map_batches(lambda batch: _sparse_rows(term_weights(batch)), texts)
 
+    limit_arrow_batches(docs.sparkSession)
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(*named(label="avg(quality)"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -100,6 +101,7 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -
     whole. A text like no example gets the share of good examples, and a model without examples gives 0.5.
     Every row is kept, repeats too, with its columns; one named like ``output`` is replaced.
     """
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")

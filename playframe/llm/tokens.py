@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playframe.llm.arrays import offsets_of
-from playframe.llm.corpus import valid_text
+from playframe.llm.corpus import limit_arrow_batches, valid_text
 from playframe.llm.words import in_batches, split_words
 
 # How ids are stored in the binary columns.
@@ -84,6 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer: Path | str, end_id: int, piece_toke
     ``doc_tokens``. A null or empty text is ``end_id`` alone. Every row is a document, also one that is repeated or
     has a null id. Other columns are ignored. The tokenizer's file is read where the job is submitted.
     """
+    limit_arrow_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
     ending, width = np.array(end_id, TOKEN_ID).tobytes(), TOKEN_ID.itemsize
 
