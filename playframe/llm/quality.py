@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playframe.llm.arrays import flat_lists, mix, offsets_of, owners_of, unit_rows
+from playframe.llm.arrays import mix, offsets_of, owners_of, unit_rows
 from playframe.llm.corpus import limit_arrow_batches, unused_name, valid_text
 from playframe.llm.words import map_batches, shape_hashes, split_words, word_hashes
 from playframe.operators.columns import named
@@ -77,19 +77,22 @@ def fit_quality(
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id", "label").agg(F.max(valid_text()).alias("text"))
-    sample = examples.select("doc_id", "label", sparse_terms("text").alias("row")).toArrow().sort_by("doc_id")
-
-    terms, lengths = flat_lists(pc.struct_field(sample["row"], "terms"))
-    rarity = 1 + np.log((1 + len(sample)) / (1 + np.bincount(terms, minlength=_TERMS)))
-    matrix = np.zeros((len(sample), _TERMS), np.float32)
-    matrix[owners_of(lengths), terms] = flat_lists(pc.struct_field(sample["row"], "weights"))[0]
+    sample = examples.select("doc_id", "label", sparse_terms("text").alias("row")).toArrow()
+
+    matrix, holders = np.zeros((len(sample), _TERMS), np.float32), np.zeros(_TERMS)
+    order = np.argsort(sample["doc_id"].to_numpy())
+    for weights, place in zip(matrix, order):
+        terms, values = (sample["row"][place][field].values.to_numpy() for field in ("terms", "weights"))
+        weights[terms] = values
+        holders[terms] += 1
+    rarity = 1 + np.log((1 + len(sample)) / (1 + holders))
     matrix *= rarity.astype(np.float32)
     matrix /= np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
     axes = _leading_axes(matrix, dimensions)
     return QualityModel(
         projection=rarity[:, None] * axes,
         examples=unit_rows((matrix @ axes).astype(np.float64)),
-        labels=sample["label"].to_numpy(),
+        labels=sample["label"].to_numpy()[order],
         neighbours=min(neighbours, int(np.ceil(np.sqrt(len(sample)) / 4))),
     )
 
