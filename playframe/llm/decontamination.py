@@ -43,9 +43,10 @@ def find_leaks(
 ) -> DataFrame:
     """Add the items of ``benchmark`` (``item_id``, ``text``) that occur in each whole ``text``, ordered by id.
 
-    An item occurs if consistent windows cover ``min_words`` of its words or ``min_share`` of them; reaching either
-    exactly is enough. Each entry has ``item_id``, ``matched_words``, ``item_words`` and ``changed_slots``, which is
-    0 for a verbatim copy. Punctuation and spacing are ignored, and a copy all in one case is found too.
+    An item occurs if verbatim or consistent windows cover ``min_words`` of its words or ``min_share`` of them;
+    reaching either exactly is enough. Each entry has ``item_id``, ``matched_words``, ``item_words`` and
+    ``changed_slots``, which is 0 for a verbatim copy. Punctuation and spacing are ignored, and a copy all in one case
+    is found too.
 
     An item shorter than ``window`` must occur whole. Windows with fewer than half a window of plain words fit too
     much to mean anything, so items that have no other, such as null and empty ones, match nothing. Repeated items
@@ -58,8 +59,9 @@ def find_leaks(
 
     texts = docs.selectExpr(f"{TEXT_KEY} AS text_key", "text")
     windows = _windows(_with_template(texts), f"array({', '.join(map(str, sorted(sizes) or [window]))})", window)
-    hits = windows.selectExpr("text_key", "hash", "position AS doc_position", "fillers AS doc_fillers").join(index, "hash")
-    leaks = _coverage(hits).where(f"matched_words >= least({min_words}, {min_share} * item_words)")
+    windows = windows.selectExpr("text_key", "hash", "position AS doc_position", "fillers AS doc_fillers")
+    covered = _coverage(windows.join(index, "hash"))
+    leaks = covered.where(f"matched_words >= least({min_words}, {min_share} * item_words)")
     findings = leaks.groupBy("text_key").agg(
         F.expr("sort_array(collect_list(struct(item_id, matched_words, item_words, changed_slots)))")
     )
@@ -81,7 +83,8 @@ def _with_template(rows: DataFrame) -> DataFrame:
         ELSE folded END"""
     rows = with_columns(rows, written=f"regexp_extract_all(coalesce(text, ''), {literal(_WORD)}, 0)")
     rows = with_columns(rows, words="transform(written, word -> lower(word))")
-    return with_columns(rows, template=f"zip_with(written, words, (word, folded) -> {placeholder})").drop("text", "written")
+    rows = with_columns(rows, template=f"zip_with(written, words, (word, folded) -> {placeholder})")
+    return rows.drop("text", "written")
 
 
 def _windows(templates: DataFrame, widths: str, widest: int) -> DataFrame:
@@ -111,26 +114,27 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _coverage(hits: DataFrame) -> DataFrame:
-    """How many words of each item a text covers with passages whose slots are consistent.
+    """How many words of each item a text covers, by windows that are verbatim or whose passage is consistent.
 
     The windows of one passage share their distance from the item's. It is consistent if equal values of the item
     became equal values, and different names stayed different.
     """
     passages = hits.groupBy("text_key", "item_id", "item_words", F.expr("doc_position - position")).agg(
         *named(
-            windows="collect_set(struct(position, width))",
+            windows="collect_set(struct(position, width, fillers = doc_fillers AS is_verbatim))",
             pairs="""array_distinct(flatten(collect_set(transform(slots,
                 slot -> struct(slot.is_name, fillers[slot.place] AS old, doc_fillers[slot.place] AS new)))))""",
         )
     )
     names = "filter(pairs, pair -> pair.is_name)"
-    consistent = passages.where(
-        f"size(array_distinct(pairs.old)) = size(pairs) AND size(array_distinct({names}.new)) = size({names})"
+    consistent = f"size(array_distinct(pairs.old)) = size(pairs) AND size(array_distinct({names}.new)) = size({names})"
+    judged = with_columns(
+        with_columns(passages, consistent=consistent),
+        windows="filter(windows, hit -> consistent OR hit.is_verbatim)",
+        changed_slots="if(consistent, size(filter(pairs, pair -> pair.old <> pair.new)), 0)",
     )
     covered = "array_distinct(flatten(transform(windows, hit -> sequence(hit.position, hit.position + hit.width - 1))))"
-    return consistent.groupBy("text_key", "item_id", "item_words").agg(
-        *named(
-            matched_words=f"size(array_distinct(flatten(collect_set({covered}))))",
-            changed_slots="max(size(filter(pairs, pair -> pair.old <> pair.new)))",
-        )
+    return judged.groupBy("text_key", "item_id", "item_words").agg(
+        *named(matched_words=f"size(array_distinct(flatten(collect_set({covered}))))"),
+        *named(changed_slots="max(changed_slots)"),
     )
