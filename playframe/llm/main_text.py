@@ -7,13 +7,15 @@ sort of token in main content against the rest. One scan then finds the run of t
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from playframe.llm.corpus import limit_arrow_batches, valid_text
-from playframe.llm.markup import UNMARKED, tokens, zones
+from playframe.llm.markup import UNMARKED, Token, tokens, zones
 
 # A weight's key: whether the token is text, its zone and its sort. The sort None stands for all others.
 Weights = Mapping[tuple[bool, str, str | None], float]
@@ -23,7 +25,9 @@ _LEAST_WORD, _LEAST_TAG = 0.001, -0.01
 _FEWEST_SIGHTINGS = 20
 _MOST_WEIGHTS = 10_000
 
-_COUNTS = pa.struct({"is_text": pa.bool_(), "zone": pa.string(), "sort": pa.string(), "main": pa.bool_(), "n": pa.int64()})
+_COUNTS = pa.struct(
+    {"is_text": pa.bool_(), "zone": pa.string(), "sort": pa.string(), "main": pa.bool_(), "n": pa.int64()}
+)
 
 
 def fit_token_weights(*labelled: DataFrame, max_pages: int = 150) -> Weights:
@@ -38,18 +42,16 @@ def fit_token_weights(*labelled: DataFrame, max_pages: int = 150) -> Weights:
         for batch in batches:
             for html, start, end in zip(*batch.to_pydict().values()):
                 page = list(tokens(html))
-                zone_of = zones(page)
-                for token in page:
-                    for zone in {zone_of[token.mark], UNMARKED}:
-                        for sort in (token.sort, None):
-                            counts[token.is_text, zone, sort, start <= token.position < end] += token.count
+                for token, own_zone in zip(page, zones(page)):
+                    for zone, sort in product({own_zone, UNMARKED}, (token.sort, None)):
+                        counts[token.is_text, zone, sort, start <= token.position < end] += token.count
         yield pa.RecordBatch.from_struct_array(pa.array([(*key, n) for key, n in counts.items()], _COUNTS))
 
     counts = Counter()
     for table in labelled:
         pages = table.dropna(subset=["html", "start", "end"]).select(valid_text("html").alias("html"), "start", "end")
         ranked = pages.withColumn("rank", F.xxhash64("html", "start", "end")).orderBy("rank").limit(max_pages)
-        counted = ranked.drop("rank").mapInArrow(count_tokens, "is_text boolean, zone string, sort string, main boolean, n long")
+        counted = ranked.drop("rank").mapInArrow(count_tokens, from_arrow_type(_COUNTS))
         counts.update({row[:-1]: row.n for row in counted.orderBy(F.desc("n"), "sort").limit(_MOST_WEIGHTS).collect()})
     return _log_odds(counts)
 
@@ -72,13 +74,13 @@ def extract_main_text(pages: DataFrame, weights: Weights, output: str = "text")
 
 def main_text(html: str, weights: Weights) -> str:
     """The text of one page's best region. Without learnt weights, a word scores 1 and a tag -1."""
-    page = list(tokens(html))
-    zone_of = zones(page)
 
-    def weight(is_text: bool, zone: str, sort: str) -> float:
-        return weights.get((is_text, zone, sort)) or weights.get((is_text, zone, None), 1 if is_text else -1)
+    def score(token: Token, zone: str) -> float:
+        general = weights.get((token.is_text, zone, None), 1 if token.is_text else -1)
+        return token.count * weights.get((token.is_text, zone, token.sort), general)
 
-    region = best_run(token.count * weight(token.is_text, zone_of[token.mark], token.sort) for token in page)
+    page = list(tokens(html))
+    region = best_run(map(score, page, zones(page)))
     return " ".join("".join(token.text for token in page[region]).split())
 
 

@@ -4,9 +4,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import compress
 from typing import NamedTuple
 
-# Where a token lies: in or outside what the page marks as its article, or in a page that marks none.
+# Where a token lies: in an article element, outside the part that holds the content, or where nothing tells.
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 
 # How plainly an element is marked as content: not at all, by its name or as ``main``, or as ``article``.
@@ -15,6 +16,11 @@ _NO_MARK, _LOOSE_MARK, _ARTICLE_MARK = range(3)
 # A mark is believed if it covers this share of the page's running text.
 _LEAST_MARKED_SHARE = 0.2
 
+_LINK_IN = "link in "
+
+# A plain box tells nothing about its text, so there the length is part of the sort.
+_WORDS_OF_A_PASSAGE = 25
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
       | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -36,6 +42,7 @@ _INLINE = frozenset(
 _ENDED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ALIKE = {
     **dict.fromkeys(["h2", "h3", "h4", "h5", "h6"], "heading"),
+    **dict.fromkeys(["article", "main", "section"], "div"),
     **dict.fromkeys(["blockquote", "pre"], "p"),
     **dict.fromkeys(["ul", "ol", "dl", "li", "dt", "dd"], "list"),
     **dict.fromkeys(["thead", "tbody", "tfoot", "tr", "td", "th", "caption"], "table"),
@@ -61,6 +68,7 @@ class Token(NamedTuple):
     is_text: bool
     sort: str
     mark: int
+    depth: int
     count: int
     text: str
 
@@ -70,6 +78,7 @@ class _Element(NamedTuple):
     block: str = "body"
     in_link: bool = False
     mark: int = _NO_MARK
+    depth: int = 0
     in_furniture: bool = False
 
 
@@ -117,23 +126,52 @@ def tokens(html: str) -> Iterator[Token]:
             titled = name == "article" and bool(_TITLE_AHEAD.match(html, position))
             element = elements.close(name) if match["closes"] else elements.open(name, match["attributes"], titled)
             if not (around.in_furniture and elements.top.in_furniture):
-                sort = "furniture" if element.in_furniture else _ALIKE.get(name, name)
-                mark = min(around.mark, elements.top.mark)
-                yield Token(match.start(), False, sort, mark, 1, "" if name in _INLINE else " ")
+                sort = f"{_LINK_IN}{element.block}" if name == "a" else _ALIKE.get(name, name)
+                place = min(around.mark, elements.top.mark), min(around.depth, elements.top.depth)
+                space = "" if name in _INLINE else " "
+                yield Token(match.start(), False, "furniture" if element.in_furniture else sort, *place, 1, space)
     if position < len(html) and not elements.top.in_furniture:
         yield _text_token(html[position:], position, elements.top)
 
 
 def zones(page: list[Token]) -> list[str]:
-    """The zone of each mark in this page. The article is the plainest mark that has the title or enough of the text."""
-    running = [token for token in page if token.is_text and token.count and token.sort != "link"]
-    enough = _LEAST_MARKED_SHARE * sum(token.count for token in running)
-    for mark in (_ARTICLE_MARK, _LOOSE_MARK):
-        marked = [token for token in running if token.mark >= mark]
-        has_title = mark == _ARTICLE_MARK and any(token.sort == "h1" for token in marked)
-        if has_title or sum(token.count for token in marked) > enough:
-            return [INSIDE if other >= mark else OUTSIDE for other in range(_ARTICLE_MARK + 1)]
-    return [UNMARKED] * (_ARTICLE_MARK + 1)
+    """The zone of each token.
+
+    An article element is believed if it has the title or enough of the running text. Failing that, the content lies
+    somewhere in the elements named like content, and in the smallest element with the title and enough text.
+    """
+    words = [token.count if token.is_text and not token.sort.startswith(_LINK_IN) else 0 for token in page]
+    enough = _LEAST_MARKED_SHARE * sum(words)
+    titles = [n for n, token in enumerate(page) if token.sort == "h1" and words[n]]
+    in_article, in_named = ([token.mark >= mark for token in page] for mark in (_ARTICLE_MARK, _LOOSE_MARK))
+    if any(in_article[n] for n in titles) or sum(compress(words, in_article)) > enough:
+        return [INSIDE if inside else OUTSIDE for inside in in_article]
+    if titles:
+        box = _box_around(page, titles, words, enough)
+        candidates = [n in box for n in range(len(page))]
+    else:
+        candidates = [True] * len(page)
+    for narrower in ([a and b for a, b in zip(candidates, in_named)], in_named):
+        if sum(compress(words, narrower)) > enough:
+            candidates = narrower
+            break
+    return [UNMARKED if candidate else OUTSIDE for candidate in candidates]
+
+
+def _box_around(page: list[Token], titles: list[int], words: list[int], enough: float) -> range:
+    """The tokens of the smallest element that holds the titles and more than ``enough`` other words."""
+    start, end = titles[0], titles[-1] + 1
+    total = sum(words[start:end]) - sum(words[n] for n in titles)
+    for depth in range(min(token.depth for token in page[start:end]), -1, -1):
+        while start > 0 and page[start - 1].depth >= depth:
+            start -= 1
+            total += words[start]
+        while end < len(page) and page[end].depth >= depth:
+            total += words[end]
+            end += 1
+        if total > enough:
+            break
+    return range(start, end)
 
 
 def _text_token(raw: str, position: int, element: _Element) -> Token:
@@ -141,7 +179,10 @@ def _text_token(raw: str, position: int, element: _Element) -> Token:
     text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
     # Scripts that are written without spaces still count by their length.
     count = max(len(text.split()), 0 if text.isascii() else len(text.strip()) // 10)
-    return Token(position, True, "link" if element.in_link else element.block, element.mark, count, text)
+    sort = f"{_LINK_IN}{element.block}" if element.in_link else element.block
+    if sort == "div" and count >= _WORDS_OF_A_PASSAGE:
+        sort = "passage in div"
+    return Token(position, True, sort, element.mark, element.depth, count, text)
 
 
 def _child(parent: _Element, name: str, attributes: str, titled: bool) -> _Element:
@@ -159,6 +200,7 @@ def _child(parent: _Element, name: str, attributes: str, titled: bool) -> _Eleme
         parent.block if name in _INLINE else _ALIKE.get(name, name),
         name == "a" or parent.in_link,
         parent.mark if furniture else max(parent.mark, mark),
+        parent.depth + 1,
         furniture or parent.in_furniture and not breaks_out,
     )
 

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playframe.operators.columns import with_columns
 
-# The parts of made-up pages that mark nothing. {n} stands for up to n words.
-_AROUND = [
+# The parts of made-up pages. {n} stands for up to n words.
+_LINK_LISTS = [
     "<div><ul>" + '<li><a href="/">{2}</a></li>' * 6 + "</ul></div>",
     "<div>" + '<a href="/">{2}</a> | ' * 5 + "</div>",
     "<div><h3>{3}</h3><ul>" + '<li><a href="/">{9}</a></li>' * 4 + "</ul></div>",
+]
+_AROUND = [
+    *_LINK_LISTS,
     '<div><a href="/"><img src="logo.png"></a><span>{5}</span></div>',
     '<div>{24} <a href="/">{2}</a><button>{1}</button></div>',
     '<div><div><a href="/">{2}</a> <span>{3}</span></div><div>{30}</div></div>',
@@ -22,6 +25,7 @@ _AROUND = [
     "<nav>{6}</nav>",
     "<footer>{12}</footer>",
 ]
+_TITLES = ["<h1>{12}</h1>", "<h1>{12}</h1>", "<h2>{12}</h2>"]
 _CONTENT = [
     *["<p>{90}</p>"] * 6,
     "<p>{4}</p>",
@@ -31,6 +35,7 @@ _CONTENT = [
     "<ul><li>{14}</li><li>{14}</li><li>{14}</li></ul>",
     "<blockquote>{40}</blockquote>",
     "{70}<br><br>{70}",
+    "<div>{90}</div><div>{90}</div>",
     "<table><tr><td>{12}</td><td>{12}</td></tr></table>",
     "<p>{40}</p><aside>{9}</aside><p>{40}</p>",
 ]
@@ -45,9 +50,10 @@ def example_pages(spark: SparkSession, size: int = 150, seed: int = 0) -> DataFr
 
     pages = []
     for _ in range(size):
-        top = filled(["<html><body>", *rng.choices(_AROUND, k=4), '<div class="post">'])
-        content = filled(["<h1>{12}</h1>", *rng.choices(_CONTENT, k=rng.randint(1, 14))])
-        bottom = filled(["</div>", *rng.choices(_AROUND, k=5), "</body></html>"])
+        box = rng.choice(["article", "div"])
+        top = filled(["<html><body>", *rng.choices(_AROUND, k=4), f"<{box}>"])
+        content = filled([rng.choice(_TITLES), *rng.choices(_CONTENT, k=rng.randint(1, 14))])
+        bottom = filled([rng.choice(["", "", *_LINK_LISTS]), f"</{box}>", *rng.choices(_AROUND, k=5), "</body></html>"])
         pages.append({"html": top + content + bottom, "start": len(top), "end": len(top + content)})
     return spark.createDataFrame(pa.Table.from_pylist(pages))
 
@@ -55,4 +61,5 @@ def example_pages(spark: SparkSession, size: int = 150, seed: int = 0) -> DataFr
 def self_labelled_pages(pages: DataFrame) -> DataFrame:
     """The pages whose authors have labelled them, by using exactly one ``article`` element."""
     single = pages.select("html").where("regexp_count(html, '<article[ >]') = 1")
-    return with_columns(single, start="instr(html, '<article')", end="instr(html, '</article>') - 1").where("start < end")
+    labelled = with_columns(single, start="instr(html, '<article')", end="instr(html, '</article>') - 1")
+    return labelled.where("start < end")

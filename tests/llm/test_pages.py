@@ -17,20 +17,23 @@ from tests.support import data_dir, frame, rows_of
 
 FIRST, SECOND, NOISE = prose(1, 50), prose(2, 40), prose(3, 120)
 LINKS = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(4, 8).split())
+ADVERT = f"<div class='ad'><div>{NOISE}</div></div>"
 STORY = f"<h1>The title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 STORY_TEXT = f"The title {FIRST} {SECOND} End."
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><main>{STORY}</main><aside><p>{NOISE}</p></aside><footer>{NOISE}",
-    "named": f'<div id="mainMenu">{NOISE}</div><div class="entry">{STORY}</div><div class="comment-list"><p>{NOISE}</div>',
-    "unnamed": f"<div><ul>{LINKS}</ul></div><div>{prose(5, 20)}</div><div>{STORY}</div><div><ul>{LINKS}</ul>Legal</div>",
+    "named": f'<div id="mainMenu">{NOISE}</div><div class="entry">{STORY}</div><div class="comment-list"><p>{NOISE}',
+    "unnamed": f"<div><ul>{LINKS}</ul></div><div>{prose(5, 20)}</div><div>{STORY}</div><div><ul>{LINKS}</ul>Legal",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td><a href=/>Buy this now</a></table><div>Legal</div>",
     "unnamed neighbour": f"<div><p>{NOISE}</p></div><article>{STORY}</article><div><p>{NOISE}</p></div>",
-    "interrupted": "<article>" + STORY.replace("<p>End", f"<div class='ad'><div>{NOISE}</div></div><form>Join</form><p>End"),
+    "interrupted": "<article>" + STORY.replace("<p>End", f"{ADVERT}<form>Join</form><p>End"),
     "wrapped": f'<body class="sidebar"><form><article class="has-sidebar tag-social">{STORY}</article></form>',
     "own header": "<article>" + STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>") + "</article>",
     "hidden": f'<article>{STORY}<p hidden>{NOISE}<p style="display: none">{NOISE}</p><!-- <p>{NOISE} --></article>',
     "scripted": f"<title>{NOISE}</title><article>{STORY}<SCRIPT>a<b; '</p>{NOISE}'</SCRIPT ><style>{NOISE}",
+    "unnamed comments": f"<div><div>{STORY}</div><div><div><b>reader</b><p>{NOISE}</p></div></div></div>",
+    "closing links": f"<article>{STORY}<div><ul>{LINKS}</ul></div></article>",
     "teasers": f"<main><article>{STORY}</article><div><h3>More</h3><p>{prose(6, 30)}</p></div></main>",
     "two-column wrapper": f'<div class="content-sidebar-wrap"><article>{STORY}</article><div>{NOISE}</div></div>',
     "comments as articles": f'<article>{STORY}</article><section id="comments"><article><p>{NOISE}</article></section>',
@@ -39,7 +42,8 @@ LAYOUTS = {
 
 @pytest.fixture(scope="module")
 def weights(spark):
-    return fit_token_weights(example_pages(spark), self_labelled_pages(read_corpus_table(spark, data_dir("sf0.001"), "pages")))
+    pages = read_corpus_table(spark, data_dir("sf0.001"), "pages")
+    return fit_token_weights(example_pages(spark), self_labelled_pages(pages))
 
 
 @settings(deadline=None, database=None)
@@ -51,7 +55,7 @@ def test_the_scan_finds_the_first_best_run(scores):
 
 def test_words_score_above_zero_and_tags_below(weights):
     assert all((weight > 0) == is_text for (is_text, _, _), weight in weights.items())
-    assert weights[True, "unmarked", "p"] > weights[True, "unmarked", "link"]
+    assert weights[True, "unmarked", "p"] > weights[True, "unmarked", "link in list"]
     assert weights[False, "unmarked", "p"] > weights[False, "unmarked", "div"]
 
 
@@ -61,7 +65,8 @@ def test_layouts(weights, layout):
 
 
 def test_references_inline_tags_and_white_space(weights):
-    page = f"<article><p title='a>b'> fi<b>sh</b>\n &amp;\tchips &lt;b&gt; 1 < 2<br>&#233;&#{'0' * 5000}233;&#{'9' * 5000};"
+    overlong = f"&#{'0' * 5000}233;&#{'9' * 5000};"
+    page = f"<article><p title='a>b'> fi<b>sh</b>\n &amp;\tchips &lt;b&gt; 1 < 2<br>&#233;{overlong}"
     assert main_text(page, weights) == "fish & chips <b> 1 < 2 éé�"
 
 
@@ -69,7 +74,8 @@ def test_held_out_pages_that_mark_nothing(spark, weights):
     shares = []
     for page in example_pages(spark, 100, seed=1).collect():
         content = page.html[page.start : page.end].replace("word", "main")
-        found = main_text(page.html[: page.start].replace(' class="post"', "") + content + page.html[page.end :], weights)
+        unmarked = (page.html[: page.start] + content + page.html[page.end :]).replace("article", "div")
+        found = main_text(unmarked.replace("h1>", "h2>"), weights)
         shares.append(found.count("main") / (content.count("main") + found.count("word")))
     assert sum(shares) / len(shares) > 0.95
 
@@ -84,7 +90,8 @@ def test_the_sample_pages_give_their_articles(spark):
 
 def test_odd_pages(spark, weights):
     long_text = prose(7, 50_000)
-    rows = [(1, STORY), (1, STORY), (None, None), (2, ""), (3, "<nav>menu"), (4, f"{'<div></i>' * 30_000}<p>{long_text}")]
+    rows = [(1, STORY), (1, STORY), (None, None), (2, ""), (3, "<nav>menu")]
+    rows.append((4, f"{'<div></i>' * 30_000}<p>{long_text}"))
     pages = with_clashing_columns(frame(spark, "page_id long, html string", rows)).selectExpr("*", "1 AS text")
     found = extract_main_text(pages, weights)
     assert [text for _, text in rows_of(found, "page_id", "text")] == ["", STORY_TEXT, STORY_TEXT, "", "", long_text]
