@@ -1,8 +1 @@
 """Operators that prepare text corpora for training language models. Nothing else in the library imports them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

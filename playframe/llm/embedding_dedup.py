@@ -63,7 +63,7 @@ def embedding_groups(
 
 def _keyed_vectors(rows: DataFrame) -> DataFrame:
     """One row per id, with a ``key`` that copies share. It is null if the vector cannot be compared."""
-    latest = rows.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(*named(row="max(struct(label, embedding))"))
+    latest = rows.groupBy(*named(vec_id="bigint(vec_id)")).agg(*named(row="max(struct(label, embedding))"))
     vectors = latest.where("vec_id IS NOT NULL").select("vec_id", "row.*")
     return with_columns(vectors, key=f"if({_COMPARABLE}, unhex(sha2(to_json(struct(label, embedding)), 256)), NULL)")
 

@@ -44,7 +44,7 @@ SENTENCES = {
     # Full texts.
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "the above copyright notice and this permission notice shall be included",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
     "as_is": "software is provided (?:by .{1,80} )?as is",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the above copyright notice",

@@ -43,7 +43,8 @@ def _sentence_names() -> str:
     words = f"regexp_replace(replace(lower(sentence), 'licenc', 'licens'), {literal(_WORD_BREAK)}, ' ')"
     patterns = {name: literal(rf"\b(?:{pattern})\b") for name, pattern in SENTENCES.items()}
     places = ", ".join(
-        f"struct(regexp_instr(words, {pattern}) AS place, {literal(name)} AS name)" for name, pattern in patterns.items()
+        f"struct(regexp_instr(words, {pattern}) AS place, {literal(name)} AS name)"
+        for name, pattern in patterns.items()
     )
     known = f"sort_array(filter(array({places}), phrase -> phrase.place > 0)).name"
     any_known = literal(rf"(?:^| )(?:{'|'.join(SENTENCES.values())})\b")

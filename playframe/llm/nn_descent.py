@@ -112,7 +112,8 @@ def _split_large(leaves: DataFrame, leaf_size: int) -> DataFrame:
 def _neighbourhoods(lists: DataFrame, settings: Descent) -> DataFrame:
     """Each node's list together with the nearest of the nodes that list it."""
     reverse = top_per_group(lists, ["neighbour"], ["cosine DESC", "node"], settings.neighbours)
-    return lists.selectExpr("node AS group", "neighbour AS node", "fresh").union(reverse.select("neighbour", "node", "fresh"))
+    forward = lists.selectExpr("node AS group", "neighbour AS node", "fresh")
+    return forward.union(reverse.select("neighbour", "node", "fresh"))
 
 
 def _with_floors(nodes: DataFrame, lists: DataFrame, threshold: float, settings: Descent) -> DataFrame:

@@ -62,7 +62,8 @@ def pack_pieces(
         next_id = TaskContext.get().partitionId() << 36
         for group in _in_groups(batches, group_size):
             bins, offsets = first_fit_decreasing(group["length"].fill_null(0).to_numpy(), capacity)
-            yield from group.append_column("sequence_id", [next_id + bins]).append_column("offset", [offsets]).to_batches()
+            placed = group.append_column("sequence_id", [next_id + bins]).append_column("offset", [offsets])
+            yield from placed.to_batches()
             next_id += int(bins.max()) + 1
 
     most_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,13 +16,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playframe.llm import crf
 from playframe.llm.arrays import mix, offsets_of, ranges
 from playframe.llm.corpus import limit_arrow_batches, unused_name, valid_text
-from playframe.llm.pii_patterns import base_spans, passes_check
+from playframe.llm.pii_patterns import BASE_KINDS, base_spans, passes_check
 from playframe.llm.spans import redacted
 from playframe.llm.words import Words, map_batches, shape_hashes, split_words, word_hashes
 
@@ -82,11 +82,7 @@ def fit_pii_tagger(examples: DataFrame, max_examples: int = 5000, max_length: in
     sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
 
     kinds = sorted({span.kind for row in sample for span in row.spans})
-    labels = [
-        next((kinds.index(span.kind) + 1 for span in row.spans if span.start < word.end() and word.start() < span.end), 0)
-        for row in sample
-        for word in _WORD.finditer(row.text)
-    ]
+    labels = [_label(word, row.spans, kinds) for row in sample for word in _WORD.finditer(row.text)]
     words, _ = _lines_of_words(pa.array([row.text for row in sample], pa.string()))
     hashes = _attributes(words.vocabulary)
     seen, sightings = np.unique(hashes[:, words.codes], return_counts=True)
@@ -95,15 +91,15 @@ def fit_pii_tagger(examples: DataFrame, max_examples: int = 5000, max_length: in
     features = np.vstack([attributes[:, codes] + view * width for view, codes in enumerate(_views(words))]).T
     weights, transitions = crf.fit(features, np.array(labels, int), words.counts, (_VIEWS * width, len(kinds) + 1))
     # Scores relative to plain text stay small along a line, so single precision is enough.
-    weights, transitions = weights - weights[:, :1], transitions - transitions[0, 0]
-    return PiiTagger(kinds, known, weights.reshape(_VIEWS, width, -1).astype(np.float32), transitions.astype(np.float32))
+    weights = (weights - weights[:, :1]).reshape(_VIEWS, width, -1)
+    return PiiTagger(kinds, known, weights.astype(np.float32), (transitions - transitions[0, 0]).astype(np.float32))
 
 
 def find_pii(docs: DataFrame, tagger: PiiTagger, output: str = "pii") -> DataFrame:
     """Add the spans (``start``, ``end``, ``kind``, ``base``) of personal data in each whole ``text``.
 
     The checked patterns of ``BASE_KINDS`` always count and are marked ``base``. The tagger adds what they do not
-    already cover. Spans are ordered by start; ties go as ``BASE_KINDS`` are listed, with the tagger's last.
+    already cover. Spans are ordered by start; ties go as ``BASE_KINDS`` are listed, with other kinds last.
 
     A null or empty text has no spans. Every row is kept, repeats too, with its columns; one named like ``output``
     is replaced.
@@ -131,12 +127,18 @@ def redact_pii(docs: DataFrame, tagger: PiiTagger, marker: str = "<PII>") -> Dat
     return find_pii(docs, tagger, found).withColumn("text", F.expr(redacted("text", found, marker))).drop(found)
 
 
+def _label(word: re.Match, spans: list[Row], kinds: list[str]) -> int:
+    touching = (span for span in spans if span.start < word.end() and word.start() < span.end)
+    return next((kinds.index(span.kind) + 1 for span in touching), 0)
+
+
 def _merged(base: list[tuple], tagged: list[tuple]) -> list[tuple]:
     covered = bytearray(max((end for _, end, _ in base + tagged), default=0))
     for start, end, _ in base:
         covered[start:end] = b"\1" * (end - start)
     added = [(start, end, kind, False) for start, end, kind in tagged if not all(covered[start:end])]
-    return sorted([(*span, True) for span in base] + added, key=lambda span: span[0])
+    spans = [(*span, True) for span in base] + added
+    return sorted(spans, key=lambda span: (span[0], (*BASE_KINDS, span[2]).index(span[2])))
 
 
 def _lines_of_words(texts: pa.Array) -> tuple[Words, np.ndarray]:

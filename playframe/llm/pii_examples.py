@@ -16,7 +16,7 @@ _FORMS = {
     "email": ["w@w.com", "w.w@w.org", "w.##@w#.w.com", "W_w#@w-w.co.uk", "w [at] w [dot] com", "w(at)w.net"],
     "ip": ["N.N.N.N"],
     "card": ["################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
-    "phone": ["+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+###########"],
+    "phone": ["+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####"],
     "national_id": ["###-##-####"],
     "iban": ["^^####################", "^^## #### #### #### #### ##", "^^##^^^^##############"],
     "birth_date": ["##/##/19##", "19##-##-##", "##.##.19##", "## W 19##"],
@@ -51,9 +51,10 @@ _CUES = {
 }
 
 # Common given names and function words.
-_GIVEN_NAMES = """Alice Anna Carlos David Elena Emma Fatima Hans James Jane Jean John Kenji Laura Linda Maria Mary Michael
-    Mohammed Olga Paul Peter Priya Robert Sarah Sophie Thomas William""".split()
-_FUNCTION_WORDS = "the of and to in a is that it was for on with as by at this from be are der die und le la de el".split()
+_GIVEN_NAMES = """Alice Anna Carlos David Elena Emma Fatima Hans James Jane Jean John Kenji Laura Linda Maria Mary
+    Michael Mohammed Olga Paul Peter Priya Robert Sarah Sophie Thomas William""".split()
+_FUNCTION_WORDS = """the of and to in a is that it was for on with as by at this from be are
+    der die und le la de el""".split()
 
 _LABELLED = pa.schema(
     {"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}))}

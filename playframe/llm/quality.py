@@ -152,7 +152,8 @@ def _sparse_rows(matrix: np.ndarray) -> pa.Array:
     rows, terms = np.nonzero(matrix)
     offsets = offsets_of(np.count_nonzero(matrix, axis=1))
     fields = terms.astype(np.int16), matrix[rows, terms].astype(np.float32)
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, field) for field in fields], ["terms", "weights"])
+    lists = [pa.ListArray.from_arrays(offsets, field) for field in fields]
+    return pa.StructArray.from_arrays(lists, ["terms", "weights"])
 
 
 def _leading_axes(matrix: np.ndarray, dimensions: int) -> np.ndarray:

@@ -78,7 +78,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = read_corpus_table(spark, data_dir, "pages")
     weights = fit_token_weights(example_pages(spark), self_labelled_pages(pages))
-    return extract_main_text(pages, weights).selectExpr("page_id", "url", "text", "CAST(length(text) AS bigint) AS n_chars")
+    return extract_main_text(pages, weights).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

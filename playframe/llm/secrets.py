@@ -81,7 +81,9 @@ def redact_secrets(docs: DataFrame, marker: str = "<SECRET>", **options) -> Data
     return result.drop(found)
 
 
-def _findings(docs: DataFrame, repository: str, owner: str, example_repositories: int, example_owners: int) -> DataFrame:
+def _findings(
+    docs: DataFrame, repository: str, owner: str, example_repositories: int, example_owners: int
+) -> DataFrame:
     """The ordered spans of each text that has any."""
     detectors = BASE_DETECTORS | EXTRA_DETECTORS
     searches = ", ".join(_matches(rank, kind, detector) for rank, (kind, detector) in enumerate(detectors.items()))

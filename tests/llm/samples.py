@@ -10,9 +10,10 @@ from playframe.llm.corpus import TABLES
 from tests.support import frame
 
 # Names that the operators use for working or result columns, and one that needs quoting.
-CLASHING_NAMES = """score _score lang_pred secrets _secrets leaks _leaks pii _pii licenses _sentence_names _fields node group
-    key _text_key _text_key_ text_key _row_key _place component_id n_shingles words span spans n_spans characters gap n
-    sentence stated rule run start length offset sequence_id owner repository hash position value a.b""".split()
+CLASHING_NAMES = """score _score lang_pred secrets _secrets leaks _leaks pii _pii licenses _sentence_names _fields
+    node group key _text_key _text_key_ text_key _row_key _place component_id n_shingles words span spans n_spans
+    characters gap n sentence stated rule run start length offset sequence_id owner repository hash position value
+    a.b""".split()
 
 
 def prose(seed: int, n_words: int, letters: str = string.ascii_lowercase) -> str:
@@ -43,7 +44,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def odd_documents(spark: SparkSession, text: str) -> DataFrame:
     """``text`` under id 1 twice, under a null id, and at the end of the very long text 4; 2 is null and 3 empty."""
     rows = [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, f"{prose(4, 60_000)}\n{text}")]
-    nulls = {name: F.lit(None).cast(kind) for name, kind in [("lang", "string"), ("source", "string"), ("n_chars", "long")]}
+    nulls = {name: F.nullif(name, name) for name in ("lang", "source", "n_chars")}
     return with_clashing_columns(documents(spark, rows).withColumns(nulls))
 
 

@@ -76,10 +76,12 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer):
     found = []
     for sequence in training_sequences(packed, 48, pad_id=7).collect():
         ids = np.frombuffer(sequence.ids, TOKEN_ID).tolist()
-        assert ids[sequence.n_tokens :] == ([] if sequence.n_tokens.bit_count() == 1 else [7] * (48 - sequence.n_tokens))
+        padding = 0 if sequence.n_tokens.bit_count() == 1 else 48 - sequence.n_tokens
+        assert ids[sequence.n_tokens :] == [7] * padding
         found += [(piece.doc_id or 0, piece.start, ids[piece.offset :][: piece.length]) for piece in sequence.pieces]
     whole = [(doc_id or 0, [*plain_ids(tokenizer, text), 1]) for doc_id, text in rows_of(docs, "doc_id", "text")]
-    assert sorted(found) == sorted((n, start, ids[start : start + 48]) for n, ids in whole for start in range(0, len(ids), 48))
+    expected = [(n, start, ids[start : start + 48]) for n, ids in whole for start in range(0, len(ids), 48)]
+    assert sorted(found) == sorted(expected)
     assert rows_of(queries.packing_plan(documents(spark, {}))) == []
 
 

@@ -71,7 +71,7 @@ def test_no_rows_give_no_groups(spark):
 
 @pytest.fixture(scope="module")
 def vectors():
-    """Strangers, pairs around the threshold, a loose cloud, and a third of all rows in a heap of near and exact copies."""
+    """Strangers, pairs around the threshold, a loose cloud, and a third of all rows in one heap of copies."""
     rng = np.random.default_rng(0)
     strangers = rng.normal(size=(600, 24))
     pairs = strangers[:150] + 0.35 * rng.normal(size=(150, 24))
@@ -82,7 +82,8 @@ def vectors():
 
 
 def embeddings(spark, vectors):
-    return frame(spark, EMBEDDINGS, [(n, vector.tolist(), int(label)) for n, (vector, label) in enumerate(zip(*vectors))])
+    matrix, labels = vectors
+    return frame(spark, EMBEDDINGS, list(zip(range(len(labels)), matrix.tolist(), labels.tolist())))
 
 
 def test_embedding_groups_equal_brute_force(spark, vectors):
