@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +22,7 @@ _PIECES = pa.struct(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64()}
 )
 _BATCH_BYTES = 8 << 20
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_250_000
 _WORDS_PER_CALL = 2048
 _SPACING_PROBE = " One  word,\tand\r\nthe next: it's 12 34 \n"
 
@@ -85,7 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer: Path | str, end_id: int, piece_toke
     has a null id. Other columns are ignored. The tokenizer's file is read where the job is submitted.
     """
     limit_arrow_batches(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text("utf-8")})
     ending, width = np.array(end_id, TOKEN_ID).tobytes(), TOKEN_ID.itemsize
 
     def cut(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
@@ -95,7 +94,10 @@ def token_pieces(docs: DataFrame, tokenizer: Path | str, end_id: int, piece_toke
             yield doc_id, start, length, ids[start * width : (start + length) * width], total
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
             for texts in in_batches(batch["text"], _BATCH_BYTES):
