@@ -34,6 +34,9 @@ _BAND = pa.struct({"band": pa.int64(), "spare": pa.int32(), "signatures": pa.lis
 _SIGNED = pa.struct({"n_shingles": pa.int64(), "bands": pa.list_(_BAND)})
 _LINKS = pa.schema({"node": pa.binary(), "joins": pa.list_(pa.binary()), "n_links": pa.int64()})
 
+# Counted on top of a text's shingles, so that a block of very short texts is bounded in rows as well.
+_WEIGHT_OF_A_ROW = 100
+
 
 def jaccard_groups(
     docs: DataFrame,
@@ -164,7 +167,8 @@ def _families(sets: DataFrame, scheme: PartEnum, settle_close: bool) -> DataFram
         sets = lookup(sets, sets.selectExpr("node AS anchor", "shingles AS theirs"), ["anchor"], "inner")
         common = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
         close = scheme.similar(common, size + F.size("theirs") - common)
-    return sets.select("node", size.alias("weight"), F.struct(close.alias("close"), "anchor").alias("group"))
+    family = F.struct(close.alias("close"), "anchor")
+    return sets.select("node", (size + _WEIGHT_OF_A_ROW).alias("weight"), family.alias("group"))
 
 
 def _visits(buckets: DataFrame, families: DataFrame) -> DataFrame:
