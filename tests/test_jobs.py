@@ -11,13 +11,13 @@ from playframe.jobs.charting import import_snapshot, publish_charting, rebuild_c
 from playframe.jobs.crosswalks import publish_game_ids, read_game_ids
 from playframe.jobs.dictionary import publish_dictionary
 from playframe.jobs.ingest import ingest_charting, quarantine_table
-from playframe.jobs.participation import publish_participation
+from playframe.jobs.participation import publish_participation, refresh_and_link
 from playframe.operators.columns import dataset_description
 from playframe.plans.queries import LINK_INPUTS
 from playframe.schemas import CHARTING
 from playframe.sources import published
 from playframe.sources.tables import read_tables
-from tests.support import assert_same_rows, definition, duckdb_over, files_in, frame, rows_of, table, utc
+from tests.support import assert_same_rows, data_dir, definition, duckdb_over, files_in, frame, rows_of, table, utc
 
 EARLY, CHANGED, NOW = utc(2025, 1, 1, 9), utc(2025, 1, 1, 10), utc(2025, 1, 2)
 
@@ -113,6 +113,18 @@ def test_a_rebuild_keeps_nothing_and_doubles_nothing(archive, source):
         assert plays_in(rows) == [(play, NOW) for play in "abdegij"]
 
 
+def test_the_sample_refresh_leaves_its_untouched_season_alone(spark, monkeypatch):
+    reports = []
+    monkeypatch.setattr(queries, "refresh_charting", lambda *args: reports.append(refresh_charting(*args)))
+    queries.charting_refresh(spark, data_dir("sf0.01"))
+    assert 2023 in reports[0].published and 2022 not in reports[0].published
+
+
+def test_refreshing_before_a_link_also_republishes(spark, archive, source):
+    refresh_and_link(archive, *source, table(spark, "participation_raw", []), table(spark, "play_by_play", []), NOW)
+    assert plays_in(archive.charting.read()) == PUBLISHED_AFTER_REFRESH
+
+
 def test_links_before_and_after_a_refresh(spark, messy_dir):
     def counts(stage):
         return f"""
