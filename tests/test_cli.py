@@ -53,6 +53,28 @@ def test_rebuilding_from_landed_json(spark, run, tmp_path):
     assert rows_of(published, "source_game_id", "source_play_id", "is_motion") == [(1, 7, True)]
 
 
+def test_refreshing_from_landed_json_and_the_jobs_that_follow(spark, run, empty_dir, tmp_path):
+    # The files are made up for the test; the last is cut off.
+    files = {
+        "schedule": json.dumps([{"gid": n, "seas": 2024, "wk": 3, "updated": "9/23/2024 8:00:00"} for n in (1, 2)]),
+        "charting/req_gid=1": '[{"gid": 1, "pid": 7, "year": 2024}]',
+        "charting/req_year=2024/req_week=3": '[{"gid": 2, "pi',
+    }
+    for folder, body in files.items():
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "body.json").write_text(body)
+    archive = f"--archive {tmp_path}/archive"
+    run(f"import --data {empty_dir} {archive}")
+    _, report = run(f"refresh --json --data {tmp_path} {archive} --pulled-at 2024-09-24T00:00Z")
+    assert (report["published"], report["failed"], report["latest_failures"][0]["req_week"]) == ([2024], 1, 3)
+
+    (tmp_path / "landing").mkdir()
+    assert not run(f"refresh-landed --landing {tmp_path}/landing {archive}")[1]["wrote"]
+    assert run(f"compact {archive}") == (0, {"compacted": []})
+    outcome = {"rebuilt": [], "unchanged": [], "refused": {"2023": "no_input"}}
+    assert run(f"refresh-participation --data {empty_dir} {archive} --latest-season 2023") == (1, outcome)
+
+
 def test_other_commands(spark, run, messy_dir, tmp_path):
     assert run(f"dictionary --data {messy_dir} --out {tmp_path}/a") == (0, {"rows": 29})
     assert run(f"ingest schedule --data {messy_dir} --out {tmp_path}/b")[1]["quarantined"] > 0
