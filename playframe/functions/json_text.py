@@ -18,6 +18,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # Spark's parser refuses numbers of more than 1,000 digits, which three runs of this length stay below.
 _LONGEST_DIGITS = 300
+_OVERLONG_NUMBER = rf"(\d{{{_LONGEST_DIGITS}}})\d++"
 
 # The numbers that Spark would not give back as they were written.
 _FRAGILE_NUMBER = (
@@ -33,7 +34,7 @@ _MARKER = f"[{','.join('null' if is_null else '{}' for is_null in _MARKER_NULLS)
 
 def is_well_formed(text: str) -> str:
     """Whether the text is exactly one JSON value; false for null."""
-    return _is_one_value(_shorten_numbers(text))
+    return _is_one_value(f"if({_has_overlong_number(text)}, {_shortened(text)}, {text})")
 
 
 def quote_numbers(text: str) -> str:
@@ -75,18 +76,22 @@ def _records(text: str, record_type: str) -> str:
         f"transform(parsed.{_PAIR}[1], item -> item IS NULL) = array({', '.join(map(str, _MARKER_NULLS))})",
         f"forall(parsed.{_PAIR}[0], item -> item IS NOT NULL)",
         # Spark passes over a field that it cannot read, be it of the wrong type or a broken string.
-        f"(parsed._corrupt IS NULL OR {_is_one_value('readable')})",
+        f"(parsed._corrupt IS NULL OR {is_well_formed('given')})",
     ]
     records = f"if({' AND '.join(checks)}, parsed.{_PAIR}[0], NULL)"
-    parsed = let("parsed", _parse_with_marker("readable", f"array<{record_type}>"), records)
-    return let("given", text, let("readable", _shorten_numbers("given"), parsed))
+    # Overlong numbers are rare, so only a text that the parser objects to is searched for them.
+    as_given, shortened = (_parse_with_marker(form, f"array<{record_type}>") for form in ("given", _shortened("given")))
+    retried = f"if(attempt._corrupt IS NOT NULL AND {_has_overlong_number('given')}, {shortened}, attempt)"
+    return let("given", text, let("parsed", let("attempt", as_given, retried), records))
 
 
-def _shorten_numbers(text: str) -> str:
+def _has_overlong_number(text: str) -> str:
+    return f"{text} RLIKE {literal(_OVERLONG_NUMBER)}"
+
+
+def _shortened(text: str) -> str:
     """Cut overlong runs of digits outside strings. No integer type holds such a number, cut or whole."""
-    too_long = rf"(\d{{{_LONGEST_DIGITS}}})\d++"
-    shortened = f"regexp_replace({text}, {literal(f'({_STRING})|{too_long}')}, '$1$2')"
-    return f"if({text} RLIKE {literal(too_long)}, {shortened}, {text})"
+    return f"regexp_replace({text}, {literal(f'({_STRING})|{_OVERLONG_NUMBER}')}, '$1$2')"
 
 
 def _is_one_value(text: str) -> str:
