@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The feeds compress so well that a small split holds much work.
     "spark.sql.files.openCostInBytes": "256k",
+    # Noting the Python line of every column costs several calls into the JVM, and the slots are over a hundred.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fits and streams repeat their plans, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -13,8 +13,6 @@ def spark():
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # Most queries run on several data sets, so their generated code is worth keeping.
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.buffer.pageSize": "1m",
             # Not UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Denver",
