@@ -23,9 +23,9 @@ def embedding_groups(
     """Group vectors (``vec_id``, ``embedding``, ``label``) that a cosine of ``threshold`` or more links within a label.
 
     Returns per vector ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links lead to), ``kept`` (it
-    has that id) and the search's ``audited_recall``. No link is false, but a few may be missed. Copies are searched
-    for once. A vector with more links than a list holds is compared with its whole component, in blocks of
-    ``block_size``, so the size of the lists caps no count.
+    has that id) and the search's ``audited_recall``, which is null if no two different vectors link. No link is false,
+    but a few may be missed. Copies are searched for once. A vector with more links than a list holds is compared with
+    its whole component, in blocks of ``block_size``, so the size of the lists caps no count.
 
     Vectors that are null, empty or zero, have a null or non-finite component or have a null label link with nothing;
     nor do vectors of different lengths link. A repeated id counts once, with its greatest label and vector, and rows
@@ -56,7 +56,7 @@ def embedding_groups(
             "vec_id",
             *named(n_links="coalesce(n_links, 0)", component_id="coalesce(first_id, vec_id)"),
             F.expr("vec_id = coalesce(first_id, vec_id) AS kept"),
-            F.lit(graph.recall).alias("audited_recall"),
+            F.lit(graph.recall).cast("double").alias("audited_recall"),
         )
         return materialize(grouped, "embedding-groups")
 

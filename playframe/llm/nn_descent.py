@@ -3,10 +3,13 @@
 Every node keeps a short list. In each pass a node introduces its neighbours, and those that list it, to each
 other, and every list keeps the best that it is offered. Leaves of random hyperplane trees start the lists and go on
 adding strangers to them, since in many dimensions a lone pair has no neighbours in common. A list that is
-saturated, holding only links, is enlarged to take more. The passes end when links stop growing and an audit by
-brute force confirms the recall.
+saturated, holding only links, is enlarged to take more. The passes end when there have been enough trees for a lone
+pair to meet, links stop growing and an audit by brute force confirms the recall. Full lists and lists with room are
+judged apart, because a heap of near copies fills its lists at once and would outweigh all the others.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +27,8 @@ from playframe.operators.joins import lookup
 from playframe.sources.scratch import ScratchTables
 
 _GROUPS_AT_ONCE = 256
+_AUDIT_SLICES_AT_ONCE = 8
+_QUERIES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -31,9 +36,11 @@ class Descent:
     """Settings of the search.
 
     A list holds ``neighbours`` entries, or up to ``max_neighbours`` links. Each pass adds ``trees`` trees with leaves
-    of about ``leaf_size``. The audit takes the ``audit_size`` nodes with the lowest hash against all nodes. The search
-    ends once links grow by ``tolerance`` or less and the audit finds ``min_recall``; it is an error if the recall is
-    still lower after ``max_passes``.
+    of about ``leaf_size``. The audit takes nodes by hash against all nodes: about ``audit_size`` at first, then more
+    until ``audit_linked`` of them have links but too few to fill a list, or no node is left. The search ends once the
+    chance that all trees part a pair at the threshold is ``max_miss`` or less, and in both kinds of list links grow by
+    ``tolerance`` or less and the audit finds ``min_recall``. It is an error if ``max_passes`` do not bring that
+    chance and that recall.
     """
 
     neighbours: int = 6
@@ -44,6 +51,8 @@ class Descent:
     min_recall: float = 0.95
     tolerance: float = 0.02
     max_passes: int = 40
+    audit_linked: int = 200
+    max_miss: float = 0.001
 
 
 @dataclass(frozen=True)
@@ -51,12 +60,13 @@ class NeighbourGraph:
     """``links`` (``node``, ``neighbour``, ``cosine``) are the list entries at or above the threshold.
 
     ``bridges`` (``node``, ``neighbour``) connect all nodes between which a link was ever seen, also where it found
-    no room in a list. ``recall`` is the audited share of the links that the lists could hold and do.
+    no room in a list. ``recall`` is the audited share of the links that the lists could hold and do, for full
+    lists or for those with room, whichever is lower. It is None if no two nodes link.
     """
 
     links: DataFrame
     bridges: DataFrame
-    recall: float
+    recall: float | None
 
 
 def neighbour_graph(nodes: DataFrame, threshold: float, settings: Descent, scratch: ScratchTables) -> NeighbourGraph:
@@ -69,7 +79,8 @@ def neighbour_graph(nodes: DataFrame, threshold: float, settings: Descent, scrat
     sized = scratch.keep(_with_tree_depth(nodes, settings.leaf_size))
     lists = scratch.keep(nodes.selectExpr("node", "node AS neighbour", "0D AS cosine", "true AS fresh").limit(0))
     bridges = scratch.keep(lists.select("node", "neighbour"))
-    n_links, recall = 0, 0.0
+    least_passes = _least_passes(sized.agg(F.max("depth")).first()[0] or 0, threshold, settings)
+    n_full, recall = 0, 0.0
     for seed in range(settings.max_passes):
         leaves = scratch.keep(_leaves(sized, settings, seed))
         groups = _split_large(leaves, settings.leaf_size).unionByName(_neighbourhoods(lists, settings))
@@ -79,14 +90,26 @@ def neighbour_graph(nodes: DataFrame, threshold: float, settings: Descent, scrat
         bridges = scratch.keep(bridges.union(offers.where("isnan(cosine)").drop("cosine")).distinct())
         scratch.release(*spent)
 
-        n_before, (n_links, recall) = n_links, _progress(lists.where(is_link), expected)
-        if seed and n_links <= n_before * (1 + settings.tolerance) and recall >= settings.min_recall:
+        n_full_before = n_full
+        n_full, n_old, n_fresh, recall = _progress(lists.where(is_link), expected, settings.max_neighbours)
+        settled = n_full <= n_full_before * (1 + settings.tolerance) and n_fresh <= n_old * settings.tolerance
+        if seed and seed + 1 >= least_passes and settled and (recall is None or recall >= settings.min_recall):
             break
-    if recall < settings.min_recall:
+    if recall is not None and recall < settings.min_recall:
         raise DataQualityError(f"the audited recall is {recall:.3f} after {settings.max_passes} passes")
+    if least_passes > settings.max_passes:
+        raise DataQualityError(f"lone pairs need {least_passes} passes, but max_passes is {settings.max_passes}")
     return NeighbourGraph(lists.where(is_link).drop("fresh"), bridges, recall)
 
 
+def _least_passes(depth: int, threshold: float, settings: Descent) -> int:
+    """The passes that a pair at the threshold needs. A hyperplane parts it with a chance of its angle over pi."""
+    same_leaf = (1 - math.acos(np.clip(threshold, -1, 1)) / math.pi) ** depth
+    if not 0 < same_leaf < 1:
+        return 1
+    return math.ceil(math.log(settings.max_miss) / math.log1p(-same_leaf) / settings.trees)
+
+
 def _with_tree_depth(nodes: DataFrame, leaf_size: int) -> DataFrame:
     depths = nodes.groupBy("label").agg(*named(depth=f"CAST(greatest(ceil(log2(count(*) / {leaf_size})), 1) AS int)"))
     return lookup(nodes.select("node", "label", "embedding"), depths, ["label"])
@@ -153,22 +176,49 @@ def _updated(lists: DataFrame, offers: DataFrame, is_link: str, settings: Descen
 def _audit_counts(nodes: DataFrame, threshold: float, settings: Descent) -> dict[int, int]:
     """For each audited node that has links, how many its list should come to hold."""
     vectors = nodes.select("node", "label", "embedding")
-    sample = vectors.orderBy(F.xxhash64("node"), "node").limit(settings.audit_size).toArrow()
-    queries = nodes.sparkSession.sparkContext.broadcast(sample)
+    n_slices = math.ceil(vectors.count() / settings.audit_size)
+    roomy, full, start = {}, {}, 0
+    while start < n_slices and (not start or len(roomy) < settings.audit_linked):
+        end = start + min(start + 1, _AUDIT_SLICES_AT_ONCE)
+        sample = vectors.where(f"pmod(xxhash64(node), {n_slices}) BETWEEN {start} AND {end - 1}")
+        for node, total in _partner_counts(vectors, sample.toArrow(), threshold):
+            if total < settings.max_neighbours:
+                roomy[node] = total
+            elif len(full) < settings.audit_size:
+                full[node] = settings.max_neighbours
+        start = end
+    return roomy | full
+
+
+def _partner_counts(vectors: DataFrame, sample: pa.Table, threshold: float) -> list[tuple[int, int]]:
+    """Each node of ``sample`` that has links and their exact number, in the order of a hash."""
+    queries = vectors.sparkSession.sparkContext.broadcast(sample.combine_chunks())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(queries.value), np.int64)
         for batch in batches:
-            counts += count_partners(batch, queries.value, threshold)
+            for start in range(0, len(counts), _QUERIES_AT_ONCE):
+                some = slice(start, start + _QUERIES_AT_ONCE)
+                counts[some] += count_partners(batch, queries.value[some], threshold)
         yield pa.record_batch({"node": queries.value["node"].to_numpy(), "n": counts}).filter(counts > 0)
 
-    totals = vectors.mapInArrow(count, "node bigint, n bigint").groupBy("node").sum("n").collect()
-    return {node: min(total, settings.max_neighbours) for node, total in totals}
-
-
-def _progress(links: DataFrame, expected: dict[int, int]) -> tuple[int, float]:
-    """The number of links in all lists, and the mean recall of the audited nodes; 1 if none of them has a link."""
-    audited = F.when(F.col("node").isin(list(expected)), F.col("node"))
-    found = dict(links.groupBy(audited).count().collect())
-    shares = [min(found.get(node, 0) / wanted, 1) for node, wanted in expected.items()]
-    return sum(found.values()), float(np.mean(shares or [1]))
+    totals = vectors.mapInArrow(count, "node bigint, n bigint").groupBy("node").sum("n")
+    hashed = totals.select(F.xxhash64("node"), "*").collect()
+    queries.destroy()
+    return [(node, total) for _, node, total in sorted(hashed)]
+
+
+def _progress(links: DataFrame, expected: dict[int, int], capacity: int) -> tuple[int, int, int, float | None]:
+    """The number of full lists, the old and the fresh links in the others, and the lower recall of the two kinds."""
+    lists = links.groupBy("node").agg(*named(n="count(*)", n_fresh="count_if(fresh)"))
+    audited = F.when(F.col("node").isin(list(expected)), F.struct("node", "n"))
+    n_full, n_old, n_fresh, listed = lists.agg(
+        F.expr(f"count_if(n >= {capacity})"),
+        F.expr(f"coalesce(sum(n - n_fresh) FILTER (WHERE n < {capacity}), 0)"),
+        F.expr(f"coalesce(sum(n_fresh) FILTER (WHERE n < {capacity}), 0)"),
+        F.collect_list(audited),
+    ).first()
+    found, shares = dict(listed), defaultdict(list)
+    for node, wanted in expected.items():
+        shares[wanted < capacity].append(min(found.get(node, 0) / wanted, 1))
+    return n_full, n_old, n_fresh, min((float(np.mean(kind)) for kind in shares.values()), default=None)

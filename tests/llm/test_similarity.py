@@ -97,6 +97,32 @@ def test_a_search_that_fails_its_audit_is_refused(spark, vectors):
         embedding_groups(embeddings(spark, vectors), 0.93, Descent(trees=1, leaf_size=2, max_passes=1))
 
 
+@pytest.fixture(scope="module")
+def pairs_beside_a_heap():
+    """Rows n and n + 100 are lone pairs just over the threshold; then a heap of near copies, and strangers."""
+    rng = np.random.default_rng(1)
+    planes = np.linalg.qr(rng.normal(size=(100, 64, 2))).Q
+    pairs = planes @ [1, 0], planes @ [0.931, np.sqrt(1 - 0.931**2)]
+    heap = rng.normal(size=64) + 0.01 * rng.normal(size=(1500, 64))
+    return np.vstack([*pairs, heap, rng.normal(size=(1300, 64))]).astype(np.float32), np.zeros(3000, int)
+
+
+def test_a_heap_does_not_end_the_search_for_lone_pairs(spark, pairs_beside_a_heap):
+    found = embedding_groups(embeddings(spark, pairs_beside_a_heap), 0.93, Descent(trees=2, leaf_size=32))
+    assert found.where("vec_id < 200 AND component_id = vec_id - 100").count() >= 99
+
+
+def test_a_heap_does_not_hide_lost_pairs_from_a_small_audit(spark, pairs_beside_a_heap):
+    hasty = Descent(trees=2, leaf_size=32, audit_size=16, audit_linked=30, max_passes=1)
+    with pytest.raises(DataQualityError, match="audited recall"):
+        embedding_groups(embeddings(spark, pairs_beside_a_heap), 0.93, hasty)
+
+
+def test_no_recall_is_claimed_without_links(spark):
+    found = embedding_groups(embeddings(spark, (np.eye(2), np.zeros(2, int))))
+    assert rows_of(found, "vec_id", "audited_recall") == [(0, None), (1, None)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(10 + 2 * n + twin, vector, 0) for n, vector in enumerate(unusable) for twin in (0, 1)]
