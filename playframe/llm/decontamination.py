@@ -2,7 +2,8 @@
 
 Both sides become templates, in which such words are typed placeholders. Windows of the templates are hashed and
 joined. Where windows match, the words behind the placeholders must correspond consistently, as they do when a
-question is asked anew with other values. Only DataFrame functions are used.
+question is asked anew with other values. A template with few plain words would fit too much, so such a window is
+hashed and joined by its literal words. Only DataFrame functions are used.
 """
 
 from pyspark.sql import DataFrame
@@ -48,17 +49,18 @@ def find_leaks(
     ``changed_slots``, which is 0 for a verbatim copy. Punctuation and spacing are ignored, and a copy all in one case
     is found too.
 
-    An item shorter than ``window`` must occur whole. Windows with fewer than half a window of plain words fit too
-    much to mean anything, so items that have no other, such as null and empty ones, match nothing. Repeated items
-    count once; a null ``item_id`` is reported as null. A null or empty text has no leaks. Every row is kept,
-    repeats too, with its columns; one named like ``output`` is replaced.
+    An item shorter than ``window`` must occur whole. Windows with fewer than half a window of plain words match only
+    word for word, so a verbatim copy is always covered in full, however short the item or rich in values. Items
+    without words, such as null and empty ones, match nothing. Repeated items count once; a null ``item_id`` is
+    reported as null. A null or empty text has no leaks. Every row is kept, repeats too, with its columns; one named
+    like ``output`` is replaced.
     """
     index = materialize(_item_windows(benchmark, window), "benchmark-windows")
-    sizes = dict(index.groupBy("width").count().collect())
+    sizes = {row[:2]: row[2] for row in index.groupBy("width", "is_literal").count().collect()}
     index = F.broadcast(index) if sum(sizes.values()) <= _BROADCAST_WINDOWS else never_broadcast(index)
 
     texts = docs.selectExpr(f"{TEXT_KEY} AS text_key", "text")
-    windows = _windows(_with_template(texts), f"array({', '.join(map(str, sorted(sizes) or [window]))})", window)
+    windows = _windows(_with_template(texts), sorted(sizes) or [(window, False)], window)
     windows = windows.selectExpr("text_key", "hash", "position AS doc_position", "fillers AS doc_fillers")
     covered = _coverage(windows.join(index, "hash"))
     leaks = covered.where(f"matched_words >= least({min_words}, {min_share} * item_words)")
@@ -87,29 +89,43 @@ def _with_template(rows: DataFrame) -> DataFrame:
     return rows.drop("text", "written")
 
 
-def _windows(templates: DataFrame, widths: str, widest: int) -> DataFrame:
-    """A row per window with its ``width``, ``position``, the ``hash`` of its template and its words as ``fillers``."""
+def _windows(templates: DataFrame, sorts: list[tuple[int | str, bool]], widest: int) -> DataFrame:
+    """A row per window of each sort (``width``, ``is_literal``), with its ``position`` and its words as ``fillers``.
+
+    Its ``hash`` is that of its words if it is literal, and otherwise that of its template.
+    """
     places = range(widest)
-    tokens = ", ".join(f"if({place} < width, template[position + {place}], NULL)" for place in places)
+    tokens = ", ".join(f"if({place} < width, tokens[position + {place}], NULL)" for place in places)
     fillers = ", ".join(f"if({place} < width, hash(words[position + {place}]), 0)" for place in places)
-    sized = templates.selectExpr("*", f"explode({widths}) AS width")
-    starts = "if(size(template) >= width, sequence(0, size(template) - width), array())"
+    structs = ", ".join(f"struct({width} AS width, {is_literal} AS is_literal)" for width, is_literal in sorts)
+    sized = templates.selectExpr("*", f"inline(array({structs}))")
+    sized = with_columns(sized, tokens="if(is_literal, words, template)")
+    starts = "if(size(tokens) >= width, sequence(0, size(tokens) - width), array())"
     return with_columns(
-        sized.selectExpr("*", f"explode({starts}) AS position"), hash=f"xxhash64({tokens})", fillers=f"array({fillers})"
+        sized.selectExpr("*", f"explode({starts}) AS position"),
+        hash=f"xxhash64(is_literal, {tokens})",
+        fillers=f"array({fillers})",
     )
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The telling windows of every item, as written and in lower case, with the places of their ``slots``."""
+    """All windows of every item, as written and in lower case, with the places of their ``slots``.
+
+    A window with too few plain words is literal, and has no slots because none of its words may change.
+    """
     items = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text").distinct()
-    windows = _windows(_with_template(items), f"array(least(size(template), {window}))", window).where("width > 0")
+    width = f"least(size(template), {window})"
+    windows = _windows(_with_template(items), [(width, False), (width, True)], window).where("width > 0")
     slots = """filter(
         transform(slice(template, position + 1, width), (token, place) -> struct(place, token)),
         slot -> startswith(slot.token, '<'))"""
     return (
         with_columns(windows, slots=f"transform({slots}, slot -> struct(slot.place, slot.token = '<name>' AS is_name))")
-        .where(f"width - size(slots) >= {window // 2}")
-        .selectExpr("hash", "item_id", "size(template) AS item_words", "width", "position", "fillers", "slots")
+        .where(f"is_literal = (width - size(slots) < {window // 2})")
+        .select(
+            *("hash", "item_id", "width", "is_literal", "position", "fillers"),
+            *named(item_words="size(template)", slots="if(is_literal, array(), slots)"),
+        )
     )
 
 
