@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from playframe.llm import crf
 from playframe.llm.arrays import mix, offsets_of, ranges
 from playframe.llm.corpus import limit_arrow_batches, unused_name, valid_text
-from playframe.llm.pii_patterns import BASE_KINDS, base_spans, passes_check
+from playframe.llm.pii_patterns import BASE_KINDS, base_spans
+from playframe.llm.pii_values import OPENERS, checked_values
 from playframe.llm.spans import redacted
 from playframe.llm.words import Words, map_batches, shape_hashes, split_words, word_hashes
 
@@ -36,7 +37,6 @@ _UNKNOWN = np.arange(1, 5)[:, None]
 _FIRST_KNOWN = 1 + len(_UNKNOWN)
 
 _WORD = re.compile(r"\S+", re.ASCII)
-_OPENERS = "\"'<[{"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "base": pa.bool_()}))
 
 
@@ -63,11 +63,9 @@ class PiiTagger:
     def _spans(self, text: str, labels: np.ndarray) -> Iterator[tuple[int, int, str]]:
         for label, run in groupby(zip(labels.tolist(), _WORD.finditer(text)), key=lambda pair: pair[0]):
             if label:
-                words = [word for _, word in run]
-                value = text[words[0].start() : words[-1].end()].lstrip(_OPENERS)
-                start, value = words[-1].end() - len(value), value.rstrip(string.punctuation)
-                if value and passes_check(self.kinds[label - 1], value):
-                    yield start, start + len(value), self.kinds[label - 1]
+                words, kind = [word for _, word in run], self.kinds[label - 1]
+                for start, end in checked_values(kind, text, words[0].start(), words[-1].end()):
+                    yield start, end, kind
 
 
 def fit_pii_tagger(examples: DataFrame, max_examples: int = 5000, max_length: int = 1000) -> PiiTagger:
@@ -150,7 +148,7 @@ def _lines_of_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 def _attributes(vocabulary: pa.Array) -> np.ndarray:
     """Hashes with a row for each sort of attribute and a column for each word."""
-    core = pc.ascii_rtrim(pc.ascii_ltrim(vocabulary, _OPENERS), string.punctuation)
+    core = pc.ascii_rtrim(pc.ascii_ltrim(vocabulary, OPENERS), string.punctuation)
     lengths = pc.utf8_length(core).to_numpy()
     punctuated = lengths < pc.utf8_length(vocabulary).to_numpy()
     sorts = shape_hashes(core), shape_hashes(core, count_digits=True), word_hashes(pc.utf8_lower(core)), punctuated

@@ -33,6 +33,11 @@ _FORMS = {
 }
 _LABEL_OF = {"introduced_name": "name", "surname": "name", "date": None, "other": None}
 
+# Without lists among its examples, the tagger learns that a value's neighbours are plain text.
+_LISTED = ["email", "ip", "card", "phone", "national_id", "iban", "address", "name", "name", "other", "other"]
+_SEPARATORS = [", ", "; ", " ", "\n", " and ", " or "]
+_SENTENCES_PER_LIST = 8
+
 # What may come just before a mention.
 _CUES = {
     "email": ["", "", "mail", "Email:", "write to"],
@@ -62,10 +67,11 @@ _LABELLED = pa.schema(
 
 
 def example_sentences(spark: SparkSession, size: int = 3000, seed: int = 0) -> DataFrame:
-    """``size`` rows of ``text`` with the ``spans`` (``start``, ``end``, ``kind``) of its personal data."""
+    """``size`` sentences and some lists: ``text`` with the ``spans`` (``start``, ``end``, ``kind``) of its data."""
     rng = random.Random(seed)
     slots = rng.choices([*_FORMS, "name", "name", "introduced_name", *["other"] * 6, *[None] * 5], k=size)
     rows = [_sentence(rng, slot) if slot else _plain_sentence(rng) for slot in slots]
+    rows += [_list_sentence(rng, slot) for slot in rng.choices(_LISTED, k=size // _SENTENCES_PER_LIST)]
     return spark.createDataFrame(pa.Table.from_pylist(rows, _LABELLED))
 
 
@@ -88,6 +94,18 @@ def _sentence(rng: random.Random, slot: str) -> dict:
     return {"text": text, "spans": [{"start": len(lead), "end": len(lead + value), "kind": kind}] if kind else []}
 
 
+def _list_sentence(rng: random.Random, slot: str) -> dict:
+    """Several values of one kind and form in a row, each with its own span."""
+    text = "".join(f"{word} " for word in [*_filler(rng), rng.choice(_CUES[slot])] if word)
+    form, separator, spans = rng.choice(_FORMS[slot]), rng.choice(_SEPARATORS), []
+    for n in range(rng.randint(2, 5)):
+        value = "".join(_spelt(rng, symbol) for symbol in form)
+        text += separator + value if n else value
+        spans.append({"start": len(text) - len(value), "end": len(text), "kind": slot})
+    rest = rng.choice(["", f". {' '.join(_filler(rng))}", f" {' '.join(_filler(rng)).lower()}"])
+    return {"text": text + rest, "spans": spans if _LABEL_OF.get(slot, slot) else []}
+
+
 def _spelt(rng: random.Random, symbol: str) -> str:
     match symbol:
         case "#":

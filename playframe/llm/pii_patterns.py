@@ -13,7 +13,15 @@ _NUMBERS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-_DIGITS = {"phone": (9, 15), "national_id": (9, 9), "iban": (12, 32), "birth_date": (4, 8), "address": (1, 12)}
+_DIGITS = {
+    "card": (12, 19),
+    "phone": (9, 15),
+    "national_id": (9, 9),
+    "iban": (12, 32),
+    "birth_date": (4, 8),
+    "address": (1, 12),
+}
+_AT_SIGNS = ("@", "[at]", "(at)")
 _MOST_NAME_WORDS = 6
 _NOT_DIGIT = re.compile("[^0-9]")
 _DOUBLED = str.maketrans("0123456789", "0246813579")
@@ -33,14 +41,25 @@ def passes_check(kind: str, value: str) -> bool:
     if kind == "ip":
         parts = [part.lstrip("0").zfill(3) for part in value.split(".") if part.isascii() and part.isdigit()]
         return len(parts) == 4 and all(len(part) == 3 and part <= "255" for part in parts)
-    if kind == "card":
-        return 12 <= len(digits) <= 19 and sum(map(int, digits[::-2] + digits[-2::-2].translate(_DOUBLED))) % 10 == 0
     if kind == "name":
         return len(set(value.split())) == len(value.split()) <= _MOST_NAME_WORDS
     if kind == "email":
-        return any(sign in value for sign in ("@", "[at]", "(at)"))
+        return any(sign in value for sign in _AT_SIGNS)
     fewest, most = _DIGITS.get(kind, (0, len(digits)))
-    return fewest <= len(digits) <= most
+    if not fewest <= len(digits) <= most:
+        return False
+    return kind != "card" or sum(map(int, digits[::-2] + digits[-2::-2].translate(_DOUBLED))) % 10 == 0
+
+
+def holds_several(kind: str, value: str) -> bool:
+    """Whether a value is too much for one of its kind. One word over and over is spam, not a list of names."""
+    if kind == "name":
+        return len(set(value.split())) > 1 and not passes_check(kind, value)
+    if kind == "ip":
+        return value.count(".") > 3
+    if kind == "email":
+        return sum(any(sign in word for sign in _AT_SIGNS) for word in value.split()) > 1
+    return kind in _DIGITS and len(_NOT_DIGIT.sub("", value)) > _DIGITS[kind][1]
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
