@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from playframe.llm.corpus import limit_arrow_batches, valid_text
-from playframe.llm.markup import UNMARKED, Token, tokens, zones
+from playframe.llm.markup import UNMARKED, Token, readable_tokens, tokens, zones
 
 # A weight's key: whether the token is text, its zone and its sort. The sort None stands for all others.
 Weights = Mapping[tuple[bool, str, str | None], float]
@@ -60,8 +60,9 @@ def extract_main_text(pages: DataFrame, weights: Weights, output: str = "text")
     """Add the main text of each whole ``html``, with references decoded and all white space as single spaces.
 
     What a page itself marks as furniture (menus, adverts, forms, reader comments) adds no text, even within the
-    best region. Of equally good regions the first wins. A null or empty page, or one without main text, gives an
-    empty text. Every row is kept, repeats too, with its columns; one named like ``output`` is replaced.
+    best region; but a form or a box named after a sidebar is read if the page has no running text outside it. Of
+    equally good regions the first wins. A null or empty page, or one without main text, gives an empty text. Every
+    row is kept, repeats too, with its columns; one named like ``output`` is replaced.
     """
 
     @F.arrow_udf("string")
@@ -79,7 +80,7 @@ def main_text(html: str, weights: Weights) -> str:
         general = weights.get((token.is_text, zone, None), 1 if token.is_text else -1)
         return token.count * weights.get((token.is_text, zone, token.sort), general)
 
-    page = list(tokens(html))
+    page = readable_tokens(html)
     region = best_run(map(score, page, zones(page)))
     return " ".join("".join(token.text for token in page[region]).split())
 

@@ -1,10 +1,11 @@
 """A page as a flat run of tags and stretches of text, each named by its sort and its surroundings."""
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
-from itertools import compress
+from itertools import compress, takewhile
 from typing import NamedTuple
 
 # Where a token lies: in an article element, outside the part that holds the content, or where nothing tells.
@@ -30,7 +31,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_TITLE_AHEAD = re.compile(r"(?:(?!</article).){0,300}?<h1", re.DOTALL | re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 # Elements by their part in HTML.
@@ -80,18 +80,22 @@ class _Element(NamedTuple):
     mark: int = _NO_MARK
     depth: int = 0
     in_furniture: bool = False
+    free_wrappers: int = 0
 
 
 class _OpenElements:
     """The elements around the current position, with the end tags that HTML lets a page leave out."""
 
-    def __init__(self):
-        self._stack, self._depths = [_Element()], Counter()
+    def __init__(self, free_wrappers: int = 0):
+        self._stack, self._depths = [_Element(free_wrappers=free_wrappers)], Counter()
 
     @property
     def top(self) -> _Element:
         return self._stack[-1]
 
+    def count(self, name: str) -> int:
+        return self._depths[name]
+
     def open(self, name: str, attributes: str, titled: bool) -> _Element:
         if name not in _INLINE and name != "br":
             self.close("p")
@@ -111,19 +115,30 @@ class _OpenElements:
         return element
 
 
-def tokens(html: str) -> Iterator[Token]:
+def readable_tokens(html: str) -> list[Token]:
+    """The tokens of a page. If muting leaves no running text, the fewest wrappers that bring some are left unmuted."""
+    page = list(tokens(html))
+    if _has_running_text(page) or not _has_running_text(tokens(html, most := html.count("<"))):
+        return page
+    return list(tokens(html, bisect_left(range(most), True, key=lambda n: _has_running_text(tokens(html, n)))))
+
+
+def tokens(html: str, free_wrappers: int = 0) -> Iterator[Token]:
     """The tokens of a page in order, however broken its markup is.
 
     Scripts, styles and comments give none. Furniture, such as a menu or an advert, gives one tag and no text.
+    Of forms and boxes named after a sidebar, the outermost ``free_wrappers`` levels do not count as furniture.
     """
-    elements, position = _OpenElements(), 0
+    elements, position, titled_articles = _OpenElements(free_wrappers), 0, None
     for match in _MARKUP.finditer(html):
         if position < match.start() and not elements.top.in_furniture:
             yield _text_token(html[position : match.start()], position, elements.top)
         position = match.end()
         if name := (match["name"] or "").lower():
             around = elements.top
-            titled = name == "article" and bool(_TITLE_AHEAD.match(html, position))
+            if name == "article" and around.in_furniture and titled_articles is None:
+                titled_articles = _titled_articles(html)
+            titled = name == "article" and match.start() in (titled_articles or ())
             element = elements.close(name) if match["closes"] else elements.open(name, match["attributes"], titled)
             if not (around.in_furniture and elements.top.in_furniture):
                 sort = f"{_LINK_IN}{element.block}" if name == "a" else _ALIKE.get(name, name)
@@ -158,6 +173,27 @@ def zones(page: list[Token]) -> list[str]:
     return [UNMARKED if candidate else OUTSIDE for candidate in candidates]
 
 
+def _has_running_text(page: Iterable[Token]) -> bool:
+    return any(token.is_text and token.count and not token.sort.startswith(_LINK_IN) for token in page)
+
+
+def _titled_articles(html: str) -> set[int]:
+    """The positions of the articles that have a title anywhere before they end."""
+    elements, articles, titled = _OpenElements(), [], set()
+    for match in _MARKUP.finditer(html):
+        name = (match["name"] or "").lower()
+        if match["closes"]:
+            elements.close(name)
+        elif name:
+            elements.open(name, match["attributes"], False)
+        del articles[elements.count("article") :]
+        if len(articles) < elements.count("article"):
+            articles.append(match.start())
+        if name == "h1" and not match["closes"]:
+            titled.update(takewhile(lambda start: start not in titled, reversed(articles)))
+    return titled
+
+
 def _box_around(page: list[Token], titles: list[int], words: list[int], enough: float) -> range:
     """The tokens of the smallest element that holds the titles and more than ``enough`` other words."""
     start, end = titles[0], titles[-1] + 1
@@ -191,6 +227,8 @@ def _child(parent: _Element, name: str, attributes: str, titled: bool) -> _Eleme
     # An article's own header holds its title.
     if name == "header" or "header" in words:
         furniture |= not parent.mark and words.isdisjoint(_ARTICLE_WORDS - {"main"})
+    is_freed = furniture and parent.free_wrappers > 0 and _may_wrap_page(name, words)
+    furniture &= not is_freed
     is_named = name == "main" or name not in _INLINE and not words.isdisjoint(_ARTICLE_WORDS)
     mark = _ARTICLE_MARK if name == "article" else _LOOSE_MARK if is_named else _NO_MARK
     # Some pages wrap everything in a form or in a box named after their sidebar, or leave a menu unclosed.
@@ -202,9 +240,16 @@ def _child(parent: _Element, name: str, attributes: str, titled: bool) -> _Eleme
         parent.mark if furniture else max(parent.mark, mark),
         parent.depth + 1,
         furniture or parent.in_furniture and not breaks_out,
+        parent.free_wrappers - is_freed,
     )
 
 
+def _may_wrap_page(name: str, words: set[str]) -> bool:
+    if "hidden" in words or not (words - {"sidebar"}).isdisjoint(_FURNITURE_WORDS):
+        return False
+    return name == "form" or "sidebar" in words and name not in _FURNITURE_ELEMENTS
+
+
 def _marking_words(attributes: str) -> set[str]:
     """The words in class, id and role, less those of names like ``has-sidebar``; and ``hidden`` if the element is."""
     words = set()

@@ -20,6 +20,7 @@ LINKS = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(4, 8)
 ADVERT = f"<div class='ad'><div>{NOISE}</div></div>"
 STORY = f"<h1>The title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 STORY_TEXT = f"The title {FIRST} {SECOND} End."
+LEAD_IMAGE = f'<figure><img srcset="{"/images/lead.jpg 640w, " * 40}"></figure>'
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><main>{STORY}</main><aside><p>{NOISE}</p></aside><footer>{NOISE}",
@@ -36,6 +37,11 @@ LAYOUTS = {
     "closing links": f"<article>{STORY}<div><ul>{LINKS}</ul></div></article>",
     "teasers": f"<main><article>{STORY}</article><div><h3>More</h3><p>{prose(6, 30)}</p></div></main>",
     "two-column wrapper": f'<div class="content-sidebar-wrap"><article>{STORY}</article><div>{NOISE}</div></div>',
+    "late title": f'<p>Welcome</p><div class="content-sidebar-wrap"><article>{LEAD_IMAGE}{STORY}</article></div>',
+    "late title in a form": f"<p>Welcome</p><form><div><article>{LEAD_IMAGE}<!-- </article> -->{STORY}</article>",
+    "unclosed teaser": f"<aside><article><p>{NOISE}</aside><article>{STORY}</article>",
+    "only wrappers": f'<form><div class="content-sidebar-wrap">{STORY}<div class="sidebar"><p>{NOISE}</div>{ADVERT}',
+    "wrapped without h1": f"<form><div><article>{STORY.replace('h1>', 'h2>')}</article></div></form>",
     "comments as articles": f'<article>{STORY}</article><section id="comments"><article><p>{NOISE}</article></section>',
 }
 
