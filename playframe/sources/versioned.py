@@ -13,12 +13,13 @@ import math
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playframe.operators.columns import describe_dataset, empty_table, named
+from playframe.session import side_by_side
 from playframe.sources.files import Location
 from playframe.sources.journal import Journal
 
@@ -54,6 +55,10 @@ class Version:
 _UNWRITTEN = Version(0, "", {}, {}, {}, {})
 
 
+def _write_id(before: Version) -> str:
+    return f"{before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table at ``path``, cut into parts by the integer SQL expression ``part_by``.
@@ -130,9 +135,12 @@ class VersionedTable:
             if len(sizes) > 1 and sum(sorted(sizes)[:2]) <= target_bytes
         }
         if merged:
-            rows = reduce(DataFrame.union, merged.values())
-            write_id, written = self._write(rows, before)
-            self._commit(before, rows, before.parts | {part: [write_id] for part in written}, {}, before.notes)
+            # Each part goes straight to its folder. In one partitioned write, a task would first sort all its rows.
+            write_id = _write_id(before)
+            written = {part: [write_id] for part in merged}
+            targets = zip(merged.values(), self._folders(written))
+            side_by_side(*(partial(rows.write.parquet, folder) for rows, folder in targets))
+            self._commit(before, self.read([]), before.parts | written, {}, before.notes)
         return sorted(merged)
 
     def file_sizes(self) -> dict[str, list[int]]:
@@ -161,7 +169,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, before: Version, files_by: str | None = None) -> tuple[str, list[str]]:
         """Write the files of the next version. Returns the write's id and the parts that got rows."""
-        write_id = f"{before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        write_id = _write_id(before)
         folders = {"part": f"coalesce(string({self.part_by}), '{NULL_PART}')"} | ({"lot": files_by} if files_by else {})
         target = f"{self.path}/parquet/{write_id}"
         placed = describe_dataset(rows, self.description).select("*", *named(**folders))
