@@ -9,11 +9,12 @@ go through one join only.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import fill_with_group_mode, repeat_rows
 from playframe.operators.joins import join_one_to_one, lookup, match_keys, never_broadcast
-from playframe.plans.players import DELIVERED_PLAY, PLAYER_COLUMNS, clean_slot_arrays, pack_slots
+from playframe.plans.players import DELIVERED_PLAY, PLAYER_COLUMNS, fold_slot_arrays, slot_arrays, unfold_slot_arrays
 from playframe.sources.scratch import materialize
 
 OFFICIAL_PLAY = ["season", "game_key", "play_id"]
@@ -22,6 +23,9 @@ OFFICIAL_PLAY = ["season", "game_key", "play_id"]
 _LOG_IDS = ["play_id", "game_key", "season"]
 _RAW_IDS = ["pid", "play_id", "gameid", "season"]
 
+# The plays of a game whose ids lie close together. However large the game is, the ids bound such a stretch.
+_STRETCH = "xxhash64(season, gameid, shiftright(pid, 6), shiftright(play_id, 10))"
+
 LINK_COLUMNS = [
     "season",
     "gameid",
@@ -71,16 +75,25 @@ def linked_plays(raw: DataFrame, stored: DataFrame, log: DataFrame, log_columns:
 
 
 def with_raw_columns(links: DataFrame, raw: DataFrame) -> DataFrame:
-    """Put each participation row beside its distinct rows among ``links``; rows without any drop out."""
-    return lookup(raw.withColumnRenamed("playid", "play_id"), links, _RAW_IDS, "inner", nulls_match=True)
+    """Put each participation row beside its distinct rows among ``links``; rows without any drop out.
+
+    Neighbouring plays have mostly the same players. They are shuffled by stretch, so that they stay together and
+    compress well, both on the way and in any file written from them.
+    """
+    keys = {"_stretch": _STRETCH, "_ids": f"struct({', '.join(_RAW_IDS)})"}
+    plays = with_columns(raw.withColumnRenamed("playid", "play_id"), **keys)
+    theirs = with_columns(links, **{f"_their{name}": key for name, key in keys.items()}).drop(*_RAW_IDS)
+    # Equal ids, nulls included. Written as an equality, they would become part of the shuffle key.
+    condition = F.expr("_stretch = _their_stretch AND _ids >= _their_ids AND _ids <= _their_ids")
+    return plays.join(never_broadcast(theirs), condition).drop(*keys, "_their_stretch", "_their_ids")
 
 
 def with_slot_arrays(
     links: DataFrame, raw: DataFrame, columns: Iterable[str] = PLAYER_COLUMNS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``with_raw_columns`` for the ``keep`` columns and the slot arrays of some player columns."""
-    packed = pack_slots(raw, [*DELIVERED_PLAY, "pid", *keep], columns)
-    return clean_slot_arrays(with_raw_columns(links, packed))
+    folded = fold_slot_arrays(slot_arrays(raw, [*DELIVERED_PLAY, "pid", *keep], columns))
+    return unfold_slot_arrays(with_raw_columns(links, folded))
 
 
 def _with_game_keys(raw: DataFrame, stored: DataFrame) -> DataFrame:

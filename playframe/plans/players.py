@@ -88,8 +88,18 @@ def pack_slots(raw: DataFrame, keep: Sequence[str], columns: Iterable[str] = PLA
 
 def clean_slot_arrays(packed: DataFrame) -> DataFrame:
     """Clean the text in the arrays that ``pack_slots`` made."""
-    texts = [f"{name}s" for name, (_, kind) in PLAYER_COLUMNS.items() if kind == TEXT]
-    return with_columns(packed, **{name: tidy_each(name, TEAM_CODES) for name in texts if name in packed.columns})
+    return with_columns(packed, **{name: tidy_each(name, TEAM_CODES) for name in _text_arrays(packed)})
+
+
+def fold_slot_arrays(cleaned: DataFrame) -> DataFrame:
+    """Each array of text as one string of under half its size, for a shuffle. Clean text has no tab or line feed."""
+    return with_columns(cleaned, **{name: rf"array_join({name}, '\t', '\n')" for name in _text_arrays(cleaned)})
+
+
+def unfold_slot_arrays(folded: DataFrame) -> DataFrame:
+    """The inverse of ``fold_slot_arrays``."""
+    cells = r"transform(split({}, '\t'), cell -> if(cell = '\n', NULL, cell))"
+    return with_columns(folded, **{name: cells.format(name) for name in _text_arrays(folded)})
 
 
 def of_players(array: str, condition: str) -> str:
@@ -123,6 +133,10 @@ def team_lineups(raw: DataFrame) -> DataFrame:
     return direct.union(merged.agg(*named(player_ids="sort_array(collect_set(player_id))")))
 
 
+def _text_arrays(packed: DataFrame) -> list[str]:
+    return [f"{name}s" for name, (_, kind) in PLAYER_COLUMNS.items() if kind == TEXT and f"{name}s" in packed.columns]
+
+
 def _sources(columns: Iterable[str]) -> dict[str, tuple[str, DataType]]:
     return {name: PLAYER_COLUMNS[name] for name in ["player_id", *columns]}
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 from playframe.jobs.archive import Archive
 from playframe.jobs.charting import compact_snapshot, import_snapshot
+from playframe.plans.linking import with_slot_arrays
 from tests.support import rows_of, table
 
 
@@ -16,3 +17,16 @@ def test_each_season_is_compacted_by_a_task_of_its_own(spark, tmp_path):
     # A file is named after the task that wrote it.
     assert len({Path(file).name for file in archive.snapshot.read().inputFiles()}) == 3
     assert rows_of(archive.snapshot.read()) == rows_of(plays)
+
+
+def test_neighbouring_plays_stay_together_and_meet_only_their_own_links(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = [(1, n, n) for n in range(40)] + [(1, 0, 1), (None, None, 1), (None, None, 2), (None, 1, None)]
+    slots = {"gsisid_1": "a\tb", "gsisid_2": "\n", "gsisid_24": ""}
+    plays = [slots | {"season": 2024, "gameid": game, "pid": pid, "playid": number} for game, pid, number in ids]
+    raw = table(spark, "participation_raw", plays)
+    links = raw.selectExpr("season", "gameid", "pid", "playid AS play_id", "array(pid, playid) AS link")
+    joined = with_slot_arrays(links, raw, []).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(joined) == len(ids) and all(row.link == [row.pid, row.play_id] for row in joined)
+    assert all(row.player_ids == ["a b", "", *[None] * 21, ""] for row in joined)
+    assert len({row.task for row in joined if row.gameid == 1}) == 1
