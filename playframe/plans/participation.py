@@ -24,6 +24,9 @@ _CODED = ["offense_formation", "route", "defense_coverage_type", "defense_man_zo
 _LABELS = {"offense_formation": formation_label, "route": route_label, "defense_coverage_type": coverage_label}
 _MEASURED = ["defenders_in_box", "time_to_throw", "was_pressure"]
 
+# Up to so many copies of a row are made in the task that builds it.
+_FEW_COPIES = 16
+
 
 class Refusal(StrEnum):
     """Why a season's participation table cannot be built."""
@@ -101,9 +104,17 @@ def build_from_links(
 
 
 def _participation_rows(raw: DataFrame, links: DataFrame) -> DataFrame:
+    """Built rows are wide, so only those with many copies are shuffled again to deal out the copying."""
+    few, many = links.where(f"n_stored <= {_FEW_COPIES}"), links.where(f"n_stored > {_FEW_COPIES}")
+    rows = with_columns(_folded_rows(raw, few), _copy="explode(sequence(1L, n_stored))").drop("n_stored", "_copy")
+    if not many.isEmpty():
+        rows = rows.unionByName(repeat_rows(_folded_rows(raw, many), "n_stored"))
+    return rows.select("season", *PARTICIPATION.names)
+
+
+def _folded_rows(raw: DataFrame, links: DataFrame) -> DataFrame:
     plays = with_slot_arrays(links.distinct(), raw, keep=[*_CODED, *_MEASURED])
     # The source does not measure air yards; the column keeps the layout of earlier seasons.
     plays = with_columns(plays, ngs_air_yards="CAST(NULL AS double)")
     keep = [name for name in PARTICIPATION.names if name not in PERSONNEL_COLUMNS]
-    built = with_labels(with_personnel(plays, [*keep, "season", "n_stored"]))
-    return repeat_rows(built, "n_stored").select("season", *PARTICIPATION.names)
+    return with_labels(with_personnel(plays, [*keep, "season", "n_stored"]))

@@ -1,11 +1,16 @@
 """How much the jobs shuffle, sort and keep, and that their results do not depend on it."""
 
+import re
 from pathlib import Path
 
+import pytest
+
 from playframe.jobs.archive import Archive
 from playframe.jobs.charting import compact_snapshot, import_snapshot
+from playframe.plans import queries as plans
 from playframe.plans.linking import with_slot_arrays
-from tests.support import rows_of, table
+from tests.support import rows_of, table, write_tables
+from tests.test_scaling import executed_plan
 
 
 def test_each_season_is_compacted_by_a_task_of_its_own(spark, tmp_path):
@@ -19,6 +24,15 @@ def test_each_season_is_compacted_by_a_task_of_its_own(spark, tmp_path):
     assert rows_of(archive.snapshot.read()) == rows_of(plays)
 
 
+@pytest.mark.parametrize(("copies", "n_shuffles"), [(16, 0), (17, 1)])
+def test_built_rows_are_shuffled_only_to_make_many_copies(spark, tmp_path, copies, n_shuffles):
+    raw = [{"season": 2024, "pid": pid, "playid": pid} for pid in (1, 2, 2, 3)]
+    stored = [{"source_play_id": pid} for pid in [1, 2, 2] + [3] * copies]
+    built = plans.participation_build(spark, write_tables(tmp_path, participation_raw=raw, charting_store=stored))
+    assert rows_of(built.groupBy("play_id").count()) == [(1, 1), (2, 4), (3, copies)]
+    assert len(re.findall("Exchange hashpartitioning.*offense_names", executed_plan(built))) == n_shuffles
+
+
 def test_neighbouring_plays_stay_together_and_meet_only_their_own_links(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ids = [(1, n, n) for n in range(40)] + [(1, 0, 1), (None, None, 1), (None, None, 2), (None, 1, None)]
