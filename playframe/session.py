@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -43,6 +43,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """A block in which a task that writes to a few folders keeps a file open in each.
+
+    Spark would otherwise sort all of the task's rows by folder first. It still does so from the 16th folder on.
+    """
+    return session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"})
+
+
 def side_by_side(*steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one fills the cores that another leaves idle.
 

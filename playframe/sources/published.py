@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from playframe.operators.columns import describe_dataset, empty_table, named
 from playframe.operators.groups import group_digests
+from playframe.session import unsorted_writes
 from playframe.sources.csv_files import csv_writer, read_csv
 from playframe.sources.files import Location, TemporaryFolder
 
@@ -81,7 +82,7 @@ class PublishedSeasons:
         A season's stamp is given in ``stamps`` or else is a digest of its rows. One that is already published
         under that stamp is left alone, and rows without a season are never published.
         """
-        with _staging(self.spark, self.path) as staged:
+        with _staging(self.spark, self.path) as staged, unsorted_writes(self.spark):
             rows = rows.where("season IS NOT NULL").select(*self.schema.names, *named(part="int(season)"))
             rows = describe_dataset(rows, self.description)
             rows.write.parquet(f"{staged}/parquet", partitionBy="part")

@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playframe.jobs.archive import Archive
 from playframe.jobs.charting import compact_snapshot, import_snapshot
@@ -24,6 +25,25 @@ def test_each_season_is_compacted_by_a_task_of_its_own(spark, tmp_path):
     assert rows_of(archive.snapshot.read()) == rows_of(plays)
 
 
+def test_publishing_keeps_a_file_open_per_season_instead_of_sorting(spark, tmp_path, monkeypatch):
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def noting(write):
+        def noted(*arguments, **options):
+            open_files.append(int(spark.conf.get(setting)))
+            write(*arguments, **options)
+
+        return noted
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    published = Archive(spark, str(tmp_path)).charting
+    plays = table(spark, "charting_store", [{"season": 2000 + n % 18, "week": n} for n in range(54)]).coalesce(1)
+    assert published.publish(plays) == list(range(2000, 2018))
+    assert open_files == [16, 16] and spark.conf.get(setting) == "0"
+    assert rows_of(published.read()) == rows_of(published.read(file_format="csv")) == rows_of(plays)
+
+
 @pytest.mark.parametrize(("copies", "n_shuffles"), [(16, 0), (17, 1)])
 def test_built_rows_are_shuffled_only_to_make_many_copies(spark, tmp_path, copies, n_shuffles):
     raw = [{"season": 2024, "pid": pid, "playid": pid} for pid in (1, 2, 2, 3)]
