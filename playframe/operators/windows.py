@@ -3,7 +3,7 @@
 A plain window sorts a whole group in one task. Here a group is cut into blocks along its order. The window
 runs inside each block, and one summary row per block carries the result across the cuts.
 
-``accumulate``, ``previous`` and ``number_runs`` read their input twice, so materialize a costly one.
+``accumulate``, ``previous`` and ``number_runs`` read their input more than once, so materialize a costly one.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from playframe.operators.columns import named, with_columns
+from playframe.sources.scratch import materialize
 
 _BLOCK_BITS = 16
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -82,18 +83,18 @@ def accumulate(rows: DataFrame, window: BlockWindow, **measures: tuple[str, str]
 
 def previous(rows: DataFrame, window: BlockWindow, columns: Sequence[str], name: str) -> DataFrame:
     """Add the struct ``name`` with ``columns`` of the group's previous row; null for its first row."""
-    value = f"struct({', '.join(columns)})"
-    last = f"{'min_by' if window.descending else 'max_by'}({value}, struct({', '.join(window.order)}))"
-    blocked = with_columns(rows, _block=window.block)
-    carried = (
-        blocked.groupBy(*window.block_keys)
-        .agg(*named(_last=last))
-        .selectExpr(*window.block_keys, f"lag(_last) {window.across()} AS _carry")
-        .where("_carry IS NOT NULL")
-    )
-    joined = blocked.join(carried, window.block_keys, "left")
-    result = f"coalesce(lag({value}) {window.inside()}, _carry)"
-    return with_columns(joined, **{name: result}).drop("_block", "_carry")
+    place = window.order[0] if len(window.order) == 1 else f"struct({', '.join(window.order)})"
+    blocked = with_columns(rows, _block=window.block, _place=place)
+    # The cuts are found on the keys alone and written out, so that the planner broadcasts them if they are few.
+    ends = blocked.groupBy(*window.block_keys).agg(*named(_place="min(_place)" if window.descending else "max(_place)"))
+    cuts = materialize(with_columns(ends, _next=f"lead(_block) {window.across()}").where("_next IS NOT NULL"), "cuts")
+    carried = with_columns(blocked.join(cuts, [*window.block_keys, "_place"]), _block="_next")
+    both = blocked.unionByName(carried, allowMissingColumns=True).drop("_place")
+    # The number is given because adaptive execution merges partitions by compressed size, and a sort holds them whole.
+    dealt = both.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *window.block_keys)
+    fields = ", ".join(f"lag({column}) {window.inside()} AS {column}" for column in columns)
+    result = f"if(row_number() {window.inside()} > 1, struct({fields}), NULL)"
+    return with_columns(dealt, **{name: result}).where("_next IS NULL").drop("_block", "_next")
 
 
 def number_runs(rows: DataFrame, window: BlockWindow, column: str, name: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from playframe.analytics.lineups import substitutions
 from playframe.jobs.archive import Archive
 from playframe.jobs.charting import compact_snapshot, import_snapshot
 from playframe.plans import queries as plans
 from playframe.plans.linking import with_slot_arrays
-from tests.support import rows_of, table, write_tables
+from tests.support import frame, rows_of, table, write_tables
 from tests.test_scaling import executed_plan
 
 
@@ -64,3 +65,12 @@ def test_neighbouring_plays_stay_together_and_meet_only_their_own_links(spark, s
     assert len(joined) == len(ids) and all(row.link == [row.pid, row.play_id] for row in joined)
     assert all(row.player_ids == ["a b", "", *[None] * 21, ""] for row in joined)
     assert len({row.task for row in joined if row.gameid == 1}) == 1
+
+
+def test_lineups_are_sorted_once_and_only_after_the_shuffle(spark):
+    plays = [(2024, 1, "KC", number, [id]) for number, id in [(1, "a"), (2, "b"), (10**6, "c"), (10**7, "a")]]
+    lineups = frame(spark, "season int, gameid long, team string, playid long, player_ids array<string>", plays)
+    changes = substitutions(lineups)
+    expected = [(2, 1, "a"), (10**6, 2, "b"), (10**7, 10**6, "c")]
+    assert rows_of(changes, "playid", "previous_playid", "players_out") == expected
+    assert re.findall(r"\bSort \[|Exchange hash|coalesced", executed_plan(changes)) == ["Sort [", "Exchange hash"]
