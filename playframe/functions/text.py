@@ -1,12 +1,13 @@
 """Text cleaning."""
 
 import re
+import string
 from collections.abc import Collection, Iterable, Mapping
 
 from playframe.functions.sql import literal
 
-# A quick class that holds no white space and covers Latin, Greek and Cyrillic text.
-_WORD = r"[!-~\u00a1-\u167f]++"
+# A class that holds no white space and covers Latin, Greek and Cyrillic text.
+_WORD_CHARACTER = r"[!-~\u00a1-\u167f]"
 
 
 def blank_to_null(text: str) -> str:
@@ -54,7 +55,13 @@ def tidy_each(texts: str, replacements: Mapping[str, str]) -> str:
 
 def _is_tidy(text: str, fragments: Collection[str]) -> str:
     """Whether the text is ordinary words with single spaces between them, and has none of the fragments."""
-    initials = re.escape("".join(sorted({fragment[0] for fragment in fragments})))
-    no_fragment = f"(?:[^{initials}]++|(?!{'|'.join(map(re.escape, fragments))}).)*+"
-    pattern = rf"^(?={_WORD}(?: {_WORD})*+\z){no_fragment}\z"
+    harmless = set(string.ascii_letters + string.digits) - {fragment[0] for fragment in fragments}
+    # Java skips fastest over a greedy class of single characters, so only the others are looked at one by one.
+    skip = f"(?>[{''.join(sorted(harmless))}]*)"
+    space = _none_of(["  ", *(fragment for fragment in fragments if fragment[0] == " ")]) + r" (?!\z)"
+    pattern = rf"^(?! ){skip}(?:\z|(?:(?:{space}|{_none_of(fragments)}{_WORD_CHARACTER}){skip})++\z)"
     return f"{text} RLIKE {literal(pattern)}"
+
+
+def _none_of(fragments: Iterable[str]) -> str:
+    return f"(?!{'|'.join(map(re.escape, fragments))})"

@@ -1,17 +1,20 @@
 """How much the jobs shuffle, sort and keep, and that their results do not depend on it."""
 
 import re
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from playframe.analytics.lineups import substitutions
+from playframe.functions import text
 from playframe.jobs.archive import Archive
 from playframe.jobs.charting import compact_snapshot, import_snapshot
 from playframe.plans import queries as plans
 from playframe.plans.linking import with_slot_arrays
 from tests.support import frame, rows_of, table, write_tables
+from tests.test_functions import evaluate
 from tests.test_scaling import executed_plan
 
 
@@ -74,3 +77,11 @@ def test_lineups_are_sorted_once_and_only_after_the_shuffle(spark):
     expected = [(2, 1, "a"), (10**6, 2, "b"), (10**7, 10**6, "c")]
     assert rows_of(changes, "playid", "previous_playid", "players_out") == expected
     assert re.findall(r"\bSort \[|Exchange hash|coalesced", executed_plan(changes)) == ["Sort [", "Exchange hash"]
+
+
+def test_exactly_the_tidy_texts_skip_cleaning(spark):
+    fragments = ["SL", "LS ", " é"]
+    values = ["".join(letters) for n in range(5) for letters in product("aSLé- \n\xa0", repeat=n)]
+    values.append("S " * 50_000 + "a")
+    expected = [" ".join(value.split()) == value and not any(part in value for part in fragments) for value in values]
+    assert evaluate(spark, text._is_tidy("value", fragments), values) == expected
