@@ -1,12 +1,16 @@
-"""Ridge regression on indicator terms, by conjugate gradients with a diagonal preconditioner.
+"""Ridge regression on indicator terms, by preconditioned conjugate gradients.
 
 Each step needs the product of the normal matrix with a vector. It is computed from the observations, so the
-matrix, which would hold every pair of terms that meet, is never formed. The observations are packed into blocks
-and partitioned once. The vectors are a table with a row per term, and a step moves only each block's own terms
-to it and back. Nothing but a few sums is collected.
+matrix, which would hold every pair of terms that meet, is never formed. Observations that share terms are packed
+into blocks, and the vectors are cut into slices. Which entries of a slice each block needs is worked out once, so
+a step moves only arrays of numbers from slices to blocks and back. Nothing but a few sums is collected.
+
+The preconditioner is the diagonal, except for the heaviest terms. Those that nearly always come together would
+need more steps the more observations they have, so they share a slice whose part of the matrix is inverted whole.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,97 +19,241 @@ from pyspark.sql import DataFrame, Observation
 
 from playframe.functions.sql import literal
 from playframe.operators.columns import named, with_columns
+from playframe.operators.joins import never_broadcast
+from playframe.session import session_settings
 from playframe.sources.scratch import ScratchTables, materialize
 
 _TOLERANCE = 1e-9
 _MAX_STEPS = 10_000
 
+# A cell is a term in an observation, and a use is a term in a block.
+_CELLS_PER_BLOCK = 1 << 20
+_USES_PER_SLICE = 1 << 18
+
+_N_HEAVY = 512
+_HEAVY_SLICE = -1
+_DENSE_ROWS = 4096
+
+# Blocks and slices are rows of megabytes, of which a reader would take 4,096 at once.
+_LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "8"}
+
+_BLOCK = "block bigint, terms array<string>, starts binary, cells binary, weights binary"
+_VECTORS = ["diagonal", "effect", "residual", "direction"]
+_DERIVED = ["product", "scaled_residual", "scaled_product"]
+
 # The sums that settle a step's length and the next direction. They are taken while its product is written.
-_SUMS = {
-    "error": "coalesce(sum(residual * residual / diagonal), 0D)",
-    "curvature": "sum(direction * product)",
-    "overlap": "sum(residual * product / diagonal)",
-    "growth": "sum(product * product / diagonal)",
-}
+_SUMS = ["error", "curvature", "overlap", "growth"]
+
+
+class _Matrix(NamedTuple):
+    """The packed observations, in ``n_tasks`` partitions by block, and the ways to them, likewise by slice.
+
+    A slice's ``routes`` name the ``positions`` that each block needs. A block's ``places`` tell to which of its
+    terms the entries belong, taken slice by slice. The heavy slice also has the ``inverse`` of its own matrix.
+    """
+
+    blocks: DataFrame
+    slices: DataFrame
+    n_tasks: int
 
 
 def fit_effects(observations: DataFrame, penalty: float) -> DataFrame:
     """One ``effect`` per ``term``, with the total ``weight`` of the observations that have the term.
 
     ``observations`` has ``terms``, an array of distinct strings, ``weight`` and ``target``, and is read
-    twice. The effects minimise the weighted sum of (target - the sum of its terms' effects) squared, plus
+    three times. The effects minimise the weighted sum of (target - the sum of its terms' effects) squared, plus
     ``penalty`` times the sum of squared effects.
     """
-    terms = with_columns(observations, term="explode(terms)").groupBy("term")
-    start = terms.agg(*named(weight="sum(weight)", effect="0D", residual="sum(double(weight) * target)"))
-    start = with_columns(with_columns(start, diagonal=f"weight + {literal(penalty)}"), direction="residual / diagonal")
-    packed = observations.where("size(terms) > 0").selectExpr("terms", "double(weight) AS weight").mapInArrow(
-        _pack, "block bigint, terms array<string>, starts array<int>, cells array<int>, weights array<double>"
+    alike = observations.where("size(terms) > 0").select(
+        "terms", *named(weight="double(weight)", highest="array_max(terms)", lowest="array_min(terms)")
     )
-    with ScratchTables("ridge") as scratch:
-        packed = scratch.keep(packed)
-        blocks = packed.repartition("block").persist()
-        uses = packed.selectExpr("block", "posexplode(terms) AS (place, term)").repartition("term").persist()
+    with ScratchTables("ridge") as scratch, session_settings(observations.sparkSession, _LARGE_ROWS):
+        packed = scratch.keep(alike.orderBy("highest", "lowest").select("terms", "weight").mapInArrow(_pack, _BLOCK))
+        n_blocks, n_uses = packed.selectExpr("count(*)", "coalesce(sum(size(terms)), 0)").first()
+        n_slices = n_uses // _USES_PER_SLICE + 1
+        n_tasks = max(2, n_slices, min(n_blocks, packed.sparkSession.sparkContext.defaultParallelism))
+        terms = _number_terms(observations, n_slices, scratch)
+        matrix = _route(packed, terms, penalty, n_tasks, scratch)
         try:
-            solved = _descend(scratch.keep(start), blocks, uses, penalty, scratch)
-            return materialize(solved.select("term", "weight", "effect"), "effects")
+            solved = _descend(scratch.keep(_first_state(terms, penalty)), matrix, penalty, scratch)
+            effects = never_broadcast(solved.selectExpr("slice", "posexplode(effect) AS (position, effect)"))
+            return materialize(terms.join(effects, ["slice", "position"]).select("term", "weight", "effect"), "effects")
         finally:
-            blocks.unpersist()
-            uses.unpersist()
+            matrix.blocks.unpersist()
+            matrix.slices.unpersist()
 
 
-def _descend(saved: DataFrame, blocks: DataFrame, uses: DataFrame, penalty: float, scratch: ScratchTables) -> DataFrame:
+def _number_terms(observations: DataFrame, n_slices: int, scratch: ScratchTables) -> DataFrame:
+    terms = with_columns(observations, term="explode(terms)").groupBy("term")
+    totals = scratch.keep(terms.agg(*named(weight="sum(weight)", residual="sum(double(weight) * target)")))
+    heavy = totals.orderBy("weight", "term", ascending=False).limit(_N_HEAVY).selectExpr("term", "true AS is_heavy")
+    sliced = with_columns(
+        totals.join(heavy, "term", "left"), slice=f"if(is_heavy, {_HEAVY_SLICE}, pmod(xxhash64(term), {n_slices}))"
+    )
+    return scratch.keep(with_columns(sliced, position="row_number() OVER (PARTITION BY slice ORDER BY term) - 1"))
+
+
+def _first_state(terms: DataFrame, penalty: float) -> DataFrame:
+    """It has no direction yet; the first step stays in place and finds one."""
+    zeros = "array_repeat(0D, int(count(*)))"
+    diagonal = _in_order(f"double(weight + {literal(penalty)})", "position")
+    residual = _in_order("coalesce(residual, 0D)", "position")
+    return terms.groupBy("slice").agg(*named(diagonal=diagonal, effect=zeros, residual=residual, direction=zeros))
+
+
+def _route(packed: DataFrame, terms: DataFrame, penalty: float, n_tasks: int, scratch: ScratchTables) -> _Matrix:
+    """Both tables are written before they are cached, or every step would carry the plans that made them."""
+    uses = packed.selectExpr("block", "posexplode(terms) AS (place, term)").join(never_broadcast(terms), "term")
+    routes = uses.groupBy("block", "slice").agg(*named(uses="sort_array(collect_list(struct(position, place)))"))
+    routes = scratch.keep(routes.selectExpr("block", "slice", "uses.position AS positions", "uses.place AS places"))
+    places = routes.groupBy("block").agg(*named(places=f"flatten({_in_order('places', 'slice')})"))
+    slices = routes.groupBy("slice").agg(*named(routes="sort_array(collect_list(struct(block, positions)))"))
+    blocks = packed.drop("terms").repartition(n_tasks, "block").join(places.hint("shuffle_hash"), "block")
+    blocks = scratch.keep(blocks).repartition(n_tasks, "block")
+    inverse = _heavy_inverse(blocks.drop("places"), routes.where(f"slice = {_HEAVY_SLICE}"), penalty)
+    slices = scratch.keep(slices.join(never_broadcast(inverse), "slice", "left")).repartition(n_tasks, "slice")
+    return _Matrix(blocks.persist(), slices.persist(), n_tasks)
+
+
+def _heavy_inverse(blocks: DataFrame, routes: DataFrame, penalty: float) -> DataFrame:
+    def invert(pairs: pa.Table) -> pa.Table:
+        first, second, weight = (pairs[name].to_numpy() for name in ("first", "second", "weight"))
+        matrix = penalty * np.eye(first.max() + 1)
+        matrix[first, second] += weight
+        return pa.table({"slice": [_HEAVY_SLICE], "inverse": [np.linalg.pinv(matrix, hermitian=True).tobytes()]})
+
+    pairs = blocks.join(routes.hint("shuffle_hash"), "block").mapInArrow(
+        _weigh_pairs, "slice bigint, first int, second int, weight double"
+    )
+    totals = pairs.groupBy("slice", "first", "second").agg(*named(weight="sum(weight)"))
+    return totals.groupBy("slice").applyInArrow(invert, "slice bigint, inverse binary")
+
+
+def _descend(saved: DataFrame, matrix: _Matrix, penalty: float, scratch: ScratchTables) -> DataFrame:
     state, first_error = saved, None
+    sums = named(**{name: f"sum({name})" for name in _SUMS})
     for _ in range(_MAX_STEPS):
         observed, spent = Observation(), saved
-        saved = scratch.keep(_with_product(state, blocks, uses, penalty).observe(observed, *named(**_SUMS)))
+        saved = scratch.keep(_with_product(state, matrix, penalty).observe(observed, *sums))
         scratch.release(spent)
-        error, curvature, overlap, growth = (observed.get[name] for name in _SUMS)
+        error, curvature, overlap, growth = map(observed.get.get, _SUMS)
         if not error:
             return saved
 
-        length, first_error = error / curvature, first_error or error
+        length, first_error = error / curvature if curvature else 0.0, first_error or error
         next_error = error - 2 * length * overlap + length**2 * growth
         state = with_columns(
-            saved, effect=f"effect + {literal(length)} * direction", residual=f"residual - {literal(length)} * product"
+            saved, effect=_plus("effect", length, "direction"), residual=_plus("residual", -length, "product")
         )
         if next_error <= _TOLERANCE**2 * first_error:
             return state
-        turned = f"residual / diagonal + {literal(next_error / error)} * direction"
-        state = with_columns(state, direction=turned).drop("product")
+        steepest = _plus("scaled_residual", -length, "scaled_product")
+        state = with_columns(state, direction=_plus(steepest, next_error / error, "direction"))
     raise ArithmeticError(f"the regression did not converge in {_MAX_STEPS} steps")
 
 
-def _with_product(state: DataFrame, blocks: DataFrame, uses: DataFrame, penalty: float) -> DataFrame:
-    """Add the ``product`` of the penalised normal matrix with ``direction``."""
-    vectors = uses.join(state.select("term", "direction"), "term").groupBy("block").agg(
-        *named(vector="sort_array(collect_list(struct(place, direction))).direction")
+def _with_product(state: DataFrame, matrix: _Matrix, penalty: float) -> DataFrame:
+    """Add the ``product`` of the penalised normal matrix with ``direction``, and each slice's part of the sums."""
+    blocks, slices, n_tasks = matrix
+    routed = slices.join(state.select("slice", *_VECTORS).repartition(n_tasks, "slice").hint("shuffle_hash"), "slice")
+    entries = "struct(route.block, transform(route.positions, i -> direction[i]) AS entries)"
+    sent = routed.selectExpr("slice", f"inline(transform(routes, route -> {entries}))").repartition(n_tasks, "block")
+    parcels = sent.groupBy("block").agg(*named(parcels="sort_array(collect_list(struct(slice, entries)))"))
+    products = blocks.join(parcels.hint("shuffle_hash"), "block").mapInArrow(
+        _multiply, "slice bigint, block bigint, entries array<double>"
+    )
+    shares = products.repartition(n_tasks, "slice").groupBy("slice").agg(
+        *named(shares=f"flatten({_in_order('entries', 'block')})")
+    )
+    columns = [f"{name} array<double>" for name in [*_VECTORS, *_DERIVED]] + [f"{name} double" for name in _SUMS]
+    return routed.join(shares.hint("shuffle_hash"), "slice").mapInArrow(
+        lambda batches: _add_shares(batches, penalty), ", ".join(["slice bigint", *columns])
     )
-    shares = blocks.join(vectors.hint("shuffle_hash"), "block").mapInArrow(_multiply, "term string, product double")
-    rows = with_columns(state, product=f"{literal(penalty)} * direction").unionByName(shares, allowMissingColumns=True)
-    return rows.groupBy("term").agg(*named(**{name: f"sum({name})" for name in rows.columns if name != "term"}))
+
+
+def _in_order(value: str, order: str) -> str:
+    return f"sort_array(collect_list(struct({order}, {value} AS value))).value"
+
+
+def _plus(vector: str, factor: float, other: str) -> str:
+    return f"zip_with({vector}, {other}, (x, y) -> x + {literal(factor)} * y)"
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as one block: its distinct terms, and its rows as a sparse matrix over them."""
-    for number, batch in enumerate(batches):
+    """Runs of batches as blocks: their distinct terms, and their rows as a sparse matrix over them."""
+    for number, batch in enumerate(_runs(batches)):
         offsets, cells = batch["terms"].offsets.to_numpy(), batch["terms"].flatten().dictionary_encode()
-        arrays = {
-            "terms": cells.dictionary,
-            "starts": pa.array(offsets[:-1] - offsets[0]),
-            "cells": cells.indices,
-            "weights": batch["weight"],
-        }
-        lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
-        yield pa.record_batch({"block": [(TaskContext.get().partitionId() << 32) + number], **lists})
+        arrays = {"starts": offsets[:-1] - offsets[0], "cells": cells.indices, "weights": batch["weight"]}
+        block = {"block": [(TaskContext.get().partitionId() << 32) + number], "terms": _one_list(cells.dictionary)}
+        yield pa.record_batch(block | {name: [np.asarray(array).tobytes()] for name, array in arrays.items()})
+
+
+def _unpack(block: pa.StructScalar) -> list[np.ndarray]:
+    kinds = {"starts": np.int32, "cells": np.int32, "weights": np.float64}
+    return [np.frombuffer(block[name].as_buffer(), kind) for name, kind in kinds.items()]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run, n_cells = [], 0
+    for batch in batches:
+        run.append(batch)
+        n_cells += len(batch["terms"].flatten())
+        if n_cells >= _CELLS_PER_BLOCK:
+            yield pa.concat_batches(run)
+            run, n_cells = [], 0
+    if n_cells:
+        yield pa.concat_batches(run)
+
+
+def _weigh_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weight of each block's observations in which two of the terms at ``places`` meet."""
+    for batch in batches:
+        for block in batch.to_struct_array():
+            starts, cells, weights = _unpack(block)
+            places, positions = (block[name].values.to_numpy() for name in ("places", "positions"))
+            column_of, matrix = np.full(cells.max() + 1, -1), np.zeros((len(places), len(places)))
+            column_of[places] = np.arange(len(places))
+            chosen = np.flatnonzero(column_of[cells] >= 0)
+            rows, columns = np.searchsorted(starts, chosen, "right") - 1, column_of[cells[chosen]]
+            cuts = np.searchsorted(rows, np.arange(_DENSE_ROWS, len(starts), _DENSE_ROWS))
+            for some_rows, some_columns in zip(np.split(rows, cuts), np.split(columns, cuts)):
+                used_rows, row = np.unique(some_rows, return_inverse=True)
+                used_columns, column = np.unique(some_columns, return_inverse=True)
+                dense = np.zeros((len(used_rows), len(used_columns)))
+                dense[row, column] = 1
+                matrix[np.ix_(used_columns, used_columns)] += (dense.T * weights[used_rows]) @ dense
+            first, second = np.nonzero(matrix)
+            pairs = {"first": positions[first], "second": positions[second], "weight": matrix[first, second]}
+            yield pa.record_batch({"slice": np.full(len(first), block["slice"].as_py()), **pairs})
 
 
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_struct_array():
-            starts, cells, weights, vector = (
-                block[name].values.to_numpy() for name in ("starts", "cells", "weights", "vector")
-            )
-            fitted = weights * np.add.reduceat(vector[cells], starts)
+            starts, cells, weights = _unpack(block)
+            places, parcels = block["places"].values.to_numpy(), block["parcels"].values
+            vector, cuts = np.empty(len(places)), parcels.field("entries").offsets.to_numpy()
+            vector[places] = parcels.field("entries").flatten().to_numpy()
+            fitted = weights * np.add.reduceat(vector.take(cells), starts)
             product = np.bincount(cells, np.repeat(fitted, np.diff(starts, append=len(cells))))
-            yield pa.record_batch({"term": block["terms"].values, "product": product})
+            sender = np.full(len(parcels), block["block"].as_py())
+            entries = pa.ListArray.from_arrays(cuts - cuts[0], product[places])
+            yield pa.record_batch({"slice": parcels.field("slice"), "block": sender, "entries": entries})
+
+
+def _add_shares(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_struct_array():
+            diagonal, effect, residual, direction = (row[name].values.to_numpy() for name in _VECTORS)
+            positions = row["routes"].values.field("positions").flatten().to_numpy()
+            product = penalty * direction + np.bincount(positions, row["shares"].values.to_numpy(), len(direction))
+            both, inverse = np.stack([residual, product]), row["inverse"].as_py()
+            scaled = both @ np.frombuffer(inverse).reshape(len(diagonal), -1) if inverse else both / diagonal
+            vectors = map(_one_list, [diagonal, effect, residual, direction, product, *scaled])
+            parts = residual * scaled[0], direction * product, product * scaled[0], product * scaled[1]
+            columns = [[row["slice"].as_py()], *vectors, *([part.sum()] for part in parts)]
+            yield pa.record_batch(dict(zip(["slice", *_VECTORS, *_DERIVED, *_SUMS], columns)))
+
+
+def _one_list(items: pa.Array | np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(items)], items)
