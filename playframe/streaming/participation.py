@@ -5,30 +5,31 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import repeat_rows
-from playframe.operators.joins import all_present, keep_matching, lookup
-from playframe.operators.windows import id_block
+from playframe.operators.joins import all_present, lookup
 from playframe.plans.charting import convert_charting
 from playframe.plans.players import DELIVERED_PLAY, slot_arrays
 from playframe.schemas import CHARTING_RAW, PARTICIPATION_RAW, only
 from playframe.sources.keyed import KeyedTable
+from playframe.sources.scratch import ScratchTables
 from playframe.streaming.base import Batch, StreamJob, for_each_batch, game_part, merge_batch, merge_into, play_part
 
 _PLAYER = ["season", "player_id"]
-_PLAYER_GAME = [*_PLAYER, "gameid"]
+_GAME = ["season", "gameid"]
 
 
 class SnapTotals(StreamJob):
     """Keeps each player's exact snaps and games per season; a play delivered again counts once.
 
-    The state is a set of play numbers for each player, game and block of numbers. That is far smaller than
-    a key for each snap, and no set can outgrow its block.
+    The state is a table with a row for each play and batch that brought it new players. Only plays that come
+    more than once are compared player by player.
     """
 
     inputs = {"participation_raw": only(PARTICIPATION_RAW, *DELIVERED_PLAY, "gsisid")}
 
     @property
-    def games(self) -> KeyedTable:
-        return self.keyed_table("games", "Snaps per player and game", [*_PLAYER_GAME, "block"], game_part("gameid"))
+    def plays(self) -> KeyedTable:
+        """No player is in two rows of a play, so rows are only ever added."""
+        return self.keyed_table("plays", "Players per play", [*DELIVERED_PLAY, "player_ids"], game_part("gameid"))
 
     @property
     def totals(self) -> KeyedTable:
@@ -36,24 +37,27 @@ class SnapTotals(StreamJob):
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         plays = slot_arrays(raw.where(all_present(DELIVERED_PLAY)), DELIVERED_PLAY, ["player_id"])
-        snaps = with_columns(plays, player_id="explode_outer(player_ids)").where("player_id <> ''")
-        counts = snaps.groupBy(*_PLAYER_GAME, *named(block=id_block("playid"))).agg(
-            *named(n_snaps="size(collect_set(playid))")
-        )
-        return for_each_batch(counts, self._apply)
+        # Cleaned ids hold no tab, and one text is far cheaper to store than an array.
+        ids = r"concat_ws('\t', array_remove(array_distinct(player_ids), ''))"
+        return for_each_batch(with_columns(plays, player_ids=ids), self._apply)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _apply(self, counts: DataFrame, batch: Batch) -> None:
-        """Add the batch's gains to the totals, then save its counts.
+    def _apply(self, delivered: DataFrame, batch: Batch) -> None:
+        """Add the batch's gains to the totals, then save its plays.
 
-        Gains are measured against the saved counts, so those must move last for a repeat to be safe.
+        Gains are measured against the saved plays, so those must move last for a repeat to be safe.
         """
-        saved = self.games.read(self.games.files.parts_of(counts)) if self.games.files.current() else counts.limit(0)
-        saved = keep_matching(saved, counts, _PLAYER_GAME)
-        merge_batch(self.totals, counts, batch, lambda totals, _: _add_gains(totals, counts, saved))
-        merge_batch(self.games, counts, batch)
+        delivered, files = delivered.where("player_ids <> ''"), self.plays.files
+        with ScratchTables("snaps") as scratch:
+            saved = delivered.limit(0)
+            if files.current():
+                games = scratch.keep(delivered.select(*_GAME).distinct())
+                saved = files.read(files.parts_of(games)).join(games, _GAME, "left_semi").select(*delivered.columns)
+            unseen = _unseen_players(delivered, saved, scratch)
+            merge_batch(self.totals, scratch.keep(_gains(unseen, saved)), batch, _add_gains)
+            merge_batch(self.plays, unseen, batch)
 
 
 class PlayMatch(StreamJob):
@@ -102,12 +106,31 @@ def _with_lone_play(rows: DataFrame) -> DataFrame:
     return with_columns(rows, lone_play="if(pid IS NULL, play, NULL)")
 
 
-def _add_gains(totals: DataFrame, counts: DataFrame, saved: DataFrame) -> DataFrame:
-    """The totals plus what ``counts`` have beyond the ``saved`` ones; a count never falls."""
-    both = with_columns(counts, n_before="0").unionByName(with_columns(saved, n_before="n_snaps"))
-    blocks = both.groupBy(*_PLAYER_GAME, "block").agg(*named(n_snaps="max(n_snaps)", n_before="max(n_before)"))
-    gains = blocks.groupBy(*_PLAYER_GAME).agg(
-        *named(n_snaps="sum(n_snaps - n_before)", n_games="bigint(sum(n_before) = 0)")
-    )
-    rows = gains.unionByName(totals, allowMissingColumns=True)
-    return rows.groupBy(*_PLAYER).agg(*named(n_snaps="sum(n_snaps)", n_games="sum(n_games)"))
+def _new_and_saved(new: DataFrame, saved: DataFrame) -> DataFrame:
+    return with_columns(new, is_new="true").unionByName(with_columns(saved, is_new="false"))
+
+
+def _snaps(plays: DataFrame) -> DataFrame:
+    return with_columns(plays, player_id=r"explode(split(player_ids, '\t'))")
+
+
+def _unseen_players(delivered: DataFrame, saved: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """One row for each delivered play that has players beyond the ``saved`` ones, with just those."""
+    both = _new_and_saved(delivered, saved)
+    counts = both.groupBy(*DELIVERED_PLAY).agg(*named(is_repeated="count(*) > 1 AND any(is_new)"))
+    repeated = scratch.keep(counts.where("is_repeated").drop("is_repeated"))
+    snaps = _snaps(both.join(repeated, DELIVERED_PLAY, "left_semi")).groupBy(*DELIVERED_PLAY, "player_id")
+    unseen = snaps.agg(*named(is_new="every(is_new)")).where("is_new").groupBy(*DELIVERED_PLAY)
+    merged = scratch.keep(unseen.agg(*named(player_ids=r"concat_ws('\t', collect_list(player_id))")))
+    return delivered.join(repeated, DELIVERED_PLAY, "left_anti").unionByName(merged)
+
+
+def _gains(unseen: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each player's snaps in ``unseen``, and the games in which these are their first."""
+    snaps = _snaps(_new_and_saved(unseen, saved)).groupBy(*_PLAYER, "gameid")
+    games = snaps.agg(*named(n_snaps="count_if(is_new)", is_first="every(is_new)")).where("n_snaps > 0")
+    return games.groupBy(*_PLAYER).agg(*named(n_snaps="sum(n_snaps)", n_games="count_if(is_first)"))
+
+
+def _add_gains(totals: DataFrame, gains: DataFrame) -> DataFrame:
+    return gains.unionByName(totals).groupBy(*_PLAYER).agg(*named(n_snaps="sum(n_snaps)", n_games="sum(n_games)"))

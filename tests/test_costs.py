@@ -13,6 +13,8 @@ from playframe.jobs.archive import Archive
 from playframe.jobs.charting import compact_snapshot, import_snapshot
 from playframe.plans import queries as plans
 from playframe.plans.linking import with_slot_arrays
+from playframe.streaming.participation import SnapTotals
+from playframe.streaming.replay import replay
 from tests.support import frame, rows_of, table, write_tables
 from tests.test_functions import evaluate
 from tests.test_scaling import executed_plan
@@ -48,6 +50,16 @@ def test_publishing_keeps_a_file_open_per_season_instead_of_sorting(spark, tmp_p
     assert rows_of(published.read()) == rows_of(published.read(file_format="csv")) == rows_of(plays)
 
 
+def test_snap_totals_keep_a_row_per_play_and_no_state_per_player(spark, tmp_path):
+    lineup = {"season": 2024, "gameid": 1} | {f"gsisid_{n}": f"p;{n:02}" for n in range(1, 23)}
+    plays = [lineup | {"playid": 1}] * 5 + [lineup | {"playid": 1, "gsisid_23": "x\ty"}, lineup | {"playid": 2}]
+    job = SnapTotals(spark, f"{tmp_path}/landing", f"{tmp_path}/job")
+    totals = replay(job, write_tables(tmp_path / "data", participation_raw=plays))
+    assert rows_of(totals) == [(2024, f"p;{n:02}", 2, 1) for n in range(1, 23)] + [(2024, "x y", 1, 1)]
+    assert not (tmp_path / "job/checkpoint/state").exists()
+    assert job.plays.compact() == ["0"] and rows_of(job.plays.read(), "playid") == [(1,), (1,), (2,)]
+
+
 @pytest.mark.parametrize(("copies", "n_shuffles"), [(16, 0), (17, 1)])
 def test_built_rows_are_shuffled_only_to_make_many_copies(spark, tmp_path, copies, n_shuffles):
     raw = [{"season": 2024, "pid": pid, "playid": pid} for pid in (1, 2, 2, 3)]
