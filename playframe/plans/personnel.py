@@ -64,11 +64,11 @@ def with_personnel(plays: DataFrame, keep: Sequence[str]) -> DataFrame:
     in the lists of both. Without a possession team or a player, all personnel columns are null.
     """
     sided = with_columns(_with_everyone(plays), **{side: _listed_for(side) for side in SIDES})
-    measures = {"players_on_play": _listed("everyone", "player_ids")}
+    measures = {"players_on_play": join_items(_cells("everyone", "player_ids"))}
     for side in SIDES:
-        measures[f"{side}_personnel"] = histogram_label(f"{side}.player_positions")
-        measures[f"n_{side}"] = f"size(array_except({side}.slot, array(NULL)))"
-        measures |= {f"{side}_{name}": _listed(side, array) for name, array in _LISTS.items()}
+        measures[f"{side}_personnel"] = histogram_label(_cells(side, "player_positions"))
+        measures[f"n_{side}"] = f"size(array_compact({side}))"
+        measures |= {f"{side}_{name}": join_items(_cells(side, array)) for name, array in _LISTS.items()}
     is_known = "possession_team <> '' AND size(everyone) > 0"
     columns = {name: f"if({is_known}, {measures[name]}, NULL)" for name in PERSONNEL_COLUMNS}
     return sided.select(*keep, *named(**columns))
@@ -80,24 +80,23 @@ def summarize_personnel(raw: DataFrame, stored: DataFrame, log: DataFrame) -> Da
 
 
 def _with_everyone(plays: DataFrame) -> DataFrame:
-    """Add ``everyone``: a struct per player, sorted by position and slot with those that lack a position last.
+    """Add ``everyone``: the filled slots, sorted by position and slot with those that lack a position last.
 
-    The fields are named like the slot arrays, so taking one gives that array in this order. ``listable`` is the
-    same, but a player without a team is a null that only holds a place.
+    ``listable`` is the same, but a player without a team is a null that only holds a place. Both hold mere
+    indexes into the slot arrays, so that names and ids are copied only once, into their lists.
     """
-    player = f"""struct(player_positions[slot] IS NULL, player_positions[slot], slot, teams[slot] AS team,
-        {", ".join(f"{array}[slot] AS {array}" for array in _LISTS.values())})"""
-    everyone = f"sort_array(array_compact(transform(player_ids, (id, slot) -> if(id IS NULL, NULL, {player}))))"
-    listable = "transform(everyone, player -> if(player.team IS NULL, NULL, player))"
+    player = "struct(player_positions[slot] IS NULL, player_positions[slot], slot AS slot)"
+    everyone = f"sort_array(array_compact(transform(player_ids, (id, slot) -> if(id IS NULL, NULL, {player})))).slot"
+    listable = "transform(everyone, slot -> if(teams[slot] IS NULL, NULL, slot))"
     return with_columns(with_columns(plays, everyone=everyone), listable=listable)
 
 
 def _listed_for(side: str) -> str:
-    return f"filter(listable, player -> coalesce(player.team {_VERSUS_POSSESSION[side]}, true))"
+    return f"filter(listable, slot -> slot IS NULL OR {IS_ON[side]})"
 
 
-def _listed(players: str, field: str) -> str:
-    return join_items(f"CAST({players}.{field} AS array<string>)")
+def _cells(slots: str, array: str) -> str:
+    return f"transform({slots}, slot -> string({array}[slot]))"
 
 
 def _has_player(raw: DataFrame) -> str:

@@ -13,6 +13,8 @@ from playframe.jobs.archive import Archive
 from playframe.jobs.charting import compact_snapshot, import_snapshot
 from playframe.plans import queries as plans
 from playframe.plans.linking import with_slot_arrays
+from playframe.plans.personnel import with_personnel
+from playframe.plans.players import slot_arrays
 from playframe.streaming.participation import SnapTotals
 from playframe.streaming.replay import replay
 from tests.support import frame, rows_of, table, write_tables
@@ -20,6 +22,17 @@ from tests.test_functions import evaluate
 from tests.test_scaling import executed_plan
 
 
+def test_players_are_sorted_without_their_names(spark):
+    slots = [("a", "Al", "WR", "KC"), ("b", "Bo", None, "KC"), ("c", "Cy", "QB", None), ("d", None, "C", "KC")]
+    attributes = "gsisid", "items_name", "items_position", "tmabbr"
+    play = {f"{name}_{n}": cell for n, slot in enumerate(slots, 1) for name, cell in zip(attributes, slot)}
+    plays = slot_arrays(table(spark, "participation_raw", [play]).repartition(2), [])
+    built = with_personnel(plays.selectExpr("*", "'KC' AS possession_team"), [])
+    assert rows_of(built, "players_on_play", "offense_names", "n_offense") == [("d;c;a;b", "NA;NA;Al;Bo", 3)]
+    (sorting,) = re.findall(r"sort_array\(.* AS everyone", executed_plan(built))
+    assert "player_names" not in sorting
+
+
 def test_each_season_is_compacted_by_a_task_of_its_own(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     weeks = [{"season": season, "week": week} for season in (2023, 2024, None) for week in (1, 2)]
