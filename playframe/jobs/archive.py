@@ -21,7 +21,15 @@ class Archive:
         self.root = root
         self.snapshot = VersionedTable(spark, f"{root}/snapshot", CHARTING_DESCRIPTION, "season")
         self.charting = PublishedSeasons(spark, f"{root}/charting", CHARTING_DESCRIPTION, CHARTING)
-        self.participation = PublishedSeasons(spark, f"{root}/participation", PARTICIPATION_DESCRIPTION, PARTICIPATION)
+        # Every play lists its players in full, so plain text would be ten times as large.
+        self.participation = PublishedSeasons(
+            spark,
+            f"{root}/participation",
+            PARTICIPATION_DESCRIPTION,
+            PARTICIPATION,
+            parquet_compression="zstd",
+            csv_compression="gzip",
+        )
         self.link_digests = Journal(spark, f"{root}/participation/_links")
 
     def superseded_folders(self) -> list[str]:

@@ -47,7 +47,7 @@ def refresh_participation(archive: Archive, raw: DataFrame, log: DataFrame, late
     """
     stored, seasons = archive.snapshot.read(), sorted(supported_seasons(latest_season))
     links = season_links(raw, stored, log, seasons)
-    found = group_digests(links.select(*LINK_COLUMNS, "n_stored"), "season", times="n_stored")
+    found = group_digests(links.select(*LINK_COLUMNS, "n_copies"), "season", times="n_copies")
     digests = {str(season): found.get(season, "") for season in seasons}
     number, earlier = archive.link_digests.latest()
     changed = {int(season) for season, digest in digests.items() if earlier.get(season) != digest}
@@ -99,5 +99,5 @@ def _link_counts(links: DataFrame, stage: str) -> DataFrame:
         "n_key_filled": "key_filled",
         "n_with_rushers": "number_of_pass_rushers IS NOT NULL",
     }
-    counts = {name: f"sum(if({condition}, n_stored, 0))" for name, condition in conditions.items()}
+    counts = {name: f"sum(if({condition}, n_copies, 0))" for name, condition in conditions.items()}
     return links.groupBy("season").agg(*named(stage=literal(stage), **counts))

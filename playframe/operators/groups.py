@@ -58,8 +58,9 @@ def fill_with_group_mode(
 ) -> DataFrame:
     """Fill the nulls of ``column`` with the group's mode and mark them in ``flag``. Null keys are a group."""
     modes = group_mode(rows, keys, column, weight).withColumnRenamed(column, "_mode")
-    filled = {column: f"coalesce({column}, _mode)", flag: f"{column} IS NULL AND _mode IS NOT NULL"}
-    return with_columns(lookup(rows, modes, keys, nulls_match=True), **filled).drop("_mode")
+    filled = {column: "_mode", flag: "_mode IS NOT NULL"}
+    gaps = with_columns(lookup(rows.where(f"{column} IS NULL"), modes, keys, nulls_match=True), **filled).drop("_mode")
+    return with_columns(rows.where(f"{column} IS NOT NULL"), **{flag: "false"}).unionByName(gaps)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:

@@ -9,11 +9,11 @@ go through one join only.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playframe.operators.columns import named, with_columns
 from playframe.operators.groups import fill_with_group_mode, repeat_rows
-from playframe.operators.joins import join_one_to_one, lookup, match_keys, never_broadcast
+from playframe.operators.joins import all_present, count_per_key, join_one_to_one, lookup, match_keys, never_broadcast
+from playframe.operators.stretches import combine_by_stretch, join_in_stretch, neighbourhood
 from playframe.plans.players import DELIVERED_PLAY, PLAYER_COLUMNS, fold_slot_arrays, slot_arrays, unfold_slot_arrays
 from playframe.sources.scratch import materialize
 
@@ -23,8 +23,10 @@ OFFICIAL_PLAY = ["season", "game_key", "play_id"]
 _LOG_IDS = ["play_id", "game_key", "season"]
 _RAW_IDS = ["pid", "play_id", "gameid", "season"]
 
-# The plays of a game whose ids lie close together. However large the game is, the ids bound such a stretch.
-_STRETCH = "xxhash64(season, gameid, shiftright(pid, 6), shiftright(play_id, 10))"
+# Plays whose ids lie close together, for each of the joins. However large a game is, the ids bound such a stretch.
+_CHARTED_STRETCH = f"xxhash64({neighbourhood('pid', 5)})"
+_LOG_STRETCH = f"xxhash64(game_key, {neighbourhood('play_id', 10)})"
+_RAW_STRETCH = f"xxhash64(season, gameid, {neighbourhood('pid', 8)}, {neighbourhood('play_id', 12)})"
 
 LINK_COLUMNS = [
     "season",
@@ -47,20 +49,20 @@ def link_plays(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
     game key and play number, ``unmatched`` when the log has none, and otherwise ``ambiguous``. Only linked
     rows have a ``possession_team`` other than the empty string.
     """
-    return repeat_rows(folded_links(raw, stored, log), "n_stored").select(*LINK_COLUMNS)
+    return repeat_rows(folded_links(raw, stored, log).select(*LINK_COLUMNS, "n_copies"), "n_copies")
 
 
 def folded_links(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
-    """``link_plays`` with the rows from equal stored rows folded into one and counted in ``n_stored``.
+    """The distinct rows of ``link_plays``, each counted in ``n_copies``.
 
-    ``n_link_rows`` and ``n_log_rows`` count each side's rows for the official play.
+    Every participation row with its ids gives ``n_stored`` of those copies. Where the log has the official play,
+    ``n_link_rows`` and ``n_log_rows`` count each side's rows for it.
     """
-    plays = _with_game_keys(raw, stored)
-    claims = plays.select(*_LOG_IDS, "n_stored")
-    matches = match_keys(claims, _log_plays(log, ["old_game_id", "posteam"]), _LOG_IDS, "n_stored").drop("n_stored")
+    sides = _with_game_keys(raw, stored), _log_plays(log, ["old_game_id", "posteam"]).where(all_present(_LOG_IDS))
+    plays, official = (with_columns(side, _stretch=_LOG_STRETCH) for side in sides)
     linked = "n_left = 1 AND n_right = 1"
     links = with_columns(
-        lookup(plays, never_broadcast(matches), _LOG_IDS),
+        combine_by_stretch(plays, official, _match_gathered, _match_crowded),
         link_state=f"CASE WHEN n_left IS NULL THEN 'unmatched' WHEN {linked} THEN 'linked' ELSE 'ambiguous' END",
         old_game_id=f"if({linked}, old_game_id, NULL)",
         posteam=f"if({linked}, coalesce(posteam, ''), '')",
@@ -70,8 +72,8 @@ def folded_links(raw: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame
 
 def linked_plays(raw: DataFrame, stored: DataFrame, log: DataFrame, log_columns: Sequence[str]) -> DataFrame:
     """The ids of the rows that ``link_plays`` calls linked, with some columns of their row in the log."""
-    plays = _with_game_keys(raw, stored).select(*_RAW_IDS, "game_key", "n_stored")
-    return join_one_to_one(plays, _log_plays(log, log_columns), _LOG_IDS, "n_stored").drop("n_stored")
+    plays = _with_game_keys(raw, stored).select(*_RAW_IDS, "game_key", "n_copies")
+    return join_one_to_one(plays, _log_plays(log, log_columns), _LOG_IDS, "n_copies").drop("n_copies")
 
 
 def with_raw_columns(links: DataFrame, raw: DataFrame) -> DataFrame:
@@ -80,29 +82,55 @@ def with_raw_columns(links: DataFrame, raw: DataFrame) -> DataFrame:
     Neighbouring plays have mostly the same players. They are shuffled by stretch, so that they stay together and
     compress well, both on the way and in any file written from them.
     """
-    keys = {"_stretch": _STRETCH, "_ids": f"struct({', '.join(_RAW_IDS)})"}
-    plays = with_columns(raw.withColumnRenamed("playid", "play_id"), **keys)
-    theirs = with_columns(links, **{f"_their{name}": key for name, key in keys.items()}).drop(*_RAW_IDS)
-    # Equal ids, nulls included. Written as an equality, they would become part of the shuffle key.
-    condition = F.expr("_stretch = _their_stretch AND _ids >= _their_ids AND _ids <= _their_ids")
-    return plays.join(never_broadcast(theirs), condition).drop(*keys, "_their_stretch", "_their_ids")
+    sides = raw.withColumnRenamed("playid", "play_id"), links
+    return join_in_stretch(*(with_columns(side, _stretch=_RAW_STRETCH) for side in sides), _RAW_IDS).drop("_stretch")
 
 
 def with_slot_arrays(
     links: DataFrame, raw: DataFrame, columns: Iterable[str] = PLAYER_COLUMNS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``with_raw_columns`` for the ``keep`` columns and the slot arrays of some player columns."""
-    folded = fold_slot_arrays(slot_arrays(raw, [*DELIVERED_PLAY, "pid", *keep], columns))
-    return unfold_slot_arrays(with_raw_columns(links, folded))
+    columns = list(columns)
+    folded = fold_slot_arrays(slot_arrays(raw, [*DELIVERED_PLAY, "pid", *keep], columns), columns)
+    return unfold_slot_arrays(with_raw_columns(links, folded), columns)
 
 
 def _with_game_keys(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    charted = stored.groupBy(
-        *named(pid="source_play_id", game_key="game_key", number_of_pass_rushers="n_pass_rushers")
-    ).agg(*named(n_stored="count(*)"))
-    plays = lookup(raw.selectExpr("season", "gameid", "pid", "playid AS play_id"), never_broadcast(charted), ["pid"])
-    plays = materialize(with_columns(plays, n_stored="coalesce(n_stored, 1)"), "charted-plays")
-    return fill_with_group_mode(plays, ["season", "gameid"], "game_key", flag="key_filled", weight="n_stored")
+    """The distinct ids of ``raw`` beside the distinct stored rows of their play, counted as in ``folded_links``."""
+    sides = (
+        raw.selectExpr("season", "gameid", "pid", "playid AS play_id"),
+        stored.selectExpr("source_play_id AS pid", "game_key", "n_pass_rushers AS number_of_pass_rushers"),
+    )
+    plays, charted = (with_columns(side, _stretch=_CHARTED_STRETCH) for side in sides)
+    plays = combine_by_stretch(plays, charted.where("pid IS NOT NULL"), _chart_gathered, _chart_crowded)
+    plays = with_columns(plays, n_stored="coalesce(n_stored, 1)", n_copies="n_copies * coalesce(n_stored, 1)")
+    plays = materialize(plays, "charted-plays")
+    return fill_with_group_mode(plays, ["season", "gameid"], "game_key", flag="key_filled", weight="n_copies")
+
+
+def _chart_gathered(plays: DataFrame, charted: DataFrame) -> DataFrame:
+    return join_in_stretch(_counted(plays, "n_copies"), _counted(charted, "n_stored"), ["pid"], "left")
+
+
+def _chart_crowded(plays: DataFrame, charted: DataFrame) -> DataFrame:
+    return lookup(_counted(plays, "n_copies"), never_broadcast(_counted(charted.drop("_stretch"), "n_stored")), ["pid"])
+
+
+def _match_gathered(plays: DataFrame, official: DataFrame) -> DataFrame:
+    """Add each side's row count for the official play and the columns of a row in the log; nulls without any."""
+    keys = ["_stretch", *_LOG_IDS]
+    plays = with_columns(plays, n_left=f"sum(n_copies) OVER (PARTITION BY {', '.join(keys)})")
+    matched = join_in_stretch(plays, count_per_key(official, keys, "n_right"), _LOG_IDS, "left")
+    return with_columns(matched, n_left="if(n_right IS NULL, NULL, n_left)")
+
+
+def _match_crowded(plays: DataFrame, official: DataFrame) -> DataFrame:
+    matches = match_keys(plays.select(*_LOG_IDS, "n_copies"), official.drop("_stretch"), _LOG_IDS, "n_copies")
+    return lookup(plays, never_broadcast(matches.drop("n_copies")), _LOG_IDS)
+
+
+def _counted(rows: DataFrame, count: str) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(*named(**{count: "count(*)"}))
 
 
 def _log_plays(log: DataFrame, columns: Sequence[str]) -> DataFrame:

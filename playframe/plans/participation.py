@@ -113,7 +113,7 @@ def _participation_rows(raw: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _folded_rows(raw: DataFrame, links: DataFrame) -> DataFrame:
-    plays = with_slot_arrays(links.distinct(), raw, keep=[*_CODED, *_MEASURED])
+    plays = with_slot_arrays(links, raw, keep=[*_CODED, *_MEASURED])
     # The source does not measure air yards; the column keeps the layout of earlier seasons.
     plays = with_columns(plays, ngs_air_yards="CAST(NULL AS double)")
     keep = [name for name in PARTICIPATION.names if name not in PERSONNEL_COLUMNS]

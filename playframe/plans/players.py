@@ -91,15 +91,24 @@ def clean_slot_arrays(packed: DataFrame) -> DataFrame:
     return with_columns(packed, **{name: tidy_each(name, TEAM_CODES) for name in _text_arrays(packed)})
 
 
-def fold_slot_arrays(cleaned: DataFrame) -> DataFrame:
-    """Each array of text as one string of under half its size, for a shuffle. Clean text has no tab or line feed."""
-    return with_columns(cleaned, **{name: rf"array_join({name}, '\t', '\n')" for name in _text_arrays(cleaned)})
+def fold_slot_arrays(cleaned: DataFrame, columns: Iterable[str] = PLAYER_COLUMNS) -> DataFrame:
+    """The ``slot_arrays`` of some player columns as one string, for a shuffle. Clean text has no tab or line feed.
+
+    A player's cells stand side by side, so that a compressor finds them again as one piece in the next play.
+    """
+    arrays = [f"{name}s" for name in _sources(columns)]
+    player = ", ".join(f"string(player.{array})" for array in arrays)
+    cells = f"flatten(transform(arrays_zip({', '.join(arrays)}), player -> array({player})))"
+    return with_columns(cleaned, _slots=rf"array_join({cells}, '\t', '\n')").drop(*arrays)
 
 
-def unfold_slot_arrays(folded: DataFrame) -> DataFrame:
+def unfold_slot_arrays(folded: DataFrame, columns: Iterable[str] = PLAYER_COLUMNS) -> DataFrame:
     """The inverse of ``fold_slot_arrays``."""
-    cells = r"transform(split({}, '\t'), cell -> if(cell = '\n', NULL, cell))"
-    return with_columns(folded, **{name: cells.format(name) for name in _text_arrays(folded)})
+    sources, arrays = _sources(columns), {}
+    for first, (name, (_, kind)) in enumerate(sources.items()):
+        cell = rf"CAST(if(_slots[n] = '\n', NULL, _slots[n]) AS {kind.simpleString()})"
+        arrays[f"{name}s"] = f"transform(sequence({first}, size(_slots) - 1, {len(sources)}), n -> {cell})"
+    return with_columns(with_columns(folded, _slots=r"split(_slots, '\t')"), **arrays).drop("_slots")
 
 
 def of_players(array: str, condition: str) -> str:

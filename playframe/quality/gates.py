@@ -47,5 +47,5 @@ def one_to_one_violations(raw: DataFrame, stored: DataFrame, log: DataFrame) ->
     """The official plays that stop a participation season, with the row count of each side."""
     ambiguous = folded_links(raw, stored, log).where("link_state = 'ambiguous'")
     return ambiguous.groupBy(*OFFICIAL_PLAY, "n_link_rows", "n_log_rows").agg(
-        *named(n_source_plays="count(DISTINCT pid)", n_key_filled="sum(if(key_filled, n_stored, 0))")
+        *named(n_source_plays="count(DISTINCT pid)", n_key_filled="sum(if(key_filled, n_copies, 0))")
     )

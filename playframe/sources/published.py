@@ -41,13 +41,16 @@ class PublishedSeasons:
     """A data set with each season's current rows, and no others, in ``<path>/<format>/<season>``.
 
     Each of those folders has a stamp that tells which rows it holds. It moves with the files, so a job that
-    stops at any point can see afterwards what is left to do.
+    stops at any point can see afterwards what is left to do. The compressions are Spark's names for them; they
+    apply to new files, and ``read`` takes any.
     """
 
     spark: SparkSession
     path: str
     description: str
     schema: StructType
+    parquet_compression: str | None = None
+    csv_compression: str = "none"
 
     def address(self, season: int, file_format: str = "parquet") -> str:
         return f"{self.path}/{file_format}/{season}"
@@ -85,14 +88,15 @@ class PublishedSeasons:
         with _staging(self.spark, self.path) as staged, unsorted_writes(self.spark):
             rows = rows.where("season IS NOT NULL").select(*self.schema.names, *named(part="int(season)"))
             rows = describe_dataset(rows, self.description)
-            rows.write.parquet(f"{staged}/parquet", partitionBy="part")
+            rows.write.parquet(f"{staged}/parquet", partitionBy="part", compression=self.parquet_compression)
             # Going on from the Parquet files runs the plan once and gives both formats the same rows.
             saved = self.spark.read.schema(rows.schema).parquet(f"{staged}/parquet")
             wanted, current = stamps or group_digests(saved, "part"), self.stamps()
             seasons = sorted(map(int, Location(self.spark, f"{staged}/parquet").partitions("part")))
             changed = [season for season in seasons if wanted[season] != current.get(season)]
             if changed:
-                csv_writer(saved.where(saved.part.isin(changed))).partitionBy("part").save(f"{staged}/csv")
+                writer = csv_writer(saved.where(saved.part.isin(changed)))
+                writer.save(f"{staged}/csv", partitionBy="part", compression=self.csv_compression)
             for season in changed:
                 for file_format in FORMATS:
                     folder = f"{staged}/{file_format}/part={season}"

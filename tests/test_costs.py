@@ -1,9 +1,12 @@
 """How much the jobs shuffle, sort and keep, and that their results do not depend on it."""
 
+import csv
+import gzip
 import re
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -11,13 +14,16 @@ from playframe.analytics.lineups import substitutions
 from playframe.functions import text
 from playframe.jobs.archive import Archive
 from playframe.jobs.charting import compact_snapshot, import_snapshot
+from playframe.jobs.participation import refresh_participation
+from playframe.operators import stretches
 from playframe.plans import queries as plans
-from playframe.plans.linking import with_slot_arrays
+from playframe.plans.linking import folded_links, with_slot_arrays
 from playframe.plans.personnel import with_personnel
-from playframe.plans.players import slot_arrays
+from playframe.plans.players import fold_slot_arrays, slot_arrays, unfold_slot_arrays
+from playframe.schemas import PARTICIPATION
 from playframe.streaming.participation import SnapTotals
 from playframe.streaming.replay import replay
-from tests.support import frame, rows_of, table, write_tables
+from tests.support import assert_same_rows, definition, duckdb_over, frame, rows_of, table, write_tables
 from tests.test_functions import evaluate
 from tests.test_scaling import executed_plan
 
@@ -110,3 +116,55 @@ def test_exactly_the_tidy_texts_skip_cleaning(spark):
     values.append("S " * 50_000 + "a")
     expected = [" ".join(value.split()) == value and not any(part in value for part in fragments) for value in values]
     assert evaluate(spark, text._is_tidy("value", fragments), values) == expected
+
+
+def test_refreshed_participation_is_compressed_and_open_to_other_tools(spark, tmp_path):
+    lineup = {f"{name}_{n}": f"{name} {n}" for name in ("gsisid", "items_name", "tmabbr") for n in range(1, 23)}
+    raw = table(spark, "participation_raw", [lineup | {"season": 2023, "pid": n, "playid": n} for n in range(100)])
+    log = table(spark, "play_by_play", [dict(season=2023, game_id="g", play_id=n, posteam="KC") for n in range(100)])
+    archive = Archive(spark, str(tmp_path))
+    import_snapshot(archive, table(spark, "charting_store", [{"source_play_id": 1, "game_key": "g"}]))
+    assert refresh_participation(archive, raw, log, latest_season=2023) == {2023: "rebuilt"}
+
+    (packed,), (columnar,) = (tmp_path.glob(f"participation/{kind}/2023/part-*") for kind in ("csv", "parquet"))
+    plain = gzip.decompress(packed.read_bytes())
+    assert packed.name.endswith(".csv.gz") and packed.stat().st_size < len(plain) / 10
+    header, *lines = csv.reader(plain.decode().splitlines())
+    assert header == PARTICIPATION.names and len(lines) == 100
+    assert pq.read_metadata(columnar).row_group(0).column(0).compression == "ZSTD"
+    assert rows_of(archive.participation.read(file_format="csv")) == rows_of(pq.read_table(columnar))
+
+
+def test_links_are_distinct_and_never_shuffled_play_by_play(spark):
+    raw = table(spark, "participation_raw", [{"season": 2024, "pid": n, "playid": n} for n in (1, 2, 2, 2, 3)])
+    stored = table(spark, "charting_store", [{"source_play_id": n, "game_key": "g"} for n in (1, 2, 2)])
+    log = table(spark, "play_by_play", [{"season": 2024, "game_id": "g", "play_id": n} for n in (1, 2)])
+    links = folded_links(raw, stored, log.withColumn("play_id", log.play_id.cast("int")))
+    assert not re.search(r"Exchange hashpartitioning.*play_id", executed_plan(links))
+    expected = [(1, "linked", 1, 1, 1), (2, "ambiguous", 2, 6, 6), (3, "unmatched", 1, 1, None)]
+    assert rows_of(links, "pid", "link_state", "n_stored", "n_copies", "n_link_rows") == expected
+
+
+@pytest.mark.parametrize("limit", [0, 2])
+@pytest.mark.parametrize("name", ["participation_link", "participation_build"])
+def test_crowded_stretches_give_the_same_rows(spark, messy_dir, monkeypatch, name, limit):
+    monkeypatch.setattr(stretches, "_ROWS_PER_STRETCH", limit)
+    with duckdb_over(messy_dir) as connection:
+        assert_same_rows(connection, getattr(plans, name)(spark, messy_dir).toArrow(), definition(name))
+
+
+def test_a_crowded_stretch_is_not_gathered_in_one_task(spark):
+    def placed(left, right):
+        return left.selectExpr("*", "_stretch AS stretch", "spark_partition_id() AS task")
+
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("if(id % 100 = 0, 1L, 2L) AS _stretch")
+    tasks = stretches.combine_by_stretch(rows, rows, placed, placed).groupBy("stretch", "task").count()
+    assert rows_of(tasks, "stretch", "count") == [(1, 400), *[(2, 4950)] * 8]
+
+
+def test_a_players_cells_are_shuffled_side_by_side(spark):
+    player = {"gsisid_1": "a", "items_name_1": "Al", "items_position_1": "", "items_uniformnumber_1": -7}
+    arrays = slot_arrays(table(spark, "participation_raw", [player | {"gsisid_2": "b", "tmabbr_24": ""}]), [])
+    folded = fold_slot_arrays(arrays)
+    assert folded.first()[0].startswith("a\tAl\t\t-7\t\n\tb\t")
+    assert unfold_slot_arrays(folded).collect() == arrays.collect()
